@@ -7,13 +7,14 @@ is therefore matched against the exact form of its type before it is cast.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INTEGER = r"[+-]?[0-9]+"
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = _DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 # The written form and the Spark type of each kind of value.
 FORMS = {
+    "bit": ("[01]", "int"),
     "int": (_INTEGER, "int"),
     "bigint": (_INTEGER, "bigint"),
     "double": (_NUMBER, "double"),
@@ -24,12 +25,12 @@ FORMS = {
 
 
 def parse(text: Column, kind: str) -> Column:
-    """The value that ``text`` spells, or null if it has another form or is out of range.
+    """The value that ``text`` spells; null if it is empty, has another form or is out of range.
 
     ``kind`` is ``"string"``, which keeps the text as written, or a key of ``FORMS``.
     """
     if kind == "string":
-        return text
+        return F.when(text != "", text)
     form, dtype = FORMS[kind]
     value = text.try_cast(dtype)
     readable = text.rlike(rf"\A{form}\z")
@@ -39,12 +40,8 @@ def parse(text: Column, kind: str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """A line's fields. They end at every comma: quotes mean nothing and nothing is trimmed.
-
-    The array comes out of a one-row generator. As a plain expression, Spark would copy the split
-    into every later filter on a field and so repeat it dozens of times per line.
-    """
-    return F.explode(F.array(F.split(line, ",")))
+    """A line's fields. They end at every comma: quotes mean nothing and nothing is trimmed."""
+    return F.split(line, ",")
 
 
 def decode_path(path: Column | str) -> Column:

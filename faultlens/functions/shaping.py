@@ -32,3 +32,12 @@ def totals(*counts: str) -> list[Column]:
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any of the conditions holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as the output of a one-row generator, for use in ``withColumn``.
+
+    Spark copies a plain expression into every later filter that mentions it, and so would repeat
+    it many times per row. It does not do that with what a generator puts out.
+    """
+    return F.explode(F.array(value))

@@ -1,7 +1,8 @@
 """Jobs that update a stored table instead of reloading it.
 
 Each works on the table that is published in the output folder. If there is none yet, it starts
-from the table in the input folder, which it never changes.
+from the table in the input folder, which it never changes. A delivery is read from the input
+folder too, unless ``delivery_dir`` names another.
 """
 
 from datetime import datetime
@@ -24,13 +25,18 @@ WEEKLY_TABLE = "weekly_failure_rate"
 FIRST_WEEKLY_CUTOFF = datetime(2025, 3, 1)
 
 
-def upsert_units(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_units(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
+) -> DataFrame:
     """Merge a delivery's new and corrected units into the unit table.
 
     Returns every unit with its ``outcome``: inserted, updated or unchanged.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
-    judged = _judged_lines(spark, input_dir, BUILT_UNIT)
+    judged = _judged_lines(spark, delivery_dir or input_dir, BUILT_UNIT)
     merged = merging.upsert_units(
         _current(store, input_dir, BUILT_UNIT),
         judged.where(loading.accepted()),
@@ -47,7 +53,10 @@ def upsert_units(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def append_test_runs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
     """Append a delivery's new test runs to the run table, continuing its keys without a gap.
 
@@ -57,7 +66,7 @@ def append_test_runs(
     stored, key = _current(store, input_dir, TEST_RUN), TEST_RUN.key
 
     def find_new_runs() -> DataFrame:
-        judged = _judged_lines(spark, input_dir, TEST_RUN)
+        judged = _judged_lines(spark, delivery_dir or input_dir, TEST_RUN)
         store.replace(f"{TEST_RUN.name}_{QUARANTINE}", loading.rejected_lines(judged))
         return materialize(merging.unseen_runs(stored, judged.where(loading.accepted())))
 
@@ -133,6 +142,6 @@ def _current(store: TableStore, input_dir: str, table: Table) -> DataFrame:
     return Tables.open(store.spark, input_dir)[table]
 
 
-def _judged_lines(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    parsed = loading.parse_lines(read_lines(spark, input_dir, table), table)
+def _judged_lines(spark: SparkSession, delivery_dir: str, table: Table) -> DataFrame:
+    parsed = loading.parse_lines(read_lines(spark, delivery_dir, table), table)
     return materialize(loading.reject_malformed(parsed))

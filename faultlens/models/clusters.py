@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from faultlens.domain import SEED, failed, log10_ber
 from faultlens.functions.shaping import record
+from faultlens.models.encoding import z_scores
 from faultlens.session import materialize
 
 SIGNATURE = ["temp_c", "ripple_mv", "q_factor", "eye_height_mv", "rx_power_dbm", "ber"]
@@ -28,8 +29,10 @@ def signature_clusters(runs: DataFrame, clusters: int = 5, seed: int = SEED) ->
     mixes failure codes, or splits one, points to a pattern that the codes miss.
     """
     failures = runs.where(failed()).dropna(subset=SIGNATURE).withColumn("ber", log10_ber())
-    points = _standardize(materialize(failures.select("test_run_id", "failure_code", *SIGNATURE)))
-    summary, weights = _summarize(points, seed)
+    readings = materialize(failures.select("test_run_id", "failure_code", *SIGNATURE))
+    standardized = z_scores(readings, SIGNATURE)
+    points = readings.withColumns(standardized)
+    summary, weights = _summarize(readings, standardized, seed)
     if len(summary):
         centres = _best_start(summary, weights, min(clusters, len(summary)), seed)
         centres, means, sizes = _refine(points, centres)
@@ -47,28 +50,22 @@ def signature_clusters(runs: DataFrame, clusters: int = 5, seed: int = SEED) ->
     )
 
 
-def _standardize(points: DataFrame) -> DataFrame:
-    moments = points.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in SIGNATURE)).first()
-    return points.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(SIGNATURE, moments)
-        }
-    )
-
-
-def _summarize(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _summarize(
+    readings: DataFrame, standardized: dict[str, Column], seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """At most ``SUMMARY_POINTS`` distinct points, with weights that stand for all of them.
 
     Far points are kept more often, so that a rare but distant group is not missed: a lightweight
-    coreset (Bachem, Lucic and Krause, KDD 2018), drawn by priority sampling.
+    coreset (Bachem, Lucic and Krause, KDD 2018), drawn by priority sampling. The raw readings are
+    hashed, because the last bits of the standardised ones depend on the order of summation.
     """
     importance = F.col("count") * (len(SIGNATURE) + _squared_distance(np.zeros(len(SIGNATURE))))
     uniform = (F.shiftrightunsigned(F.xxhash64(*SIGNATURE, F.lit(seed)), 11) + 1) / 2**53
     drawn = (
-        points.groupBy(*SIGNATURE)
+        readings.groupBy(*SIGNATURE)
         .count()
-        .select(*SIGNATURE, "count", importance, (importance / uniform).alias("priority"))
+        .withColumns(standardized | {"uniform": uniform})
+        .select(*SIGNATURE, "count", importance, (importance / F.col("uniform")).alias("priority"))
         .orderBy(F.desc("priority"), *SIGNATURE)
         .take(SUMMARY_POINTS + 1)
     )

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.domain import RISK_FACTORS, failed, log10_ber
-from faultlens.models.logistic import LogisticModel, fit_logistic
+from faultlens.models.encoding import categories, one_hot
+from faultlens.models.logistic import Features, LogisticModel, fit_logistic
 from faultlens.operators.enrich import runs_with, with_flags
-from faultlens.session import collect_few, small_frame
+from faultlens.session import small_frame
 from faultlens.sources.tables import Tables
 
 RAW_READINGS = ("temp_c", "ripple_mv", "q_factor", "eye_height_mv", "rx_power_dbm")
-NUMERIC_FEATURES = (*RAW_READINGS, "log10_ber", *(factor.flag for factor in RISK_FACTORS))
+READINGS = (*RAW_READINGS, "log10_ber")
+FLAGS = tuple(factor.flag for factor in RISK_FACTORS)
 TEST_TYPE_PREFIX = "test_"
-MAX_CATEGORIES = 2_000
 DECISION_THRESHOLD = 0.5
 LISTED_COEFFICIENTS = 10
 
@@ -35,37 +36,29 @@ def model_base(tables: Tables) -> DataFrame:
 
 
 def model_features(base: DataFrame) -> DataFrame:
-    """The label ``y_fail``, the ``NUMERIC_FEATURES`` and the test type of each base run."""
+    """The label ``y_fail``, the ``READINGS``, the ``FLAGS`` and the test type of each base run."""
     derived = {"y_fail": failed().cast("int"), "log10_ber": log10_ber()}
     runs = with_flags(base).withColumns(derived)
-    return runs.select("test_run_id", "y_fail", *NUMERIC_FEATURES, "test_type")
-
-
-def categories(df: DataFrame, column: str) -> list[str]:
-    """The distinct non-null values of a column, in code point order."""
-    values = df.select(column).dropna().distinct()
-    return sorted(row[0] for row in collect_few(values, MAX_CATEGORIES, f"values of {column}"))
-
-
-def one_hot(column: str, values: Sequence[str], prefix: str) -> dict[str, Column]:
-    """A named 0/1 indicator for every value. None is dropped, so each gets its own coefficient."""
-    return {prefix + value: F.col(column).eqNullSafe(value).cast("int") for value in values}
+    return runs.select("test_run_id", "y_fail", *READINGS, *FLAGS, "test_type")
 
 
 def test_type_indicators(runs: DataFrame) -> dict[str, Column]:
     return one_hot("test_type", categories(runs, "test_type"), TEST_TYPE_PREFIX)
 
 
-def feature_columns(features: DataFrame) -> dict[str, Column]:
-    """The model's inputs by name: the numeric features and an indicator per test type."""
-    return {name: F.col(name) for name in NUMERIC_FEATURES} | test_type_indicators(features)
+def model_inputs(features: DataFrame) -> Features:
+    """The readings, the flags and an indicator for each test type that occurs."""
+    return Features(
+        continuous={name: F.col(name) for name in READINGS},
+        discrete={name: F.col(name) for name in FLAGS} | test_type_indicators(features),
+    )
 
 
 def is_failure() -> Column:
     return F.col("y_fail") == 1
 
 
-def fit_failure_model(train: DataFrame, inputs: dict[str, Column]) -> LogisticModel | None:
+def fit_failure_model(train: DataFrame, inputs: Features) -> LogisticModel | None:
     """Fit on stored ``model_features`` rows. Returns None unless both verdicts occur."""
     return fit_logistic(train, is_failure(), inputs)
 

@@ -17,7 +17,7 @@ from faultlens.domain import (
     log10_ber,
 )
 from faultlens.functions.dates import zoneless
-from faultlens.models.failure_model import categories, one_hot
+from faultlens.models.encoding import categories, one_hot, z_scores
 from faultlens.operators.enrich import flagged_runs
 from faultlens.schema import MEASUREMENTS
 from faultlens.session import materialize
@@ -72,13 +72,9 @@ def classify_failures(
 
 
 def _feature_vector(train: DataFrame) -> Column:
-    """Flags, standardised readings and category indicators. A missing reading counts as average."""
-    moments = train.agg(*(F.array(F.avg(m), F.stddev_pop(m)) for m in MEASUREMENTS)).first()
-    details = []
-    for name, (mean, deviation) in zip(MEASUREMENTS, moments):
-        if deviation:
-            z = F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0))
-            details.append(F.greatest(F.least(z, F.lit(Z_LIMIT)), F.lit(-Z_LIMIT)))
+    """Flags, standardised readings and category indicators."""
+    limit = F.lit(Z_LIMIT)
+    details = [F.greatest(F.least(z, limit), -limit) for z in z_scores(train, MEASUREMENTS).values()]
     for column in CATEGORICAL:
         details += one_hot(column, categories(train, column), prefix=column).values()
     flags = [F.col(factor.flag).cast("double") for factor in FACTORS]

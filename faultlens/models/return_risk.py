@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.domain import (
@@ -13,7 +13,7 @@ from faultlens.domain import (
     TRAINING_CUTOFF,
     failed,
 )
-from faultlens.models.logistic import fit_logistic
+from faultlens.models.logistic import Features, fit_logistic
 from faultlens.operators.enrich import with_flags, with_master_data
 from faultlens.operators.lifetime import with_first_failure
 from faultlens.session import materialize
@@ -21,6 +21,13 @@ from faultlens.sources.tables import Tables
 
 BUILD_FACTORS = (SUSPECT_LOT, SUSPECT_BUILD)
 STRESS_FACTORS = (HIGH_TEMP, HIGH_RIPPLE)
+SHARES = ("high_temp_share", "high_ripple_share", "failed_share")
+FLAGS = (
+    *(factor.flag for factor in (*BUILD_FACTORS, *STRESS_FACTORS)),
+    "ever_failed",
+    "burnin_high_temp",
+    "burnin_high_ripple",
+)
 # Features other than the count of risk signs are multiplied by this, which makes the ridge penalty
 # hold them back harder: the model starts from the known signs and departs as far as data warrants.
 DETAIL_SCALE = 0.25
@@ -40,9 +47,8 @@ def unit_features(tables: Tables, horizon_days: int) -> DataFrame:
     burnin = tables.burnin_telemetry.groupBy("unit_serial").agg(
         *(F.max(f.holds().cast("int")).alias(f"burnin_{f.flag}") for f in STRESS_FACTORS)
     )
-    units = with_master_data(
-        with_first_failure(tables, until=date.max), tables, [f.column for f in BUILD_FACTORS], "left"
-    )
+    attributes = [factor.column for factor in BUILD_FACTORS]
+    units = with_master_data(with_first_failure(tables, until=date.max), tables, attributes, "left")
     returned = F.when(F.datediff("failed_on", "build_date") <= horizon_days, 1).otherwise(0)
     built = with_flags(units, BUILD_FACTORS).select(
         "unit_serial", "build_date", returned.alias("returned"), *(f.flag for f in BUILD_FACTORS)
@@ -60,10 +66,11 @@ def return_risk(
     """
     split = F.when(F.col("build_date") < train_before, "train").otherwise("test")
     units = materialize(unit_features(tables, horizon_days))
-    details = [name for name in units.columns if name not in ("unit_serial", "build_date", "returned")]
-    features: dict[str, Column] = {name: F.col(name) * DETAIL_SCALE for name in details}
-    features["risk_signs"] = sum(F.col(f.flag) for f in (SUSPECT_LOT, *STRESS_FACTORS))
-
+    signs = sum(F.col(factor.flag) for factor in (SUSPECT_LOT, *STRESS_FACTORS))
+    features = Features(
+        continuous={name: F.col(name) * DETAIL_SCALE for name in SHARES},
+        discrete={name: F.col(name) * DETAIL_SCALE for name in FLAGS} | {"risk_signs": signs},
+    )
     model = fit_logistic(units.where(split == "train"), F.col("returned") == 1, features)
     risk = model.probability() if model else F.lit(None).cast("double")
     return units.select("unit_serial", "returned", split.alias("split"), risk.alias("risk"))

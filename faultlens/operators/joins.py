@@ -1,11 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlens.session import shuffle_partitions
+
 # Salting the 1,000 commonest keys leaves no unsalted key with over a thousandth of the rows.
 SALTED_KEYS = 1_000
 KEY_SAMPLE_FRACTION = 0.01
+# Pieces land in partitions at random, so they must be much smaller than one to even out.
+PIECES_PER_PARTITION = 64
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -20,15 +25,14 @@ def lookup(
     """Join many facts to a table with one row per ``key``; ``how`` is an inner or left kind.
 
     A table that passes the size check is broadcast. Otherwise the facts of the commonest keys are
-    dealt over all shuffle partitions by their ``spread_by`` column, and only those keys' rows of
-    the table are repeated. The salt is a hash, so a task that is run again deals the same way.
+    dealt into pieces by their ``spread_by`` column, and only those keys' rows of the table are
+    repeated. The salt is a hash, so a task that is run again deals the same way.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.xxhash64(key).isin(_commonest_key_hashes(facts, key)), salts).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    pieces = _pieces_per_key(facts, key)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
@@ -40,8 +44,19 @@ def mark_known(
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _commonest_key_hashes(facts: DataFrame, key: str) -> list[int]:
-    """Estimated from a sample, which affects only how work is spread and never a result."""
-    sample = facts.select(F.xxhash64(key).alias("key_hash")).sample(KEY_SAMPLE_FRACTION, seed=0)
-    repeated = sample.groupBy("key_hash").count().where(F.col("count") > 1)
-    return [row.key_hash for row in repeated.orderBy(F.desc("count")).take(SALTED_KEYS)]
+def _pieces_per_key(facts: DataFrame, key: str) -> Column:
+    """Into how many pieces to cut a key's rows, in proportion to their share of all rows.
+
+    Shares are estimated from a sample, which affects only how work is spread and never a result.
+    """
+    key_hash = F.xxhash64(key)
+    sample = facts.sample(KEY_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
+    repeated = sample.rollup("key_hash").count().where(F.col("count") > 1)
+    counts = dict(repeated.orderBy(F.desc("count")).take(SALTED_KEYS + 1))
+    sampled = counts.pop(None, 1)
+    budget = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    pieces = {hot: n for hot, count in counts.items() if (n := budget * count // sampled) > 1}
+    if not pieces:
+        return F.lit(1)
+    by_hash = F.map_from_arrays(*(F.lit(np.array(column)) for column in zip(*pieces.items())))
+    return F.when(key_hash.isin(*pieces), by_hash[key_hash]).otherwise(1)

@@ -16,6 +16,7 @@ from faultlens.functions.dates import month_start, months_apart
 from faultlens.functions.ratios import percent
 from faultlens.functions.shaping import total
 from faultlens.operators.joins import lookup
+from faultlens.session import shuffle_partitions
 from faultlens.sources.tables import Tables
 
 POINTS_PER_CHUNK = 100_000
@@ -87,10 +88,9 @@ def empirical_cdf(lifetimes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     chunk_starts = F.sequence(last - F.col("units") + 1, last, F.lit(POINTS_PER_CHUNK))
     points = F.sequence(chunk, F.least(chunk + POINTS_PER_CHUNK - 1, last))
-    tasks = int(lifetimes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         steps.withColumn("chunk", F.explode(chunk_starts))
-        .repartition(tasks, *by, "chunk")
+        .repartition(shuffle_partitions(lifetimes.sparkSession), *by, "chunk")
         .withColumn("point_no", F.explode(points))
         .select(
             *by,

@@ -1,16 +1,17 @@
 """Turning the lines of a CSV delivery into typed, keyed and checked rows.
 
-Lines are the DataFrames that ``sources.delivery.read_delivery`` returns.
+Lines are the DataFrames that ``sources.delivery.read_lines`` returns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
-from faultlens.functions.parsing import parse, split_fields
+from faultlens.functions.parsing import FORMS, parse, split_fields
+from faultlens.functions.shaping import computed_once
 from faultlens.operators.joins import lookup, mark_known
 from faultlens.operators.ordering import with_rank
 from faultlens.schema import LOAD_TIME, Field, Table
@@ -35,17 +36,20 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Add the table's typed columns and ``problems``, which is null for a well-formed line.
 
     ``problems`` lists every broken rule as ``column:rule``, separated by spaces. A line with the
-    wrong number of fields has only ``*:field_count``.
+    wrong number of fields has only ``*:field_count``. The typed columns of a line with problems
+    mean nothing.
     """
-    fields = F.col("fields")
-    texts = {field: F.nullif(F.get(fields, i), F.lit("")) for i, field in enumerate(table.fields)}
-    broken = F.concat_ws(" ", *(_broken_rule(field, text) for field, text in texts.items()))
-    problems = F.when(F.size(fields) != len(table.fields), "*:field_count").otherwise(broken)
+    texts = {field: f"get(fields, {place})" for place, field in enumerate(table.fields)}
+    values = [f"try_cast(nullif({text}, '') AS {f.dtype}) AS {f.name}" for f, text in texts.items()]
+    problems = (
+        F.when(_has_form_of(table) & _values_in_range(texts), None)
+        .when(F.size("fields") != len(texts), "*:field_count")
+        .otherwise(F.array_join(F.transform("fields", _broken_rule(table)), " "))
+    )
     return (
-        lines.withColumn("fields", split_fields("line_text"))
-        .withColumns({field.name: parse(text, field.dtype) for field, text in texts.items()})
+        lines.withColumn("fields", computed_once(split_fields("line_text")))
+        .selectExpr("*", *values)
         .withColumn("problems", problems)
-        .withColumn("problems", F.when(F.col("problems") != "", F.col("problems")))
         .drop("fields")
     )
 
@@ -105,10 +109,8 @@ def stamp_load_time(df: DataFrame, loaded_at: datetime | None = None) -> DataFra
 
 def promote(staged: DataFrame, table: Table, loaded_at: datetime | None = None) -> DataFrame:
     """Staged rows in the layout of the stored table: key, delivered columns and load time."""
-    columns: Sequence[str] = table.field_names
-    if table.has_generated_key:
-        columns = [table.key, *columns]
-    return stamp_load_time(staged.select(*columns), loaded_at)
+    key = [table.key] if table.has_generated_key else []
+    return stamp_load_time(staged.select(*key, *table.field_names), loaded_at)
 
 
 def _reject(judged: DataFrame, condition: Column, reason: str, problem: str) -> DataFrame:
@@ -121,13 +123,39 @@ def _reject(judged: DataFrame, condition: Column, reason: str, problem: str) ->
     )
 
 
-def _broken_rule(field: Field, text: Column) -> Column:
-    """The rule that a field's text breaks, or null. Its parsed column must be in scope."""
-    if field.dtype == "string":
-        rule, broken = "length", F.length(text) > field.max_length
-    elif field.choices:
-        rule, broken = "type", ~text.isin(*field.choices)
-    else:
-        rule, broken = "type", F.col(field.name).isNull()
-    if_empty = f"{field.name}:required" if field.required else None
-    return F.when(text.isNull(), if_empty).when(broken, f"{field.name}:{rule}")
+def _has_form_of(table: Table) -> Column:
+    """One pattern for the whole line, so that only bad lines are examined field by field."""
+
+    def form(field: Field) -> str:
+        filled = f"[^,]{{1,{field.max_length}}}+" if field.max_length else FORMS[field.kind][0]
+        return filled if field.required else f"(?:{filled})?+"
+
+    return F.col("line_text").rlike(rf"\A{','.join(map(form, table.fields))}\z")
+
+
+def _values_in_range(texts: Mapping[Field, str]) -> Column:
+    """What a pattern cannot see: overflow, and days that the calendar lacks."""
+
+    def in_range(field: Field) -> str:
+        if field.dtype == "double":
+            return f"abs({field.name}) < double('inf')"
+        return f"{field.name} IS NOT NULL"
+
+    return F.expr(" AND ".join(f"({text} = '' OR {in_range(f)})" for f, text in texts.items()))
+
+
+def _broken_rule(table: Table) -> Callable[[Column, Column], Column]:
+    """A function from a field's text and place to its ``column:rule``, or null if it is sound."""
+    fields = dict(enumerate(table.fields))
+    required = [place for place, field in fields.items() if field.required]
+    max_lengths = F.lit([field.max_length for field in table.fields])
+
+    def problem(text: Column, place: Column) -> Column:
+        rule = F.when(text == "", F.when(place.isin(required), ":required"))
+        rule = rule.when(F.length(text) > max_lengths[place], ":length")
+        for kind in FORMS:
+            if places := [i for i, field in fields.items() if field.kind == kind]:
+                rule = rule.when(place.isin(places) & parse(text, kind).isNull(), ":type")
+        return F.concat(F.lit(table.field_names)[place], rule)
+
+    return problem

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.functions.parsing import parse, split_fields
+from faultlens.functions.shaping import computed_once
 from faultlens.operators.sets import stack
 
 # What a console prints besides rows, and how it prints a null.
@@ -57,7 +58,7 @@ def report_lines(exports: DataFrame, report: str) -> DataFrame:
         .select("snapshot_name", F.posexplode(F.split("file_text", "\n")).alias("index", "line"))
         .withColumn("line", F.btrim(line, F.lit(PADDING)))
         .where((line != "") & ~line.startswith(MESSAGE_PREFIX) & ~line.contains(BANNER))
-        .withColumn("fields", split_fields(line))
+        .withColumn("fields", computed_once(split_fields(line)))
         .select("snapshot_name", (F.col("index") + 1).cast("bigint").alias("line_no"), "fields")
     )
 

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.domain import log10_ber
 from faultlens.functions.dates import month_start
-from faultlens.functions.shaping import record
+from faultlens.functions.shaping import computed_once, record, total
 from faultlens.operators.enrich import as_tallies, sum_tallies
 from faultlens.schema import MEASUREMENTS
 
@@ -80,23 +81,31 @@ def measurement_correlations(runs: DataFrame, metrics: Sequence[str] = MEASUREME
 
     Each pair uses the runs that have both values, and ``ber`` enters as its logarithm. The
     correlation is null if either is constant.
+
+    Runs are first grouped by which measurements they have. In such a group all pairs share each
+    measurement's own sums, so a run costs one product per pair.
     """
-    pairs = list(combinations(sorted(metrics), 2))
-    values = F.posexplode(F.array(*(record(a=F.col(a), b=F.col(b)) for a, b in pairs)))
-    readings = runs.withColumn("ber", log10_ber()).select("pass_fail", values.alias("pair", "of"))
-    a, b = F.col("of.a"), F.col("of.b")
-    spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-    figures = readings.groupBy("pass_fail", "pair").agg(
-        F.regr_count(a, b).alias("pairs"),
-        F.try_divide(F.regr_sxy(a, b), spread).alias("correlation"),
+    metrics = sorted(metrics)
+    pairs = list(combinations(metrics, 2))
+    firsts, seconds = (F.lit(np.array(names))[F.col("pair")] for names in zip(*pairs))
+    own = {side: F.col("own")[F.col(f"metric_{side}")] for side in "ab"}
+    complete = own["a"].present & own["b"].present
+    per_pair = (
+        _sums_per_pattern(runs.withColumn("ber", log10_ber()), metrics)
+        .select("*", F.posexplode("products").alias("pair", "product"))
+        .withColumns({"metric_a": firsts, "metric_b": seconds})
+        .withColumns({side: F.when(complete, sums) for side, sums in own.items()})
     )
-    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs))
-    return figures.select(
-        "pass_fail",
-        firsts[F.col("pair")].alias("metric_a"),
-        seconds[F.col("pair")].alias("metric_b"),
-        "pairs",
-        "correlation",
+    size = total("runs", where=complete)
+
+    def co_moment(products: str, left: str, right: str) -> Column:
+        return F.sum(products) - F.try_divide(F.sum(f"{left}.sum") * F.sum(f"{right}.sum"), size)
+
+    spread = F.sqrt(co_moment("a.squares", "a", "a")) * F.sqrt(co_moment("b.squares", "b", "b"))
+    both_vary = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
+    correlation = F.when(both_vary, F.try_divide(co_moment("product", "a", "b"), spread))
+    return per_pair.groupBy("pass_fail", "metric_a", "metric_b").agg(
+        size.alias("pairs"), correlation.alias("correlation")
     )
 
 
@@ -118,3 +127,28 @@ def distinct_units_tested(runs: DataFrame, sketch_bits: int = 15) -> DataFrame:
         F.hll_sketch_estimate("units").alias("approx_units"),
         F.hll_sketch_estimate(F.hll_union_agg("units").over(to_date)).alias("approx_units_to_date"),
     )
+
+
+def _sums_per_pattern(runs: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per verdict and set of present metrics: each metric's ``own`` sums and all ``products``.
+
+    Values are taken relative to their mean, so that sums of squares lose no precision.
+    """
+    means = runs.agg(record(**{metric: F.avg(metric) for metric in metrics})).scalar()
+    bits = {metric: 2**place for place, metric in enumerate(metrics)}
+    centred = runs.withColumn("mean", computed_once(means)).selectExpr(
+        "pass_fail",
+        " + ".join(f"if({m} IS NULL, 0, {bit}L)" for m, bit in bits.items()) + " AS pattern",
+        *(f"coalesce({m} - mean.{m}, 0) AS {m}" for m in metrics),
+    )
+    own = ", ".join(
+        f"'{m}', struct(pattern & {bit} > 0 AS present, sum({m}) AS sum, "
+        f"sum({m} * {m}) AS squares, min({m}) AS min, max({m}) AS max)"
+        for m, bit in bits.items()
+    )
+    products = ", ".join(f"sum({a} * {b})" for a, b in combinations(metrics, 2))
+    return centred.groupBy("pass_fail", "pattern").agg(
+        F.count("*").alias("runs"),
+        F.expr(f"map({own})").alias("own"),
+        F.expr(f"array({products})").alias("products"),
+    )

@@ -36,8 +36,8 @@ def typed_lines(table: Table) -> str:
 def _broken_rule(field: Field, text: str) -> str:
     if field.dtype == "string":
         check = f"length({text}) > {field.max_length} THEN 'length'"
-    elif field.choices:
-        check = f"{text} NOT IN {field.choices} THEN 'type'"
+    elif field.is_bit:
+        check = f"{text} NOT IN ('0', '1') THEN 'type'"
     else:
         check = f"{field.name} ISNULL THEN 'type'"
     return f"CASE WHEN {text} ISNULL THEN if({field.required}, 'required', NULL) WHEN {check} END"

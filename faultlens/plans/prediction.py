@@ -91,5 +91,5 @@ def failure_signature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_on_all_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LogisticModel | None]:
     features = materialize(failure_model.model_features(model_base(spark, data_dir)))
-    inputs = failure_model.feature_columns(features)
+    inputs = failure_model.model_inputs(features)
     return features, failure_model.fit_failure_model(features, inputs)

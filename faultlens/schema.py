@@ -34,7 +34,12 @@ class Field:
     dtype: str
     max_length: int | None = None
     required: bool = True
-    choices: tuple[str, ...] = ()
+    is_bit: bool = False
+
+    @property
+    def kind(self) -> str:
+        """The kind of value, as ``functions.parsing.parse`` names it."""
+        return "bit" if self.is_bit else self.dtype
 
 
 @dataclass(frozen=True)
@@ -121,7 +126,7 @@ TEST_RUN = Table(
         Field("test_type", "string", 32),
         Field("start_ts", "timestamp_ntz"),
         Field("end_ts", "timestamp_ntz"),
-        Field("pass_fail", "int", choices=("0", "1")),
+        Field("pass_fail", "int", is_bit=True),
         Field("failure_code", "string", 64, required=False),
         *(Field(name, "double", required=False) for name in MEASUREMENTS),
     ),

@@ -36,6 +36,10 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

@@ -1,11 +1,13 @@
-"""Comparing results with DuckDB, and looking at plans and settings."""
+"""Comparing results with DuckDB, looking at plans and files, and stopping jobs."""
 
+import csv
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,6 +45,27 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def read_csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder of CSV files, in file order, read without Spark."""
+    rows = []
+    for path in sorted(folder.glob("part-*")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+@contextmanager
+def stopping_at(owner: object, step: str) -> Iterator[None]:
+    """Make the job in a block stop when it reaches a step, which it must reach."""
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stop)
+        yield
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it ran."""
     df.collect()
