@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from faultlens.plans import (
     root_cause,
     traceability,
 )
+from faultlens.schema import Table, table_named
 from faultlens.session import build_session
 from faultlens.sources import reports
 from faultlens.streaming import lab, telemetry
@@ -68,6 +70,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         telemetry.failure_context,
     )
 }
+OPTION_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat, Table: table_named}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -80,6 +83,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="the folder to read")
         command.add_argument("--output", required=name in JOBS, help="the folder to write to")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
+        for option in _options(function):
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=OPTION_PARSERS.get(type(option.default), str),
+                default=option.default,
+                help=f"default: {getattr(option.default, 'name', option.default)}",
+            )
     return parser
 
 
@@ -88,7 +98,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = build_session()
     if args.name in JOBS:
-        result = JOBS[args.name](spark, args.input, args.output)
+        job = JOBS[args.name]
+        options = {option.name: getattr(args, option.name) for option in _options(job)}
+        result = job(spark, args.input, args.output, **options)
     else:
         result = REPORTS[args.name](spark, args.input)
         if args.output:
@@ -96,3 +108,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.show:
         result.show(args.show, truncate=False)
     return int(args.name == refresh.strict_refresh.__name__ and not result.first().published)
+
+
+def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the two folders."""
+    return list(inspect.signature(job).parameters.values())[3:]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 HOUR = 3_600
 DAY = 24 * HOUR
+EPOCH = date(1970, 1, 1)
 
 
 def zoneless(moment: date | datetime | str) -> Column:
@@ -16,7 +17,17 @@ def zoneless(moment: date | datetime | str) -> Column:
 
 def clock_seconds(timestamp: str) -> Column:
     """Seconds since 1970 on the zoneless clock, on which every day has 24 hours."""
-    return (F.col(timestamp) - zoneless(date(1970, 1, 1))).cast("bigint")
+    return (F.col(timestamp) - zoneless(EPOCH)).cast("bigint")
+
+
+def as_instant(timestamp: str) -> Column:
+    """A zoneless timestamp read as UTC, since watermarks accept only instants."""
+    return F.timestamp_seconds(clock_seconds(timestamp))
+
+
+def as_zoneless(instant: Column | str) -> Column:
+    """The inverse of ``as_instant``."""
+    return zoneless(EPOCH) + F.unix_seconds(instant).cast("interval second")
 
 
 def time_block(seconds: Column, width: int) -> Column:

@@ -5,10 +5,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faultlens.functions.shaping import as_column
+
 
 def _wide(count: Column | str) -> Column:
     """A count as a 38-digit integer, so that products of counts cannot overflow."""
-    return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
+    return as_column(count).cast("decimal(38,0)")
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given fields."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -20,8 +24,7 @@ def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
 
 def total(count: Column | str, where: Column | None = None) -> Column:
     """The sum of a column of counts, over the rows that meet ``where``; 0 if there are none."""
-    count = F.col(count) if isinstance(count, str) else count
-    return F.coalesce(F.sum(count if where is None else F.when(where, count)), F.lit(0))
+    return F.coalesce(F.sum(count if where is None else F.when(where, as_column(count))), F.lit(0))
 
 
 def totals(*counts: str) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlens.jobs.refresh import load_delivery
 from faultlens.operators import kpi, lift, panels
-from faultlens.operators.sets import side_by_side, stack
+from faultlens.operators.sets import side_by_side
 from faultlens.session import materialize, new_shared_folder, run_together
 from faultlens.sources import reports
 from faultlens.sources.console_exports import read_exports
@@ -55,27 +55,24 @@ def files_to_dashboard(
     """
     folder = output_dir or new_shared_folder(spark, "dashboard")
     store = TableStore(spark, f"{folder}/tables")
-    delivery = read_delivery(spark, input_dir)
-    files = fingerprint(stack(delivery.values()))
+    files = fingerprint(spark, input_dir)
     if store.marks.get("delivery") != files:
-        load_delivery(delivery, store)
+        load_delivery(read_delivery(spark, input_dir), store)
         store.commit(delivery=files)
 
     def export(name: str, report: DataFrame) -> DataFrame:
-        # Every export is bounded by a top ten, the calendar or master data, and is read as one file.
-        reports.write_csv(report.coalesce(1), f"{folder}/exports/{snapshot}", name)
-        return reports.read_csv(spark, f"{folder}/exports/{snapshot}", name, report.schema)
+        # The dashboard reads one file per report; a top ten, weeks or lots bound its rows.
+        return reports.write_csv(report.coalesce(1), f"{folder}/exports/{snapshot}", name)
 
     tables = Tables.open(spark, store.folder)
     shown = dashboard_reports(tables)
     written = dict(zip(shown, run_together(spark, [partial(export, *it) for it in shown.items()])))
     top_code = written["pareto"].orderBy(F.desc("fail_count"), "failure_code").limit(1)
-    lifts = written["scorecard"].select("driver", "lift_ratio").dropna()
     return side_by_side(
         written["overview"],
         kpi.executive_summary(tables).select("field_returns", "units_built"),
         top_code.toDF("top_failure_code", "top_failure_count"),
-        lifts.orderBy(F.desc("lift_ratio"), "driver").limit(1).toDF("top_driver", "top_lift"),
+        lift.top_driver(written["scorecard"]),
     )
 
 

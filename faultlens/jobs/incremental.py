@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
-from faultlens.jobs.refresh import QUARANTINE
+from faultlens.jobs.refresh import quarantine_of, read_parsed
 from faultlens.operators import kpi, loading, merging
 from faultlens.operators.duplicates import reloaded_rows
 from faultlens.schema import BUILT_UNIT, LOAD_TIME, TEST_RUN, Table
 from faultlens.session import materialize, new_shared_folder, run_together
-from faultlens.sources.delivery import read_lines
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
@@ -36,7 +35,7 @@ def upsert_units(
     Returns every unit with its ``outcome``: inserted, updated or unchanged.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
-    judged = _judged_lines(spark, delivery_dir or input_dir, BUILT_UNIT)
+    judged = read_parsed(spark, delivery_dir or input_dir, BUILT_UNIT)
     merged = merging.upsert_units(
         _current(store, input_dir, BUILT_UNIT),
         judged.where(loading.accepted()),
@@ -45,7 +44,7 @@ def upsert_units(
     store.replace_all(
         {
             BUILT_UNIT.name: merged.drop("outcome"),
-            f"{BUILT_UNIT.name}_{QUARANTINE}": loading.rejected_lines(judged),
+            quarantine_of(BUILT_UNIT): loading.rejected_lines(judged),
         }
     )
     store.commit()
@@ -66,8 +65,8 @@ def append_test_runs(
     stored, key = _current(store, input_dir, TEST_RUN), TEST_RUN.key
 
     def find_new_runs() -> DataFrame:
-        judged = _judged_lines(spark, delivery_dir or input_dir, TEST_RUN)
-        store.replace(f"{TEST_RUN.name}_{QUARANTINE}", loading.rejected_lines(judged))
+        judged = read_parsed(spark, delivery_dir or input_dir, TEST_RUN)
+        store.replace(quarantine_of(TEST_RUN), loading.rejected_lines(judged))
         return materialize(merging.unseen_runs(stored, judged.where(loading.accepted())))
 
     def prepare_table() -> int:
@@ -122,7 +121,8 @@ def merge_weekly_failure_rate(
 
     def publish(weeks: DataFrame, runs: DataFrame) -> None:
         newest = runs.agg(F.max(loaded).cast("string"))
-        _, (last,) = run_together(spark, [partial(store.replace, WEEKLY_TABLE, weeks), newest.first])
+        write = partial(store.replace, WEEKLY_TABLE, weeks)
+        _, (last,) = run_together(spark, [write, newest.first])
         store.commit(weekly_through=last or store.marks.get("weekly_through"))
 
     if WEEKLY_TABLE not in store:
@@ -140,8 +140,3 @@ def _current(store: TableStore, input_dir: str, table: Table) -> DataFrame:
     if table.name in store:
         return store.read(table.name)
     return Tables.open(store.spark, input_dir)[table]
-
-
-def _judged_lines(spark: SparkSession, delivery_dir: str, table: Table) -> DataFrame:
-    parsed = loading.parse_lines(read_lines(spark, delivery_dir, table), table)
-    return materialize(loading.reject_malformed(parsed))

@@ -5,7 +5,6 @@ half-way therefore changes nothing, and ``Tables.open`` on the output folder rea
 """
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +13,13 @@ from pyspark.sql import functions as F
 from faultlens.operators import constraints, loading
 from faultlens.operators.sets import stack
 from faultlens.schema import ALL_TABLES, BUILT_UNIT, EVENT_TABLES, MASTER_TABLES, TEST_RUN, Table
-from faultlens.session import cached, new_shared_folder, run_together, small_frame
+from faultlens.session import materialize, new_shared_folder, run_together, small_frame
 from faultlens.sources.delivery import read_delivery, read_lines
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
 QUARANTINE = "quarantine"
-# Parents load before their children; the tables of one step load side by side.
+# Parents are checked before their children; the tables of one step are checked side by side.
 LOAD_STEPS = (MASTER_TABLES, (BUILT_UNIT,), EVENT_TABLES)
 
 
@@ -59,35 +58,34 @@ def stage_table(
     Returns the staged rows, each with its file and line. References are not checked.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "staging"))
-    parsed = loading.parse_lines(read_lines(spark, input_dir, table), table)
-    with cached(loading.reject_malformed(parsed)) as judged:
-        rows = judged.where(loading.accepted()).select("file_name", "line_no", *table.field_names)
-        written = store.replace_all(
-            {
-                f"{table.name}_staged": rows,
-                f"{table.name}_{QUARANTINE}": loading.rejected_lines(judged),
-            }
-        )
+    judged = read_parsed(spark, input_dir, table)
+    rows = judged.where(loading.accepted()).select("file_name", "line_no", *table.field_names)
+    name = f"{table.name}_staged"
+    store.replace_all({name: rows, quarantine_of(table): loading.rejected_lines(judged)})
     store.commit()
-    return written[f"{table.name}_staged"]
+    return store.read(name)
 
 
-def load_delivery(delivery: Mapping[Table, DataFrame], store: TableStore) -> None:
-    """Write the seven tables and the quarantine, with one load time, without committing."""
-    loaded_at = loading.load_second()
-    loaded = Tables(lambda table: store.read(table.name))
-    with ExitStack() as caches:
+def read_parsed(spark: SparkSession, delivery_dir: str, table: Table) -> DataFrame:
+    """One table's delivered lines, parsed once, with the malformed ones marked as rejected."""
+    parsed = loading.parse_lines(read_lines(spark, delivery_dir, table), table)
+    return _stage(loading.reject_malformed(parsed))
 
-        def load(table: Table) -> DataFrame:
-            judged = caches.enter_context(cached(_judge(delivery[table], table, loaded)))
-            rows = loading.promote(judged.where(loading.accepted()), table, loaded_at)
-            store.replace(table.name, rows)
-            return loading.rejected_lines(judged)
 
-        rejected = []
-        for step in LOAD_STEPS:
-            rejected += run_together(store.spark, [partial(load, table) for table in step])
-        store.replace(QUARANTINE, stack(rejected))
+def quarantine_of(table: Table) -> str:
+    """The name under which a job that loads a single table keeps the lines that it rejected."""
+    return f"{table.name}_{QUARANTINE}"
+
+
+def load_delivery(delivery: Mapping[Table, DataFrame], store: TableStore) -> None:
+    """Write the seven tables and the quarantine, with one load time, without committing."""
+    judged, loaded_at = {}, loading.load_second()
+    loaded = Tables(lambda t: loading.promote(judged[t].where(loading.accepted()), t, loaded_at))
+    for step in LOAD_STEPS:
+        checks = [partial(_judge, delivery[table], table, loaded) for table in step]
+        judged.update(zip(step, run_together(store.spark, checks)))
+    quarantine = stack(map(loading.rejected_lines, judged.values()))
+    store.replace_all({table.name: loaded[table] for table in judged} | {QUARANTINE: quarantine})
 
 
 def load_summary(store: TableStore) -> DataFrame:
@@ -121,4 +119,12 @@ def _judge(lines: DataFrame, table: Table, loaded: Tables) -> DataFrame:
         lines = loading.assign_keys(lines, table.key)
     judged = loading.reject_malformed(loading.parse_lines(lines, table))
     judged = loading.reject_orphans(judged, table, loaded)
-    return judged if table.has_generated_key else loading.reject_repeated_keys(judged, table.key)
+    if not table.has_generated_key:
+        judged = loading.reject_repeated_keys(materialize(judged), table.key)
+    return _stage(judged)
+
+
+def _stage(judged: DataFrame) -> DataFrame:
+    """Store judged lines for several readers. Only rejected ones still need their text."""
+    text = F.when(~loading.accepted(), F.col("line_text"))
+    return materialize(judged.withColumn("line_text", text))

@@ -111,8 +111,7 @@ def export_table(
     """
     folder = output_dir or new_shared_folder(spark, "export")
     rows = Tables.open(spark, input_dir)[table].drop(LOAD_TIME)
-    reports.write_csv(rows, folder, table.name)
-    return reports.read_csv(spark, folder, table.name, rows.schema)
+    return reports.write_csv(rows, folder, table.name)
 
 
 def publish_all(

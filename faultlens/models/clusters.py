@@ -99,7 +99,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int, seed: in
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lloyd's iterations over all points: the final centres, and their clusters' means and sizes."""
+    """Lloyd's iterations over all points: the last centres, and their clusters' means and sizes."""
 
     def regroup(new: np.ndarray, old: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         assigned = points.withColumns({"cluster": _nearest(new), "before": _nearest(old)})

@@ -23,8 +23,12 @@ def one_hot(column: str, values: Sequence[str], prefix: str) -> dict[str, Column
 
 def z_scores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each column in standard deviations from its mean in ``df``; 0 if missing or constant."""
-    moments = df.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    zero = F.lit(0.0)
+
+    def mean_and_deviation(name: str) -> Column:
+        # Merging partitions can leave a constant column with a deviation of rounding noise.
+        return F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+
+    moments, zero = df.agg(*map(mean_and_deviation, columns)).first(), F.lit(0.0)
     return {
         name: F.coalesce((F.col(name) - mean) / deviation, zero) if deviation else zero
         for name, (mean, deviation) in zip(columns, moments)

@@ -5,6 +5,8 @@ millivolt or per flag.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from faultlens.domain import RISK_FACTORS, failed, log10_ber
 from faultlens.models.encoding import categories, one_hot
 from faultlens.models.logistic import Features, LogisticModel, fit_logistic
 from faultlens.operators.enrich import runs_with, with_flags
-from faultlens.session import small_frame
+from faultlens.operators.sampling import stratified_split
+from faultlens.session import materialize, run_together, small_frame
 from faultlens.sources.tables import Tables
 
 RAW_READINGS = ("temp_c", "ripple_mv", "q_factor", "eye_height_mv", "rx_power_dbm")
@@ -28,6 +31,19 @@ COEFFICIENT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class SplitFit:
+    """A model, None if its training runs lack a verdict, and all runs with split and score."""
+
+    inputs: Features
+    model: LogisticModel | None
+    scored: DataFrame
+
+    @property
+    def held_out(self) -> DataFrame:
+        return self.scored.where(F.col("split") == "test")
+
+
 def model_base(tables: Tables) -> DataFrame:
     """The runs that the model can use: those with all its readings, a unit, a lot and a station."""
     context = ["calibration_date", "optic_vendor"]
@@ -72,6 +88,15 @@ def score_runs(
     return scored.withColumn("predicted", (F.col("proba") >= threshold).cast("int"))
 
 
+def fit_and_score(tables: Tables) -> SplitFit:
+    """Fit on three quarters of the usable runs and score them all."""
+    features = materialize(model_features(model_base(tables)))
+    split = partial(stratified_split, features, "y_fail", "test_run_id")
+    runs, inputs = run_together(features.sparkSession, [split, partial(model_inputs, features)])
+    model = fit_failure_model(runs.where(F.col("split") == "train"), inputs)
+    return SplitFit(inputs, model, score_runs(model, runs))
+
+
 def ranked_coefficients(model: LogisticModel | None) -> list[tuple[str, float]]:
     """Feature names and coefficients, highest first, ties by name."""
     coefficients = model.coefficients if model else {}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from faultlens.models import newton
 from faultlens.session import collect_few, small_frame
 
+RESULT_SCHEMA = "term string, estimate double"
 MAX_HISTOGRAM_ROWS = 1_000_000
 
 
@@ -26,7 +27,7 @@ def lifetime_regression(histogram: DataFrame, flags: Sequence[str]) -> DataFrame
     if len({row.age_days for row in rows if row.failures}) >= 2:
         table = np.array(rows, dtype=float)
         estimates = _estimate(*table[:, :3].T, table[:, 3:])
-    return small_frame(histogram.sparkSession, zip(terms, estimates), "term string, estimate double")
+    return small_frame(histogram.sparkSession, zip(terms, estimates), RESULT_SCHEMA)
 
 
 def _estimate(

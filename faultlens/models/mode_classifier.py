@@ -73,8 +73,8 @@ def classify_failures(
 
 def _feature_vector(train: DataFrame) -> Column:
     """Flags, standardised readings and category indicators."""
-    limit = F.lit(Z_LIMIT)
-    details = [F.greatest(F.least(z, limit), -limit) for z in z_scores(train, MEASUREMENTS).values()]
+    readings, limit = z_scores(train, MEASUREMENTS), F.lit(Z_LIMIT)
+    details = [F.greatest(F.least(z, limit), -limit) for z in readings.values()]
     for column in CATEGORICAL:
         details += one_hot(column, categories(train, column), prefix=column).values()
     flags = [F.col(factor.flag).cast("double") for factor in FACTORS]

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.session import collect_few, materialize, small_frame
@@ -12,6 +12,7 @@ RESULT_SCHEMA = (
     "station_id bigint, readings bigint, raw_mean double, adjusted_mean double, fleet_mean double"
 )
 MAX_STATIONS = 1_000_000
+MAX_STEPS = 1_000
 TOLERANCE = 1e-10
 
 
@@ -45,7 +46,7 @@ def station_bias(runs: DataFrame, metric: str = "rx_power_dbm") -> DataFrame:
         .drop("unit_serial")
     )
 
-    def absorbed(unit_total) -> np.ndarray:
+    def absorbed(unit_total: Column) -> np.ndarray:
         """Per station, the part of each unit's total that the unit's own effect takes up."""
         visits = units.select((unit_total / F.col("damping")).alias("effect"), "visits")
         shares = visits.select("effect", F.inline("visits")).groupBy("place")
@@ -69,10 +70,12 @@ def _conjugate_gradients(
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
     error = first_error = residual @ direction
-    while error > TOLERANCE**2 * first_error:
+    for _ in range(MAX_STEPS):
+        if error <= TOLERANCE**2 * first_error:
+            return solution
         product = multiply(direction)
         step = error / (direction @ product)
         solution, residual = solution + step * direction, residual - step * product
         error, previous = residual @ (residual / diagonal), error
         direction = residual / diagonal + error / previous * direction
-    return solution
+    raise ArithmeticError(f"no convergence after {MAX_STEPS} steps")

@@ -1,9 +1,9 @@
 """Joining test runs to their unit, line card, supplier lot and station.
 
-Callers name the attributes they need, and only the tables that hold them are joined. Master data
-carries no join hint: Spark broadcasts it after checking its size. Units grow with production and
-one of them, such as a card kept to check stations, can own a large share of all runs, so that join
-is either salted or made after counting.
+Callers name the attributes they need, and only the tables that hold them are joined. A table is
+broadcast only after a check of its size. Units grow with production, and one of them, such as a
+card kept to check stations, can own a large share of all runs. Beyond the size limit, that join is
+therefore either salted or made after counting.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,8 @@ from faultlens.schema import BUILT_UNIT, MASTER_TABLES
 from faultlens.sources.tables import Tables
 
 UNIT_RISK_FLAGS = (HIGH_TEMP.flag, HIGH_RIPPLE.flag, SUSPECT_LOT.flag)
+# Master data takes kilobytes. Should it ever pass this size, Spark is left to shuffle the join.
+MASTER_DATA_BYTES = 16 * 2**20
 
 
 def with_master_data(
@@ -27,7 +29,10 @@ def with_master_data(
     for table in MASTER_TABLES:
         wanted = [name for name in table.field_names if name in attributes]
         if wanted:
-            df = df.join(tables[table].select(table.key, *wanted), table.key, how)
+            master = tables[table].select(table.key, *wanted)
+            if fits_broadcast(master, MASTER_DATA_BYTES):
+                master = F.broadcast(master)
+            df = df.join(master, table.key, how)
     return df
 
 

@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +15,43 @@ KEY_SAMPLE_FRACTION = 0.01
 PIECES_PER_PARTITION = 64
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``df`` is within the session's broadcast threshold."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether Spark's size estimate is within ``limit`` bytes, by default the session's own."""
+    if limit is None:
+        limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join many facts to a table with one row per ``key``; ``how`` is an inner or left kind.
+    """Join many facts to a table with few rows per key; ``how`` is an inner or left kind.
 
     A table that passes the size check is broadcast. Otherwise the facts of the commonest keys are
     dealt into pieces by their ``spread_by`` column, and only those keys' rows of the table are
     repeated. The salt is a hash, so a task that is run again deals the same way.
     """
+    key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
     pieces = _pieces_per_key(facts, key)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def mark_known(
-    facts: DataFrame, keys: DataFrame, key: str, spread_by: str, flag: str
-) -> DataFrame:
-    """Add a boolean ``flag`` that tells whether a row's ``key`` is among the unique ``keys``."""
-    marked = lookup(facts, keys.select(key, F.lit(True).alias(flag)), key, spread_by, "left")
+def mark_known(facts: DataFrame, keys: DataFrame, on: str, spread_by: str, flag: str) -> DataFrame:
+    """Add a boolean ``flag`` that tells whether a row's key is among the unique ``keys``."""
+    marked = lookup(facts, keys.select(on, F.lit(True).alias(flag)), on, spread_by, "left")
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _pieces_per_key(facts: DataFrame, key: str) -> Column:
+def _pieces_per_key(facts: DataFrame, key: list[str]) -> Column:
     """Into how many pieces to cut a key's rows, in proportion to their share of all rows.
 
     Shares are estimated from a sample, which affects only how work is spread and never a result.
     """
-    key_hash = F.xxhash64(key)
+    key_hash = F.xxhash64(*key)
     sample = facts.sample(KEY_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
     repeated = sample.rollup("key_hash").count().where(F.col("count") > 1)
     counts = dict(repeated.orderBy(F.desc("count")).take(SALTED_KEYS + 1))

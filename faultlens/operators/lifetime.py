@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from faultlens.domain import OBSERVED_UNTIL, no_fault_found
 from faultlens.functions.dates import month_start, months_apart
 from faultlens.functions.ratios import percent
-from faultlens.functions.shaping import total
+from faultlens.functions.shaping import total, totals
 from faultlens.operators.joins import lookup
-from faultlens.session import shuffle_partitions
+from faultlens.session import materialize, shuffle_partitions
 from faultlens.sources.tables import Tables
 
 POINTS_PER_CHUNK = 100_000
@@ -72,6 +72,11 @@ def fleet_histogram(ages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def pooled_histogram(histogram: DataFrame) -> DataFrame:
+    """A histogram of several groups as that of all their units together."""
+    return histogram.groupBy("age_days").agg(*totals("units", "failures"))
+
+
 def empirical_cdf(lifetimes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per lifetime: the i-th smallest of n gets i/n, so equal lifetimes differ.
 
@@ -113,6 +118,35 @@ def kaplan_meier(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def excess_failures(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's field failures against those that the fleet's hazard predicts for its units.
+
+    A plain return rate flatters young groups, which have had less time to fail, and lets small
+    ones lead by chance. The expected count allows for age, as in a log-rank test, and ``z_score``
+    for size: it is the Poisson deviance residual, and above 3 is hardly chance.
+    """
+    histogram = materialize(histogram)
+    at_risk = F.sum("units").over(Window.orderBy(F.desc("age_days")))
+    fleet = (
+        pooled_histogram(histogram)
+        .withColumn("hazard", F.col("failures") / at_risk)
+        .select("age_days", F.sum("hazard").over(Window.orderBy("age_days")).alias("exposure"))
+    )
+    observed, expected = F.col("failures"), F.col("expected_failures")
+    ratio = F.try_divide(observed, expected)
+    deviance = 2 * (F.when(observed > 0, observed * (F.log(ratio) - 1)).otherwise(0) + expected)
+    return (
+        histogram.join(fleet, "age_days")
+        .groupBy(*by)
+        .agg(
+            *totals("units", "failures"),
+            F.sum(F.col("units") * F.col("exposure")).alias("expected_failures"),
+        )
+        .withColumn("excess_ratio", ratio)
+        .withColumn("z_score", F.signum(observed - expected) * F.sqrt(F.abs(deviance)))
+    )
+
+
 def return_cohorts(tables: Tables, until: date = OBSERVED_UNTIL) -> DataFrame:
     """The warranty table: first failures by build month and months since, quiet months included."""
     build_month, month_no = F.col("build_month"), F.col("month_no")

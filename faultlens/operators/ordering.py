@@ -1,7 +1,8 @@
 """Running totals and row numbers over an order too large for one task.
 
 The order is cut into consecutive *slices*. Each slice is summed up on its own, and only the one
-row of totals per slice is put in overall order, to find what precedes the slice.
+row of totals per slice is put in overall order, to find what precedes the slice. ``slice_by`` must
+not be null, must never descend along ``order_by`` and must be equal for tied rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultlens.functions.shaping import as_column
 from faultlens.session import materialize
 
 SLICES_PER_E_FOLD = 1_024
@@ -43,34 +45,18 @@ def with_totals_before(
     """Add ``<name>_before`` and ``<name>_overall`` for each named amount.
 
     The first sums the amount over the rows of the group that sort strictly earlier, so tied rows
-    get the same value. The second sums it over the whole group. ``slice_by`` must never descend
-    along ``order_by``, and must be equal for tied rows.
+    get the same value. The second sums it over the whole group.
     """
-    slices = {f"_slice{i}": F.col(s) if isinstance(s, str) else s for i, s in enumerate(slice_by)}
-    keys = [*group_by, *slices]
-    rows = df.withColumns(slices)
-
-    group = Window.partitionBy(*group_by)
-    up_to_slice = group.orderBy(*slices).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
-    offsets = sums.select(
-        *(F.col(key).alias(f"_of{key}") for key in keys),
-        *((F.sum(n).over(up_to_slice) - F.col(n)).alias(f"{n}_before") for n in amounts),
-        *(F.sum(n).over(group).alias(f"{n}_overall") for n in amounts),
-    )
-
+    rows, keys = _with_slice_keys(df, slice_by, group_by)
     in_slice = Window.partitionBy(*keys).orderBy(*order_by)
-    up_to_row = in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     tied = in_slice.rangeBetween(Window.currentRow, Window.currentRow)
-    before = {
-        f"{name}_before": F.col(f"{name}_before")
-        + F.sum(value).over(up_to_row)
-        - F.sum(value).over(tied)
-        for name, value in amounts.items()
-    }
-    same_slice = [F.col(key).eqNullSafe(F.col(f"_of{key}")) for key in keys]
-    joined = rows.join(offsets, same_slice)
-    return joined.withColumns(before).drop(*slices, *(f"_of{key}" for key in keys))
+    local = {f"_in_{n}": F.sum(v).over(in_slice) - F.sum(v).over(tied) for n, v in amounts.items()}
+    return (
+        rows.withColumns(local)
+        .join(_slice_offsets(rows, amounts, keys), keys, "left")
+        .withColumns({f"{n}_before": F.col(f"{n}_before") + F.col(f"_in_{n}") for n in amounts})
+        .select(*df.columns, *(f"{n}_{part}" for n in amounts for part in ("before", "overall")))
+    )
 
 
 def with_rank(
@@ -81,5 +67,34 @@ def with_rank(
     group_by: Sequence[str] = (),
 ) -> DataFrame:
     """Rank the rows of each group from 1. Without ties, the ranks have no gaps."""
-    counted = with_totals_before(df, {"_rows": F.lit(1)}, order_by, slice_by, group_by)
-    return counted.withColumn(name, F.col("_rows_before") + 1).drop("_rows_before", "_rows_overall")
+    rows, keys = _with_slice_keys(df, slice_by, group_by)
+    in_slice = Window.partitionBy(*keys).orderBy(*order_by)
+    return (
+        rows.withColumn("_rank", F.rank().over(in_slice))
+        .join(_slice_offsets(rows, {"_rows": F.lit(1)}, keys), keys, "left")
+        .select(*df.columns, (F.col("_rows_before") + F.col("_rank")).alias(name))
+    )
+
+
+def _with_slice_keys(
+    df: DataFrame, slice_by: Sequence[Column | str], group_by: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The group comes last, as a struct, because structs join even if a field is null."""
+    keys = {f"_slice{place}": as_column(value) for place, value in enumerate(slice_by)}
+    if group_by:
+        keys["_group"] = F.struct(*group_by)
+    return df.withColumns(keys), list(keys)
+
+
+def _slice_offsets(rows: DataFrame, amounts: Mapping[str, Column], keys: list[str]) -> DataFrame:
+    """Per slice, the sums over the slices before it and over all slices of its group.
+
+    They are joined on the keys that the window has partitioned by, so the rows move only once.
+    """
+    group = Window.partitionBy(*(key for key in keys if key == "_group"))
+    sums = rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+    return sums.select(
+        *keys,
+        *((F.sum(n).over(group.orderBy(*keys)) - F.col(n)).alias(f"{n}_before") for n in amounts),
+        *(F.sum(n).over(group).alias(f"{n}_overall") for n in amounts),
+    )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from faultlens.domain import DRIFT_STATION, RiskFactor, failed, no_fault_found
 from faultlens.functions.ratios import exact_share_key, lift, percent
 from faultlens.functions.shaping import as_rows, total, totals
-from faultlens.operators.enrich import sum_tallies, tally_runs, with_master_data
+from faultlens.operators.enrich import as_tallies, sum_tallies, tally_runs, with_master_data
 from faultlens.operators.evaluation import outcomes_below
-from faultlens.operators.kpi import failures_per_code
+from faultlens.operators.kpi import failure_rate, failures_per_code
 from faultlens.operators.lift import CONTINGENCY
 from faultlens.operators.ordering import magnitude_slice, with_rank
 from faultlens.schema import STATION, TEST_RUN
@@ -55,6 +55,19 @@ def drift_nff_linkage(tables: Tables, drift: RiskFactor = DRIFT_STATION) -> Data
     )
 
 
+def calibration_age_risk(tables: Tables, band_days: int = 90) -> DataFrame:
+    """Failure rate by how long before the test the station was calibrated, youngest band first.
+
+    Where the rate starts to climb is the interval at which stations should be calibrated. Only the
+    last calibration is on record, so runs from before it, or without one, are left out.
+    """
+    age = F.datediff(F.col("start_ts").cast("date"), "calibration_date")
+    runs = with_master_data(tables.test_run, tables, ["calibration_date"]).where(age >= 0)
+    band = ["from_age_days"]
+    banded = runs.withColumn(*band, age - age % band_days)
+    return failure_rate(as_tallies(banded, band), band).orderBy(*band)
+
+
 def fix_first_list(tables: Tables) -> DataFrame:
     """Lab failures per code beside the field returns confirmed with it, most returns first.
 

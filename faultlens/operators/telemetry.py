@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from faultlens.domain import HIGH_TEMP, TEMP_LIMIT_C
 from faultlens.functions.dates import DAY, HOUR, clock_seconds, time_block
-from faultlens.functions.shaping import as_rows, totals
+from faultlens.functions.shaping import as_rows, record, total
+from faultlens.operators.joins import lookup
+from faultlens.session import materialize
 
 # Readings are summed per second, per five minutes and per day; each width divides the next.
 SUMMARY_WIDTHS = (1, 300, DAY)
@@ -30,6 +32,7 @@ def burnin_run_conditions(
     """
     burnins = runs.where(F.col("test_type") == test_type)
     own = ["test_run_id", "unit_serial", "pass_fail"]
+    # The narrowest tiles stay even if empty, so that every run keeps a row.
     tiles = (
         burnins.select(
             *own,
@@ -39,31 +42,31 @@ def burnin_run_conditions(
         .select(*own, as_rows(_tiles(F.col("start"), F.col("stop"))))
         .where((F.col("from_block") < F.col("to_block")) | (F.col("width") == 1))
     )
-    sums = (
+    blocks = (
         distinct_readings(telemetry, "temp_c", "ripple_mv")
         .withColumn("second", clock_seconds("ts"))
         .select("*", as_rows(_enclosing_blocks(F.col("second"))))
         .groupBy("unit_serial", "width", "parent", "block")
         .agg(
-            F.count("*").alias("readings"),
-            F.count_if(HIGH_TEMP.holds()).alias("hot_readings"),
-            F.count("temp_c").alias("temps"),
-            F.sum("temp_c").alias("temp_sum"),
-            F.max("ripple_mv").alias("max_ripple_mv"),
+            record(
+                readings=F.count("*"),
+                hot_readings=F.count_if(HIGH_TEMP.holds()),
+                temps=F.count("temp_c"),
+                temp_sum=F.sum("temp_c"),
+                max_ripple=F.max("ripple_mv"),
+            ).alias("sums")
         )
     )
-    covered = [
-        *(tiles[name] == sums[name] for name in ["unit_serial", "width", "parent"]),
-        F.col("block") >= F.col("from_block"),
-        F.col("block") < F.col("to_block"),
-    ]
+    covered = F.col("block").between(F.col("from_block"), F.col("to_block") - 1)
     return (
-        tiles.join(sums, covered, "left")
-        .groupBy(*(tiles[name] for name in own))
+        lookup(tiles, blocks, ["unit_serial", "width", "parent"], "test_run_id", "left")
+        .withColumn("sums", F.when(covered, F.col("sums")))
+        .groupBy(*own)
         .agg(
-            *totals("readings", "hot_readings"),
-            F.try_divide(F.sum("temp_sum"), F.sum("temps")).alias("avg_temp_c"),
-            F.max("max_ripple_mv").alias("max_ripple_mv"),
+            total("sums.readings").alias("readings"),
+            total("sums.hot_readings").alias("hot_readings"),
+            F.try_divide(F.sum("sums.temp_sum"), F.sum("sums.temps")).alias("avg_temp_c"),
+            F.max("sums.max_ripple").alias("max_ripple_mv"),
         )
     )
 
@@ -127,7 +130,7 @@ def thermal_excursions(
         .withColumns({"second": clock_seconds("ts"), "hot": F.col("temp_c") >= threshold})
         .withColumn("block", time_block(F.col("second"), max(HOUR, max_gap)))
     )
-    pieces = _spells_within_blocks(readings, max_gap)
+    pieces = materialize(_spells_within_blocks(readings, max_gap))
 
     blocks = pieces.groupBy("unit_serial", "block").agg(
         F.max("piece").alias("pieces"),

@@ -12,6 +12,7 @@ from faultlens.functions.dates import DAY, clock_seconds, time_block
 from faultlens.functions.ratios import percent
 from faultlens.functions.shaping import total
 from faultlens.operators.enrich import with_master_data
+from faultlens.operators.joins import lookup
 from faultlens.operators.telemetry import distinct_readings
 from faultlens.sources.tables import Tables
 
@@ -184,8 +185,10 @@ def last_test_before_return(tables: Tables) -> DataFrame:
     Tests and returns are both reduced to one row per unit and day before they are put on one time
     line, so a unit's share of the window is bounded by the calendar.
     """
+    unit_day = ["unit_serial", "return_date"]
     evidence = ["test_type", "pass_fail", "q_factor", "temp_c"]
     returns = tables.field_return.select("rma_id", "unit_serial", "return_date")
+    # A test enters the time line on the first day on which a return could refer to it.
     tests = tables.test_run.select(
         "unit_serial",
         F.date_add(F.col("start_ts").cast("date"), 1).alias("return_date"),
@@ -193,12 +196,12 @@ def last_test_before_return(tables: Tables) -> DataFrame:
     )
     days = (
         tests.unionByName(returns, allowMissingColumns=True)
-        .groupBy("unit_serial", "return_date")
+        .groupBy(*unit_day)
         .agg(F.max("run").alias("run"), F.count("rma_id").alias("returns"))
     )
     so_far = Window.partitionBy("unit_serial").orderBy("return_date")
     known = days.withColumn("run", F.last("run", ignorenulls=True).over(so_far))
-    matched = returns.join(known.where("returns > 0"), ["unit_serial", "return_date"], "left")
+    matched = lookup(returns, known.where("returns > 0"), unit_day, "rma_id", "left")
     return matched.select(
         *returns.columns,
         *(f"run.{name}" for name in ["test_run_id", *evidence]),
@@ -206,6 +209,44 @@ def last_test_before_return(tables: Tables) -> DataFrame:
     )
 
 
+def repair_effectiveness(returns: DataFrame, within_days: int = 90) -> DataFrame:
+    """Per repair action, how often the unit came back again soon afterwards.
+
+    A high share after "no fault found" means that real faults are being missed. A repair is one
+    action on one unit on one day, so a reloaded return is neither a repair nor a comeback.
+    """
+    repairs = returns.select("unit_serial", "return_date", "repair_action").distinct()
+    day = F.unix_date("return_date")
+    later = (
+        Window.partitionBy("unit_serial")
+        .orderBy(day.desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        repairs.withColumn("days_to_next", F.min(day).over(later) - day)
+        .groupBy("repair_action")
+        .agg(
+            F.count("*").alias("repairs"),
+            F.count_if(F.col("days_to_next") <= within_days).alias("came_back"),
+        )
+        .withColumn("came_back_pct", percent("came_back", "repairs"))
+    )
+
+
+def symptom_diagnosis(returns: DataFrame) -> DataFrame:
+    """What each symptom that customers report turned out to be, likeliest first.
+
+    Tells a repair centre what to test for first. A null mode stands for returns without one.
+    """
+    symptom = Window.partitionBy("symptom_code")
+    return (
+        returns.groupBy("symptom_code", "confirmed_failure_mode")
+        .agg(F.count("*").alias("returns"))
+        .withColumn("share_pct", percent("returns", F.sum("returns").over(symptom)))
+        .withColumn("mode_rank", F.rank().over(symptom.orderBy(F.desc("returns"))))
+    )
+
+
 def _next_start(group: WindowSpec) -> Column:
     """The earliest start after the current second, ties to the lowest id.
 

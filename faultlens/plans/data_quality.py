@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.operators import constraints, loading
 from faultlens.schema import ALL_TABLES, BUILT_UNIT, FIELD_RETURN
-from faultlens.sources.delivery import read_delivery, read_lines
+from faultlens.sources.delivery import delivered_at, read_delivery, read_lines
 from faultlens.sources.tables import Tables
 
 
@@ -33,14 +33,15 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed field returns of a delivery as they would be stored, with their keys."""
+    """The well-formed field returns of a delivery as a load on arrival would store them."""
     lines = loading.assign_keys(read_lines(spark, data_dir, FIELD_RETURN), FIELD_RETURN.key)
     staged = loading.parse_lines(lines, FIELD_RETURN).where(loading.well_formed())
-    return loading.promote(staged, FIELD_RETURN)
+    return loading.promote(staged, FIELD_RETURN, delivered_at(spark, data_dir, FIELD_RETURN))
 
 
 def stamp_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed units of a delivery, all stamped with the same load time."""
+    """The well-formed units of a delivery, all stamped with the time of its arrival."""
     lines = read_lines(spark, data_dir, BUILT_UNIT)
     staged = loading.parse_lines(lines, BUILT_UNIT).where(loading.well_formed())
-    return loading.stamp_load_time(staged.select("file_name", "line_no", *BUILT_UNIT.field_names))
+    units = staged.select("file_name", "line_no", *BUILT_UNIT.field_names)
+    return loading.stamp_load_time(units, delivered_at(spark, data_dir, BUILT_UNIT))

@@ -73,6 +73,12 @@ def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return weibull.forecast(_fleet_histogram(spark, data_dir, by), by)
 
 
+def lot_excess_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplier lots that fail in the field more than their size and age explain."""
+    by = ["supplier_lot_id"]
+    return lifetime.excess_failures(_fleet_histogram(spark, data_dir, by), by)
+
+
 def lifetime_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field hazard ratios of heat, ripple and the suspect vendor, estimated together."""
     tables = Tables.open(spark, data_dir)

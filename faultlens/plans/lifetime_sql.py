@@ -112,6 +112,26 @@ SELECT supplier_lot_id, count(*) FILTER (failed) AS units_failed,
 FROM units GROUP BY ALL
 """
 
+LOT_EXCESS_FAILURES = f"""
+WITH units AS (SELECT * FROM {_AGES}),
+blame AS (
+    SELECT u.supplier_lot_id, count(*) / sum(count(*)) OVER (PARTITION BY f.unit_serial) AS share
+    FROM units f JOIN units u ON u.age >= f.age
+    WHERE f.failed GROUP BY f.unit_serial, u.supplier_lot_id
+),
+lots AS (
+    SELECT supplier_lot_id, count(*) AS units, count(failed_on) AS failures,
+           (SELECT coalesce(sum(share), 0) FROM blame b WHERE b.supplier_lot_id = u.supplier_lot_id)
+               AS expected_failures
+    FROM units u GROUP BY 1
+)
+SELECT *, failures / nullif(expected_failures, 0) AS excess_ratio,
+       sign(failures - expected_failures) * sqrt(2 * abs(
+           if(failures > 0, failures * (ln(excess_ratio) - 1), 0) + expected_failures
+       )) AS z_score
+FROM lots
+"""
+
 RETURN_COHORTS = f"""
 WITH months AS (
     SELECT date_trunc('month', build_date)::DATE AS build_month,

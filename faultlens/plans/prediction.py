@@ -63,6 +63,12 @@ def score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("test_run_id", "y_fail", "proba", "predicted")
 
 
+def model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out failures the failure model puts in each tenth of its ranking."""
+    scored = failure_model.fit_and_score(Tables.open(spark, data_dir)).held_out
+    return evaluation.gains_table(scored, failure_model.is_failure(), "proba")
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each measurement alone separates failures from passes."""
     return evaluation.roc_auc(Tables.open(spark, data_dir).test_run, failed(), MEASUREMENTS)

@@ -40,6 +40,11 @@ def drift_nff_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return root_cause.drift_nff_linkage(Tables.open(spark, data_dir))
 
 
+def calibration_age_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the failure rate grows with the time since a station's calibration."""
+    return root_cause.calibration_age_risk(Tables.open(spark, data_dir))
+
+
 def fix_first_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure codes ranked by the field returns that they cause."""
     return root_cause.fix_first_list(Tables.open(spark, data_dir))

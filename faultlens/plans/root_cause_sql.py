@@ -7,6 +7,7 @@ from faultlens.plans.shared_sql import (
     FAILS,
     FLAGS,
     MEASURED,
+    RATE,
     RUNS_WITH_ANY_PARENTS,
     RUNS_WITH_PARENTS,
     lift,
@@ -83,6 +84,12 @@ FROM test_run LEFT JOIN station USING (station_id)
 WHERE pass_fail = 0 GROUP BY 1 ORDER BY 4 DESC, 1
 """
 
+CALIBRATION_AGE_RISK = f"""
+SELECT ((start_ts::DATE - calibration_date) // 90 * 90)::INTEGER AS from_age_days, {RATE}
+FROM test_run JOIN station USING (station_id)
+WHERE start_ts >= calibration_date GROUP BY ALL ORDER BY 1
+"""
+
 FIX_FIRST_LIST = f"""
 SELECT failure_code, fail_events, count(rma_id) AS confirmed_field_returns,
        {percent("count(rma_id)", "fail_events", 18)} AS return_to_fail_pct

@@ -34,3 +34,13 @@ def lab_escapes_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_test_before_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field return with what the lab last measured on the unit."""
     return traceability.last_test_before_return(Tables.open(spark, data_dir))
+
+
+def repair_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a unit comes back within 90 days of each kind of repair."""
+    return traceability.repair_effectiveness(Tables.open(spark, data_dir).field_return)
+
+
+def symptom_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure modes found behind each reported symptom, with their shares."""
+    return traceability.symptom_diagnosis(Tables.open(spark, data_dir).field_return)

@@ -88,3 +88,21 @@ FROM field_return r
 LEFT JOIN test_run t ON t.unit_serial = r.unit_serial AND start_ts::DATE < return_date
 QUALIFY row_number() OVER (PARTITION BY rma_id ORDER BY start_ts DESC, test_run_id DESC) = 1
 """
+
+REPAIR_EFFECTIVENESS = f"""
+SELECT r.repair_action, count(DISTINCT (r.unit_serial, r.return_date)) AS repairs,
+       count(DISTINCT (r.unit_serial, r.return_date)) FILTER (n.rma_id NOTNULL) AS came_back,
+       {percent("came_back", "repairs")} AS came_back_pct
+FROM field_return r
+LEFT JOIN field_return n
+  ON n.unit_serial = r.unit_serial AND n.return_date - r.return_date BETWEEN 1 AND 90
+GROUP BY 1
+"""
+
+SYMPTOM_DIAGNOSIS = f"""
+SELECT symptom_code, confirmed_failure_mode, count(*) AS returns,
+       {percent("count(*)", "any_value(reported)")} AS share_pct,
+       (rank() OVER (PARTITION BY symptom_code ORDER BY count(*) DESC))::INTEGER AS mode_rank
+FROM (SELECT *, count(*) OVER (PARTITION BY symptom_code) AS reported FROM field_return)
+GROUP BY 1, 2
+"""

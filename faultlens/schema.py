@@ -163,3 +163,10 @@ MASTER_TABLES = (LINECARD, SUPPLIER_LOT, STATION)
 EVENT_TABLES = (TEST_RUN, FIELD_RETURN, BURNIN_TELEMETRY)
 RECORD_TABLES = (BUILT_UNIT, *EVENT_TABLES)
 ALL_TABLES = (*MASTER_TABLES, *RECORD_TABLES)
+
+
+def table_named(name: str) -> Table:
+    for table in ALL_TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"there is no table {name}")

@@ -1,7 +1,6 @@
 """The Spark session and the small things every job needs from it."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 from faultlens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_DEFAULTS = {
@@ -23,7 +23,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even if a later step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of each column expression triples the time to build a plan.
+    # Recording the Python call site of each column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -33,23 +33,38 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("faultlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
-def new_shared_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
+def shared_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may do without the setting, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="faultlens-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def new_shared_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under the ``shared_root``, for the output of a job that was given none."""
+    return f"{shared_root(spark)}/{filesystem.unique_name(purpose)}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -59,9 +74,8 @@ def materialize(df: DataFrame) -> DataFrame:
     application ends.
     """
     spark = df.sparkSession
-    path = new_shared_folder(spark, "scratch")
+    path = f"{filesystem.make_scratch_folder(spark, shared_root(spark))}/rows"
     df.write.parquet(path)
-    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -20,7 +20,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{folder}/{EXPORT_ARCHIVE}"
     if filesystem.exists(spark, archive):
         return spark.read.schema(EXPORT_SCHEMA).parquet(archive)
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = reader.text(folder, wholetext=True)
     path = decode_path("_metadata.file_path")
     return files.select(
         F.regexp_extract(path, _EXPORT_PATH, 1).alias("file_name"),

@@ -4,18 +4,21 @@ A delivery folder holds, for each table, ``<table>.csv`` or a folder ``<table>/`
 may instead hold the same lines archived in ``master_line.parquet`` and ``feed_line.parquet``.
 
 The files are read as text because Spark's CSV reader gives no line numbers, which keys and the
-quarantine need, and cannot say which rule a bad line breaks.
+quarantine need, and cannot say which rule a bad line breaks. ``operators.loading.parse_lines``
+then applies each table's declared schema.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultlens.functions.parsing import decode_path
-from faultlens.operators.ordering import with_rank
 from faultlens.operators.sets import stack
 from faultlens.schema import ALL_TABLES, MASTER_TABLES, RECORD_TABLES, Table
+from faultlens.session import materialize, run_together
 from faultlens.sources import filesystem
 
 LINE_SCHEMA = "table_name string, file_name string, line_no bigint, line_text string"
@@ -39,11 +42,14 @@ def read_lines(spark: SparkSession, folder: str, *tables: Table) -> DataFrame:
     A file's first line is its header and is left out, as are empty lines. Both kinds of line ending
     are accepted.
     """
-    names = filesystem.list_names(spark, folder)
-    if LINE_ARCHIVES.keys() & names:
-        lines = _archived_lines(spark, folder, tables)
-    else:
-        lines = stack(_file_lines(spark, folder, names, table) for table in tables)
+
+    def read(name: str, held: list[str]) -> DataFrame:
+        if name in LINE_ARCHIVES:
+            archive = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{name}")
+            return archive.where(F.col("table_name").isin(held))
+        return _numbered_lines(spark, folder, name).select(F.lit(held[0]).alias("table_name"), "*")
+
+    lines = stack(read(name, held) for name, held in _locate(spark, folder, tables).items())
     text = F.col("line_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return lines.where((F.col("line_no") > 1) & ~text.isin("", "\r")).withColumn("line_text", bare)
@@ -51,39 +57,62 @@ def read_lines(spark: SparkSession, folder: str, *tables: Table) -> DataFrame:
 
 def read_delivery(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
     """The data lines of each of the seven tables."""
-    return {table: read_lines(spark, folder, table) for table in ALL_TABLES}
-
-
-def fingerprint(lines: DataFrame) -> int:
-    """A hash of the names, sizes and change times of the files behind some lines."""
-    files = lines.sparkSession.read.format("binaryFile").load(filesystem.input_paths(lines))
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-
-
-def _archived_lines(spark: SparkSession, folder: str, tables: Sequence[Table]) -> DataFrame:
-    frames = []
-    for archive, held in LINE_ARCHIVES.items():
-        if wanted := [table.name for table in tables if table in held]:
-            lines = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{archive}")
-            frames.append(lines.where(F.col("table_name").isin(wanted)))
-    return stack(frames)
-
-
-def _file_lines(spark: SparkSession, folder: str, names: list[str], table: Table) -> DataFrame:
-    """All lines of a table's files. Large files are read in blocks, in parallel."""
-    stems = (table.name, WAREHOUSE_NAMES[table.name])
-    found = [name for name in names if name.removesuffix(".csv") in stems]
-    if len(found) != 1:
-        raise ValueError(f"expected one file or folder for {table.name} in {folder}, got {found}")
-    subfolder = "" if found[0].endswith(".csv") else f"{found[0]}/"
-    text = spark.read.text(f"{folder}/{found[0]}", lineSep="\n")
-    lines = text.select(
-        F.concat(F.lit(subfolder), decode_path("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("order_in_block"),
-        F.col("value").alias("line_text"),
+    reads = [partial(read_lines, spark, folder, table) for table in ALL_TABLES]
+    return dict(zip(ALL_TABLES, run_together(spark, reads)))
+
+
+def fingerprint(spark: SparkSession, folder: str) -> int:
+    """A hash of the names, sizes and change times of a delivery's files."""
+    per_file = F.xxhash64("path", "length", "modificationTime")
+    return _file_listing(spark, folder, ALL_TABLES).agg(F.bit_xor(per_file)).first()[0] or 0
+
+
+def delivered_at(spark: SparkSession, folder: str, table: Table) -> datetime:
+    """The UTC second in which the last of a table's files was written."""
+    latest = F.unix_seconds(F.max("modificationTime"))
+    (seconds,) = _file_listing(spark, folder, [table]).agg(latest).first()
+    return datetime.fromtimestamp(seconds or 0, UTC).replace(tzinfo=None)
+
+
+def _locate(spark: SparkSession, folder: str, tables: Sequence[Table]) -> dict[str, list[str]]:
+    """The entries of the folder that hold the tables, each with the names of those it holds.
+
+    A table without files is an error, so that a wrong path cannot load as an empty delivery.
+    """
+    names, entries = filesystem.list_names(spark, folder), {}
+    for table in tables:
+        stems = (table.name, WAREHOUSE_NAMES[table.name])
+        found = [name for name in names if table in LINE_ARCHIVES.get(name, ())]
+        found = found or [name for name in names if name.removesuffix(".csv") in stems]
+        if len(found) != 1:
+            raise ValueError(f"expected one file or folder for {table.name} in {folder}: {found}")
+        entries.setdefault(found[0], []).append(table.name)
+    return entries
+
+
+def _file_listing(spark: SparkSession, folder: str, tables: Sequence[Table]) -> DataFrame:
+    paths = [f"{folder}/{name}" for name in _locate(spark, folder, tables)]
+    return spark.read.format("binaryFile").load(paths).drop("content")
+
+
+def _numbered_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Every line of a file or a folder of files, with its number in its file.
+
+    Large files are read in parallel blocks, inside which Spark's row ids are consecutive. The ids
+    hold for that one scan only, so it is stored. One offset per block then turns them into line
+    numbers without a shuffle of the text.
+    """
+    subfolder = "" if name.endswith(".csv") else f"{name}/"
+    lines = materialize(
+        spark.read.text(f"{folder}/{name}", lineSep="\n").select(
+            F.concat(F.lit(subfolder), decode_path("_metadata.file_name")).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line_text"),
+        )
     )
-    numbered = with_rank(lines, "line_no", ["order_in_block"], ["block"], group_by=["file_name"])
-    return numbered.select(
-        F.lit(table.name).alias("table_name"), "file_name", "line_no", "line_text"
+    last_line = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    offsets = lines.groupBy("file_name", "block").agg((last_line - F.max("row_id")).alias("offset"))
+    return lines.join(materialize(offsets), ["file_name", "block"]).select(
+        "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line_text"
     )

@@ -1,14 +1,12 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,11 +22,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
-def input_paths(df: DataFrame) -> list[str]:
-    """The files that a DataFrame reads, in the form that readers take."""
-    return [unquote(uri) for uri in df.inputFiles()]
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, target = _resolve(spark, path)
@@ -41,18 +34,34 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears complete or not at all, and never replaces one."""
-    fs, target = _resolve(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = fs.create(draft, False)
+    draft = unique_name(f"{path}.draft")
+    fs, target = _resolve(spark, draft)
+    stream = fs.create(target, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if fs.exists(target) or not fs.rename(draft, target):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
+
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (fs, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if fs.exists(target):
+        raise FileExistsError(new_path)
+    if not fs.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")
 
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application has just made removed when it ends."""
-    fs, target = _resolve(spark, scratch_folder)
-    fs.deleteOnExit(target)
+
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent`` that goes away when the application ends."""
+    path = f"{parent}/{unique_name('scratch')}"
+    fs, scratch = _resolve(spark, path)
+    fs.mkdirs(scratch)
+    fs.deleteOnExit(scratch)
+    return path
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

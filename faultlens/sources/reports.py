@@ -1,12 +1,17 @@
 """Writing results for people and other programs: CSV, text and Parquet.
 
-Each writer takes an output folder and a name and writes ``<name>.<format>`` inside it. It replaces
-an earlier result of that name and leaves the rest of the folder alone.
+Each writer takes an output folder and a name and writes ``<name>.<format>`` inside it. A result
+gets that name only once it is complete. The one that it replaces is kept as ``_replaced-...``,
+which Spark's readers skip.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from faultlens.sources import filesystem
+
 # RFC 4180 quoting: inner quotes are doubled, and backslashes and spaces are ordinary characters.
 CSV_DIALECT = {
     "header": True,
@@ -21,29 +26,32 @@ CSV_DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, folder: str, name: str) -> None:
-    """Write CSV files, each with a header. Null and empty text both become an empty field."""
+def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write CSV files, each with a header, and return the rows as they read back.
+
+    Null and empty text both become an empty field, which reads as null.
+    """
     writer = df.write.options(**CSV_DIALECT, emptyValue="")
-    writer.csv(f"{folder}/{name}.csv", mode="overwrite")
+    path = _replace(df.sparkSession, folder, f"{name}.csv", writer.csv)
+    return read_csv(df.sparkSession, path, df.schema)
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote. An empty field is null, and an unreadable row is an error."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote. An unreadable row is an error."""
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.schema(schema).csv(f"{folder}/{name}.csv")
+    return reader.schema(schema).csv(path)
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a Parquet table and return the written rows."""
-    path = f"{folder}/{name}.parquet"
-    df.write.parquet(path, mode="overwrite")
+    path = _replace(df.sparkSession, folder, f"{name}.parquet", df.write.parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_text(lines: DataFrame, folder: str, name: str) -> None:
     """Write a page of ``line_no`` and ``line_text`` rows as one text file."""
     page = lines.coalesce(1).sortWithinPartitions("line_no").select("line_text")
-    page.write.mode("overwrite").text(f"{folder}/{name}.txt")
+    _replace(lines.sparkSession, folder, f"{name}.txt", page.write.text)
 
 
 def publish(report: DataFrame, folder: str, name: str) -> DataFrame:
@@ -56,3 +64,12 @@ def publish(report: DataFrame, folder: str, name: str) -> DataFrame:
         stored = stored.orderBy("_metadata.file_name", "_metadata.row_index")
     write_csv(stored, folder, name)
     return stored
+
+
+def _replace(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    path, version = f"{folder}/{name}", filesystem.unique_name(name)
+    write(f"{folder}/_draft-{version}")
+    if filesystem.exists(spark, path):
+        filesystem.rename(spark, path, f"{folder}/_replaced-{version}")
+    filesystem.rename(spark, f"{folder}/_draft-{version}", path)
+    return path

@@ -6,7 +6,6 @@ lists the folders of each table. Readers follow the newest manifest and never se
 """
 
 import json
-import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -52,10 +51,9 @@ class TableStore:
         """Write ``df`` as the whole table and return the written rows."""
         return self._write(name, df, keep=[])
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """``replace`` several tables side by side."""
-        writes = [partial(self.replace, name, df) for name, df in tables.items()]
-        return dict(zip(tables, run_together(self.spark, writes)))
+        run_together(self.spark, [partial(self.replace, name, df) for name, df in tables.items()])
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df`` to the table, which need not exist yet, and return the written rows."""
@@ -69,7 +67,7 @@ class TableStore:
         self.version += 1
 
     def _write(self, name: str, df: DataFrame, keep: list[str]) -> DataFrame:
-        part = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        part = filesystem.unique_name(f"{self.version + 1:08d}")
         path = f"{self.folder}/{name}/{part}"
         df.write.parquet(path)
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": [*keep, part]}

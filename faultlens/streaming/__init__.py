@@ -2,5 +2,6 @@
 
 Each job takes in the files that have arrived since its last run, updates its tables and stops, so
 a scheduler can run it as often as wanted. Records load days or weeks late and all must count, so
-no job sets a watermark.
+by default no job sets a watermark and state grows with the data. Where delays have a known limit,
+pass it as ``lateness``, such as "60 days": older state is then freed and later rows are ignored.
 """

@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.domain import RISK_FACTORS
-from faultlens.functions.dates import month_start
+from faultlens.domain import RISK_FACTORS, failed
+from faultlens.functions.dates import as_zoneless, month_start
 from faultlens.functions.ratios import lift
 from faultlens.functions.shaping import totals
-from faultlens.operators.enrich import as_tallies
 from faultlens.operators.joins import lookup
-from faultlens.operators.kpi import failure_rate
+from faultlens.operators.kpi import fail_rate_pct
 from faultlens.operators.lift import CONTINGENCY, contingency, factor_counts
 from faultlens.operators.traceability import in_test_order
 from faultlens.schema import TEST_RUN
 from faultlens.session import cached, new_shared_folder
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
-from faultlens.streaming.runner import KeyedTable, apply_batches, read_stream
+from faultlens.streaming.runner import KeyedTable, apply_batches, read_stream, with_event_time
 
 SCORECARD = "monthly_scorecard"
 OPEN_FAILURES = "open_failures"
@@ -29,6 +28,7 @@ def station_failure_rate(
     output_dir: str | None = None,
     period: str = "24 hours",
     slide: str = "6 hours",
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep each station's failure rate over sliding periods current, by when its runs ended.
 
@@ -36,9 +36,13 @@ def station_failure_rate(
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "station-rates"))
     rates = KeyedTable(store, "station_failure_rate", ["station_id", "period_start"])
-    runs = read_stream(spark, input_dir, TEST_RUN)
-    periods = runs.withColumn("period_start", F.window("end_ts", period, slide).start)
-    changes = failure_rate(as_tallies(periods, rates.key), rates.key)
+    changes = (
+        with_event_time(read_stream(spark, input_dir, TEST_RUN), "end_ts", lateness)
+        .groupBy("station_id", F.window("event_time", period, slide))
+        .agg(F.count("*").alias("test_runs"), F.count_if(failed()).alias("fails"))
+        .withColumn("period_start", as_zoneless("window.start"))
+        .select(*rates.key, "test_runs", "fails", fail_rate_pct())
+    )
     apply_batches(changes, store, rates.name, rates.upsert, output_mode="update")
     return rates.read()
 
@@ -123,5 +127,6 @@ def _update_status(status: KeyedTable, batch: DataFrame) -> None:
         compared = lookup(failures, folded.select(series, "last_pass"), "series", "run", "left")
         is_open = F.col("last_pass").isNull() | (run > F.col("last_pass"))
         still_open = store.replace(OPEN_FAILURES, compared.where(is_open).drop("last_pass"))
-        counts = still_open.select("series.*").groupBy(*SERIES).agg(F.count("*").alias("open_fails"))
+        per_series = still_open.select("series.*").groupBy(*SERIES)
+        counts = per_series.agg(F.count("*").alias("open_fails"))
         status.upsert(folded.join(counts, SERIES, "left").fillna(0, ["open_fails"]))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from faultlens.functions.dates import as_instant
 from faultlens.schema import Table
 from faultlens.session import small_frame
 from faultlens.sources.store import TableStore
 
-# Without a watermark, state grows with the data, so by default it is kept on disk and off the heap.
+# State can be large, so it is kept on disk unless the session says otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,20 +19,25 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-FILES_PER_BATCH = 10_000
+# By default, Spark skips a file that arrives with a change time of over a week ago.
+SOURCE_OPTIONS = {"maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
 # A keyed table is rewritten once it consists of more folders of changes than this.
 MAX_CHANGE_FOLDERS = 16
 
 
-def read_stream(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of ``<table>.parquet``, a file or a growing folder of files, as a stream."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.ddl).options(**SOURCE_OPTIONS)
     # The file source takes a single file only as a pattern, hence the braces.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
 
 
+def with_event_time(stream: DataFrame, timestamp: str, lateness: str | None) -> DataFrame:
+    """Add a timestamp as the instant ``event_time``, with a watermark if ``lateness`` is given."""
+    timed = stream.withColumn("event_time", as_instant(timestamp))
+    return timed.withWatermark("event_time", lateness) if lateness else timed
+
+
 def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]

@@ -11,13 +11,20 @@ from faultlens.schema import BURNIN_TELEMETRY, TEST_RUN
 from faultlens.session import cached, new_shared_folder
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
-from faultlens.streaming.runner import KeyedTable, apply_batches, read_stream, run_until_caught_up
+from faultlens.streaming.runner import (
+    KeyedTable,
+    apply_batches,
+    read_stream,
+    run_until_caught_up,
+    with_event_time,
+)
 
-TELEMETRY_QUARANTINE = "burnin_telemetry_quarantine"
+TELEMETRY_QUARANTINE = "unknown_unit_telemetry"
+STRESS_SIGNALS = (HIGH_TEMP.column, HIGH_RIPPLE.column)
 
 
 def ingest_telemetry(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, lateness: str | None = None
 ) -> DataFrame:
     """Store each arriving reading once, quarantining those of unknown units.
 
@@ -32,8 +39,8 @@ def ingest_telemetry(
             for name, known in {BURNIN_TELEMETRY.name: True, TELEMETRY_QUARANTINE: False}.items():
                 store.append(name, marked.where(F.col("known") == known).select(*batch.columns))
 
-    readings = read_stream(spark, input_dir, BURNIN_TELEMETRY).dropDuplicates(["telemetry_id"])
-    apply_batches(readings, store, "ingest_telemetry", write)
+    readings = _each_once(read_stream(spark, input_dir, BURNIN_TELEMETRY), lateness)
+    apply_batches(readings.drop("event_time"), store, "ingest_telemetry", write)
 
     stored = store.read(BURNIN_TELEMETRY.name).select("ts", "unit_serial", "temp_c")
     return (
@@ -49,7 +56,11 @@ def ingest_telemetry(
 
 
 def burnin_sessions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_gap: int = 1_800
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_gap: int = 1_800,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Group arriving readings into sessions per unit, which a silence of over ``max_gap`` ends.
 
@@ -62,9 +73,8 @@ def burnin_sessions(
     store = TableStore(spark, output_dir or new_shared_folder(spark, "sessions"))
     slots = KeyedTable(store, "burnin_slots", ["unit_serial", "slot"])
     summaries = (
-        read_stream(spark, input_dir, BURNIN_TELEMETRY)
-        .dropDuplicates(["telemetry_id"])
-        .groupBy("unit_serial", time_block(clock_seconds("ts"), max_gap).alias("slot"))
+        _each_once(read_stream(spark, input_dir, BURNIN_TELEMETRY), lateness)
+        .groupBy("unit_serial", F.window("event_time", f"{max_gap} seconds").alias("slot"))
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -80,7 +90,11 @@ def burnin_sessions(
 
 
 def failure_context(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, lookback: int = 1_800
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    lookback: int = 1_800,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Match arriving failures with the stressed readings of the ``lookback`` seconds before them.
 
@@ -90,27 +104,26 @@ def failure_context(
     Returns the matches so far.
     """
     folder = output_dir or new_shared_folder(spark, "failure-context")
-    ended, read_at = F.col("ended"), F.col("read_at")
-    last_block = time_block(ended, lookback)
-    failures = (
-        read_stream(spark, input_dir, TEST_RUN)
-        .where(failed())
-        .select("test_run_id", "unit_serial", clock_seconds("end_ts").alias("ended"))
-        .withColumn("block", F.explode(F.array(last_block - 1, last_block)))
+    runs = read_stream(spark, input_dir, TEST_RUN).where(failed())
+    last_block = time_block(clock_seconds("end_ts"), lookback)
+    failures = with_event_time(runs, "end_ts", lateness).select(
+        "test_run_id",
+        "unit_serial",
+        F.col("event_time").alias("ended"),
+        F.explode(F.array(last_block - 1, last_block)).alias("block"),
     )
     stressed = (
         read_stream(spark, input_dir, BURNIN_TELEMETRY)
         .where(HIGH_TEMP.holds() | HIGH_RIPPLE.holds())
-        .withColumn("read_at", clock_seconds("ts"))
-        .select("telemetry_id", "unit_serial", read_at, "temp_c", "ripple_mv")
-        .dropDuplicates(["telemetry_id"])
-        .withColumn("block", time_block(read_at, lookback))
+        .select("telemetry_id", "unit_serial", "ts", *STRESS_SIGNALS)
+        .withColumn("block", time_block(clock_seconds("ts"), lookback))
     )
-    seconds_before = (ended - read_at).cast("int").alias("seconds_before")
+    seconds_before = (F.unix_seconds("ended") - F.unix_seconds("event_time")).cast("int")
     matches = (
-        failures.join(stressed, ["unit_serial", "block"])
-        .where(read_at.between(ended - lookback, ended))
-        .select("test_run_id", "telemetry_id", "unit_serial", seconds_before, "temp_c", "ripple_mv")
+        failures.join(_each_once(stressed, lateness), ["unit_serial", "block"])
+        .where(f"event_time <= ended AND event_time >= ended - INTERVAL {lookback} SECONDS")
+        .withColumn("seconds_before", seconds_before)
+        .select("test_run_id", "telemetry_id", "unit_serial", "seconds_before", *STRESS_SIGNALS)
     )
     path = f"{folder}/failure_context.parquet"
     writer = matches.writeStream.format("parquet").option("path", path)
@@ -118,6 +131,11 @@ def failure_context(
     return spark.read.schema(matches.schema).parquet(path)
 
 
+def _each_once(readings: DataFrame, lateness: str | None) -> DataFrame:
+    """A reading that is delivered again has the same time, by which its state can expire."""
+    return with_event_time(readings, "ts", lateness).dropDuplicates(["telemetry_id", "event_time"])
+
+
 def _chain_slots(slots: DataFrame, max_gap: int) -> DataFrame:
     """A unit's slots are bounded by the calendar, however many readings they hold."""
     timeline = Window.partitionBy("unit_serial").orderBy("slot")

@@ -17,7 +17,7 @@ CODES = [*FAILURE_MODES, "UNKNOWN", "thermal_drift", "THERMAL_DRIFT ", "", *"ABC
 TEST_TYPES = ["ICT", "BURNIN", "BURNIN", "OPTICAL", "burnin", "AUDIT 2.0"]
 # Midnights before a clock change, before a month's end and before 1970.
 DAYS = [datetime(2025, 3, 9), datetime(2024, 11, 3), datetime(2025, 2, 28), datetime(1969, 12, 31)]
-NOTES = [None, "", " a ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "c:\\", '"', "#", "温度", "NULL"]
+NOTES = [None, "", " a ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "c:\\", '"', "#温", "NULL"]
 
 BAD_FIELDS = [
     *["", " ", " 7", "7 ", "+7", "-0", "07", "01", "2", "5.", ".5", ".", "1e3", "1E-400", "1e999"],
@@ -30,6 +30,7 @@ EXPORT_NOISE = [
     *["", " \t", "Msg 208, 16", "  Msg 1,2", "Msg,3", "Changed database context to 'x',5"],
     *["(3 rows affected)", "----,----", "failure_code,fail_count"],
 ]
+HEADERS = ["driver,x,lift_ratio", "lift_ratio,driver,driver", "driver,x,y", "Driver,,lift_ratio"]
 FIGURES = ["1", "2", "2.0", ".5", "-3", "+4", "1e2", "0", "-0.0", "NULL", "", "1.2.3", " 1", "NaN"]
 
 
@@ -50,7 +51,7 @@ def _records(random: Random) -> dict[str, list[dict]]:
         return pick(DAYS) + timedelta(seconds=300 * blocks + pick([0, 0, 0, 1, -1, 150]))
 
     def measurements() -> dict:
-        values = {name: pick([None, 0.0, -0.0, -1.5, random.uniform(1, 9)]) for name in MEASUREMENTS}
+        values = {m: pick([None, 0.0, -0.0, -1.5, random.uniform(1, 9)]) for m in MEASUREMENTS}
         return values | {
             "ber": pick([None, 0.0, 1e-13, 1e-12, 3e-9, 2e-10]),
             "temp_c": pick([None, 74.99, 75.0, 255.0, -40.0, 50.5, 61.0]),
@@ -185,13 +186,12 @@ def _exports(random: Random) -> list[dict]:
         "scorecard": lambda: figures(3),
         "other": lambda: figures(2),
     }
-    headers = ["driver,x,lift_ratio", "lift_ratio,driver,driver", "driver,x,y", "Driver,,lift_ratio"]
     files = []
     for snapshot in range(40):
         for report, row in random.sample(list(rows.items()), pick([1, 6, 7, 7])):
             lines = [",".join(row() + pick([[]] * 9 + [["1"]])) for _ in range(pick([0, 3, 9, 60]))]
             if report == "scorecard":
-                lines.insert(0, pick(headers))
+                lines.insert(0, pick(HEADERS))
             for _ in range(pick([0, 3])):
                 lines.insert(random.randint(0, len(lines)), pick(EXPORT_NOISE))
             text = pick(["\n", "\r\n", " \n\t"]).join(lines) + pick(["", "\n"])

@@ -168,11 +168,12 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, name: str, rows: list[dict]) -> None:
+def add_file(folder: Path, name: str, rows: list[dict]) -> Path:
     """Let one more file arrive in the folder of a table."""
-    table_folder = folder / f"{name}.parquet"
-    table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_folder / f"{next(_ids)}.parquet")
+    path = folder / f"{name}.parquet" / f"{next(_ids)}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), path)
+    return path
 
 
 def write_delivery(folder: Path, ending: str = "\n", **rows: list[dict | str]) -> str:

@@ -91,7 +91,8 @@ def test_bootstrap_limits_agree_with_resampling_row_by_row(spark):
     lifetimes, random = draw_lifetimes(1.8, 70, 120), np.random.default_rng(1)
     refits = [fit_by_search(random.choice(lifetimes, len(lifetimes))) for _ in range(1_500)]
     shapes, scales = np.array(refits).T
-    terms = {"shape": shapes, "scale_days": scales, "median_days": scales * np.log(2) ** (1 / shapes)}
+    medians = scales * np.log(2) ** (1 / shapes)
+    terms = {"shape": shapes, "scale_days": scales, "median_days": medians}
 
     histogram = histogram_of(spark, lifetimes)
     intervals = sorted_rows(bootstrap.weibull_intervals(histogram))
@@ -134,7 +135,8 @@ def test_no_small_change_improves_the_hazard_regression(spark, folder, request):
         (shape, scale), ratio = np.exp(logs[:2]), np.exp(flags @ logs[2:])
         hazard = ratio * shape / scale * (ages / scale) ** (shape - 1)
         survived = ratio * (ages / scale) ** shape
-        return np.log(hazard[units.failed_on.notna()]).sum() - survived.sum() - logs[2:] @ logs[2:] / 2
+        penalty = logs[2:] @ logs[2:] / 2
+        return np.log(hazard[units.failed_on.notna()]).sum() - survived.sum() - penalty
 
     best = np.log([row.estimate for row in lifetime_regression(spark, folder).collect()])
     for change in 1e-5 * np.vstack([np.eye(5), -np.eye(5)]):

@@ -38,8 +38,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     texts = [f"line {(n * 7919) % 1000}" if n % 50 else "" for n in range(1, 1_500)]
     (tmp_path / "station.csv").write_text("\r\n".join(["header", *texts]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = sorted_rows(read_lines(spark, str(tmp_path), STATION).select("line_no", "line_text"))
-    assert lines == [(number, text) for number, text in enumerate(texts, start=2) if text]
+        lines = read_lines(spark, str(tmp_path), STATION).select("line_no", "line_text")
+    assert sorted_rows(lines) == [(n, text) for n, text in enumerate(texts, start=2) if text]
 
 
 def test_files_may_lie_in_a_folder_under_the_warehouse_name(spark, tmp_path):
@@ -79,7 +79,8 @@ def test_a_refresh_keys_rows_by_position_and_quarantines_with_reasons(spark, tmp
     assert len({row.created_utc for t in ALL_TABLES for row in tables[t].collect()}) == 1
     for table in ALL_TABLES:
         assert ", ".join(map(" ".join, tables[table].dtypes)) == table.ddl
-    assert sorted_rows(TableStore(spark, out).read("quarantine").drop("table_name", "line_text")) == [
+    quarantine = TableStore(spark, out).read("quarantine")
+    assert sorted_rows(quarantine.drop("table_name", "line_text")) == [
         ("built_unit.csv", 2, "orphaned", "linecard_id:reference"),
         ("built_unit.csv", 4, "duplicate", "unit_serial:unique"),
         ("field_return.csv", 2, "orphaned", "unit_serial:reference"),
@@ -125,9 +126,8 @@ def test_the_whole_chain_resumes_after_the_load_and_feeds_the_dashboard(spark, t
 
 
 def test_previews_carry_keys_and_one_load_time(spark, tmp_path):
-    delivery = write_delivery(
-        tmp_path, built_unit=[unit("A"), "broken", unit("B")], field_return=["broken", field_return()]
-    )
+    units, returns = [unit("A"), "broken", unit("B")], ["broken", field_return()]
+    delivery = write_delivery(tmp_path, built_unit=units, field_return=returns)
     assert [row.rma_id for row in data_quality.promote_returns(spark, delivery).collect()] == [2]
     first, second = data_quality.stamp_units(spark, delivery).collect()
     assert first.created_utc == second.created_utc
@@ -135,7 +135,8 @@ def test_previews_carry_keys_and_one_load_time(spark, tmp_path):
 
 
 def test_upserting_twice_changes_nothing_and_keeps_load_times(spark, tmp_path):
-    folder, out = write_tables(tmp_path / "in", built_unit=[unit("A"), unit("B")]), str(tmp_path / "out")
+    folder = write_tables(tmp_path / "in", built_unit=[unit("A"), unit("B")])
+    out = str(tmp_path / "out")
     changes = [unit("A", operator_id="E2"), unit("A", operator_id=None), unit("C"), "broken"]
     delivery = write_delivery(tmp_path / "delivery", built_unit=changes)
 
@@ -152,7 +153,8 @@ def test_upserting_twice_changes_nothing_and_keeps_load_times(spark, tmp_path):
 
 
 def test_appending_again_or_after_a_stop_adds_no_run_twice(spark, tmp_path):
-    folder, out = write_tables(tmp_path / "in", test_run=[run(test_run_id=40)]), str(tmp_path / "out")
+    folder = write_tables(tmp_path / "in", test_run=[run(test_run_id=40)])
+    out = str(tmp_path / "out")
     later = run(start_ts=after(hours=1), humidity_pct=40.5)
     lines = [failure(), later, later, csv_line(STATION, station()), run(station_id=2)]
     delivery = write_delivery(tmp_path / "delivery", test_run=lines)

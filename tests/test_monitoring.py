@@ -30,7 +30,8 @@ def test_a_baseline_reaches_back_exactly_one_hour_and_must_vary(tables_of):
             for second, temp in [*steady, (spike_at, 99.0)]
         ]
 
-    readings = trace("in reach", [60.0, 61.0] * 5, 3_600) + trace("too late", [60.0, 61.0] * 5, 3_601)
+    readings = trace("in reach", [60.0, 61.0] * 5, 3_600)
+    readings += trace("too late", [60.0, 61.0] * 5, 3_601)
     readings += trace("stuck", [60.1] * 10, 3_000)
     found = telemetry.burnin_anomalies(tables_of(burnin_telemetry=readings).burnin_telemetry)
     assert rows_of(found.select("unit_serial", "baseline_readings", "baseline_mean")) == [

@@ -59,7 +59,7 @@ def test_the_fit_agrees_with_mllib(spark):
     random = np.random.default_rng(0)
     x, flag = random.normal(300, 20, 400), random.integers(0, 2, 400)
     label = random.random(400) < 1 / (1 + np.exp(-(x - 310) / 20 - flag))
-    rows = small_frame(spark, zip(x, flag, label.astype(int)), "x double, flag bigint, label bigint")
+    rows = small_frame(spark, zip(x, flag, label.astype(int)), "x double, flag int, label int")
     features = Features({"x": F.col("x")}, {"flag": F.col("flag")})
     model = fit_logistic(rows, F.col("label") == 1, features)
     vectors = rows.coalesce(1).withColumn("features", array_to_vector(F.array("x", "flag")))
@@ -72,7 +72,8 @@ def test_separable_classes_and_an_absurd_reading_still_converge(spark):
     x = np.array([50.0, 51, 52, 53, 54, 90, 91, 9_999])
     rows = small_frame(spark, zip(x), "x double")
     model = fit_logistic(rows, F.col("x") > 60, Features({"x": F.col("x")}, {}))
-    design, weights = np.column_stack([x, x**0]), np.array([model.coefficients["x"], model.intercept])
+    design = np.column_stack([x, np.ones_like(x)])
+    weights = np.array([model.coefficients["x"], model.intercept])
     better = weights - distance_to_optimum(design, x > 60, weights)
     chances = [chance for (chance,) in rows_of(rows.select(model.probability()))]
     assert chances == pytest.approx(1 / (1 + np.exp(-design @ better)), abs=1e-4)
@@ -94,11 +95,11 @@ def test_every_test_type_gets_an_indicator(spark, tmp_path):
 
 def test_the_model_job_learns_from_train_rows_and_reports_on_test_rows(spark, sample_dir, tmp_path):
     trained = modelling.train_failure_model(spark, sample_dir, str(tmp_path))
-    runs = trained.scored.toPandas().assign(test_feature=lambda df: "test_" + df.test_type)
+    runs = trained.fit.scored.toPandas().assign(test_feature=lambda df: "test_" + df.test_type)
     design, train, test = design_of(runs), runs.split == "train", runs[runs.split == "test"]
-    assert len(test) == trained.held_out_runs == math.ceil(len(runs) / 4)
+    assert len(test) == trained.fit.held_out.count() == math.ceil(len(runs) / 4)
 
-    coefficients = {**trained.model.coefficients, "intercept": trained.model.intercept}
+    coefficients = {**trained.fit.model.coefficients, "intercept": trained.fit.model.intercept}
     weights = np.array([coefficients[name] for name in design.columns])
     weights -= distance_to_optimum(design[train], runs.y_fail[train], weights)
     assert np.abs(runs.proba - 1 / (1 + np.exp(-design @ weights))).max() < 1e-5
@@ -106,7 +107,7 @@ def test_the_model_job_learns_from_train_rows_and_reports_on_test_rows(spark, sa
 
     written = read_csv_rows(tmp_path / "model_coefficients.csv")
     ranked = [(row["feature"], float(row["coef"])) for row in written]
-    assert ranked == sorted(trained.model.coefficients.items(), key=lambda item: -item[1])
+    assert ranked == sorted(trained.fit.model.coefficients.items(), key=lambda item: -item[1])
 
     (page,) = (tmp_path / "model_report.txt").glob("part-*")
     lines = page.read_text().splitlines()
@@ -119,6 +120,14 @@ def test_the_model_job_learns_from_train_rows_and_reports_on_test_rows(spark, sa
     assert words[-3] == ["accuracy", f"{accuracy:.2f}", str(len(test))]
 
 
+def test_the_riskiest_tenth_catches_far_more_than_its_share_of_failures(spark, sample_dir):
+    bands = prediction.model_gains(spark, sample_dir).toPandas().sort_values("band")
+    assert list(bands.band) == list(range(1, 11))
+    assert bands.test_runs.max() - bands.test_runs.min() <= 3
+    assert list(bands.cumulative_recall) == pytest.approx(bands.fails.cumsum() / bands.fails.sum())
+    assert bands.cumulative_recall.iloc[0] > 0.2
+
+
 def test_headline_figures_agree_with_the_written_results(spark, awkward_dir, tmp_path):
     headline = modelling.publish_results(spark, awkward_dir, str(tmp_path)).first()
     (summary,) = read_csv_rows(tmp_path / "weibull_summary.csv")
@@ -133,8 +142,8 @@ def test_headline_figures_agree_with_the_written_results(spark, awkward_dir, tmp
 def test_without_failures_there_is_no_model(spark, tmp_path):
     folder = write_tables(tmp_path, **minimal_plant(), test_run=[run() for _ in range(5)])
     trained = modelling.train_failure_model(spark, folder)
-    assert set(rows_of(trained.scored.select("proba", "predicted"))) == {(None, None)}
-    assert (trained.auc, trained.held_out_runs, trained.report.count()) == (None, 2, 0)
+    assert set(rows_of(trained.fit.scored.select("proba", "predicted"))) == {(None, None)}
+    assert (trained.auc, trained.fit.held_out.count(), trained.report.count()) == (None, 2, 0)
 
 
 def test_suggested_modes_beat_the_commonest_mode_per_set_of_flags(spark, sample_dir):
@@ -143,7 +152,7 @@ def test_suggested_modes_beat_the_commonest_mode_per_set_of_flags(spark, sample_
     by_flags = runs[runs.split == "train"].groupby(list(failure_model.FLAGS))
     commonest = by_flags.known_mode.agg(lambda modes: modes.mode()[0]).reset_index(name="commonest")
     test = runs[runs.split == "test"].merge(commonest, how="left")
-    assert (test.predicted_mode == test.known_mode).sum() > (test.commonest == test.known_mode).sum()
+    assert test.known_mode.eq(test.predicted_mode).sum() > test.known_mode.eq(test.commonest).sum()
     assert runs.confidence.between(0.2, 1).all()
 
 
@@ -175,7 +184,8 @@ def test_return_risk_beats_counting_risk_signs_on_later_builds(spark, large_samp
     tables = Tables.open(spark, large_sample_dir)
     scored = return_risk.return_risk(tables).toPandas()
     assert len(scored) == tables.built_unit.count()
-    test = scored[scored.split == "test"].merge(with_unit_risks(tables.built_unit, tables).toPandas())
+    units = with_unit_risks(tables.built_unit, tables).toPandas()
+    test = scored[scored.split == "test"].merge(units)
     signs = test[list(UNIT_RISK_FLAGS)].sum(axis=1)
     assert auc_of(test.risk, test.returned) > auc_of(signs, test.returned)
 
@@ -210,7 +220,7 @@ def best_cost_of_restarts(points, restarts=40):
 @pytest.mark.parametrize(
     "folder, summary_points", [("sample_dir", 8_192), ("sample_dir", 300), ("awkward_dir", 8_192)]
 )
-def test_clusters_are_settled_and_near_the_best(spark, folder, summary_points, request, monkeypatch):
+def test_clusters_settle_near_the_best(spark, folder, summary_points, request, monkeypatch):
     monkeypatch.setattr(clusters, "SUMMARY_POINTS", summary_points)
     folder = request.getfixturevalue(folder)
     points = standardized_failures(folder)

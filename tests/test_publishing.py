@@ -16,7 +16,8 @@ from tests.factories import export, failure, run, write_delivery, write_tables
 from tests.support import read_csv_rows, rows_of, settings, sorted_rows
 from tests.test_against_sql import STATEMENTS
 
-TRICKY_TEXT = st.text(alphabet=[*'a ,"\\\n\r\t#\'', "\x00", "\ufeff", "\u2028", "温", "\U0001d518"])
+COMMANDS = cli.REPORTS | cli.JOBS
+TRICKY_TEXT = st.text([*'a ,"\\\n\r\t#\'', "\x00", "\ufeff", "\u2028", "温", "\U0001d518"])
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None)
@@ -25,8 +26,7 @@ TRICKY_TEXT = st.text(alphabet=[*'a ,"\\\n\r\t#\'', "\x00", "\ufeff", "\u2028",
 def test_csv_loses_nothing_for_spark_or_another_reader(spark, tmp_path_factory, pairs):
     folder, schema = tmp_path_factory.mktemp("csv"), "id int, a string, b string"
     rows = [(number, a, b) for number, (a, b) in enumerate(pairs)]
-    reports.write_csv(small_frame(spark, rows, schema), str(folder), "notes")
-    read_back = reports.read_csv(spark, str(folder), "notes", schema)
+    read_back = reports.write_csv(small_frame(spark, rows, schema), str(folder), "notes")
     assert sorted_rows(read_back) == [(number, a or None, b or None) for number, a, b in rows]
     assert [(row["a"], row["b"]) for row in read_csv_rows(folder / "notes.csv")] == pairs
 
@@ -109,20 +109,25 @@ def test_a_summary_that_is_too_large_is_an_error_and_not_cut_short(spark):
         collect_few(spark.range(4), 3, "rows")
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, command in (cli.REPORTS | cli.JOBS).items() if command not in STATEMENTS]
-)
+@pytest.mark.parametrize("name", [name for name in COMMANDS if COMMANDS[name] not in STATEMENTS])
 def test_commands_without_sql_also_run_on_empty_tables(spark, name, empty_dir):
-    assert len((cli.REPORTS | cli.JOBS)[name](spark, empty_dir).collect()) <= 5
+    assert len(COMMANDS[name](spark, empty_dir).collect()) <= 5
 
 
-def test_the_command_line_prints_and_writes_a_report(spark, sample_dir, tmp_path, capsys, monkeypatch):
+def test_the_command_line_shows_and_writes(spark, sample_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     assert cli.main(["driver_lift", "--input", sample_dir, "--output", str(tmp_path)]) == 0
     assert "HIGH_TEMP" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/driver_lift.parquet").count() == 4
 
 
+def test_the_command_line_passes_a_job_its_options(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    folders = ["--input", sample_dir, "--output", str(tmp_path)]
+    assert cli.main(["export_table", *folders, "--table", "station"]) == 0
+    assert "station_name" in read_csv_rows(tmp_path / "station.csv")[0]
+
+
 def test_the_command_line_fails_on_a_refused_delivery(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     delivery = write_delivery(tmp_path / "in", test_run=[run(station_id=5)])

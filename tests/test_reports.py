@@ -180,6 +180,16 @@ def test_auc_counts_ties_half_and_ignores_a_rising_transformation(tables_of):
     ]
 
 
+def test_equal_scores_share_a_band_of_the_gains_table(tables_of):
+    runs = [failure(temp_c=9.0), run(temp_c=5.0), failure(temp_c=5.0), failure(temp_c=1.0)]
+    scored = tables_of(test_run=[*runs, failure(temp_c=None)]).test_run
+    assert sorted_rows(evaluation.gains_table(scored, failed(), "temp_c", bands=4)) == [
+        (1, 9.0, 1, 1, 9.0, 1.0, 1 / 3),
+        (2, 5.0, 2, 1, 5.0, 0.5, 2 / 3),
+        (4, 1.0, 1, 1, 1.0, 1.0, 1.0),
+    ]
+
+
 def test_a_class_that_is_never_predicted_scores_zero(tables_of):
     runs = tables_of(test_run=[failure(), run()]).test_run
     report = rows_of(evaluation.classification_report(runs, failed(), F.lit(False)))

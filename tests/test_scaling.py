@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultlens import cli
-from faultlens.operators import joins, ordering
+from faultlens.operators import enrich, joins, ordering
 from faultlens.plans import kpi, root_cause
 from faultlens.session import small_frame
 from tests.support import final_plan, rows_of, settings, sorted_rows
@@ -30,7 +30,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, skewed_facts, wi
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, skewed_facts, how, without_broadcast):
-    table = spark.range(0, 20_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    table = spark.range(0, 20_000, 2).selectExpr("id AS key", "-id AS value")
     salted = joins.lookup(skewed_facts, table, "key", "id", how)
     assert sorted(rows_of(salted)) == sorted(rows_of(skewed_facts.join(table, "key", how)))
 
@@ -40,6 +40,16 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
+def test_master_data_beyond_its_size_limit_is_shuffled(
+    spark, sample_dir, without_broadcast, monkeypatch
+):
+    broadcast = rows_of(root_cause.driver_lift(spark, sample_dir))
+    monkeypatch.setattr(enrich, "MASTER_DATA_BYTES", 0)
+    shuffled = root_cause.driver_lift(spark, sample_dir)
+    assert "Broadcast" not in final_plan(shuffled)
+    assert rows_of(shuffled) == broadcast
+
+
 def test_running_totals_equal_those_of_one_sorted_pass(spark):
     values = [-1e300, -2.5, -2.5, -5e-324, 0.0, 5e-324, 1e-12, 1.0, 1.0001, 1.0001, 3.0, 1.7e308]
     rows = [(group, value, amount) for group in ("a", None) for amount, value in enumerate(values)]
@@ -82,7 +92,7 @@ def test_runs_are_read_once_and_counted_before_the_unit_join(
     plan = final_plan(report(spark, sample_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*(?:temp_c|pass_fail)", plan)) == 1
     assert "HashAggregate(keys=[unit_serial" in plan
-    assert "Broadcast" not in plan
+    assert "BroadcastHashJoin [unit_serial" not in plan
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):

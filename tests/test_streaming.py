@@ -1,5 +1,6 @@
 """Streams must end with the batch result, however the rows arrive and wherever a run stops."""
 
+import os
 from random import Random
 
 import pytest
@@ -22,6 +23,7 @@ STORE_JOBS = [
     telemetry.burnin_sessions,
 ]
 JOBS = [*STORE_JOBS, telemetry.failure_context]
+STATEFUL_JOBS = [job for job in JOBS if job not in (lab.monthly_scorecard, lab.unit_status)]
 
 
 def deliveries(folder, parts):
@@ -76,6 +78,31 @@ def test_a_job_may_start_before_any_file_has_arrived(spark, job, tmp_path):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", STATEFUL_JOBS, ids=lambda job: job.__name__)
+def test_only_rows_beyond_a_given_lateness_are_ignored(spark, job, tmp_path):
+    def arrive(folder, *days):
+        add_file(folder, "built_unit", [])
+        add_file(folder, "test_run", [failure(start_ts=after(days=day)) for day in days])
+        readings = [reading(ts=after(days=day), temp_c=80.0) for day in days]
+        add_file(folder, "burnin_telemetry", readings)
+
+    def result_after(*days):
+        arrive(tmp_path, *days)
+        return job(spark, str(tmp_path), str(tmp_path / "out"), lateness="10 days").count()
+
+    rows_per_day = result_after(0, 30) / 2
+    assert rows_per_day >= 1
+    assert result_after(5, 25) == 3 * rows_per_day
+
+
+def test_a_file_with_an_old_change_time_is_still_read(spark, tmp_path):
+    out = str(tmp_path / "out")
+    add_file(tmp_path, "test_run", [run()])
+    lab.unit_status(spark, str(tmp_path), out)
+    os.utime(add_file(tmp_path, "test_run", [run()]), (0, 0))
+    assert lab.unit_status(spark, str(tmp_path), out).first().test_runs == 2
+
+
 def test_a_late_reading_bridges_two_sessions(spark, tmp_path):
     def sessions_after(*seconds):
         add_file(tmp_path, "burnin_telemetry", [reading(ts=after(seconds=s)) for s in seconds])
