@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.jobs.refresh import load_delivery
+from faultlens.jobs.refresh import load_delivery, stage_delivery
 from faultlens.operators import kpi, lift, panels
 from faultlens.operators.sets import side_by_side
 from faultlens.session import materialize, new_shared_folder, run_together
 from faultlens.sources import reports
 from faultlens.sources.console_exports import read_exports
-from faultlens.sources.delivery import fingerprint, read_delivery
+from faultlens.sources.delivery import fingerprint
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
@@ -57,8 +57,7 @@ def files_to_dashboard(
     store = TableStore(spark, f"{folder}/tables")
     files = fingerprint(spark, input_dir)
     if store.marks.get("delivery") != files:
-        load_delivery(read_delivery(spark, input_dir), store)
-        store.commit(delivery=files)
+        load_delivery(stage_delivery(spark, input_dir), store, files)
 
     def export(name: str, report: DataFrame) -> DataFrame:
         # The dashboard reads one file per report; a top ten, weeks or lots bound its rows.

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from faultlens.operators import constraints, loading
 from faultlens.operators.sets import stack
-from faultlens.schema import ALL_TABLES, BUILT_UNIT, EVENT_TABLES, MASTER_TABLES, TEST_RUN, Table
+from faultlens.schema import ALL_TABLES, TEST_RUN, Table
 from faultlens.session import materialize, new_shared_folder, run_together, small_frame
-from faultlens.sources.delivery import read_delivery, read_lines
+from faultlens.sources.delivery import read_lines
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
 QUARANTINE = "quarantine"
-# Parents are checked before their children; the tables of one step are checked side by side.
-LOAD_STEPS = (MASTER_TABLES, (BUILT_UNIT,), EVENT_TABLES)
 
 
 def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,24 +27,21 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Returns one row per table with the number of lines of each outcome.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
-    load_delivery(read_delivery(spark, input_dir), store)
-    store.commit(delivery=None)
+    load_delivery(stage_delivery(spark, input_dir), store)
     return load_summary(store)
 
 
 def strict_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the tables only if the whole delivery is clean; otherwise write nothing.
+    """Replace the tables only if the whole delivery is clean; otherwise leave them untouched.
 
     Returns one row per table with its violations, and whether the delivery was ``published``.
     """
-    delivery = read_delivery(spark, input_dir)
-    violations = constraints.delivery_violations(delivery)
+    staged = stage_delivery(spark, input_dir)
+    violations = constraints.delivery_violations(staged)
     findings = violations.collect()
     clean = not any(row.malformed or row.orphans or row.duplicate_keys for row in findings)
     if clean:
-        store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
-        load_delivery(delivery, store)
-        store.commit(delivery=None)
+        load_delivery(staged, TableStore(spark, output_dir or new_shared_folder(spark, "tables")))
     return small_frame(spark, findings, violations.schema).withColumn("published", F.lit(clean))
 
 
@@ -66,26 +61,38 @@ def stage_table(
     return store.read(name)
 
 
-def read_parsed(spark: SparkSession, delivery_dir: str, table: Table) -> DataFrame:
-    """One table's delivered lines, parsed once, with the malformed ones marked as rejected."""
-    parsed = loading.parse_lines(read_lines(spark, delivery_dir, table), table)
-    return _stage(loading.reject_malformed(parsed))
+def read_parsed(
+    spark: SparkSession, delivery_dir: str, table: Table, with_keys: bool = False
+) -> DataFrame:
+    """One table's delivered lines, parsed once and stored, the malformed ones marked rejected."""
+    lines = read_lines(spark, delivery_dir, table)
+    if with_keys:
+        lines = loading.assign_keys(lines, table.key)
+    return materialize(loading.reject_malformed(loading.parse_lines(lines, table)))
 
 
-def quarantine_of(table: Table) -> str:
-    """The name under which a job that loads a single table keeps the lines that it rejected."""
-    return f"{table.name}_{QUARANTINE}"
+def stage_delivery(spark: SparkSession, delivery_dir: str) -> dict[Table, DataFrame]:
+    """``read_parsed`` for all seven tables side by side, each row with its key."""
+    reads = [partial(read_parsed, spark, delivery_dir, t, t.has_generated_key) for t in ALL_TABLES]
+    return dict(zip(ALL_TABLES, run_together(spark, reads)))
+
 
+def load_delivery(
+    staged: Mapping[Table, DataFrame], store: TableStore, fingerprint: int | None = None
+) -> None:
+    """Check references and keys, parents first, and publish the tables and the quarantine.
 
-def load_delivery(delivery: Mapping[Table, DataFrame], store: TableStore) -> None:
-    """Write the seven tables and the quarantine, with one load time, without committing."""
-    judged, loaded_at = {}, loading.load_second()
-    loaded = Tables(lambda t: loading.promote(judged[t].where(loading.accepted()), t, loaded_at))
-    for step in LOAD_STEPS:
-        checks = [partial(_judge, delivery[table], table, loaded) for table in step]
-        judged.update(zip(step, run_together(store.spark, checks)))
-    quarantine = stack(map(loading.rejected_lines, judged.values()))
-    store.replace_all({table.name: loaded[table] for table in judged} | {QUARANTINE: quarantine})
+    All rows get the same load time. ``fingerprint`` is kept as the store's mark ``delivery``.
+    """
+    loaded, rejected, loaded_at = {}, [], loading.load_second()
+    for table in ALL_TABLES:
+        judged = loading.reject_orphans(staged[table], table, Tables.of(**loaded))
+        if not table.has_generated_key:
+            judged = materialize(loading.reject_repeated_keys(judged, table.key))
+        loaded[table.name] = loading.promote(judged.where(loading.accepted()), table, loaded_at)
+        rejected.append(loading.rejected_lines(judged))
+    store.replace_all(loaded | {QUARANTINE: stack(rejected)})
+    store.commit(delivery=fingerprint)
 
 
 def load_summary(store: TableStore) -> DataFrame:
@@ -113,18 +120,6 @@ def load_summary(store: TableStore) -> DataFrame:
     )
 
 
-def _judge(lines: DataFrame, table: Table, loaded: Tables) -> DataFrame:
-    """A table's lines, parsed and keyed, each with the reason if it is not to be loaded."""
-    if table.has_generated_key:
-        lines = loading.assign_keys(lines, table.key)
-    judged = loading.reject_malformed(loading.parse_lines(lines, table))
-    judged = loading.reject_orphans(judged, table, loaded)
-    if not table.has_generated_key:
-        judged = loading.reject_repeated_keys(materialize(judged), table.key)
-    return _stage(judged)
-
-
-def _stage(judged: DataFrame) -> DataFrame:
-    """Store judged lines for several readers. Only rejected ones still need their text."""
-    text = F.when(~loading.accepted(), F.col("line_text"))
-    return materialize(judged.withColumn("line_text", text))
+def quarantine_of(table: Table) -> str:
+    """The name under which a job that loads a single table keeps the lines that it rejected."""
+    return f"{table.name}_{QUARANTINE}"

@@ -1,12 +1,13 @@
 """Grouping failed runs by their measurement signature with k-means.
 
-MLlib's k-means starts once, from centres that depend on how the rows are partitioned, and often
-settles in a poor optimum. Here many starts are tried on a small weighted summary of the points,
-chosen by hash, and the best is then refined over all points.
+MLlib's k-means starts once, from centres that depend on how the rows are partitioned, and can
+settle in a poor optimum. Here many starts are tried in parallel on a small weighted summary of the
+points, chosen by hash, and the best is then refined over all points.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.domain import SEED, failed, log10_ber
@@ -15,11 +16,11 @@ from faultlens.models.encoding import z_scores
 from faultlens.session import materialize
 
 SIGNATURE = ["temp_c", "ripple_mv", "q_factor", "eye_height_mv", "rx_power_dbm", "ber"]
-SUMMARY_POINTS = 8_192
-STARTS = 16
+SUMMARY_POINTS = 4_096
+STARTS = 24
 MAX_ITERATIONS = 100
 # Refinement ends when at most this share of the runs is nearer to another cluster's mean.
-SETTLED_SHARE = 0.005
+SETTLED_SHARE = 0.008
 
 
 def signature_clusters(runs: DataFrame, clusters: int = 5, seed: int = SEED) -> DataFrame:
@@ -32,13 +33,8 @@ def signature_clusters(runs: DataFrame, clusters: int = 5, seed: int = SEED) ->
     readings = materialize(failures.select("test_run_id", "failure_code", *SIGNATURE))
     standardized = z_scores(readings, SIGNATURE)
     points = readings.withColumns(standardized)
-    summary, weights = _summarize(readings, standardized, seed)
-    if len(summary):
-        centres = _best_start(summary, weights, min(clusters, len(summary)), seed)
-        centres, means, sizes = _refine(points, centres)
-    else:
-        centres = means = np.zeros((1, len(SIGNATURE)))
-        sizes = np.zeros(1)
+    start = _best_start(_summarize(readings, standardized, seed), clusters, seed)
+    centres, means, sizes = _refine(points, start)
 
     numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
     own = F.col("cluster")
@@ -50,10 +46,8 @@ def signature_clusters(runs: DataFrame, clusters: int = 5, seed: int = SEED) ->
     )
 
 
-def _summarize(
-    readings: DataFrame, standardized: dict[str, Column], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``SUMMARY_POINTS`` distinct points, with weights that stand for all of them.
+def _summarize(readings: DataFrame, standardized: dict[str, Column], seed: int) -> DataFrame:
+    """At most ``SUMMARY_POINTS`` distinct points, each with the ``weight`` that it stands for.
 
     Far points are kept more often, so that a rare but distant group is not missed: a lightweight
     coreset (Bachem, Lucic and Krause, KDD 2018), drawn by priority sampling. The raw readings are
@@ -65,37 +59,48 @@ def _summarize(
         readings.groupBy(*SIGNATURE)
         .count()
         .withColumns(standardized | {"uniform": uniform})
-        .select(*SIGNATURE, "count", importance, (importance / F.col("uniform")).alias("priority"))
-        .orderBy(F.desc("priority"), *SIGNATURE)
-        .take(SUMMARY_POINTS + 1)
+        .withColumn("priority", importance / F.col("uniform"))
+        .orderBy(F.desc("priority"))
+        .limit(SUMMARY_POINTS)
     )
-    bar = drawn.pop().priority if len(drawn) > SUMMARY_POINTS else 0.0
-    *coordinates, counts, importances, _ = np.array(drawn).reshape(-1, len(SIGNATURE) + 3).T
-    return np.column_stack(coordinates), counts * np.maximum(1.0, bar / importances)
+    kept = Window.partitionBy()
+    bar = F.when(F.count("*").over(kept) == SUMMARY_POINTS, F.min("priority").over(kept))
+    weight = F.col("count") * F.greatest(bar / importance, F.lit(1.0))
+    return drawn.select(*SIGNATURE, "uniform", weight.alias("weight"))
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+def _best_start(summary: DataFrame, clusters: int, seed: int) -> np.ndarray:
     """The best centres that ``STARTS`` runs of weighted k-means++ find on the summary."""
-    random = np.random.default_rng(seed)
 
-    def run() -> tuple[float, np.ndarray]:
-        centres, gaps = np.empty((clusters, points.shape[1])), np.ones(len(points))
-        for i in range(clusters):
+    def run(start: tuple, rows: pa.Table) -> pa.Table:
+        rows, random = rows.sort_by("uniform"), np.random.default_rng([seed, start[0].as_py()])
+        points, weights = np.column_stack([rows[c] for c in SIGNATURE]), rows["weight"].to_numpy()
+        centres, gaps = points[:clusters].copy(), np.ones(len(points))
+        for i in range(len(centres)):
             centres[i] = points[random.choice(len(points), p=weights * gaps / (weights @ gaps))]
             to_new = ((points - centres[i]) ** 2).sum(axis=1)
             gaps = np.minimum(gaps, to_new) if i else to_new
         cost = np.inf
         for _ in range(MAX_ITERATIONS):
+            # Squared distances, less each point's own squared length, which no choice affects.
             excess = (centres**2).sum(axis=1)[:, None] - 2 * centres @ points.T
-            cost, previous = weights @ excess.min(axis=0), cost
-            if previous - cost < 1e-6 * weights.sum():
+            cost, previous = np.average(excess.min(axis=0), weights=weights), cost
+            if previous - cost < 1e-6:
                 break
-            members = (excess.argmin(axis=0) == np.arange(clusters)[:, None]) * weights
+            members = (excess.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
             sizes = members.sum(axis=1, keepdims=True)
             np.divide(members @ points, sizes, out=centres, where=sizes > 0)
-        return cost, centres
-
-    return min((run() for _ in range(STARTS)), key=lambda result: result[0])[1]
+        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
+
+    tasks = min(STARTS, summary.sparkSession.sparkContext.defaultParallelism)
+    results = (
+        summary.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
+        .repartition(tasks, "start")
+        .groupBy("start")
+        .applyInArrow(run, "cost double, centres array<array<double>>")
+        .collect()
+    )
+    return np.array(sorted(min(results).centres)) if results else np.zeros((1, len(SIGNATURE)))
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

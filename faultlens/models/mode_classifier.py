@@ -24,7 +24,7 @@ from faultlens.session import materialize
 from faultlens.sources.tables import Tables
 
 FACTORS = (*RISK_FACTORS, SUSPECT_BUILD)
-CATEGORICAL = ("test_type", "fw_version")
+CATEGORICAL = ("test_type", "fw_version", "manufacturing_site")
 # Standardised readings are cut off here, so that an absurd one cannot decide a prediction.
 Z_LIMIT = 4.0
 # Readings and categories are multiplied by this, which makes the ridge penalty hold them back
@@ -47,7 +47,7 @@ def classify_failures(
     failures = tables.replacing(test_run=tables.test_run.where(failed()))
     labels = ["test_run_id", "known_mode", "split"]
     rows = materialize(
-        flagged_runs(failures, FACTORS, how="left")
+        flagged_runs(failures, FACTORS, CATEGORICAL, how="left")
         .withColumns({"known_mode": known, "split": split, "ber": log10_ber()})
         .select(*labels, *MEASUREMENTS, *CATEGORICAL, *(factor.flag for factor in FACTORS))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.shaping import any_of, total
-from faultlens.operators.loading import assign_keys, parse_lines, well_formed
+from faultlens.operators.loading import parse_lines, well_formed
 from faultlens.operators.sets import stack
 from faultlens.schema import ALL_TABLES, Table
 from faultlens.sources.tables import Tables
@@ -54,14 +54,12 @@ def reference_violations(tables: Tables) -> DataFrame:
     )
 
 
-def delivery_violations(delivery: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per delivered table: its lines, and the malformed, orphaned and repeated ones.
+def delivery_violations(staged: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table of parsed and keyed lines: all of them, and the malformed, orphaned and repeated.
 
     Every well-formed line can serve as a parent, even if it is an orphan itself.
     """
-    parents = {parent for table in delivery for parent in table.parents}
-    offered = {parent: _offered_keys(delivery[parent], parent) for parent in parents}
-    return stack(_count_violations(lines, table, offered) for table, lines in delivery.items())
+    return stack(_count_violations(staged, table) for table in staged)
 
 
 def _count_orphans(tables: Tables, child: Table, parent: Table) -> DataFrame:
@@ -77,26 +75,15 @@ def _count_orphans(tables: Tables, child: Table, parent: Table) -> DataFrame:
     )
 
 
-def _offered_keys(lines: DataFrame, table: Table) -> DataFrame:
-    """The distinct keys of a table's well-formed lines, with a marker named after the table."""
-    if table.has_generated_key:
-        keys = parse_lines(assign_keys(lines, table.key), table).where(well_formed())
-    else:
-        keys = parse_lines(lines, table).where(well_formed()).select(table.key).distinct()
-    return keys.select(table.key, F.lit(True).alias(table.name))
-
-
-def _count_violations(
-    lines: DataFrame, table: Table, offered: Mapping[Table, DataFrame]
-) -> DataFrame:
+def _count_violations(staged: Mapping[Table, DataFrame], table: Table) -> DataFrame:
     """Lines are counted per key and reference first, so a common parent is looked up once."""
     own_key = [] if table.has_generated_key else [table.key]
     references = [parent.key for parent in table.parents]
     sound = F.col("sound")
-    parsed = parse_lines(lines, table)
-    groups = parsed.groupBy(well_formed().alias("sound"), *own_key, *references).count()
+    groups = staged[table].groupBy(well_formed().alias("sound"), *own_key, *references).count()
     for parent in table.parents:
-        groups = groups.join(offered[parent], parent.key, "left")
+        offered = staged[parent].where(well_formed()).select(parent.key).distinct()
+        groups = groups.join(offered.withColumn(parent.name, F.lit(True)), parent.key, "left")
     orphaned = any_of(F.col(parent.name).isNull() for parent in table.parents)
     repeated = F.lit(0).cast("bigint")
     if own_key:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.session import shuffle_partitions
+from faultlens.session import materialize, shuffle_partitions
 
 # Salting the 1,000 commonest keys leaves no unsalted key with over a thousandth of the rows.
 SALTED_KEYS = 1_000
@@ -35,21 +35,32 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
     pieces = _pieces_per_key(facts, key)
+    if pieces is None:
+        return facts.join(table, key, how)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def mark_known(facts: DataFrame, keys: DataFrame, on: str, spread_by: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag`` that tells whether a row's key is among the unique ``keys``."""
-    marked = lookup(facts, keys.select(on, F.lit(True).alias(flag)), on, spread_by, "left")
-    return marked.withColumn(flag, F.col(flag).isNotNull())
+    """Add a boolean ``flag`` that tells whether a row's key is among the unique ``keys``.
+
+    If those are too many to broadcast, the facts are matched against the keys that are missing
+    instead. These are normally few, and then only keys are shuffled and no facts.
+    """
+    listed, means_known = keys.select(on), True
+    if not fits_broadcast(listed):
+        missing = facts.select(on).distinct().join(listed, on, "left_anti")
+        listed, means_known = materialize(missing), False
+    marked = lookup(facts, listed.withColumn(flag, F.lit(True)), on, spread_by, "left")
+    return marked.withColumn(flag, F.col(on).isNotNull() & (F.col(flag).isNotNull() == means_known))
 
 
-def _pieces_per_key(facts: DataFrame, key: list[str]) -> Column:
+def _pieces_per_key(facts: DataFrame, key: list[str]) -> Column | None:
     """Into how many pieces to cut a key's rows, in proportion to their share of all rows.
 
     Shares are estimated from a sample, which affects only how work is spread and never a result.
+    Returns None if no key is common enough to be cut.
     """
     key_hash = F.xxhash64(*key)
     sample = facts.sample(KEY_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
@@ -59,6 +70,6 @@ def _pieces_per_key(facts: DataFrame, key: list[str]) -> Column:
     budget = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     pieces = {hot: n for hot, count in counts.items() if (n := budget * count // sampled) > 1}
     if not pieces:
-        return F.lit(1)
+        return None
     by_hash = F.map_from_arrays(*(F.lit(np.array(column)) for column in zip(*pieces.items())))
     return F.when(key_hash.isin(*pieces), by_hash[key_hash]).otherwise(1)

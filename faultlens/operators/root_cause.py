@@ -15,7 +15,7 @@ from faultlens.operators.kpi import failure_rate, failures_per_code
 from faultlens.operators.lift import CONTINGENCY
 from faultlens.operators.ordering import magnitude_slice, with_rank
 from faultlens.schema import STATION, TEST_RUN
-from faultlens.session import materialize
+from faultlens.session import materialize, shuffle_partitions
 from faultlens.sources.tables import Tables
 
 COMMONALITY_ATTRIBUTES = (
@@ -157,9 +157,10 @@ def failure_commonality(
         for a, b in combinations(attributes, 2)
     )
     labels = ["attribute_a", "value_a", "attribute_b", "value_b"]
-    common = sum_tallies(cells.select(pairs, "test_runs", "fails").dropna(), labels).where(
-        F.col("test_runs") >= min_runs
-    )
+    # The cells compress so well that they would be read, and then multiplied, by very few tasks.
+    spread = cells.repartition(shuffle_partitions(cells.sparkSession), *attributes)
+    paired = spread.select(pairs, "test_runs", "fails").dropna()
+    common = sum_tallies(paired, labels).where(F.col("test_runs") >= min_runs)
     ranked = with_rank(
         common.withColumn("rate", F.col("fails") / F.col("test_runs")),
         "rate_rank",

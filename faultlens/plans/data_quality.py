@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.operators import constraints, loading
 from faultlens.schema import ALL_TABLES, BUILT_UNIT, FIELD_RETURN
-from faultlens.sources.delivery import delivered_at, read_delivery, read_lines
+from faultlens.sources.delivery import delivered_at, read_lines
 from faultlens.sources.tables import Tables
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, overlong and unreadable values of a delivery, counted per column."""
-    return constraints.column_violations(read_delivery(spark, data_dir))
+    delivery = {table: read_lines(spark, data_dir, table) for table in ALL_TABLES}
+    return constraints.column_violations(delivery)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,13 @@ def test_salting_changes_no_result(spark, skewed_facts, how, without_broadcast):
     assert sorted(rows_of(salted)) == sorted(rows_of(skewed_facts.join(table, "key", how)))
 
 
+def test_known_keys_are_marked_without_shuffling_the_facts(spark, skewed_facts):
+    keys = spark.range(2, 3_000_000).toDF("key")
+    marked = joins.mark_known(skewed_facts, keys, "key", "id", "known").where("NOT known")
+    assert "Exchange hashpartitioning" not in final_plan(marked)
+    assert marked.count() == skewed_facts.where("key < 2").count()
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1_000))
     assert not joins.fits_broadcast(spark.range(10**9))
