@@ -11,7 +11,7 @@ from faultlens.session import collect_few, materialize, small_frame
 RESULT_SCHEMA = (
     "station_id bigint, readings bigint, raw_mean double, adjusted_mean double, fleet_mean double"
 )
-MAX_STATIONS = 1_000_000
+MAX_STATIONS = 100_000
 MAX_STEPS = 1_000
 TOLERANCE = 1e-10
 
@@ -34,7 +34,7 @@ def station_bias(runs: DataFrame, metric: str = "rx_power_dbm") -> DataFrame:
 
     places = small_frame(spark, enumerate(ids), "place int, station_id bigint")
     units = materialize(
-        readings.join(places, "station_id")
+        readings.join(F.broadcast(places), "station_id")
         .groupBy("unit_serial", "place")
         .agg(F.count("*").alias("n"), F.sum(F.col(metric) - fleet_mean).alias("excess"))
         .groupBy("unit_serial")

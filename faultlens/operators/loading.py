@@ -19,7 +19,7 @@ from faultlens.sources.tables import Tables
 
 # Why a line is not loaded, in the order in which the reasons are tried.
 MALFORMED, ORPHANED, DUPLICATE = "malformed", "orphaned", "duplicate"
-LINES_PER_SLICE = 65_536
+LINES_PER_SLICE = 8_192
 
 
 def assign_keys(lines: DataFrame, name: str = "row_key") -> DataFrame:

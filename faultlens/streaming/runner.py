@@ -1,6 +1,8 @@
 """What the streaming jobs share: the file source, exactly-once batches and keyed tables."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ SOURCE_OPTIONS = {"maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
 # A keyed table is rewritten once it consists of more folders of changes than this.
 MAX_CHANGE_FOLDERS = 16
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of ``<table>.parquet``, a file or a growing folder of files, as a stream."""
@@ -40,14 +44,8 @@ def with_event_time(stream: DataFrame, timestamp: str, lateness: str | None) ->
 
 def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+    with _state_defaults(spark):
         query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -108,3 +106,17 @@ class KeyedTable:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop("_version", "_age")
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be taken back at once."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_DEFAULTS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

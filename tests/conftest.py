@@ -5,7 +5,7 @@ import pytest
 
 from faultlens.session import build_session
 from tests import awkward, factories
-from tests.support import settings
+from tests.support import NO_BROADCAST, settings
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Queries this small end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -47,7 +49,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def without_broadcast(spark):
     """Make every table count as too large to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield
 
 

@@ -2,7 +2,8 @@
 
 import csv
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,6 +11,19 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def check_selected_queries(request: pytest.FixtureRequest, check: Callable) -> dict[object, Future]:
+    """Run ``check`` on the ``query`` of every selected test that uses the calling fixture.
+
+    Small queries spend most of their time being planned, so several run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(check, query) for query in queries}
+
 
 def sql_rows(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the Parquet tables in a folder."""

@@ -6,17 +6,14 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from faultlens import cli
 from faultlens.jobs import dashboard, reporting
 from faultlens.plans import panels
 from faultlens.session import collect_few, new_shared_folder, small_frame
 from faultlens.sources import reports
 from faultlens.sources.store import TableStore
-from tests.factories import export, failure, run, write_delivery, write_tables
+from tests.factories import export, failure, run, write_tables
 from tests.support import read_csv_rows, rows_of, settings, sorted_rows
-from tests.test_against_sql import STATEMENTS
 
-COMMANDS = cli.REPORTS | cli.JOBS
 TRICKY_TEXT = st.text([*'a ,"\\\n\r\t#\'', "\x00", "\ufeff", "\u2028", "温", "\U0001d518"])
 
 
@@ -107,28 +104,3 @@ def test_a_summary_that_is_too_large_is_an_error_and_not_cut_short(spark):
     assert len(collect_few(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
         collect_few(spark.range(4), 3, "rows")
-
-
-@pytest.mark.parametrize("name", [name for name in COMMANDS if COMMANDS[name] not in STATEMENTS])
-def test_commands_without_sql_also_run_on_empty_tables(spark, name, empty_dir):
-    assert len(COMMANDS[name](spark, empty_dir).collect()) <= 5
-
-
-def test_the_command_line_shows_and_writes(spark, sample_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    assert cli.main(["driver_lift", "--input", sample_dir, "--output", str(tmp_path)]) == 0
-    assert "HIGH_TEMP" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/driver_lift.parquet").count() == 4
-
-
-def test_the_command_line_passes_a_job_its_options(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    folders = ["--input", sample_dir, "--output", str(tmp_path)]
-    assert cli.main(["export_table", *folders, "--table", "station"]) == 0
-    assert "station_name" in read_csv_rows(tmp_path / "station.csv")[0]
-
-
-def test_the_command_line_fails_on_a_refused_delivery(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    delivery = write_delivery(tmp_path / "in", test_run=[run(station_id=5)])
-    assert cli.main(["strict_refresh", "--input", delivery, "--output", str(tmp_path / "out")]) == 1

@@ -10,7 +10,7 @@ from faultlens import cli
 from faultlens.operators import enrich, joins, ordering
 from faultlens.plans import kpi, root_cause
 from faultlens.session import small_frame
-from tests.support import final_plan, rows_of, settings, sorted_rows
+from tests.support import check_selected_queries, final_plan, rows_of, settings, sorted_rows
 
 
 @pytest.fixture
@@ -109,7 +109,14 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<pass_fail:int,failure_code:string>" in plan
 
 
-@pytest.mark.parametrize("name", cli.REPORTS)
-def test_no_report_plans_a_cross_join_or_row_by_row_python(spark, awkward_dir, name):
-    plan = cli.REPORTS[name](spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+@pytest.fixture(scope="module")
+def plans(request, spark, awkward_dir):
+    def plan(query):
+        return query(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+
+    return check_selected_queries(request, plan)
+
+
+@pytest.mark.parametrize("query", cli.REPORTS.values())
+def test_no_report_plans_a_cross_join_or_row_by_row_python(plans, query):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans[query].result())
