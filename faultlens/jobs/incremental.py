@@ -8,7 +8,7 @@ folder too, unless ``delivery_dir`` names another.
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
@@ -108,31 +108,35 @@ def merge_weekly_failure_rate(
     """Bring the weekly failure-rate table up to date with the runs loaded since its last update.
 
     Runs are picked by load time, so late ones reach their old weeks. The last load time is
-    published with the table, so no run is counted twice. A first run builds the table from the
-    runs loaded before ``first_cutoff``. A run counts only if its unit is stored by then.
+    published with the table, so no run is counted twice. The table is first built from the runs
+    loaded before ``first_cutoff``, and built again if a refresh or a clean-up has changed the runs
+    that it covers. A run counts only if its unit is stored when it is merged.
 
     Returns every week with its ``outcome``: inserted, updated or unchanged.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "weekly"))
     tables, loaded = Tables.open(spark, input_dir), F.col(LOAD_TIME)
+    runs = tables.test_run
 
-    def weeks_of(runs: DataFrame) -> DataFrame:
-        return kpi.weekly_counts(kpi.build_tallies(tables.replacing(test_run=runs)))
+    def weeks_of(some_runs: DataFrame) -> DataFrame:
+        return kpi.weekly_counts(kpi.build_tallies(tables.replacing(test_run=some_runs)))
 
-    def publish(weeks: DataFrame, runs: DataFrame) -> None:
-        newest = runs.agg(F.max(loaded).cast("string"))
+    def is_covered() -> Column:
+        through = store.marks["weekly_through"]
+        return loaded <= zoneless(through) if through else F.lit(False)
+
+    def publish(weeks: DataFrame, covered: DataFrame) -> None:
+        extent = covered.agg(F.max(loaded).cast("string"), F.count("*"))
         write = partial(store.replace, WEEKLY_TABLE, weeks)
-        _, (last,) = run_together(spark, [write, newest.first])
-        store.commit(weekly_through=last or store.marks.get("weekly_through"))
+        _, (through, count) = run_together(spark, [write, extent.first])
+        store.commit(weekly_through=through, weekly_runs=count)
 
-    if WEEKLY_TABLE not in store:
-        history = tables.test_run.where(loaded < zoneless(first_cutoff))
+    if WEEKLY_TABLE not in store or runs.where(is_covered()).count() != store.marks["weekly_runs"]:
+        history = runs.where(loaded < zoneless(first_cutoff))
         publish(weeks_of(history), history)
 
-    through = store.marks["weekly_through"]
-    increment = tables.test_run.where(loaded > zoneless(through)) if through else tables.test_run
-    merged = merging.merge_weeks(store.read(WEEKLY_TABLE), weeks_of(increment))
-    publish(merged.drop("runs_before", "outcome"), increment)
+    merged = merging.merge_weeks(store.read(WEEKLY_TABLE), weeks_of(runs.where(~is_covered())))
+    publish(merged.drop("runs_before", "outcome"), runs)
     return merged
 
 

@@ -56,6 +56,17 @@ def mark_known(facts: DataFrame, keys: DataFrame, on: str, spread_by: str, flag:
     return marked.withColumn(flag, F.col(on).isNotNull() & (F.col(flag).isNotNull() == means_known))
 
 
+def prefilter(df: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted`` if that needs no shuffle; else keep them all.
+
+    Only saves work ahead of a step that would ignore those rows anyway.
+    """
+    keys = wanted.select(*on)
+    if not fits_broadcast(keys):
+        return df
+    return df.join(F.broadcast(keys.distinct()), list(on), "left_semi")
+
+
 def _pieces_per_key(facts: DataFrame, key: list[str]) -> Column | None:
     """Into how many pieces to cut a key's rows, in proportion to their share of all rows.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
 from faultlens.functions.shaping import totals
-from faultlens.operators.joins import fits_broadcast
+from faultlens.operators.joins import prefilter
 from faultlens.operators.kpi import fail_rate_pct
 from faultlens.operators.loading import in_delivery_order
 from faultlens.operators.sets import stack
@@ -40,8 +40,8 @@ def upsert_units(stored: DataFrame, changes: DataFrame, loaded_at: datetime) ->
 def unseen_runs(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The first parsed line of each run in ``candidates`` that is not stored yet.
 
-    The identities of a small delivery are broadcast, so that the stored table is only scanned.
-    Either way they are made distinct before the join, in case one run has very many copies.
+    Only the stored runs of the delivery's period are read. Both sides are made distinct before
+    the join, in case one run has very many copies.
     """
     others = [name for name in candidates.columns if name not in RUN_IDENTITY]
     firsts = (
@@ -49,10 +49,10 @@ def unseen_runs(stored: DataFrame, candidates: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*others), in_delivery_order()).alias("line"))
         .select(*RUN_IDENTITY, "line.*")
     )
-    known, delivered = stored.select(*RUN_IDENTITY), candidates.select(*RUN_IDENTITY)
-    if fits_broadcast(delivered):
-        known = known.join(F.broadcast(delivered), RUN_IDENTITY, "left_semi")
-    return firsts.join(known.distinct(), RUN_IDENTITY, "left_anti")
+    earliest, latest = (candidates.agg(pick("start_ts")).scalar() for pick in (F.min, F.max))
+    same_period = stored.where(F.col("start_ts").between(earliest, latest)).select(*RUN_IDENTITY)
+    known = prefilter(same_period, candidates, RUN_IDENTITY).distinct()
+    return firsts.join(known, RUN_IDENTITY, "left_anti")
 
 
 def merge_weeks(stored: DataFrame, increment: DataFrame) -> DataFrame:

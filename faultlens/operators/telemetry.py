@@ -4,17 +4,20 @@ One unit may have a large share of all readings, so no step gathers a unit's who
 and joins work on blocks of its time line, and only one summary row per block crosses between them.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultlens.domain import HIGH_TEMP, TEMP_LIMIT_C
-from faultlens.functions.dates import DAY, HOUR, clock_seconds, time_block
-from faultlens.functions.shaping import as_rows, record, total
+from faultlens.functions.dates import HOUR, clock_seconds, time_block
+from faultlens.functions.shaping import as_rows, totals
 from faultlens.operators.joins import lookup
+from faultlens.operators.sets import stack
 from faultlens.session import materialize
 
-# Readings are summed per second, per five minutes and per day; each width divides the next.
-SUMMARY_WIDTHS = (1, 300, DAY)
+# Readings are summed per second, per five minutes and per six hours; each width divides the next.
+SUMMARY_WIDTHS = (1, 300, 6 * HOUR)
 
 
 def distinct_readings(telemetry: DataFrame, *signals: str) -> DataFrame:
@@ -28,45 +31,20 @@ def burnin_run_conditions(
     """Each burn-in run with a summary of the unit's readings from its start to its end.
 
     Pairing runs with readings would be quadratic for a busy unit. Instead, a run's interval is
-    tiled with whole days, then five-minute blocks, then seconds, and meets only the sums of those.
+    tiled with blocks of the ``SUMMARY_WIDTHS``, and meets only the sums of those.
     """
-    burnins = runs.where(F.col("test_type") == test_type)
     own = ["test_run_id", "unit_serial", "pass_fail"]
-    # The narrowest tiles stay even if empty, so that every run keeps a row.
-    tiles = (
-        burnins.select(
-            *own,
-            clock_seconds("start_ts").alias("start"),
-            (clock_seconds("end_ts") + 1).alias("stop"),
-        )
-        .select(*own, as_rows(_tiles(F.col("start"), F.col("stop"))))
-        .where((F.col("from_block") < F.col("to_block")) | (F.col("width") == 1))
-    )
-    blocks = (
-        distinct_readings(telemetry, "temp_c", "ripple_mv")
-        .withColumn("second", clock_seconds("ts"))
-        .select("*", as_rows(_enclosing_blocks(F.col("second"))))
-        .groupBy("unit_serial", "width", "parent", "block")
-        .agg(
-            record(
-                readings=F.count("*"),
-                hot_readings=F.count_if(HIGH_TEMP.holds()),
-                temps=F.count("temp_c"),
-                temp_sum=F.sum("temp_c"),
-                max_ripple=F.max("ripple_mv"),
-            ).alias("sums")
-        )
-    )
-    covered = F.col("block").between(F.col("from_block"), F.col("to_block") - 1)
+    burnins = runs.where(F.col("test_type") == test_type)
+    tiles, blocks = _tiles(burnins, own), _block_sums(telemetry)
+    nearby = lookup(tiles, blocks, ["unit_serial", "width", "parent"], spread_by="test_run_id")
+    covered = nearby.where((F.col("block") >= F.col("start")) & (F.col("block") < F.col("stop")))
     return (
-        lookup(tiles, blocks, ["unit_serial", "width", "parent"], "test_run_id", "left")
-        .withColumn("sums", F.when(covered, F.col("sums")))
+        stack([covered, burnins.select(*own)])
         .groupBy(*own)
         .agg(
-            total("sums.readings").alias("readings"),
-            total("sums.hot_readings").alias("hot_readings"),
-            F.try_divide(F.sum("sums.temp_sum"), F.sum("sums.temps")).alias("avg_temp_c"),
-            F.max("sums.max_ripple").alias("max_ripple_mv"),
+            *totals("readings", "hot_readings"),
+            F.try_divide(F.sum("temp_sum"), F.sum("temps")).alias("avg_temp_c"),
+            F.max("max_ripple_mv").alias("max_ripple_mv"),
         )
     )
 
@@ -200,42 +178,52 @@ def _moments(name: str, value: Column, frame: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _parent_block(second: Column, width: int) -> Column:
-    """The next wider block around a second. The widest blocks all share one parent."""
+def _level(width: int, second: Column) -> dict[str, Column]:
+    """A block width and the next wider block around a second. The widest blocks share a parent."""
     wider = [other for other in SUMMARY_WIDTHS if other > width]
-    return time_block(second, wider[0]) if wider else F.lit(0).cast("bigint")
+    parent = time_block(second, wider[0]) if wider else F.lit(0).cast("bigint")
+    return {"width": F.lit(width), "parent": parent}
 
 
-def _enclosing_blocks(second: Column) -> list[dict[str, Column]]:
-    return [
-        {
-            "width": F.lit(width),
-            "parent": _parent_block(second, width),
-            "block": time_block(second, width),
-        }
-        for width in SUMMARY_WIDTHS
-    ]
+def _block_sums(telemetry: DataFrame) -> DataFrame:
+    """Each unit's readings summed over blocks of every width; ``block`` is their first second."""
+    second = F.col("second")
+    blocks = (_level(w, second) | {"block": second - F.pmod(second, w)} for w in SUMMARY_WIDTHS)
+    return (
+        distinct_readings(telemetry, "temp_c", "ripple_mv")
+        .withColumn("second", clock_seconds("ts"))
+        .select("*", as_rows(blocks))
+        .groupBy("unit_serial", "width", "parent", "block")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(HIGH_TEMP.holds()).alias("hot_readings"),
+            F.count("temp_c").alias("temps"),
+            F.sum("temp_c").alias("temp_sum"),
+            F.max("ripple_mv").alias("max_ripple_mv"),
+        )
+    )
 
 
-def _tiles(start: Column, stop: Column) -> list[dict[str, Column]]:
-    """Runs of blocks that together cover ``[start, stop)`` once. Some of them are empty.
+def _tiles(runs: DataFrame, keep: list[str]) -> DataFrame:
+    """Each run's time cut into stretches ``[start, stop)`` that consist of whole blocks.
 
-    Each width takes the two ragged ends that the next wider one cannot, so every run of blocks
-    lies under a single parent.
+    Each width takes the two ragged ends that the next wider one cannot, so every stretch lies
+    under a single parent.
     """
 
-    def tile(width: int, begin: Column, end: Column) -> dict[str, Column]:
-        return {
-            "width": F.lit(width),
-            "parent": _parent_block(begin, width),
-            "from_block": time_block(begin, width),
-            "to_block": time_block(end, width),
-        }
-
-    tiles = []
-    for width, wider in zip(SUMMARY_WIDTHS, SUMMARY_WIDTHS[1:]):
-        inner_start = F.least(start + F.pmod(-start, wider), stop)
-        inner_stop = F.greatest(stop - F.pmod(stop, wider), inner_start)
+    def tile(width: int, start: Column, stop: Column) -> dict[str, Column]:
+        return _level(width, start) | {"start": start, "stop": stop}
+
+    bounds = {"run_start": clock_seconds("start_ts"), "run_stop": clock_seconds("end_ts") + 1}
+    runs, tiles = runs.withColumns(bounds), []
+    start, stop = map(F.col, bounds)
+    for width, wider in pairwise(SUMMARY_WIDTHS):
+        rounded_up = F.least(start + F.pmod(-start, wider), stop)
+        rounded_down = F.greatest(stop - F.pmod(stop, wider), rounded_up)
+        bounds = {f"start_{wider}": rounded_up, f"stop_{wider}": rounded_down}
+        runs = runs.withColumns(bounds)
+        inner_start, inner_stop = map(F.col, bounds)
         tiles += [tile(width, start, inner_start), tile(width, inner_stop, stop)]
         start, stop = inner_start, inner_stop
-    return [*tiles, tile(SUMMARY_WIDTHS[-1], start, stop)]
+    tiles.append(tile(SUMMARY_WIDTHS[-1], start, stop))
+    return runs.select(*keep, as_rows(tiles)).where(F.col("start") < F.col("stop"))

@@ -12,7 +12,7 @@ from faultlens.functions.dates import DAY, clock_seconds, time_block
 from faultlens.functions.ratios import percent
 from faultlens.functions.shaping import total
 from faultlens.operators.enrich import with_master_data
-from faultlens.operators.joins import lookup
+from faultlens.operators.joins import lookup, prefilter
 from faultlens.operators.telemetry import distinct_readings
 from faultlens.sources.tables import Tables
 
@@ -189,7 +189,7 @@ def last_test_before_return(tables: Tables) -> DataFrame:
     evidence = ["test_type", "pass_fail", "q_factor", "temp_c"]
     returns = tables.field_return.select("rma_id", "unit_serial", "return_date")
     # A test enters the time line on the first day on which a return could refer to it.
-    tests = tables.test_run.select(
+    tests = prefilter(tables.test_run, returns, ["unit_serial"]).select(
         "unit_serial",
         F.date_add(F.col("start_ts").cast("date"), 1).alias("return_date"),
         in_test_order(*evidence).alias("run"),

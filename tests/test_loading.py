@@ -188,6 +188,9 @@ def test_a_weekly_increment_counts_once_and_late_runs_reach_their_week(spark, tm
         merge("stopped")
     assert merge("late") == [(2, 1, 1, "updated"), (1, 1, 1, "unchanged")]
 
+    runs[:] = [row | {"created_utc": datetime(2025, 5, 1)} for row in runs]
+    assert merge("refreshed") == [(2, 1, 0, "inserted"), (1, 1, 0, "inserted")]
+
 
 def test_the_cleaned_run_table_has_no_copies_left(spark, awkward_dir, tmp_path):
     removed = incremental.remove_reloaded_runs(spark, awkward_dir, str(tmp_path)).count()
