@@ -58,7 +58,7 @@ def model_features(base: DataFrame) -> DataFrame:
     return runs.select("test_run_id", "y_fail", *READINGS, *FLAGS, "test_type")
 
 
-def test_type_indicators(runs: DataFrame) -> dict[str, Column]:
+def type_indicators(runs: DataFrame) -> dict[str, Column]:
     return one_hot("test_type", categories(runs, "test_type"), TEST_TYPE_PREFIX)
 
 
@@ -66,7 +66,7 @@ def model_inputs(features: DataFrame) -> Features:
     """The readings, the flags and an indicator for each test type that occurs."""
     return Features(
         continuous={name: F.col(name) for name in READINGS},
-        discrete={name: F.col(name) for name in FLAGS} | test_type_indicators(features),
+        discrete={name: F.col(name) for name in FLAGS} | type_indicators(features),
     )
 
 

@@ -50,7 +50,7 @@ def mark_known(facts: DataFrame, keys: DataFrame, on: str, spread_by: str, flag:
     """
     listed, means_known = keys.select(on), True
     if not fits_broadcast(listed):
-        missing = facts.select(on).distinct().join(listed, on, "left_anti")
+        missing = facts.select(on).distinct().join(prefilter(listed, facts, [on]), on, "left_anti")
         listed, means_known = materialize(missing), False
     marked = lookup(facts, listed.withColumn(flag, F.lit(True)), on, spread_by, "left")
     return marked.withColumn(flag, F.col(on).isNotNull() & (F.col(flag).isNotNull() == means_known))

@@ -21,20 +21,23 @@ def upsert_units(stored: DataFrame, changes: DataFrame, loaded_at: datetime) ->
     """The unit table after the parsed lines in ``changes``, with each unit's ``outcome``.
 
     A serial's last line wins and supplies all its values, nulls too. Stored units keep their load
-    time, and none is deleted.
+    time, and none is deleted. A full outer join would always shuffle the stored table; as two
+    parts, the merge only scans it when the changes are few.
     """
     key = BUILT_UNIT.key
-    values = [name for name in BUILT_UNIT.field_names if name != key]
-    before = stored.select(key, LOAD_TIME, F.struct(*values).alias("old"))
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*values), in_delivery_order()).alias("new"))
+    values = F.struct(*(name for name in BUILT_UNIT.field_names if name != key))
+    latest = changes.groupBy(key).agg(F.max_by(values, in_delivery_order()).alias("new"))
+    before = prefilter(stored, changes, [key]).select(key, LOAD_TIME, values.alias("old"))
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    return before.join(latest, key, "full").select(
+    delivered = latest.join(before, key, "left").select(
         key,
-        *(F.coalesce(new, old)[name].alias(name) for name in values),
+        "new.*",
         F.coalesce(LOAD_TIME, zoneless(loaded_at)).alias(LOAD_TIME),
         outcome.alias("outcome"),
     )
+    others = stored.join(latest, key, "left_anti").withColumn("outcome", F.lit("unchanged"))
+    return delivered.unionByName(others)
 
 
 def unseen_runs(stored: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def model_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure model's label and features for every usable run."""
     features = failure_model.model_features(model_base(spark, data_dir))
-    indicators = failure_model.test_type_indicators(features).values()
+    indicators = failure_model.type_indicators(features).values()
     return features.withColumns(
         {
             "test_dummies": F.array(*indicators).cast("array<int>"),
@@ -30,12 +30,13 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test run with a 0/1 indicator for each test type, by the indicator's name."""
+    """Every test run's 0/1 indicator for each test type, one row per indicator."""
     runs = Tables.open(spark, data_dir).test_run
-    indicators = failure_model.test_type_indicators(runs)
+    indicators = failure_model.type_indicators(runs)
     names = F.lit(list(indicators)).cast("array<string>")
     values = F.array(*indicators.values()).cast("array<int>")
-    return runs.select("test_run_id", F.map_from_arrays(names, values).alias("indicators"))
+    by_name = F.map_from_arrays(names, values)
+    return runs.select("test_run_id", F.explode(by_name).alias("feature", "value"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,9 @@ def test_coefficients_are_at_the_optimum_and_ranked(spark, folder, request):
     assert np.abs(step).max() < 1e-4
     assert list(table.odds_ratio) == pytest.approx(list(np.exp(table.coef)))
 
+    scored = features.merge(prediction.score_runs(spark, folder).toPandas())
+    assert list(scored.proba) == pytest.approx(list(1 / (1 + np.exp(-design @ table.coef))))
+
     ranked = table.drop("intercept").sort_values("coef_rank")
     assert ranked.coef.is_monotonic_decreasing
     sides = sorted_rows(failure_model.strongest_coefficients(fitted))
@@ -87,14 +90,17 @@ def test_a_probability_of_one_half_predicts_a_failure(spark):
 def test_every_test_type_gets_an_indicator(spark, tmp_path):
     runs = [run(test_run_id=1, test_type="AUDIT 2.0"), run(test_run_id=2, test_type="ict")]
     encoded = prediction.one_hot(spark, write_tables(tmp_path, test_run=runs))
-    assert dict(encoded.collect()) == {
-        1: {"test_AUDIT 2.0": 1, "test_ict": 0},
-        2: {"test_AUDIT 2.0": 0, "test_ict": 1},
-    }
+    assert sorted_rows(encoded) == [
+        (1, "test_AUDIT 2.0", 1),
+        (1, "test_ict", 0),
+        (2, "test_AUDIT 2.0", 0),
+        (2, "test_ict", 1),
+    ]
 
 
-def test_the_model_job_learns_from_train_rows_and_reports_on_test_rows(spark, sample_dir, tmp_path):
-    trained = modelling.train_failure_model(spark, sample_dir, str(tmp_path))
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_model_learns_on_train_and_reports_on_test_rows(spark, folder, request, tmp_path):
+    trained = modelling.train_failure_model(spark, request.getfixturevalue(folder), str(tmp_path))
     runs = trained.fit.scored.toPandas().assign(test_feature=lambda df: "test_" + df.test_type)
     design, train, test = design_of(runs), runs.split == "train", runs[runs.split == "test"]
     assert len(test) == trained.fit.held_out.count() == math.ceil(len(runs) / 4)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultlens import cli
+from faultlens.jobs import incremental
 from faultlens.operators import enrich, joins, ordering
 from faultlens.plans import kpi, root_cause
 from faultlens.session import small_frame
@@ -102,6 +103,12 @@ def test_runs_are_read_once_and_counted_before_the_unit_join(
     assert "BroadcastHashJoin [unit_serial" not in plan
 
 
+def test_a_small_delivery_is_merged_without_shuffling_the_stored_units(spark, sample_dir):
+    plan = final_plan(incremental.upsert_units(spark, sample_dir))
+    assert re.search(r"BroadcastHashJoin .* LeftAnti", plan)
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(kpi.failure_pareto(spark, sample_dir))

@@ -95,6 +95,19 @@ def test_only_rows_beyond_a_given_lateness_are_ignored(spark, job, tmp_path):
     assert result_after(5, 25) == 3 * rows_per_day
 
 
+def test_a_lateness_frees_the_state_on_both_sides_of_the_join(spark, tmp_path):
+    days = (0, 1, 2, 30)
+    add_file(tmp_path, "test_run", [failure(start_ts=after(days=day)) for day in days])
+    add_file(tmp_path, "burnin_telemetry", [reading(ts=after(days=d), temp_c=80.0) for d in days])
+    telemetry.failure_context(spark, str(tmp_path), str(tmp_path / "out"), lateness="10 days")
+
+    def rows_in_state(side):
+        reader = spark.read.format("statestore").option("joinSide", side)
+        return reader.load(f"{tmp_path}/out/_checkpoints/failure_context").count()
+
+    assert (rows_in_state("left"), rows_in_state("right")) == (2, 1)
+
+
 def test_a_file_with_an_old_change_time_is_still_read(spark, tmp_path):
     out = str(tmp_path / "out")
     add_file(tmp_path, "test_run", [run()])
