@@ -5,6 +5,7 @@ from collections.abc import Callable
 import numpy as np
 
 MAX_EVALUATIONS = 200
+NEGLIGIBLE_GAIN = 1e-18
 
 
 def minimize(
@@ -14,10 +15,11 @@ def minimize(
 ) -> np.ndarray:
     """The minimum of a function, given its value, gradient and Hessian at any point.
 
-    Stops after the step that is expected to lower the value by less than ``tolerance``. A step
-    that overshoots is halved.
+    A step that overshoots is halved. The last step is expected to lower the value by less than
+    ``tolerance``, and by far less than the step before. Gains shrink that fast only near the
+    minimum; small but steady ones mean that an extreme row is still holding the steps back.
     """
-    point, best, step = start, np.inf, np.zeros_like(start)
+    point, best, gain, step = start, np.inf, np.inf, np.zeros_like(start)
     for _ in range(MAX_EVALUATIONS):
         value, gradient, hessian = evaluate(point - step)
         if not value <= best + 1e-12 * abs(best):
@@ -25,6 +27,7 @@ def minimize(
             continue
         point, best = point - step, value
         step = np.linalg.solve(hessian, gradient)
-        if gradient @ step / 2 < tolerance:
+        gain, previous_gain = gradient @ step / 2, gain
+        if gain < NEGLIGIBLE_GAIN or gain < min(tolerance, previous_gain / 20):
             return point - step
     raise ArithmeticError(f"no convergence after {MAX_EVALUATIONS} evaluations")

@@ -1,17 +1,17 @@
 """Statistics for watching stations and setting test limits."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.domain import log10_ber
 from faultlens.functions.dates import month_start
-from faultlens.functions.shaping import computed_once, record, total
+from faultlens.functions.shaping import record, total
 from faultlens.operators.enrich import as_tallies, sum_tallies
+from faultlens.operators.joins import lookup
 from faultlens.schema import MEASUREMENTS
+from faultlens.session import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # A rate must pass its control limit by this much, so that rounding cannot raise an alarm.
@@ -82,30 +82,38 @@ def measurement_correlations(runs: DataFrame, metrics: Sequence[str] = MEASUREME
     Each pair uses the runs that have both values, and ``ber`` enters as its logarithm. The
     correlation is null if either is constant.
 
-    Runs are first grouped by which measurements they have. In such a group all pairs share each
-    measurement's own sums, so a run costs one product per pair.
+    Runs are first grouped by which measurements they have. In such a group all pairs use the same
+    runs and so share their means, and a run costs one product per pair. Each pair then pools the
+    moments of the groups that have both its measurements.
     """
     metrics = sorted(metrics)
-    pairs = list(combinations(metrics, 2))
-    firsts, seconds = (F.lit(np.array(names))[F.col("pair")] for names in zip(*pairs))
-    own = {side: F.col("own")[F.col(f"metric_{side}")] for side in "ab"}
-    complete = own["a"].present & own["b"].present
-    per_pair = (
-        _sums_per_pattern(runs.withColumn("ber", log10_ber()), metrics)
-        .select("*", F.posexplode("products").alias("pair", "product"))
-        .withColumns({"metric_a": firsts, "metric_b": seconds})
-        .withColumns({side: F.when(complete, sums) for side, sums in own.items()})
-    )
-    size = total("runs", where=complete)
+    a, b, size = F.col("a"), F.col("b"), F.col("size")
+    means, names = F.col("means"), F.lit(metrics)
+    complete = means[a].isNotNull() & means[b].isNotNull()
+    keys = ["pass_fail", "metric_a", "metric_b"]
+    pair = Window.partitionBy(*keys)
+
+    def offset(metric: Column) -> Column:
+        return means[metric] - F.sum(size * means[metric]).over(pair) / F.sum(size).over(pair)
+
+    def pooled(first: str, second: str) -> Column:
+        within = F.col("co_moments")[F.col(second)][F.col(first)]
+        return F.sum(within + size * F.col(f"offset_{first}") * F.col(f"offset_{second}"))
 
-    def co_moment(products: str, left: str, right: str) -> Column:
-        return F.sum(products) - F.try_divide(F.sum(f"{left}.sum") * F.sum(f"{right}.sum"), size)
+    def varies(metric: Column) -> Column:
+        lowest = F.min(F.when(complete, F.col("lows")[metric]))
+        return lowest < F.max(F.when(complete, F.col("highs")[metric]))
 
-    spread = F.sqrt(co_moment("a.squares", "a", "a")) * F.sqrt(co_moment("b.squares", "b", "b"))
-    both_vary = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
-    correlation = F.when(both_vary, F.try_divide(co_moment("product", "a", "b"), spread))
-    return per_pair.groupBy("pass_fail", "metric_a", "metric_b").agg(
-        size.alias("pairs"), correlation.alias("correlation")
+    ratio = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b")))
+    return (
+        _moments_per_pattern(runs.withColumn("ber", log10_ber()), metrics)
+        .select("*", F.posexplode(names).alias("a", "metric_a"))
+        .select("*", F.posexplode(names).alias("b", "metric_b"))
+        .where(a < b)
+        .withColumn("size", F.when(complete, F.col("runs")))
+        .withColumns({"offset_a": offset(a), "offset_b": offset(b)})
+        .groupBy(*keys)
+        .agg(total(size).alias("pairs"), F.when(varies(a) & varies(b), ratio).alias("correlation"))
     )
 
 
@@ -129,26 +137,21 @@ def distinct_units_tested(runs: DataFrame, sketch_bits: int = 15) -> DataFrame:
     )
 
 
-def _sums_per_pattern(runs: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per verdict and set of present metrics: each metric's ``own`` sums and all ``products``.
+def _moments_per_pattern(runs: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per verdict and set of present metrics: their ``means``, ``lows`` and ``highs``, as arrays.
 
-    Values are taken relative to their mean, so that sums of squares lose no precision.
+    ``co_moments[j][i]``, for i up to j, sums the products of two metrics' deviations.
     """
-    means = runs.agg(record(**{metric: F.avg(metric) for metric in metrics})).scalar()
-    bits = {metric: 2**place for place, metric in enumerate(metrics)}
-    centred = runs.withColumn("mean", computed_once(means)).selectExpr(
-        "pass_fail",
-        " + ".join(f"if({m} IS NULL, 0, {bit}L)" for m, bit in bits.items()) + " AS pattern",
-        *(f"coalesce({m} - mean.{m}, 0) AS {m}" for m in metrics),
-    )
-    own = ", ".join(
-        f"'{m}', struct(pattern & {bit} > 0 AS present, sum({m}) AS sum, "
-        f"sum({m} * {m}) AS squares, min({m}) AS min, max({m}) AS max)"
-        for m, bit in bits.items()
-    )
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations(metrics, 2))
-    return centred.groupBy("pass_fail", "pattern").agg(
-        F.count("*").alias("runs"),
-        F.expr(f"map({own})").alias("own"),
-        F.expr(f"array({products})").alias("products"),
+    keys = ["pass_fail", "pattern"]
+    present = (F.col(m).isNotNull().cast("bigint") * 2**place for place, m in enumerate(metrics))
+    runs = runs.withColumn("pattern", sum(present))
+    summaries = {"means": F.avg, "lows": F.min, "highs": F.max}
+    arrays = [F.array(*map(summary, metrics)).alias(name) for name, summary in summaries.items()]
+    groups = materialize(runs.groupBy(*keys).agg(F.count("*").alias("runs"), *arrays))
+
+    deviations = lookup(runs, groups.select(*keys, "means"), keys, "test_run_id").selectExpr(
+        *keys, *(f"coalesce({m} - get(means, {i}), 0) AS {m}" for i, m in enumerate(metrics))
     )
+    triangle = [[f"sum({m} * {n})" for m in metrics[: j + 1]] for j, n in enumerate(metrics)]
+    co_moments = F.array(*(F.array(*map(F.expr, row)) for row in triangle))
+    return groups.join(deviations.groupBy(*keys).agg(co_moments.alias("co_moments")), keys)

@@ -6,7 +6,7 @@ from faultlens.models import station_effects, trace_anomalies
 from faultlens.operators import process_control, telemetry
 from faultlens.plans import monitoring
 from faultlens.schema import MEASUREMENTS
-from tests.factories import after, reading, run
+from tests.factories import after, failure, reading, run
 from tests.support import rows_of, sorted_rows
 
 
@@ -114,6 +114,13 @@ def test_correlation_keeps_its_precision_far_from_zero(tables_of):
     assert pairs.first().correlation == pytest.approx(-1.0, abs=1e-12)
 
 
+def test_an_overflow_reading_in_a_failure_leaves_the_passes_exact(tables_of):
+    runs = [run(temp_c=50.0 + step, ripple_mv=2.0 * step) for step in range(5)]
+    runs = tables_of(test_run=[failure(temp_c=9.9e37), *runs]).test_run
+    pairs = process_control.measurement_correlations(runs, ["temp_c", "ripple_mv"])
+    assert pairs.where("pass_fail = 1").first().correlation == pytest.approx(1.0, abs=1e-12)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_quantiles_occur_and_lie_within_their_rank_error(spark, folder, request):
     folder = request.getfixturevalue(folder)

@@ -82,6 +82,16 @@ def test_separable_classes_and_an_absurd_reading_still_converge(spark):
     assert chances == pytest.approx(1 / (1 + np.exp(-design @ better)), abs=1e-4)
 
 
+def test_an_extreme_reading_that_fits_the_trend_does_not_flatten_it(spark):
+    rows = [(float(x), x % 10 < x // 10) for x in range(100)]
+
+    def slope(rows):
+        runs = small_frame(spark, rows, "x double, label boolean").coalesce(1)
+        return fit_logistic(runs, F.col("label"), Features({"x": F.col("x")}, {})).coefficients["x"]
+
+    assert slope([*rows, (1e9, True)]) == pytest.approx(slope(rows), rel=1e-3)
+
+
 def test_a_probability_of_one_half_predicts_a_failure(spark):
     undecided = LogisticModel(Features({}, {}), {}, intercept=0.0)
     assert rows_of(failure_model.score_runs(undecided, spark.range(1))) == [(0, 0.5, 1)]
