@@ -74,9 +74,11 @@ def is_failure() -> Column:
     return F.col("y_fail") == 1
 
 
-def fit_failure_model(train: DataFrame, inputs: Features) -> LogisticModel | None:
+def fit_failure_model(
+    train: DataFrame, inputs: Features, penalty: float = 1.0
+) -> LogisticModel | None:
     """Fit on stored ``model_features`` rows. Returns None unless both verdicts occur."""
-    return fit_logistic(train, is_failure(), inputs)
+    return fit_logistic(train, is_failure(), inputs, penalty)
 
 
 def score_runs(

@@ -15,7 +15,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per export, in ``EXPORT_SCHEMA``.
 
     The folder holds ``<snapshot>/<report>.csv``, each a file or a Spark output folder with one
-    part. It may instead hold the same files archived in ``export_file.parquet``.
+    part; a file of no bytes counts as absent. The folder may instead hold the same files archived
+    in ``export_file.parquet``.
     """
     archive = f"{folder}/{EXPORT_ARCHIVE}"
     if filesystem.exists(spark, archive):
