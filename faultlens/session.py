@@ -1,10 +1,15 @@
 """The Spark session and the small things every job needs from it."""
 
+import io
 import tempfile
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -30,6 +35,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_contexts_with_library = WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
@@ -70,6 +78,11 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{filesystem.unique_name(purpose)}"
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """The URI of a new folder under the ``shared_root`` that lasts as long as the application."""
+    return filesystem.make_scratch_folder(spark, shared_root(spark))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it from there.
 
@@ -77,11 +90,27 @@ def materialize(df: DataFrame) -> DataFrame:
     application ends.
     """
     spark = df.sparkSession
-    path = f"{filesystem.make_scratch_folder(spark, shared_root(spark))}/rows"
+    path = f"{new_scratch_folder(spark)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package, also on executors where it is not installed."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        if context in _contexts_with_library:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{new_scratch_folder(spark)}/{filesystem.unique_name(package.name)}.zip"
+        filesystem.create_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _contexts_with_library.add(context)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a block. Lost blocks are recomputed from lineage."""

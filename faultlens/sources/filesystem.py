@@ -9,6 +9,12 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same to every process."""
+    fs, target = _resolve(spark, path)
+    return fs.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, target = _resolve(spark, path)
     return fs.exists(target)
@@ -32,13 +38,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears complete or not at all, and never replaces one."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears complete or not at all, and never replaces one."""
     draft = unique_name(f"{path}.draft")
     fs, target = _resolve(spark, draft)
     stream = fs.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
@@ -59,7 +65,7 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     fs, scratch = _resolve(spark, path)
     fs.mkdirs(scratch)
     fs.deleteOnExit(scratch)
-    return path
+    return qualified(spark, path)
 
 
 def _resolve(spark: SparkSession, path: str):

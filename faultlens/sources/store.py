@@ -61,8 +61,8 @@ class TableStore:
 
     def commit(self, **marks) -> None:
         """Publish everything written so far. Fails if another writer has published meanwhile."""
-        manifest = json.dumps({"tables": self._tables, "marks": self.marks | marks})
-        filesystem.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
+        manifest = json.dumps({"tables": self._tables, "marks": self.marks | marks}).encode()
+        filesystem.create_file(self.spark, self._manifest_path(self.version + 1), manifest)
         self.marks |= marks
         self.version += 1
 
