@@ -13,11 +13,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
@@ -79,10 +81,12 @@ def read_warc(
 ) -> DataFrame:
     """The records of a WARC file, or of all those under a folder, in some columns of ``SCHEMA``.
 
-    Spark does not tell a Python source which columns a query uses, so leave out ``payload`` here if
-    it is not needed. It is the body of an HTTP record as it was transferred, and the whole block of
-    any other. A header that is absent, or no integer where one is expected, gives null. A file that
-    is cut short or is no archive fails the read.
+    What ``where`` asks of header columns is decided in the scan. Later filters are not, and Spark
+    does not tell a Python source which columns a query uses, so name both here.
+
+    The ``payload`` is the body of an HTTP record as it was transferred, and the whole block of any
+    other. A header that is absent, or no integer where one is expected, gives null. A file that is
+    cut short or is no archive fails the read.
     """
     register(spark)
     found = spark.read.load(
@@ -90,8 +94,10 @@ def read_warc(
         FORMAT,
         StructType([SCHEMA[name] for name in columns]),
         minPartitions=spark.sparkContext.defaultParallelism,
+        pushFilters=where is not None,
     )
-    return found if where is None else found.where(where)
+    # No filter moves below one that Spark takes for non-deterministic, so the scan never varies.
+    return found if where is None else found.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(
@@ -115,7 +121,12 @@ def register(spark: SparkSession) -> None:
 
 
 class WarcDataSource(api.DataSource):
-    """Options: ``partitionBytes`` and ``minPartitions``; to write, ``compress`` and ``fileBytes``."""
+    """Options: ``partitionBytes``, ``minPartitions``, ``pushFilters``, ``compress``, ``fileBytes``.
+
+    Spark 4.1 keeps the filters that one query has pushed for later queries on the same loaded
+    DataFrame, which would lose rows. They are therefore taken only with ``pushFilters``, which
+    ``read_warc`` sets after ruling that out.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -130,6 +141,7 @@ class WarcDataSource(api.DataSource):
             schema,
             int(self.options.get("partitionBytes", PARTITION_BYTES)),
             int(self.options.get("minPartitions", 1)),
+            self.options.get("pushFilters", "false").lower() == "true",
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -143,18 +155,25 @@ class WarcDataSource(api.DataSource):
 
 
 class WarcReader(api.DataSourceReader):
-    def __init__(self, uri: str, schema: StructType, partition_bytes: int, min_partitions: int):
-        self._uri, self._schema = uri, schema
+    def __init__(
+        self,
+        uri: str,
+        schema: StructType,
+        partition_bytes: int,
+        min_partitions: int,
+        takes_filters: bool = True,
+    ):
+        self._uri, self._schema, self._takes_filters = uri, schema, takes_filters
         self._partition_bytes, self._min_partitions = partition_bytes, min_partitions
         self._filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self._filters = [condition for condition in filters if _is_on_header(condition)]
-        return [condition for condition in filters if not _is_on_header(condition)]
+        self._filters = list(filter(_is_on_header, filters)) if self._takes_filters else []
+        return [condition for condition in filters if condition not in self._filters]
 
     def partitions(self) -> list[api.InputPartition]:
         """Runs of files with about equal bytes. Records have no markers, so a file is not split."""
-        files = _archives(*fs.FileSystem.from_uri(self._uri))
+        files = _archives(*_open(self._uri))
         ends = list(itertools.accumulate((file.size for file in files), initial=0))
         target = max(min(self._partition_bytes, ends[-1] // self._min_partitions), 1)
         runs = itertools.groupby(zip(ends, files), lambda placed: placed[0] // target)
@@ -176,7 +195,7 @@ class WarcReader(api.DataSourceReader):
         names = self._schema.names
         from_headers = [name for name in names if name in HEADER_OF]
         needs_block = any(name in BLOCK_COLUMNS for name in names)
-        store, _ = fs.FileSystem.from_uri(self._uri)
+        store, _ = _open(self._uri)
         with io.BufferedReader(store.open_input_file(path)) as file:
             reader = records.RecordReader(file)
             for headers in reader:
@@ -202,7 +221,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         self._uri, self._compress, self._file_bytes = uri, compress, file_bytes
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
-        store, folder = fs.FileSystem.from_uri(self._uri)
+        store, folder = _open(self._uri)
         store.create_dir(folder)
         encoded, names = self._encoded(iterator), []
         for first in encoded:
@@ -215,7 +234,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         return WrittenFiles(names)
 
     def commit(self, messages: list[WrittenFiles | None]) -> None:
-        store, folder = fs.FileSystem.from_uri(self._uri)
+        store, folder = _open(self._uri)
         store.create_dir(folder)
         for name in _written(messages):
             store.move(f"{folder}/.{name}", f"{folder}/{name}")
@@ -232,6 +251,11 @@ class WarcWriter(api.DataSourceArrowWriter):
                 yield pack(records.encode_record(headers, block.as_py() or b""))
 
 
+def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """Spark's paths have a scheme but, unlike true URIs, no percent escapes."""
+    return fs.FileSystem.from_uri(quote(path, safe=":/@") if urlsplit(path).scheme else path)
+
+
 def _written(messages: list[WrittenFiles | None]) -> list[str]:
     return [name for message in messages if message for name in message.names]
 
