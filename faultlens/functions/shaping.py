@@ -1,9 +1,11 @@
 """Expressions that build rows and aggregates from lists of names."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def doubles(values: np.ndarray, nested: bool = False) -> Column:
+    """Numbers as one constant array, or with ``nested`` as an array for each leading index.
+
+    They travel as one string, whereas ``lit`` makes a call to the JVM for every number.
+    """
+    shaped = values.reshape(len(values), -1) if nested else values.ravel()
+    kind = "array<array<double>>" if nested else "array<double>"
+    return F.from_json(F.lit(json.dumps(shaped.tolist())), kind)
+
+
 def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     """Turn each input row into the listed rows; their keys become the columns."""
     return F.inline(F.array(*(record(**row) for row in rows)))

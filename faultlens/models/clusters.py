@@ -1,135 +1,148 @@
 """Grouping failed runs by their measurement signature with k-means.
 
 MLlib's k-means starts once, from centres that depend on how the rows are partitioned, and can
-settle in a poor optimum. Here many starts are tried in parallel on a small weighted summary of the
-points, chosen by hash, and the best is then refined over all points.
+settle in a poor optimum. Here many k-means++ starts run side by side over all the points: every
+step is one aggregation that carries each start which has not settled yet.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.domain import SEED, failed, log10_ber
-from faultlens.functions.shaping import record
 from faultlens.models.encoding import z_scores
-from faultlens.session import materialize
+from faultlens.session import materialize, ship_library
 
 SIGNATURE = ["temp_c", "ripple_mv", "q_factor", "eye_height_mv", "rx_power_dbm", "ber"]
-SUMMARY_POINTS = 4_096
+LABELS = ["test_run_id", "failure_code"]
+TALLIED = ["size", "moved", *SIGNATURE]
+RESULT_SCHEMA = "test_run_id bigint, failure_code string, cluster_no int, distance double"
 STARTS = 24
-MAX_ITERATIONS = 100
-# Refinement ends when at most this share of the runs is nearer to another cluster's mean.
+MAX_ITERATIONS = 1_000
+# A start has settled when at most this share of the runs is nearer to another cluster's mean.
 SETTLED_SHARE = 0.008
 
 
+class _Clustering(NamedTuple):
+    """The centres by which the points are assigned, and the means and sizes that result."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+
+    def explained(self) -> float:
+        """The variance between the clusters, without the noise of the order of summation."""
+        return round(np.average((self.means**2).sum(axis=1), weights=self.sizes), 9)
+
+
 def signature_clusters(runs: DataFrame, clusters: int = 5, seed: int = SEED) -> DataFrame:
     """Each fully measured failure with its cluster and its distance to the cluster's mean.
 
     Readings are standardised, and clusters are numbered from 1, largest first. A cluster that
     mixes failure codes, or splits one, points to a pattern that the codes miss.
     """
+    ship_library(runs.sparkSession)
     failures = runs.where(failed()).dropna(subset=SIGNATURE).withColumn("ber", log10_ber())
-    readings = materialize(failures.select("test_run_id", "failure_code", *SIGNATURE))
-    standardized = z_scores(readings, SIGNATURE)
-    points = readings.withColumns(standardized)
-    start = _best_start(_summarize(readings, standardized, seed), clusters, seed)
-    centres, means, sizes = _refine(points, start)
-
-    numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
-    own = F.col("cluster")
-    return points.withColumn("cluster", _nearest(centres)).select(
-        "test_run_id",
-        "failure_code",
-        F.lit(numbers.tolist())[own].alias("cluster_no"),
-        F.sqrt(F.array(*map(_squared_distance, means))[own]).alias("distance"),
-    )
+    readings = materialize(failures.select(*LABELS, *SIGNATURE))
+    points = readings.withColumns(z_scores(readings, SIGNATURE))
+    origin = np.zeros((1, len(SIGNATURE)))
+    best = _Clustering(origin, origin, np.ones(1))
+    if (starts := _draw_starts(points, clusters, seed)).size:
+        best = max(_settle(points, starts), key=_Clustering.explained)
 
+    numbers = np.argsort(np.argsort(-best.sizes, kind="stable")).astype(np.int32) + 1
 
-def _summarize(readings: DataFrame, standardized: dict[str, Column], seed: int) -> DataFrame:
-    """At most ``SUMMARY_POINTS`` distinct points, each with the ``weight`` that it stands for.
-
-    Far points are kept more often, so that a rare but distant group is not missed: a lightweight
-    coreset (Bachem, Lucic and Krause, KDD 2018), drawn by priority sampling. The raw readings are
-    hashed, because the last bits of the standardised ones depend on the order of summation.
-    """
-    importance = F.col("count") * (len(SIGNATURE) + _squared_distance(np.zeros(len(SIGNATURE))))
-    uniform = (F.shiftrightunsigned(F.xxhash64(*SIGNATURE, F.lit(seed)), 11) + 1) / 2**53
-    drawn = (
-        readings.groupBy(*SIGNATURE)
-        .count()
-        .withColumns(standardized | {"uniform": uniform})
-        .withColumn("priority", importance / F.col("uniform"))
-        .orderBy(F.desc("priority"))
-        .limit(SUMMARY_POINTS)
-    )
-    kept = Window.partitionBy()
-    bar = F.when(F.count("*").over(kept) == SUMMARY_POINTS, F.min("priority").over(kept))
-    weight = F.col("count") * F.greatest(bar / importance, F.lit(1.0))
-    return drawn.select(*SIGNATURE, "uniform", weight.alias("weight"))
-
-
-def _best_start(summary: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    """The best centres that ``STARTS`` runs of weighted k-means++ find on the summary."""
-
-    def run(start: tuple, rows: pa.Table) -> pa.Table:
-        rows, random = rows.sort_by("uniform"), np.random.default_rng([seed, start[0].as_py()])
-        points, weights = np.column_stack([rows[c] for c in SIGNATURE]), rows["weight"].to_numpy()
-        centres, gaps = points[:clusters].copy(), np.ones(len(points))
-        for i in range(len(centres)):
-            centres[i] = points[random.choice(len(points), p=weights * gaps / (weights @ gaps))]
-            to_new = ((points - centres[i]) ** 2).sum(axis=1)
-            gaps = np.minimum(gaps, to_new) if i else to_new
-        cost = np.inf
-        for _ in range(MAX_ITERATIONS):
-            # Squared distances, less each point's own squared length, which no choice affects.
-            excess = (centres**2).sum(axis=1)[:, None] - 2 * centres @ points.T
-            cost, previous = np.average(excess.min(axis=0), weights=weights), cost
-            if previous - cost < 1e-6:
-                break
-            members = (excess.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            np.divide(members @ points, sizes, out=centres, where=sizes > 0)
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
-
-    tasks = min(STARTS, summary.sparkSession.sparkContext.defaultParallelism)
-    results = (
-        summary.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
-        .repartition(tasks, "start")
-        .groupBy("start")
-        .applyInArrow(run, "cost double, centres array<array<double>>")
-        .collect()
-    )
-    return np.array(sorted(min(results).centres)) if results else np.zeros((1, len(SIGNATURE)))
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = _squared_distances(batch, best.centres).argmin(axis=-1)
+            distance = np.sqrt(_squared_distances(batch, best.means)[np.arange(len(own)), own])
+            numbered = batch.select(LABELS).append_column("cluster_no", pa.array(numbers[own]))
+            yield numbered.append_column("distance", pa.array(distance))
 
+    return points.mapInArrow(assign, RESULT_SCHEMA)
 
-def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lloyd's iterations over all points: the last centres, and their clusters' means and sizes."""
 
-    def regroup(new: np.ndarray, old: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        assigned = points.withColumns({"cluster": _nearest(new), "before": _nearest(old)})
-        groups = assigned.groupBy("cluster").agg(
-            F.count("*"), F.count_if(F.col("cluster") != F.col("before")), *map(F.avg, SIGNATURE)
-        )
-        means, sizes, moved = new.copy(), np.zeros(len(new)), 0
-        for cluster, size, arrivals, *mean in groups.collect():
-            means[cluster], sizes[cluster], moved = mean, size, moved + arrivals
-        return means, sizes, moved
+def _draw_starts(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """The first centres of every start; fewer than ``clusters`` if the distinct points run out."""
+    centres = np.zeros((STARTS, 0, len(SIGNATURE)))
+    while centres.shape[1] < clusters and len(drawn := _draw_next(points, centres, seed)):
+        centres = np.concatenate([centres, drawn[:, None]], axis=1)
+    return centres
 
-    means, sizes, _ = regroup(centres, centres)
-    for _ in range(MAX_ITERATIONS):
-        next_means, next_sizes, moved = regroup(means, centres)
-        if moved <= SETTLED_SHARE * sizes.sum():
-            break
-        centres, means, sizes = means, next_means, next_sizes
-    return centres, means, sizes
 
+def _draw_next(points: DataFrame, centres: np.ndarray, seed: int) -> np.ndarray:
+    """For every start, a point drawn in proportion to its squared distance from the centres so far.
 
-def _squared_distance(centre: np.ndarray) -> Column:
-    offsets = [f"({name} - {value!r}D)" for name, value in zip(SIGNATURE, centre.tolist())]
-    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
+    It is the winner of a race in which that is a point's speed, and a hash gives its track's length.
+    """
+    count = centres.shape[1]
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            speed = _squared_distances(batch, centres).min(axis=-1) if count else 1.0
+            pace = speed / batch["tracks"].flatten().to_numpy().reshape(-1, STARTS)
+            leaders = _coordinates(batch)[pace.argmax(axis=0)].tolist()
+            yield pa.record_batch({"start": range(STARTS), "pace": pace.max(0), "point": leaders})
+
+    def track(start: Column) -> Column:
+        bits = F.xxhash64("test_run_id", start, F.lit(count), F.lit(seed))
+        return -F.log((F.shiftrightunsigned(bits, 12) + 0.5) / 2**52)
+
+    winners = (
+        points.withColumn("tracks", F.transform(F.sequence(F.lit(1), F.lit(STARTS)), track))
+        .mapInArrow(race, "start long, pace double, point array<double>")
+        .where(F.col("pace") > 0)
+        .groupBy("start")
+        .agg(F.max_by("point", "pace"))
+    )
+    return np.array([point for _, point in sorted(winners.collect())])
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    options = (record(gap=_squared_distance(c), index=F.lit(i)) for i, c in enumerate(centres))
-    return F.array_min(F.array(*options))["index"]
+def _settle(points: DataFrame, centres: np.ndarray) -> list[_Clustering]:
+    """Lloyd's iterations over all points, for all starts at once."""
+    settled, (means, sizes, _) = [], _regroup(points, centres, centres)
+    for _ in range(MAX_ITERATIONS):
+        next_means, next_sizes, moved = _regroup(points, means, centres)
+        done = moved <= SETTLED_SHARE * sizes.sum(axis=1)
+        settled += map(_Clustering, centres[done], means[done], sizes[done])
+        if done.all():
+            return settled
+        centres, means, sizes = means[~done], next_means[~done], next_sizes[~done]
+    raise ArithmeticError(f"k-means has not settled after {MAX_ITERATIONS} iterations")
+
+
+def _regroup(
+    points: DataFrame, new: np.ndarray, old: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per start, the means and sizes around the new centres, and how many points change sides."""
+    cells = new.shape[0] * new.shape[1]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(TALLIED), cells))
+        for batch in batches:
+            own, before = (_squared_distances(batch, c).argmin(axis=-1) for c in (new, old))
+            cell = (own + np.arange(0, cells, new.shape[1])).ravel()
+            values = 1.0, own != before, *_coordinates(batch).T[:, :, None]
+            sums += [np.bincount(cell, np.broadcast_to(v, own.shape).ravel(), cells) for v in values]
+        yield pa.record_batch([np.arange(cells), *sums], names=["cell", *TALLIED])
+
+    schema = ", ".join(["cell long", *(f"{name} double" for name in TALLIED)])
+    groups = points.select(*SIGNATURE).mapInArrow(tally, schema).groupBy("cell").sum(*TALLIED)
+    table = np.array(sorted(groups.collect())).reshape(*new.shape[:2], -1)
+    _, sizes, moved, sums = np.split(table, [1, 2, 3], axis=-1)
+    means = np.divide(sums, sizes, out=new.copy(), where=sizes > 0)
+    return means, sizes[:, :, 0], moved.sum(axis=(1, 2))
+
+
+def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch[name] for name in SIGNATURE])
+
+
+def _squared_distances(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
+    """For each point, an entry per centre, in the shape in which the centres are given."""
+    axes = zip(_coordinates(batch).T, np.moveaxis(centres, -1, 0))
+    return sum(np.subtract.outer(of_points, of_centres) ** 2 for of_points, of_centres in axes)

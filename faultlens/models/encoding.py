@@ -1,24 +1,61 @@
 """Turning columns into model inputs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.session import collect_few
+from faultlens.operators.joins import lookup
+from faultlens.session import small_frame
 
-MAX_CATEGORIES = 2_000
 
+@dataclass(frozen=True)
+class Category:
+    """An open set of values, each with a 0/1 indicator. None is dropped, so each gets a coefficient.
 
-def categories(df: DataFrame, column: str) -> list[str]:
-    """The distinct non-null values of a column, in code point order."""
-    values = df.select(column).dropna().distinct()
-    return sorted(row[0] for row in collect_few(values, MAX_CATEGORIES, f"values of {column}"))
+    A model has a name and a weight for every value, so the values are held where the model is. Rows
+    find theirs by a join, at a cost that does not depend on their number.
+    """
 
+    column: str
+    values: Sequence[str]
+    prefix: str
 
-def one_hot(column: str, values: Sequence[str], prefix: str) -> dict[str, Column]:
-    """A named 0/1 indicator for every value. None is dropped, so each gets its own coefficient."""
-    return {prefix + value: F.col(column).eqNullSafe(value).cast("int") for value in values}
+    @classmethod
+    def of(cls, df: DataFrame, column: str, prefix: str) -> "Category":
+        """The distinct non-null values of a column, in code point order."""
+        values = df.select(column).dropna().distinct().collect()
+        return cls(column, sorted(value for (value,) in values), prefix)
+
+    @property
+    def names(self) -> list[str]:
+        return [self.prefix + value for value in self.values]
+
+    def with_place(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's value, from 0; null for a value that is not listed."""
+        schema = f"{name} int, {self.column} string"
+        places = small_frame(df.sparkSession, enumerate(self.values), schema)
+        return lookup(df, places, self.column, spread_by=df.columns[0], how="left")
+
+    def indicator_array(self, place: Column) -> Column:
+        """All indicators of the row with the given ``place``, as one array."""
+        before, after = (F.array_repeat(F.lit(0), n) for n in (place, len(self.values) - 1 - place))
+        return F.concat(before, F.array(F.lit(1)), after)
+
+    def indicator_columns(self, taken: Sequence[str] = ()) -> list[Column]:
+        """One column per indicator, under its name.
+
+        Spark ignores case in column names, so a name that would clash with one before it, or with
+        one that is ``taken``, gets underscores at its end.
+        """
+        used, columns = {name.lower() for name in taken}, []
+        for name, value in zip(self.names, self.values):
+            while name.lower() in used:
+                name += "_"
+            used.add(name.lower())
+            columns.append(F.col(self.column).eqNullSafe(value).cast("int").alias(name))
+        return columns
 
 
 def z_scores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:

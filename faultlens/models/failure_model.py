@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.domain import RISK_FACTORS, failed, log10_ber
-from faultlens.models.encoding import categories, one_hot
-from faultlens.models.logistic import Features, LogisticModel, fit_logistic
+from faultlens.models.encoding import Category
+from faultlens.models.logistic import Features, LogisticModel, fit_logistic, with_probability
 from faultlens.operators.enrich import runs_with, with_flags
 from faultlens.operators.sampling import stratified_split
 from faultlens.session import materialize, run_together, small_frame
@@ -58,15 +58,16 @@ def model_features(base: DataFrame) -> DataFrame:
     return runs.select("test_run_id", "y_fail", *READINGS, *FLAGS, "test_type")
 
 
-def type_indicators(runs: DataFrame) -> dict[str, Column]:
-    return one_hot("test_type", categories(runs, "test_type"), TEST_TYPE_PREFIX)
+def types_of_test(runs: DataFrame) -> Category:
+    return Category.of(runs, "test_type", TEST_TYPE_PREFIX)
 
 
 def model_inputs(features: DataFrame) -> Features:
     """The readings, the flags and an indicator for each test type that occurs."""
     return Features(
         continuous={name: F.col(name) for name in READINGS},
-        discrete={name: F.col(name) for name in FLAGS} | type_indicators(features),
+        discrete={name: F.col(name) for name in FLAGS},
+        category=types_of_test(features),
     )
 
 
@@ -85,8 +86,7 @@ def score_runs(
     model: LogisticModel | None, features: DataFrame, threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
     """Add the failure probability ``proba`` and the 0/1 ``predicted``; null without a model."""
-    chance = model.probability() if model else F.lit(None).cast("double")
-    scored = features.withColumn("proba", chance)
+    scored = with_probability(features, model, "proba")
     return scored.withColumn("predicted", (F.col("proba") >= threshold).cast("int"))
 
 

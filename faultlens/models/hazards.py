@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from faultlens.models import newton
-from faultlens.session import collect_few, small_frame
+from faultlens.session import small_frame
 
 RESULT_SCHEMA = "term string, estimate double"
-MAX_HISTOGRAM_ROWS = 1_000_000
 
 
 def lifetime_regression(histogram: DataFrame, flags: Sequence[str]) -> DataFrame:
@@ -21,8 +20,7 @@ def lifetime_regression(histogram: DataFrame, flags: Sequence[str]) -> DataFrame
     estimates are null with fewer than two distinct failure ages.
     """
     terms = ["shape", "base_scale_days", *flags]
-    cells = histogram.select("age_days", "units", "failures", *flags)
-    rows = sorted(collect_few(cells, MAX_HISTOGRAM_ROWS, "combinations of age and flags"))
+    rows = sorted(histogram.select("age_days", "units", "failures", *flags).collect())
     estimates = [None] * len(terms)
     if len({row.age_days for row in rows if row.failures}) >= 2:
         table = np.array(rows, dtype=float)

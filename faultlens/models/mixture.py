@@ -5,14 +5,14 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from faultlens.session import collect_few, small_frame
+from faultlens.session import small_frame
 
 COMPONENTS = ("early_life", "wear_out")
 RESULT_SCHEMA = (
     "component string, weight double, shape double, scale_days double, median_days double, "
-    "expected_returns double, log_likelihood double, bic_gain double"
+    "expected_returns double, log_likelihood double, bic_gain double, "
+    "shape_at_limit boolean, converged boolean"
 )
-MAX_DISTINCT_AGES = 1_000_000
 # Each start gives this share of the youngest lifetimes to the early component.
 STARTING_SHARES = (0.1, 0.3, 0.5, 0.8)
 # Without an upper limit, a component could shrink onto one common day and gain without end.
@@ -26,6 +26,7 @@ class _Mixture(NamedTuple):
     weights: np.ndarray
     shapes: np.ndarray
     scales: np.ndarray
+    converged: bool
 
 
 def weibull_mixture(histogram: DataFrame) -> DataFrame:
@@ -35,8 +36,12 @@ def weibull_mixture(histogram: DataFrame) -> DataFrame:
     ``log_likelihood`` is the mixture's, and ``bic_gain`` is positive if two components describe
     the lifetimes better than one, after allowing for their three further parameters. There are no
     rows with fewer than four distinct lifetimes.
+
+    Two columns warn of a fit that is no true maximum. ``shape_at_limit`` marks a component held at
+    an end of ``SHAPE_RANGE``, and ``converged`` is false if the likelihood was still creeping up
+    after ``MAX_ITERATIONS``, as it can when the components are hardly distinct.
     """
-    rows = sorted(collect_few(histogram.select("age_days", "units"), MAX_DISTINCT_AGES, "ages"))
+    rows = sorted(histogram.select("age_days", "units").collect())
     if len(rows) < 2 * len(COMPONENTS):
         return small_frame(histogram.sparkSession, [], RESULT_SCHEMA)
     ages, counts = np.array(rows, dtype=float).T
@@ -51,8 +56,12 @@ def weibull_mixture(histogram: DataFrame) -> DataFrame:
     single = _expectation_maximization(ages, counts, np.ones((1, len(ages))))
     bic_gain = 2 * (best.log_likelihood - single.log_likelihood) - 3 * np.log(lifetimes)
     medians = best.scales * np.log(2) ** (1 / best.shapes)
-    figures = np.column_stack([*best[1:], medians, best.weights * lifetimes])[medians.argsort()]
-    result = [[name, *row, best.log_likelihood, bic_gain] for name, row in zip(COMPONENTS, figures)]
+    figures = best.weights, best.shapes, best.scales, medians, best.weights * lifetimes
+    result = [
+        [name, *(values[at] for values in figures), best.log_likelihood, bic_gain]
+        + [best.shapes[at] in SHAPE_RANGE, best.converged]
+        for name, at in zip(COMPONENTS, medians.argsort())
+    ]
     return small_frame(histogram.sparkSession, result, RESULT_SCHEMA)
 
 
@@ -81,7 +90,7 @@ def _expectation_maximization(ages: np.ndarray, counts: np.ndarray, shares: np.n
         joint = np.log(weights * shapes * rates)[:, None] + np.log(powers / ages) - hazard
         density = np.logaddexp.reduce(joint, axis=0)
         shares, log_likelihood = np.exp(joint - density), counts @ density
-        if abs(log_likelihood - previous) < GAIN_PER_LIFETIME * counts.sum():
+        if converged := bool(abs(log_likelihood - previous) < GAIN_PER_LIFETIME * counts.sum()):
             break
         previous = log_likelihood
-    return _Mixture(log_likelihood, weights, shapes, ages.max() * rates ** (-1 / shapes))
+    return _Mixture(log_likelihood, weights, shapes, ages.max() * rates ** (-1 / shapes), converged)

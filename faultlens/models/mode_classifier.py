@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from faultlens.domain import (
     log10_ber,
 )
 from faultlens.functions.dates import zoneless
-from faultlens.models.encoding import categories, one_hot, z_scores
+from faultlens.models.encoding import z_scores
 from faultlens.operators.enrich import flagged_runs
 from faultlens.schema import MEASUREMENTS
 from faultlens.session import materialize
@@ -27,9 +29,10 @@ FACTORS = (*RISK_FACTORS, SUSPECT_BUILD)
 CATEGORICAL = ("test_type", "fw_version", "manufacturing_site")
 # Standardised readings are cut off here, so that an absurd one cannot decide a prediction.
 Z_LIMIT = 4.0
-# Readings and categories are multiplied by this, which makes the ridge penalty hold them back
-# harder than the risk flags, whose link to the modes is known.
-DETAIL_SCALE = 0.2
+# The risk flags are multiplied by this and the ridge penalty by its square. It then holds readings
+# and categories back harder than the flags, whose link to the modes is known.
+FLAG_SCALE = 5.0
+MAX_ITERATIONS = 1_000
 
 
 def classify_failures(
@@ -46,10 +49,12 @@ def classify_failures(
     split = F.when(known.isNull(), "unlabelled").when(early, "train").otherwise("test")
     failures = tables.replacing(test_run=tables.test_run.where(failed()))
     labels = ["test_run_id", "known_mode", "split"]
+    # MLlib takes neither a null nor empty text as the name of a category.
+    categories = [F.concat_ws("=", F.lit(name), name).alias(name) for name in CATEGORICAL]
     rows = materialize(
         flagged_runs(failures, FACTORS, CATEGORICAL, how="left")
         .withColumns({"known_mode": known, "split": split, "ber": log10_ber()})
-        .select(*labels, *MEASUREMENTS, *CATEGORICAL, *(factor.flag for factor in FACTORS))
+        .select(*labels, *MEASUREMENTS, *categories, *(factor.flag for factor in FACTORS))
     )
 
     in_train = F.col("split") == "train"
@@ -59,11 +64,8 @@ def classify_failures(
         scored = rows.withColumn("chances", F.lit([1.0] * len(sizes)).cast("array<double>"))
     else:
         label = F.array_position(seen, F.col("known_mode")) - 1
-        inputs = rows.withColumn("features", _feature_vector(rows.where(in_train)))
-        learner = LogisticRegression(
-            family="multinomial", regParam=1 / sum(sizes.values()), standardization=False, tol=1e-3
-        )
-        model = learner.fit(inputs.where(in_train).withColumn("label", label))
+        inputs = rows.withColumn("numbers", _flags_and_readings(rows.where(in_train)))
+        model = _fit(inputs.where(in_train).withColumn("label", label), sum(sizes.values()))
         scored = model.transform(inputs).withColumn("chances", vector_to_array("probability"))
 
     confidence = F.array_max("chances")
@@ -71,11 +73,33 @@ def classify_failures(
     return scored.select(*labels, likeliest.alias("predicted_mode"), confidence.alias("confidence"))
 
 
-def _feature_vector(train: DataFrame) -> Column:
-    """Flags, standardised readings and category indicators."""
-    readings, limit = z_scores(train, MEASUREMENTS), F.lit(Z_LIMIT)
-    details = [F.greatest(F.least(z, limit), -limit) for z in readings.values()]
-    for column in CATEGORICAL:
-        details += one_hot(column, categories(train, column), prefix=column).values()
-    flags = [F.col(factor.flag).cast("double") for factor in FACTORS]
-    return array_to_vector(F.array(*flags, *(detail * DETAIL_SCALE for detail in details)))
+def _flags_and_readings(train: DataFrame) -> Column:
+    limit = F.lit(Z_LIMIT)
+    readings = [F.greatest(F.least(z, limit), -limit) for z in z_scores(train, MEASUREMENTS).values()]
+    return array_to_vector(F.array(*(F.col(f.flag) * FLAG_SCALE for f in FACTORS), *readings))
+
+
+def _fit(train: DataFrame, n_rows: int) -> PipelineModel:
+    """Category indicators are sparse, so a row costs the same however many values there are."""
+    places, indicators = ([f"{name}_{part}" for name in CATEGORICAL] for part in ("no", "vector"))
+    steps = [
+        StringIndexer(
+            inputCols=CATEGORICAL,
+            outputCols=places,
+            handleInvalid="keep",
+            stringOrderType="alphabetAsc",
+        ),
+        OneHotEncoder(inputCols=places, outputCols=indicators, dropLast=False),
+        VectorAssembler(inputCols=["numbers", *indicators], outputCol="features"),
+        LogisticRegression(
+            family="multinomial",
+            regParam=FLAG_SCALE**2 / n_rows,
+            standardization=False,
+            tol=1e-3,
+            maxIter=MAX_ITERATIONS,
+        ),
+    ]
+    model = Pipeline(stages=steps).fit(train)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"no convergence after {MAX_ITERATIONS} iterations")
+    return model

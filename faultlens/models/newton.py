@@ -1,17 +1,21 @@
 """Newton's method for the convex likelihoods of this package."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 
+Hessian = TypeVar("Hessian")
+
 MAX_EVALUATIONS = 200
 NEGLIGIBLE_GAIN = 1e-18
 
 
 def minimize(
-    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]],
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray, Hessian]],
     start: np.ndarray,
     tolerance: float,
+    solve: Callable[[Hessian, np.ndarray], np.ndarray] = np.linalg.solve,
 ) -> np.ndarray:
     """The minimum of a function, given its value, gradient and Hessian at any point.
 
@@ -26,7 +30,7 @@ def minimize(
             step = step / 2
             continue
         point, best = point - step, value
-        step = np.linalg.solve(hessian, gradient)
+        step = solve(hessian, gradient)
         gain, previous_gain = gradient @ step / 2, gain
         if gain < NEGLIGIBLE_GAIN or gain < min(tolerance, previous_gain / 20):
             return point - step

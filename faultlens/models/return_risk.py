@@ -13,7 +13,7 @@ from faultlens.domain import (
     TRAINING_CUTOFF,
     failed,
 )
-from faultlens.models.logistic import Features, fit_logistic
+from faultlens.models.logistic import Features, fit_logistic, with_probability
 from faultlens.operators.enrich import with_flags, with_master_data
 from faultlens.operators.lifetime import with_first_failure
 from faultlens.session import materialize
@@ -72,5 +72,5 @@ def return_risk(
         discrete={name: F.col(name) * DETAIL_SCALE for name in FLAGS} | {"risk_signs": signs},
     )
     model = fit_logistic(units.where(split == "train"), F.col("returned") == 1, features)
-    risk = model.probability() if model else F.lit(None).cast("double")
-    return units.select("unit_serial", "returned", split.alias("split"), risk.alias("risk"))
+    scored = with_probability(units, model, "risk")
+    return scored.select("unit_serial", "returned", split.alias("split"), "risk")

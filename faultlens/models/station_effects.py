@@ -2,16 +2,13 @@
 
 from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.session import collect_few, materialize, small_frame
+from faultlens.functions.shaping import total, totals
+from faultlens.operators.joins import lookup
+from faultlens.session import materialize
 
-RESULT_SCHEMA = (
-    "station_id bigint, readings bigint, raw_mean double, adjusted_mean double, fleet_mean double"
-)
-MAX_STATIONS = 100_000
 MAX_STEPS = 1_000
 TOLERANCE = 1e-10
 
@@ -21,61 +18,68 @@ def station_bias(runs: DataFrame, metric: str = "rx_power_dbm") -> DataFrame:
 
     A reading is the fleet mean plus a unit effect plus a station effect, fitted by least squares
     with the squared effects as a penalty. Given the station effects, each unit's follows in closed
-    form. That leaves one equation per station, and units never leave the cluster.
+    form. That leaves one equation per station. Units and stations both stay in DataFrames, so there
+    may be any number of either.
     """
-    spark = runs.sparkSession
-    readings = runs.where(F.col(metric).isNotNull())
-    per_station = readings.groupBy("station_id").agg(F.count("*"), F.avg(metric))
-    stations = sorted(collect_few(per_station, MAX_STATIONS, "stations"))
-    if not stations:
-        return small_frame(spark, [], RESULT_SCHEMA)
-    ids, counts, raw_means = map(np.array, zip(*stations))
-    fleet_mean = float(counts @ raw_means / counts.sum())
-
-    places = small_frame(spark, enumerate(ids), "place int, station_id bigint")
-    units = materialize(
-        readings.join(F.broadcast(places), "station_id")
-        .groupBy("unit_serial", "place")
-        .agg(F.count("*").alias("n"), F.sum(F.col(metric) - fleet_mean).alias("excess"))
-        .groupBy("unit_serial")
-        .agg(
-            F.collect_list(F.struct("place", "n")).alias("visits"),
-            (F.sum("n") + 1).alias("damping"),
-            F.sum("excess").alias("excess"),
-        )
-        .drop("unit_serial")
+    n, amount = F.col("readings"), F.col("amount")
+    cells = materialize(
+        runs.where(F.col(metric).isNotNull())
+        .groupBy("unit_serial", "station_id")
+        .agg(F.count("*").alias("readings"), F.sum(metric).alias("amount"))
     )
+    fleet_mean = F.lit(cells.agg(F.try_divide(F.sum(amount), F.sum(n))).first()[0] or 0.0)
 
-    def absorbed(unit_total: Column) -> np.ndarray:
-        """Per station, the part of each unit's total that the unit's own effect takes up."""
-        visits = units.select((unit_total / F.col("damping")).alias("effect"), "visits")
-        shares = visits.select("effect", F.inline("visits")).groupBy("place")
-        return np.array(sorted(shares.agg(F.sum(F.col("n") * F.col("effect"))).collect()))[:, 1]
+    def left_over(amounts: DataFrame) -> DataFrame:
+        """Per station, its cells' ``amount`` less the part that the units' own effects take up."""
+        effect = (F.sum(amount) / (F.sum(n) + 1)).alias("unit_effect")
+        units = amounts.groupBy("unit_serial").agg(effect)
+        matched = lookup(amounts, units, "unit_serial", "station_id").groupBy("station_id")
+        return matched.agg(F.sum(amount - n * F.col("unit_effect")).alias("left_over"))
 
-    def left_side(effects: np.ndarray) -> np.ndarray:
-        by_place = F.lit(effects)
-        explained = F.aggregate("visits", F.lit(0.0), lambda s, v: s + v.n * by_place[v.place])
-        return (counts + 1) * effects - absorbed(explained)
+    def with_product(stations: DataFrame) -> DataFrame:
+        direction = F.col("direction")
+        moved = lookup(cells, stations.select("station_id", direction), "station_id", "unit_serial")
+        summed = stations.join(left_over(moved.withColumn("amount", n * direction)), "station_id")
+        return summed.withColumn("product", direction + F.col("left_over")).drop("left_over")
 
-    right_side = counts * (raw_means - fleet_mean) - absorbed(F.col("excess"))
-    adjusted = fleet_mean + _conjugate_gradients(left_side, right_side, counts + 1.0)
-    rows = ([*row, fleet_mean] for row in zip(ids, counts, raw_means, adjusted))
-    return small_frame(spark, rows, RESULT_SCHEMA)
+    targets = left_over(cells.withColumn("amount", amount - n * fleet_mean))
+    equations = (
+        cells.groupBy("station_id")
+        .agg(*totals("readings", "amount"))
+        .join(targets.withColumnRenamed("left_over", "residual"), "station_id")
+        .withColumn("diagonal", n + 1)
+    )
+    return _conjugate_gradients(materialize(equations), with_product).select(
+        "station_id",
+        n,
+        (amount / n).alias("raw_mean"),
+        (fleet_mean + F.col("solution")).alias("adjusted_mean"),
+        fleet_mean.alias("fleet_mean"),
+    )
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve a positive definite system with one product per step; ``diagonal`` approximates it."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    error = first_error = residual @ direction
+    equations: DataFrame, with_product: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the ``solution`` of a positive definite system that has one row per unknown.
+
+    ``residual`` starts as the right side, and ``diagonal`` approximates the matrix.
+    ``with_product`` adds the ``product`` of the matrix with the column ``direction``.
+    """
+    residual, direction, product = map(F.col, ("residual", "direction", "product"))
+    scaled = residual / F.col("diagonal")
+    dots = residual * scaled, direction * product, product * scaled, product**2 / F.col("diagonal")
+    state, goal = equations.withColumns({"solution": F.lit(0.0), "direction": scaled}), None
     for _ in range(MAX_STEPS):
-        if error <= TOLERANCE**2 * first_error:
-            return solution
-        product = multiply(direction)
-        step = error / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        error, previous = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / previous * direction
+        state = materialize(with_product(state))
+        error, curvature, overlap, reach = state.agg(*map(total, dots)).first()
+        goal = TOLERANCE**2 * error if goal is None else goal
+        if error <= goal:
+            return state
+        step = error / curvature
+        # The next error follows from the sums at hand, which saves a pass.
+        next_error = max(error - 2 * step * overlap + step**2 * reach, 0.0)
+        state = state.withColumns(
+            {"solution": F.col("solution") + step * direction, "residual": residual - step * product}
+        ).withColumn("direction", scaled + next_error / error * direction)
     raise ArithmeticError(f"no convergence after {MAX_STEPS} steps")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from faultlens.domain import log10_ber
 from faultlens.functions.dates import HOUR, clock_seconds, time_block
 from faultlens.functions.shaping import record
-from faultlens.operators.ordering import magnitude_slice, with_rank
+from faultlens.operators.ordering import with_range_slices, with_rank
 from faultlens.operators.telemetry import distinct_readings
 from faultlens.schema import SENSOR_SIGNALS
 from faultlens.session import materialize
@@ -93,7 +93,8 @@ def rank_units(telemetry: DataFrame) -> DataFrame:
         worst["cause"].alias("main_cause"),
     )
     order = [F.desc("anomaly_score"), "unit_serial"]
-    return with_rank(materialize(units), "anomaly_rank", order, [-magnitude_slice("anomaly_score")])
+    sliced = with_range_slices(units, order, "slice")
+    return with_rank(sliced, "anomaly_rank", order, ["slice"]).drop("slice")
 
 
 def _fit_gaussian(segments: DataFrame) -> NormalBehaviour:

@@ -13,22 +13,9 @@ from pyspark.sql import functions as F
 from faultlens.functions.shaping import as_column
 from faultlens.session import materialize
 
-SLICES_PER_E_FOLD = 1_024
 
-
-def magnitude_slice(value: str) -> Column:
-    """Slices for an order by a double: one holds the values within about 0.1% of each other.
-
-    They need no pass over the data and suit bit error rates as well as voltages.
-    """
-    number = F.col(value)
-    # The logarithm of the smallest double is above -745, so every rank is positive.
-    rank = F.floor((F.log(F.abs(number)) + 746) * SLICES_PER_E_FOLD)
-    return F.when(number > 0, rank).when(number < 0, -rank).otherwise(0)
-
-
-def with_range_slices(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add a column of evenly filled slices for any order, such as one by text.
+def with_range_slices(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a column of evenly filled slices of an order, however close together its values lie.
 
     Spark samples the boundaries, so the result is stored to keep them the same for every reader.
     """
@@ -76,6 +63,22 @@ def with_rank(
     )
 
 
+def exact_quantiles(
+    df: DataFrame, value: str, group_by: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
+    """Per group, the ``count`` n of non-null values and, for each level q, the ceil(q * n)-th."""
+    steps = df.where(F.col(value).isNotNull()).groupBy(*group_by, value).count()
+    sliced, count = with_range_slices(steps, [*group_by, value], "slice"), F.col("count")
+    running = with_totals_before(sliced, {"count": count}, [value], ["slice"], group_by)
+
+    def quantile(level: float) -> Column:
+        reached = F.col("count_before") + count >= level * F.col("count_overall")
+        return F.min(F.when(reached, F.col(value)))
+
+    quantiles = (quantile(level).alias(name) for name, level in levels.items())
+    return running.groupBy(*group_by).agg(F.sum(count).alias("count"), *quantiles)
+
+
 def _with_slice_keys(
     df: DataFrame, slice_by: Sequence[Column | str], group_by: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:

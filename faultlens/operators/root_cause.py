@@ -13,7 +13,7 @@ from faultlens.operators.enrich import as_tallies, sum_tallies, tally_runs, with
 from faultlens.operators.evaluation import outcomes_below
 from faultlens.operators.kpi import failure_rate, failures_per_code
 from faultlens.operators.lift import CONTINGENCY
-from faultlens.operators.ordering import magnitude_slice, with_rank
+from faultlens.operators.ordering import with_range_slices, with_rank
 from faultlens.schema import STATION, TEST_RUN
 from faultlens.session import materialize, shuffle_partitions
 from faultlens.sources.tables import Tables
@@ -161,12 +161,9 @@ def failure_commonality(
     spread = cells.repartition(shuffle_partitions(cells.sparkSession), *attributes)
     paired = spread.select(pairs, "test_runs", "fails").dropna()
     common = sum_tallies(paired, labels).where(F.col("test_runs") >= min_runs)
-    ranked = with_rank(
-        common.withColumn("rate", F.col("fails") / F.col("test_runs")),
-        "rate_rank",
-        order_by=[exact_share_key("fails", "test_runs").desc()],
-        slice_by=[-magnitude_slice("rate")],
-    )
+    worst_first = [exact_share_key("fails", "test_runs").desc()]
+    sliced = with_range_slices(common, worst_first, "slice")
+    ranked = with_rank(sliced, "rate_rank", worst_first, ["slice"])
     overall = cells.agg(F.struct(*totals("test_runs", "fails"))).scalar()
     others = {
         "other_runs": overall["test_runs"] - F.col("test_runs"),

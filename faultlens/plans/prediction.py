@@ -19,24 +19,19 @@ def model_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure model's label and features for every usable run."""
-    features = failure_model.model_features(model_base(spark, data_dir))
-    indicators = failure_model.type_indicators(features).values()
-    return features.withColumns(
-        {
-            "test_dummies": F.array(*indicators).cast("array<int>"),
-            "test_feature": F.concat(F.lit(failure_model.TEST_TYPE_PREFIX), "test_type"),
-        }
-    ).drop("test_type")
+    features = _stored_features(spark, data_dir)
+    types = failure_model.types_of_test(features)
+    return types.with_place(features, "place").select(
+        *features.drop(types.column).columns,
+        types.indicator_array(F.col("place")).alias("test_dummies"),
+        F.concat(F.lit(types.prefix), types.column).alias("test_feature"),
+    )
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test run's 0/1 indicator for each test type, one row per indicator."""
-    runs = Tables.open(spark, data_dir).test_run
-    indicators = failure_model.type_indicators(runs)
-    names = F.lit(list(indicators)).cast("array<string>")
-    values = F.array(*indicators.values()).cast("array<int>")
-    by_name = F.map_from_arrays(names, values)
-    return runs.select("test_run_id", F.explode(by_name).alias("feature", "value"))
+    """Every test run with a 0/1 column for each test type that occurs."""
+    runs, key = Tables.open(spark, data_dir).test_run, "test_run_id"
+    return runs.select(key, *failure_model.types_of_test(runs).indicator_columns(taken=[key]))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +91,11 @@ def failure_signature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.signature_clusters(Tables.open(spark, data_dir).test_run)
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(failure_model.model_features(model_base(spark, data_dir)))
+
+
 def _fit_on_all_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LogisticModel | None]:
-    features = materialize(failure_model.model_features(model_base(spark, data_dir)))
+    features = _stored_features(spark, data_dir)
     inputs = failure_model.model_inputs(features)
     return features, failure_model.fit_failure_model(features, inputs)

@@ -19,11 +19,6 @@ SELECT test_run_id, 1 - pass_fail AS y_fail, temp_c, ripple_mv, q_factor, eye_he
 FROM (SELECT *, (SELECT list_sort(list(DISTINCT test_type)) FROM base) AS types FROM base)
 """
 
-ONE_HOT = """
-SELECT test_run_id, 'test_' || seen AS feature, (seen = test_type)::INTEGER AS value
-FROM (SELECT *, unnest((SELECT list(DISTINCT test_type) FROM test_run)) AS seen FROM test_run)
-"""
-
 ROC_AUC = f"""
 WITH ranked AS (
     SELECT metric, pass_fail,

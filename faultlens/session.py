@@ -1,7 +1,7 @@
 """The Spark session and the small things every job needs from it."""
 
 import io
-import tempfile
+import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,7 +13,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from faultlens.sources import filesystem
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "FAULTLENS_SCRATCH_DIR"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -61,15 +62,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may do without the setting, and then gets a temporary folder.
+    Only a local session may do without the setting. It then uses the folder that the environment
+    names in ``FAULTLENS_SCRATCH_DIR``, or else one in its warehouse.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="faultlens-"))
-        root = context.getCheckpointDir()
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/faultlens"
+        root = os.environ.get(SCRATCH_VARIABLE) or in_warehouse
     return root.rstrip("/")
 
 
@@ -130,14 +131,6 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def collect_few(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a summary that should be small. Raises instead of collecting too many."""
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit:,} {what}")
-    return rows
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's small stages don't idle the cluster.
 

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from faultlens import Tables
 from faultlens.models import bootstrap, hazards, mixture, weibull
@@ -117,6 +118,20 @@ def test_the_mixture_gains_nothing_on_a_single_population(spark):
     assert fitted.first().bic_gain < 0
 
 
+def test_a_mixture_that_is_no_true_maximum_says_so(spark, monkeypatch):
+    spike = histogram_of(spark, [*draw_lifetimes(1.0, 30, 300), *[400] * 300])
+    flags = mixture.weibull_mixture(spike).select("shape_at_limit", "converged")
+    assert rows_of(flags) == [(False, True), (True, True)]
+    monkeypatch.setattr(mixture, "MAX_ITERATIONS", 2)
+    assert not mixture.weibull_mixture(spike).first().converged
+
+
+def test_a_shape_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(weibull, "MAX_STEPS", 2)
+    with pytest.raises(PySparkException, match="no convergence"):
+        weibull.fit(histogram_of(spark, draw_lifetimes(3.0, 200, 100))).collect()
+
+
 @pytest.mark.parametrize("lifetimes", [[1, 2, 3, 2_000_000], {5: 10**12, 6: 1, 7: 1, 400: 2}])
 def test_the_mixture_stays_finite_on_degenerate_samples(spark, lifetimes):
     rows = mixture.weibull_mixture(histogram_of(spark, lifetimes)).collect()

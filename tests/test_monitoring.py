@@ -100,6 +100,15 @@ def test_station_offsets_equal_a_direct_ridge_solution(spark, awkward_dir):
     assert list(bias.fleet_mean_dbm) == pytest.approx([mean] * len(bias))
 
 
+def test_any_number_of_station_ids_is_fitted(spark, without_broadcast):
+    # Each unit reads +3 on one station and -3 on another, so half of that is the stations' effect.
+    runs = spark.range(120_000).selectExpr(
+        "id AS station_id", "string(id div 2) AS unit_serial", "id % 2 * 6D - 3 AS rx_power_dbm"
+    )
+    bias = station_effects.station_bias(runs)
+    assert bias.where("abs(adjusted_mean - raw_mean / 2) < 1e-9").count() == 120_000
+
+
 def test_equal_readings_give_no_station_an_offset(tables_of):
     runs = [run(station_id=station, rx_power_dbm=-7.1) for station in (1, 1, 1, 2)]
     bias = station_effects.station_bias(tables_of(test_run=runs).test_run)

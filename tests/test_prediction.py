@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from faultlens import Tables
 from faultlens.jobs import modelling
 from faultlens.models import clusters, failure_model, mode_classifier, return_risk
-from faultlens.models.logistic import Features, LogisticModel, fit_logistic
+from faultlens.models.encoding import Category
+from faultlens.models.logistic import Features, LogisticModel, fit_logistic, with_probability
 from faultlens.operators.enrich import UNIT_RISK_FLAGS, with_unit_risks
 from faultlens.plans import prediction, root_cause
 from faultlens.session import small_frame
@@ -78,7 +79,7 @@ def test_separable_classes_and_an_absurd_reading_still_converge(spark):
     design = np.column_stack([x, np.ones_like(x)])
     weights = np.array([model.coefficients["x"], model.intercept])
     better = weights - distance_to_optimum(design, x > 60, weights)
-    chances = [chance for (chance,) in rows_of(rows.select(model.probability()))]
+    chances = [chance for _, chance in rows_of(with_probability(rows, model, "chance"))]
     assert chances == pytest.approx(1 / (1 + np.exp(-design @ better)), abs=1e-4)
 
 
@@ -97,15 +98,25 @@ def test_a_probability_of_one_half_predicts_a_failure(spark):
     assert rows_of(failure_model.score_runs(undecided, spark.range(1))) == [(0, 0.5, 1)]
 
 
-def test_every_test_type_gets_an_indicator(spark, tmp_path):
-    runs = [run(test_run_id=1, test_type="AUDIT 2.0"), run(test_run_id=2, test_type="ict")]
+def test_every_test_type_gets_a_column_of_its_own(spark, tmp_path):
+    types = ["AUDIT 2.0", "ICT", "ict", "run_id"]
+    runs = [run(test_run_id=n, test_type=name) for n, name in enumerate(types)]
     encoded = prediction.one_hot(spark, write_tables(tmp_path, test_run=runs))
-    assert sorted_rows(encoded) == [
-        (1, "test_AUDIT 2.0", 1),
-        (1, "test_ict", 0),
-        (2, "test_AUDIT 2.0", 0),
-        (2, "test_ict", 1),
-    ]
+    assert encoded.columns[1:] == ["test_AUDIT 2.0", "test_ICT", "test_ict_", "test_run_id_"]
+    assert sorted_rows(encoded) == [(n, *row) for n, row in enumerate(np.eye(4, dtype=int))]
+
+
+def test_thousands_of_categories_are_fitted_to_the_optimum(spark):
+    random = np.random.default_rng(0)
+    x, place = random.normal(size=10_000), np.arange(10_000) % 2_500
+    label = random.random(10_000) < 1 / (1 + np.exp(-x - random.normal(size=2_500)[place]))
+    data = zip(x, (f"{n:04d}" for n in place), label.tolist())
+    rows = small_frame(spark, data, "x double, kind string, label boolean")
+    features = Features({"x": F.col("x")}, {}, Category.of(rows, "kind", "is_"))
+    model = fit_logistic(rows, F.col("label"), features)
+    design = np.column_stack([x, np.eye(2_500)[place], np.ones_like(x)])
+    weights = np.array([*model.coefficients.values(), model.intercept])
+    assert np.abs(distance_to_optimum(design, label, weights)).max() < 1e-4
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -187,6 +198,16 @@ def test_modes_are_learnt_from_train_rows_only_and_suggested_for_all(tables_of):
     ]
 
 
+def test_modes_are_learnt_from_thousands_of_test_types_or_the_fit_says_so(tables_of, monkeypatch):
+    codes = ["THERMAL_DRIFT", "VOLTAGE_RIPPLE"]
+    runs = [failure(test_type=f"T{n}", failure_code=codes[n % 2]) for n in range(2_500)]
+    suggested = mode_classifier.classify_failures(tables_of(test_run=runs))
+    assert suggested.where("predicted_mode = known_mode").count() == 2_500
+    monkeypatch.setattr(mode_classifier, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        mode_classifier.classify_failures(tables_of(test_run=runs))
+
+
 @pytest.mark.parametrize(
     "code, expected", [("UNKNOWN", (None, None)), ("FW_REGRESSION", ("FW_REGRESSION", 1.0))]
 )
@@ -233,11 +254,8 @@ def best_cost_of_restarts(points, restarts=40):
     return min(costs)
 
 
-@pytest.mark.parametrize(
-    "folder, summary_points", [("sample_dir", 8_192), ("sample_dir", 300), ("awkward_dir", 8_192)]
-)
-def test_clusters_settle_near_the_best(spark, folder, summary_points, request, monkeypatch):
-    monkeypatch.setattr(clusters, "SUMMARY_POINTS", summary_points)
+@pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir", "awkward_dir"])
+def test_clusters_settle_near_the_best(spark, folder, request):
     folder = request.getfixturevalue(folder)
     points = standardized_failures(folder)
     found = prediction.failure_signature_clusters(spark, folder).orderBy("test_run_id").toPandas()
@@ -262,3 +280,9 @@ def test_there_are_no_more_clusters_than_distinct_points(tables_of):
     found = clusters.signature_clusters(tables_of(test_run=runs).test_run).orderBy("test_run_id")
     assert [row.cluster_no for row in found.collect()] == [2, 1, 1, 1]
     assert max(row.distance for row in found.collect()) < 1e-12
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        prediction.failure_signature_clusters(spark, sample_dir)
