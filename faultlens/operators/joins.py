@@ -50,12 +50,17 @@ def mark_known(facts: DataFrame, keys: DataFrame, on: str, spread_by: str, flag:
     """
     listed, means_known = keys.select(on), True
     if not fits_broadcast(listed):
-        missing = facts.select(on).distinct().join(prefilter(listed, facts, [on]), on, "left_anti")
-        listed, means_known = materialize(missing), False
+        listed, means_known = materialize(unknown_keys(facts, keys, on)), False
     marked = lookup(facts, listed.withColumn(flag, F.lit(True)), on, spread_by, "left")
     return marked.withColumn(flag, F.col(on).isNotNull() & (F.col(flag).isNotNull() == means_known))
 
 
+def unknown_keys(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The distinct keys of the facts that are not among ``keys``."""
+    known = prefilter(keys.select(on), facts, [on])
+    return facts.select(on).distinct().join(known, on, "left_anti")
+
+
 def prefilter(df: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop the rows whose key is not in ``wanted`` if that needs no shuffle; else keep them all.
 

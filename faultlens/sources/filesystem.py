@@ -1,8 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def unique_name(prefix: str) -> str:
@@ -28,6 +29,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """The URIs of the files that Spark has listed for ``df``, fetched in one call to the JVM."""
+    mapper = getattr(df.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(mapper.writeValueAsString(df._jdf.inputFiles()))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all the files below a folder."""
+    fs, target = _resolve(spark, path)
+    return fs.getContentSummary(target).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, target = _resolve(spark, path)

@@ -55,9 +55,13 @@ class TableStore:
         """``replace`` several tables side by side."""
         run_together(self.spark, [partial(self.replace, name, df) for name, df in tables.items()])
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add ``df`` to the table, which need not exist yet, and return the written rows."""
-        return self._write(name, df, keep=self._tables[name]["parts"] if name in self else [])
+    def append(self, name: str, df: DataFrame, instead_of_last: int = 0) -> DataFrame:
+        """Add ``df`` to the table, which need not exist yet, and return the written rows.
+
+        It can take the place of the table's last few folders, such as those it was merged from.
+        """
+        parts = self._tables[name]["parts"] if name in self else []
+        return self._write(name, df, keep=parts[: len(parts) - instead_of_last])
 
     def commit(self, **marks) -> None:
         """Publish everything written so far. Fails if another writer has published meanwhile."""

@@ -15,10 +15,17 @@ from faultlens.schema import TEST_RUN
 from faultlens.session import cached, new_shared_folder
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
-from faultlens.streaming.runner import KeyedTable, apply_batches, read_stream, with_event_time
+from faultlens.streaming.runner import (
+    KeyedTable,
+    append_compacting,
+    apply_batches,
+    read_stream,
+    rows_with_keys,
+    with_event_time,
+)
 
 SCORECARD = "monthly_scorecard"
-OPEN_FAILURES = "open_failures"
+FAILURE_LOG = "failure_log"
 SERIES = ["unit_serial", "test_type"]
 
 
@@ -82,8 +89,9 @@ def unit_status(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Keep each unit's latest verdict per test type current, and its failures since the last pass.
 
     Runs count in the order in which they started, not in which they arrive. A late pass can close
-    some failures and leave later ones open, so the open ones are kept as rows of a table; a list
-    in per-unit state would have no bound. Returns the status table so far.
+    some failures and leave later ones open, so failures are logged as rows of a table; a list in
+    per-unit state would have no bound. A batch writes only its own failures and the status of the
+    series that it touches. Returns the status table so far.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "unit-status"))
     status = KeyedTable(store, "unit_status", SERIES)
@@ -103,8 +111,8 @@ def unit_status(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 
 def _update_status(status: KeyedTable, batch: DataFrame) -> None:
-    """Fold a batch into the status of the series that it touches, and into the open failures."""
-    store, run, series = status.store, F.col("run"), F.struct(*SERIES).alias("series")
+    """Fold a batch into the status of the series that it touches, and log its open failures."""
+    store, run = status.store, F.col("run")
     passed = run["pass_fail"] == 1
     history = batch.select(
         *SERIES,
@@ -112,21 +120,28 @@ def _update_status(status: KeyedTable, batch: DataFrame) -> None:
         run.alias("last_run"),
         F.when(passed, run).alias("last_pass"),
     )
-    failures = batch.where(~passed).select(series, run)
+    failures = new_failures = batch.where(~passed)
     if status.name in store:
-        touched = status.read(batch.select(*SERIES).distinct())
-        history = history.unionByName(touched.drop("open_fails"))
-        failures = failures.unionByName(store.read(OPEN_FAILURES))
+        touched = batch.select(*SERIES).distinct()
+        history = history.unionByName(status.read(touched).drop("open_fails"))
+        failures = failures.unionByName(rows_with_keys(store.read(FAILURE_LOG), touched))
 
     folded = history.groupBy(*SERIES).agg(
         F.sum("test_runs").alias("test_runs"),
         F.max("last_run").alias("last_run"),
         F.max("last_pass").alias("last_pass"),
     )
-    with cached(folded):
-        compared = lookup(failures, folded.select(series, "last_pass"), "series", "run", "left")
+
+    def still_open(runs: DataFrame) -> DataFrame:
+        compared = lookup(runs, folded.select(*SERIES, "last_pass"), SERIES, "run")
         is_open = F.col("last_pass").isNull() | (run > F.col("last_pass"))
-        still_open = store.replace(OPEN_FAILURES, compared.where(is_open).drop("last_pass"))
-        per_series = still_open.select("series.*").groupBy(*SERIES)
-        counts = per_series.agg(F.count("*").alias("open_fails"))
+        return compared.where(is_open).drop("last_pass")
+
+    with cached(folded):
+        counts = still_open(failures).groupBy(*SERIES).agg(F.count("*").alias("open_fails"))
         status.upsert(folded.join(counts, SERIES, "left").fillna(0, ["open_fails"]))
+        append_compacting(store, FAILURE_LOG, _by_series(still_open(new_failures)), _by_series)
+
+
+def _by_series(runs: DataFrame) -> DataFrame:
+    return runs.sortWithinPartitions(*SERIES)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from faultlens.functions.dates import as_instant
 from faultlens.schema import Table
 from faultlens.session import small_frame
+from faultlens.sources import filesystem
 from faultlens.sources.store import TableStore
 
 # State can be large, so it is kept on disk unless the session says otherwise.
@@ -23,14 +24,27 @@ STATE_DEFAULTS = {
 }
 # By default, Spark skips a file that arrives with a change time of over a week ago.
 SOURCE_OPTIONS = {"maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
-# A keyed table is rewritten once it consists of more folders of changes than this.
-MAX_CHANGE_FOLDERS = 16
+# A table's newest folders are merged once there are this many of comparable size.
+FOLDERS_PER_MERGE = 8
+# A batch with at most so many leading keys names them in the scan of a table, to skip the rest.
+KEYS_IN_SCAN = 1_000
 
 _SETTINGS_LOCK = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The rows of ``<table>.parquet``, a file or a growing folder of files, as a stream."""
+    """The rows of ``<table>.parquet``, a file or a growing folder of files, as a stream.
+
+    Raises if there is no such source, where Spark would wait for it and give no rows.
+    """
+    source = f"{folder}/{table.name}.parquet"
+    if table.name in TableStore(spark, folder):
+        raise ValueError(
+            f"{folder} holds {table.name} as a loaded table, which the next load may replace; "
+            "a stream needs files that are only ever added to"
+        )
+    if not filesystem.exists(spark, source):
+        raise FileNotFoundError(source)
     reader = spark.readStream.schema(table.ddl).options(**SOURCE_OPTIONS)
     # The file source takes a single file only as a pattern, hence the braces.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
@@ -81,6 +95,40 @@ def apply_batches(
         store.commit(**{mark: -1})
 
 
+def append_compacting(
+    store: TableStore,
+    name: str,
+    rows: DataFrame,
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add a batch's rows to a table, and keep the number of its folders logarithmic in its size.
+
+    A folder is rewritten, through ``merge``, only when the newer ones together are as large as it
+    is. Each row is therefore rewritten a few times in all, and small batches never touch old data.
+    """
+    store.append(name, rows)
+    if len(paths := store.paths(name)) < FOLDERS_PER_MERGE:
+        return
+    sizes = [filesystem.size(store.spark, path) for path in paths]
+    outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+    merged = paths[next(outgrown, len(paths)) :]
+    if len(merged) >= FOLDERS_PER_MERGE:
+        newest = store.spark.read.schema(rows.schema).parquet(*merged)
+        store.append(name, merge(newest), instead_of_last=len(merged))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match a row of ``keys``.
+
+    Files are sorted by key, so naming a small batch's keys lets the scan skip nearly all pages.
+    """
+    leading = keys.columns[0]
+    named = [value for (value,) in keys.select(leading).distinct().take(KEYS_IN_SCAN + 1)]
+    if len(named) <= KEYS_IN_SCAN:
+        rows = rows.where(F.col(leading).isin(named))
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 class KeyedTable:
     """A table in a store whose rows are replaced by key.
 
@@ -92,20 +140,22 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows; ``changes`` has at most one per key."""
-        version = F.lit(self.store.version + 1)
-        self.store.append(self.name, changes.withColumn("_version", version))
-        if len(self.store.paths(self.name)) > MAX_CHANGE_FOLDERS:
-            self.store.replace(self.name, self.read().withColumn("_version", version))
+        rows = changes.withColumn("_version", F.lit(self.store.version + 1))
+        append_compacting(self.store, self.name, rows.sortWithinPartitions(*self.key), self._newest)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key occurs in ``keys``."""
         rows = self.store.read(self.name)
         if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
+            rows = rows_with_keys(rows, keys.select(*self.key))
         if len(self.store.paths(self.name)) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("_version", "_age")
+            rows = self._newest(rows)
+        return rows.drop("_version")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """The last version of each key. The window leaves them sorted by key."""
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 @contextmanager

@@ -1,11 +1,15 @@
 """Streaming jobs over burn-in telemetry."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultlens.domain import HIGH_RIPPLE, HIGH_TEMP, failed
 from faultlens.functions.dates import clock_seconds, time_block
-from faultlens.operators.joins import mark_known
+from faultlens.operators.joins import lookup, unknown_keys
 from faultlens.operators.sets import stack
 from faultlens.schema import BURNIN_TELEMETRY, TEST_RUN
 from faultlens.session import cached, new_shared_folder
@@ -13,6 +17,7 @@ from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 from faultlens.streaming.runner import (
     KeyedTable,
+    append_compacting,
     apply_batches,
     read_stream,
     run_until_caught_up,
@@ -34,10 +39,12 @@ def ingest_telemetry(
     units = Tables.open(spark, input_dir).built_unit
 
     def write(batch: DataFrame) -> None:
-        with cached(batch):
-            marked = mark_known(batch, units, "unit_serial", "telemetry_id", "known")
-            for name, known in {BURNIN_TELEMETRY.name: True, TELEMETRY_QUARANTINE: False}.items():
-                store.append(name, marked.where(F.col("known") == known).select(*batch.columns))
+        with cached(batch), cached(unknown_keys(batch, units, "unit_serial")) as unknown:
+            # Filling the cache gives the joins its true size.
+            unknown.count()
+            for name, how in ((BURNIN_TELEMETRY.name, "anti"), (TELEMETRY_QUARANTINE, "semi")):
+                rows = lookup(batch, unknown, "unit_serial", "telemetry_id", f"left_{how}")
+                append_compacting(store, name, rows.select(*batch.columns))
 
     readings = _each_once(read_stream(spark, input_dir, BURNIN_TELEMETRY), lateness)
     apply_batches(readings.drop("event_time"), store, "ingest_telemetry", write)
@@ -132,8 +139,18 @@ def failure_context(
 
 
 def _each_once(readings: DataFrame, lateness: str | None) -> DataFrame:
-    """A reading that is delivered again has the same time, by which its state can expire."""
-    return with_event_time(readings, "ts", lateness).dropDuplicates(["telemetry_id", "event_time"])
+    """A reading that is delivered again has the same time, by which its state can expire.
+
+    ``dropDuplicates`` would send all copies of a reading to one task, so each task first thins out
+    those that it reads together.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["telemetry_id"], return_index=True)[1])
+
+    timed = with_event_time(readings.mapInArrow(thinned, readings.schema), "ts", lateness)
+    return timed.dropDuplicates(["telemetry_id", "event_time"])
 
 
 def _chain_slots(slots: DataFrame, max_gap: int) -> DataFrame:

@@ -3,14 +3,17 @@
 import os
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from faultlens.jobs import refresh
 from faultlens.session import small_frame
 from faultlens.sources.store import TableStore
 from faultlens.streaming import lab, runner, telemetry
 from tests import awkward
-from tests.factories import add_file, after, failure, reading, run
+from tests.factories import add_file, after, failure, reading, run, write_delivery
 from tests.support import assert_matches_sql, rows_of, sorted_rows
 from tests.test_against_sql import STATEMENTS
 
@@ -136,15 +139,44 @@ def test_a_late_pass_closes_only_the_failures_before_it(spark, tmp_path):
     assert status_after(run(start_ts=after(hours=2))) == [(4, 0, 2)]
 
 
-def test_a_keyed_table_keeps_the_newest_rows_when_it_is_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_CHANGE_FOLDERS", 2)
+def test_small_changes_are_merged_without_rewriting_the_large_base(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    table = runner.KeyedTable(store, "table", ["key"])
-    for batch, keys in enumerate(["ab", "bc", "c", "a"]):
-        table.upsert(small_frame(spark, [(key, batch) for key in keys], "key string, batch int"))
+    table = runner.KeyedTable(store, "table", ["id"])
+    table.upsert(spark.range(50_000).withColumn("batch", F.lit(-1)))
+    (base,) = store.paths("table")
+    for batch in range(20):
         store.commit()
-    assert len(store.paths("table")) == 2
-    assert sorted_rows(table.read()) == [("a", 3), ("b", 1), ("c", 2)]
+        table.upsert(small_frame(spark, [(batch % 3, batch)], "id long, batch int"))
+    assert store.paths("table")[0] == base and len(store.paths("table")) <= runner.FOLDERS_PER_MERGE
+    assert sorted_rows(table.read(spark.range(4))) == [(0, 18), (1, 19), (2, 17), (3, -1)]
+    assert table.read().count() == 50_000
+
+
+def test_a_batch_of_one_run_writes_one_failure_and_one_status(spark, tmp_path):
+    out = tmp_path / "out"
+    add_file(tmp_path, "test_run", [failure(unit_serial=f"U{n % 50}") for n in range(200)])
+    lab.unit_status(spark, str(tmp_path), str(out))
+    before = set(out.rglob("*.parquet"))
+    add_file(tmp_path, "test_run", [failure()])
+    status = lab.unit_status(spark, str(tmp_path), str(out))
+    assert status.where("unit_serial = 'U1'").first().open_fails == 5
+    assert sum(pq.read_metadata(new).num_rows for new in set(out.rglob("*.parquet")) - before) == 2
+
+
+@pytest.fixture(scope="module")
+def loaded_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("loaded")
+    refresh.full_refresh(spark, write_delivery(folder / "in", test_run=[run()]), str(folder))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_a_source_that_cannot_be_streamed_is_an_error(spark, job, loaded_dir, tmp_path):
+    with pytest.raises(ValueError, match="loaded table"):
+        job(spark, loaded_dir)
+    list(deliveries(tmp_path, parts=0))
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path))
 
 
 def test_running_a_stream_leaves_the_session_settings_alone(spark, empty_dir):
