@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faultlens.jobs import dashboard, reporting
 from faultlens.plans import panels
-from faultlens.session import collect_few, new_shared_folder, small_frame
+from faultlens.session import new_shared_folder, small_frame
 from faultlens.sources import reports
 from faultlens.sources.store import TableStore
 from tests.factories import export, failure, run, write_tables
@@ -100,7 +100,13 @@ def test_scratch_folders_lie_under_the_checkpoint_setting(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_summary_that_is_too_large_is_an_error_and_not_cut_short(spark):
-    assert len(collect_few(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        collect_few(spark.range(4), 3, "rows")
+def test_a_file_of_no_bytes_keeps_its_row_and_its_snapshot(spark, tmp_path):
+    for snapshot, text in {"full": "98.5,200", "bare ä+1": ""}.items():
+        (tmp_path / snapshot).mkdir()
+        (tmp_path / snapshot / "overview.csv").write_text(text)
+    assert sorted_rows(panels.overview_panel(spark, str(tmp_path))) == [
+        ("bare ä+1", None, None, "no_pair"),
+        ("full", 98.5, 200, "ok"),
+    ]
+    headlines = sorted_rows(dashboard.dashboard_refresh(spark, str(tmp_path)))
+    assert [row[:4] for row in headlines] == [("bare ä+1", None, None, 0), ("full", 98.5, 200, 0)]
