@@ -2,7 +2,8 @@
 
 Each works on the table that is published in the output folder. If there is none yet, it starts
 from the table in the input folder, which it never changes. A delivery is read from the input
-folder too, unless ``delivery_dir`` names another.
+folder too, unless ``delivery_dir`` names another. Its malformed lines are added to the table's
+quarantine, once however often it is applied.
 """
 
 from datetime import datetime
@@ -15,12 +16,15 @@ from faultlens.functions.dates import zoneless
 from faultlens.jobs.refresh import quarantine_of, read_parsed
 from faultlens.operators import kpi, loading, merging
 from faultlens.operators.duplicates import reloaded_rows
+from faultlens.operators.enrich import as_tallies, sum_tallies
 from faultlens.schema import BUILT_UNIT, LOAD_TIME, TEST_RUN, Table
 from faultlens.session import materialize, new_shared_folder, run_together
+from faultlens.sources.delivery import fingerprint
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
 WEEKLY_TABLE = "weekly_failure_rate"
+WAITING_RUNS = "runs_without_unit"
 FIRST_WEEKLY_CUTOFF = datetime(2025, 3, 1)
 
 
@@ -41,12 +45,11 @@ def upsert_units(
         judged.where(loading.accepted()),
         loading.load_second(),
     )
-    store.replace_all(
-        {
-            BUILT_UNIT.name: merged.drop("outcome"),
-            quarantine_of(BUILT_UNIT): loading.rejected_lines(judged),
-        }
-    )
+    writes = [
+        partial(store.replace, BUILT_UNIT.name, merged.drop("outcome")),
+        partial(_quarantine, store, BUILT_UNIT, judged, delivery_dir or input_dir),
+    ]
+    run_together(spark, writes)
     store.commit()
     return merged.drop(LOAD_TIME)
 
@@ -66,7 +69,7 @@ def append_test_runs(
 
     def find_new_runs() -> DataFrame:
         judged = read_parsed(spark, delivery_dir or input_dir, TEST_RUN)
-        store.replace(quarantine_of(TEST_RUN), loading.rejected_lines(judged))
+        _quarantine(store, TEST_RUN, judged, delivery_dir or input_dir)
         return materialize(merging.unseen_runs(stored, judged.where(loading.accepted())))
 
     def prepare_table() -> int:
@@ -107,37 +110,59 @@ def merge_weekly_failure_rate(
 ) -> DataFrame:
     """Bring the weekly failure-rate table up to date with the runs loaded since its last update.
 
-    Runs are picked by load time, so late ones reach their old weeks. The last load time is
-    published with the table, so no run is counted twice. The table is first built from the runs
-    loaded before ``first_cutoff``, and built again if a refresh or a clean-up has changed the runs
-    that it covers. A run counts only if its unit is stored when it is merged.
+    Runs are picked by load time, so late ones reach their old weeks. Those whose unit is not stored
+    yet wait in a side table until it is. The table is first built from the runs loaded before
+    ``first_cutoff``. A digest of the runs and units that it covers is published with it, and it is
+    built again if a correction, a refresh or a clean-up has changed any of those.
 
     Returns every week with its ``outcome``: inserted, updated or unchanged.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "weekly"))
-    tables, loaded = Tables.open(spark, input_dir), F.col(LOAD_TIME)
-    runs = tables.test_run
-
-    def weeks_of(some_runs: DataFrame) -> DataFrame:
-        return kpi.weekly_counts(kpi.build_tallies(tables.replacing(test_run=some_runs)))
-
-    def is_covered() -> Column:
-        through = store.marks["weekly_through"]
-        return loaded <= zoneless(through) if through else F.lit(False)
-
-    def publish(weeks: DataFrame, covered: DataFrame) -> None:
-        extent = covered.agg(F.max(loaded).cast("string"), F.count("*"))
-        write = partial(store.replace, WEEKLY_TABLE, weeks)
-        _, (through, count) = run_together(spark, [write, extent.first])
-        store.commit(weekly_through=through, weekly_runs=count)
-
-    if WEEKLY_TABLE not in store or runs.where(is_covered()).count() != store.marks["weekly_runs"]:
-        history = runs.where(loaded < zoneless(first_cutoff))
-        publish(weeks_of(history), history)
-
-    merged = merging.merge_weeks(store.read(WEEKLY_TABLE), weeks_of(runs.where(~is_covered())))
-    publish(merged.drop("runs_before", "outcome"), runs)
-    return merged
+    tables, serial = Tables.open(spark, input_dir), [BUILT_UNIT.key]
+    runs = tables.test_run.select(*serial, "pass_fail", LOAD_TIME)
+    units = tables.built_unit.select(*serial, "build_date", LOAD_TIME)
+
+    def merge(new_runs: DataFrame, covered: DataFrame, afresh: bool) -> DataFrame:
+        tallies = as_tallies(new_runs, serial)
+        if not afresh:
+            tallies = tallies.union(store.read(WAITING_RUNS))
+        placed = materialize(sum_tallies(tallies, serial).join(units, serial, "left"))
+        waiting = placed.where(F.isnull("build_date")).select(*tallies.columns)
+        weeks = kpi.weekly_counts(placed.dropna(subset="build_date"))
+        merged = merging.merge_weeks(weeks.limit(0) if afresh else store.read(WEEKLY_TABLE), weeks)
+        written = {WEEKLY_TABLE: merged.select(*weeks.columns), WAITING_RUNS: waiting}
+        steps = partial(store.replace_all, written), partial(_extent, covered), partial(_extent, units)
+        _, of_runs, of_units = run_together(spark, steps)
+        store.commit(covered_runs=of_runs, covered_units=of_units)
+        return merged
+
+    def is_intact(rows: DataFrame, extent: dict | None) -> bool:
+        return extent is not None and _extent(rows.where(_is_within(extent))) == extent
+
+    marks = store.marks
+    if not (is_intact(runs, marks.get("covered_runs")) and is_intact(units, marks["covered_units"])):
+        history = runs.where(F.col(LOAD_TIME) < zoneless(first_cutoff))
+        merge(history, history, afresh=True)
+    return merge(runs.where(~_is_within(store.marks["covered_runs"])), runs, afresh=False)
+
+
+def _extent(rows: DataFrame) -> dict:
+    """The last load time of some rows, and a digest that changes with any of them."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))
+    figures = {"through": F.max(LOAD_TIME), "digest": digest}
+    return rows.agg(*(v.cast("string").alias(name) for name, v in figures.items())).first().asDict()
+
+
+def _is_within(extent: dict) -> Column:
+    return F.col(LOAD_TIME) <= zoneless(extent["through"]) if extent["through"] else F.lit(False)
+
+
+def _quarantine(store: TableStore, table: Table, judged: DataFrame, delivery_dir: str) -> None:
+    """Add a delivery's rejected lines under its fingerprint, unless they are there already."""
+    name, delivery = quarantine_of(table), fingerprint(store.spark, delivery_dir, [table])
+    if name not in store or store.read(name).where(F.col("delivery") == delivery).isEmpty():
+        rejected = loading.rejected_lines(judged)
+        store.append(name, rejected.withColumn("delivery", F.lit(delivery).cast("bigint")))
 
 
 def _current(store: TableStore, input_dir: str, table: Table) -> DataFrame:

@@ -14,7 +14,7 @@ from faultlens.operators import constraints, loading
 from faultlens.operators.sets import stack
 from faultlens.schema import ALL_TABLES, TEST_RUN, Table
 from faultlens.session import materialize, new_shared_folder, run_together, small_frame
-from faultlens.sources.delivery import read_lines
+from faultlens.sources.delivery import stage_lines
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
@@ -61,20 +61,24 @@ def stage_table(
     return store.read(name)
 
 
-def read_parsed(
-    spark: SparkSession, delivery_dir: str, table: Table, with_keys: bool = False
-) -> DataFrame:
+def read_parsed(spark: SparkSession, delivery_dir: str, table: Table) -> DataFrame:
     """One table's delivered lines, parsed once and stored, the malformed ones marked rejected."""
-    lines = read_lines(spark, delivery_dir, table)
-    if with_keys:
-        lines = loading.assign_keys(lines, table.key)
-    return materialize(loading.reject_malformed(loading.parse_lines(lines, table)))
+
+    def judged(lines: DataFrame) -> DataFrame:
+        return loading.reject_malformed(loading.parse_lines(lines, table))
+
+    return stage_lines(spark, delivery_dir, table, judged)
 
 
 def stage_delivery(spark: SparkSession, delivery_dir: str) -> dict[Table, DataFrame]:
     """``read_parsed`` for all seven tables side by side, each row with its key."""
-    reads = [partial(read_parsed, spark, delivery_dir, t, t.has_generated_key) for t in ALL_TABLES]
-    return dict(zip(ALL_TABLES, run_together(spark, reads)))
+    staged = run_together(spark, [partial(read_parsed, spark, delivery_dir, t) for t in ALL_TABLES])
+    places = stack(lines.select("table_name", "file_name", "line_no") for lines in staged)
+    slices = loading.count_slices(places)
+    return {
+        table: loading.assign_keys(lines, table.key, slices) if table.has_generated_key else lines
+        for table, lines in zip(ALL_TABLES, staged)
+    }
 
 
 def load_delivery(

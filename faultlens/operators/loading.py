@@ -6,30 +6,62 @@ Lines are the DataFrames that ``sources.delivery.read_lines`` returns.
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
 from faultlens.functions.parsing import FORMS, parse, split_fields
 from faultlens.functions.shaping import computed_once
 from faultlens.operators.joins import lookup, mark_known
-from faultlens.operators.ordering import with_rank
 from faultlens.schema import LOAD_TIME, Field, Table
+from faultlens.session import materialize
 from faultlens.sources.tables import Tables
 
 # Why a line is not loaded, in the order in which the reasons are tried.
 MALFORMED, ORPHANED, DUPLICATE = "malformed", "orphaned", "duplicate"
-LINES_PER_SLICE = 8_192
+# A file's lines are counted in slices of 2 to this power, which is about one input split.
+SLICE_BITS = 18
+SLICE_KEY = ["table_name", "file_name", "slice"]
 
 
-def assign_keys(lines: DataFrame, name: str = "row_key") -> DataFrame:
+def count_slices(lines: DataFrame) -> DataFrame:
+    """What numbers the lines of each slice of a file, as a small stored table.
+
+    A line's number is its ``line_no`` plus the slice's ``shift``, less one for each of the slice's
+    ``gaps`` before it: the lines that do not count, such as empty ones.
+    """
+    first, last, count = F.min("line_no"), F.max("line_no"), F.count("*")
+    missing = F.array_except(F.sequence(first, last), F.collect_list("line_no"))
+    in_order = Window.partitionBy("table_name").orderBy("file_name", "slice")
+    return materialize(
+        _with_slice(lines)
+        .groupBy(*SLICE_KEY)
+        .agg(
+            (F.sum(count).over(in_order) - count + 1 - first).alias("shift"),
+            F.when(count <= last - first, missing).alias("gaps"),
+        )
+    )
+
+
+def assign_keys(
+    lines: DataFrame, name: str = "row_key", slices: DataFrame | None = None
+) -> DataFrame:
     """Number each table's lines from 1, without gaps, by file name and then line.
 
     Delivered files hold no ids: a child names its parent by this number. Bad lines take one too,
-    since skipping them would shift every later reference onto the wrong parent.
+    since skipping them would shift every later reference onto the wrong parent. Only line numbers
+    are shuffled, for the ``count_slices`` of these lines, unless those are given.
     """
-    slices = ["file_name", F.floor(F.col("line_no") / LINES_PER_SLICE)]
-    return with_rank(lines, name, ["line_no"], slices, group_by=["table_name"])
+    line_no = F.col("line_no")
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get("gaps", found + stride - 1) < line_no, found + stride).otherwise(found)
+
+    strides = F.lit([2**bit for bit in reversed(range(SLICE_BITS))])
+    gaps_before = F.when(F.isnull("gaps"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+    counted = count_slices(lines) if slices is None else slices
+    placed = _with_slice(lines).join(counted, SLICE_KEY, "left")
+    return placed.select(*lines.columns, (line_no + F.col("shift") - gaps_before).alias(name))
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -113,6 +145,10 @@ def promote(staged: DataFrame, table: Table, loaded_at: datetime | None = None)
     return stamp_load_time(staged.select(*key, *table.field_names), loaded_at)
 
 
+def _with_slice(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("slice", F.shiftright("line_no", SLICE_BITS))
+
+
 def _reject(judged: DataFrame, condition: Column, reason: str, problem: str) -> DataFrame:
     """Reject the lines that meet a condition; a line that is rejected already keeps its reason."""
     return judged.withColumns(

@@ -1,10 +1,12 @@
 """Checks of a delivery and of the stored tables, and previews of what a load would store."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.operators import constraints, loading
 from faultlens.schema import ALL_TABLES, BUILT_UNIT, FIELD_RETURN
-from faultlens.sources.delivery import delivered_at, read_lines
+from faultlens.sources.delivery import read_lines
 from faultlens.sources.tables import Tables
 
 
@@ -33,16 +35,18 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.assign_keys(read_lines(spark, data_dir, *keyed).drop("line_text"))
 
 
-def promote_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed field returns of a delivery as a load on arrival would store them."""
+def promote_returns(
+    spark: SparkSession, data_dir: str, loaded_at: datetime | None = None
+) -> DataFrame:
+    """The well-formed field returns of a delivery as a load would store them, by default now."""
     lines = loading.assign_keys(read_lines(spark, data_dir, FIELD_RETURN), FIELD_RETURN.key)
     staged = loading.parse_lines(lines, FIELD_RETURN).where(loading.well_formed())
-    return loading.promote(staged, FIELD_RETURN, delivered_at(spark, data_dir, FIELD_RETURN))
+    return loading.promote(staged, FIELD_RETURN, loaded_at)
 
 
-def stamp_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed units of a delivery, all stamped with the time of its arrival."""
+def stamp_units(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    """The well-formed units of a delivery, all stamped with one load time, by default now."""
     lines = read_lines(spark, data_dir, BUILT_UNIT)
     staged = loading.parse_lines(lines, BUILT_UNIT).where(loading.well_formed())
     units = staged.select("file_name", "line_no", *BUILT_UNIT.field_names)
-    return loading.stamp_load_time(units, delivered_at(spark, data_dir, BUILT_UNIT))
+    return loading.stamp_load_time(units, loaded_at)

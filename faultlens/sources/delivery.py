@@ -8,8 +8,7 @@ quarantine need, and cannot say which rule a bad line breaks. ``operators.loadin
 then applies each table's declared schema.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,28 +42,28 @@ def read_lines(spark: SparkSession, folder: str, *tables: Table) -> DataFrame:
     """
 
     def read(name: str, held: list[str]) -> DataFrame:
-        if name in LINE_ARCHIVES:
-            archive = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{name}")
-            return archive.where(F.col("table_name").isin(held))
-        return _numbered_lines(spark, folder, name).select(F.lit(held[0]).alias("table_name"), "*")
+        lines = _scan(spark, folder, name, held)
+        return _data_lines(lines if name in LINE_ARCHIVES else materialize(lines))
 
-    lines = stack(read(name, held) for name, held in _locate(spark, folder, tables).items())
-    text = F.col("line_text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.where((F.col("line_no") > 1) & ~text.isin("", "\r")).withColumn("line_text", bare)
+    return stack(read(name, held) for name, held in _locate(spark, folder, tables).items())
 
 
-def fingerprint(spark: SparkSession, folder: str) -> int:
-    """A hash of the names, sizes and change times of a delivery's files."""
-    per_file = F.xxhash64("path", "length", "modificationTime")
-    return _file_listing(spark, folder, ALL_TABLES).agg(F.bit_xor(per_file)).first()[0] or 0
+def stage_lines(
+    spark: SparkSession, folder: str, table: Table, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``read_lines`` with the columns that ``derive`` makes from ``line_text``, stored.
 
+    They are derived during the scan, so the delivery is read once and written once.
+    """
+    ((name, held),) = _locate(spark, folder, [table]).items()
+    return _data_lines(materialize(derive(_scan(spark, folder, name, held))))
 
-def delivered_at(spark: SparkSession, folder: str, table: Table) -> datetime:
-    """The UTC second in which the last of a table's files was written."""
-    latest = F.unix_seconds(F.max("modificationTime"))
-    (seconds,) = _file_listing(spark, folder, [table]).agg(latest).first()
-    return datetime.fromtimestamp(seconds or 0, UTC).replace(tzinfo=None)
+
+def fingerprint(spark: SparkSession, folder: str, tables: Sequence[Table] = ALL_TABLES) -> int:
+    """A hash of the names, sizes and change times of a delivery's files."""
+    paths = [f"{folder}/{name}" for name in _locate(spark, folder, tables)]
+    per_file = F.xxhash64("path", "length", "modificationTime")
+    return spark.read.load(paths, "binaryFile").agg(F.bit_xor(per_file)).first()[0] or 0
 
 
 def _locate(spark: SparkSession, folder: str, tables: Sequence[Table]) -> dict[str, list[str]]:
@@ -83,29 +82,39 @@ def _locate(spark: SparkSession, folder: str, tables: Sequence[Table]) -> dict[s
     return entries
 
 
-def _file_listing(spark: SparkSession, folder: str, tables: Sequence[Table]) -> DataFrame:
-    paths = [f"{folder}/{name}" for name in _locate(spark, folder, tables)]
-    return spark.read.format("binaryFile").load(paths).drop("content")
-
-
-def _numbered_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Every line of a file or a folder of files, with its number in its file.
+def _scan(spark: SparkSession, folder: str, name: str, held: list[str]) -> DataFrame:
+    """All lines of one entry of the folder, without their line ends.
 
-    Large files are read in parallel blocks, inside which Spark's row ids are consecutive. The ids
-    hold for that one scan only, so it is stored. One offset per block then turns them into line
-    numbers without a shuffle of the text.
+    Lines of CSV files have no ``line_no`` yet. Large files are read in parallel blocks, inside which
+    Spark's row ids are consecutive. The ids hold for that one scan only, so it must be stored.
     """
-    subfolder = "" if name.endswith(".csv") else f"{name}/"
-    lines = materialize(
-        spark.read.text(f"{folder}/{name}", lineSep="\n").select(
+    if name in LINE_ARCHIVES:
+        archive = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{name}")
+        lines = archive.where(F.col("table_name").isin(held))
+    else:
+        subfolder = "" if name.endswith(".csv") else f"{name}/"
+        lines = spark.read.text(f"{folder}/{name}", lineSep="\n").select(
+            F.lit(held[0]).alias("table_name"),
             F.concat(F.lit(subfolder), decode_path("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
-    )
+    text = F.col("line_text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("line_text", bare)
+
+
+def _data_lines(scanned: DataFrame) -> DataFrame:
+    lines = scanned if "line_no" in scanned.columns else _with_line_numbers(scanned)
+    return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+
+
+def _with_line_numbers(stored: DataFrame) -> DataFrame:
+    """One offset per block turns row ids into line numbers, without a shuffle of the text."""
+    block = ["file_name", "block"]
     last_line = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
-    offsets = lines.groupBy("file_name", "block").agg((last_line - F.max("row_id")).alias("offset"))
-    return lines.join(materialize(offsets), ["file_name", "block"]).select(
-        "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line_text"
-    )
+    offsets = stored.groupBy(*block).agg((last_line - F.max("row_id")).alias("offset"))
+    line_no = (F.col("row_id") + F.col("offset")).alias("line_no")
+    others = stored.drop("table_name", *block, "row_id").columns
+    return stored.join(materialize(offsets), block).select("table_name", "file_name", line_no, *others)

@@ -3,7 +3,8 @@
 The broken lines here are made up for the tests.
 """
 
-from datetime import date, datetime
+import os
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -14,6 +15,7 @@ from faultlens.schema import ALL_TABLES, BUILT_UNIT, STATION
 from faultlens.sources.delivery import read_lines
 from faultlens.sources.store import TableStore
 from tests.factories import (
+    BUILT,
     LOADED,
     after,
     csv_line,
@@ -128,10 +130,29 @@ def test_the_whole_chain_resumes_after_the_load_and_feeds_the_dashboard(spark, t
 def test_previews_carry_keys_and_one_load_time(spark, tmp_path):
     units, returns = [unit("A"), "broken", unit("B")], ["broken", field_return()]
     delivery = write_delivery(tmp_path, built_unit=units, field_return=returns)
-    assert [row.rma_id for row in data_quality.promote_returns(spark, delivery).collect()] == [2]
+    for file in tmp_path.iterdir():
+        os.utime(file, (0, 0))
+    started = datetime.now(UTC).replace(microsecond=0, tzinfo=None)
+    (promoted,) = data_quality.promote_returns(spark, delivery).collect()
     first, second = data_quality.stamp_units(spark, delivery).collect()
-    assert first.created_utc == second.created_utc
+    assert promoted.rma_id == 2 and first.created_utc == second.created_utc
+    ended = datetime.now(UTC).replace(tzinfo=None)
+    assert started <= promoted.created_utc <= first.created_utc <= ended
     assert first.created_utc.microsecond == 0
+    assert data_quality.stamp_units(spark, delivery, LOADED).first().created_utc == LOADED
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [(incremental.upsert_units, "built_unit"), (incremental.append_test_runs, "test_run")],
+)
+def test_each_delivery_is_quarantined_once(spark, tmp_path, job, table):
+    folder, out = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    first, second = (write_delivery(tmp_path / name, **{table: ["bad", name]}) for name in "ab")
+    for delivery in (first, second, first):
+        job(spark, folder, out, delivery_dir=delivery)
+    quarantine = TableStore(spark, out).read(f"{table}_quarantine")
+    assert sorted(row.line_text for row in quarantine.collect()) == ["a", "b", "bad", "bad"]
 
 
 def test_upserting_twice_changes_nothing_and_keeps_load_times(spark, tmp_path):
@@ -192,6 +213,21 @@ def test_a_weekly_increment_counts_once_and_late_runs_reach_their_week(spark, tm
     assert merge("refreshed") == [(2, 1, 0, "inserted"), (1, 1, 0, "inserted")]
 
 
+def test_the_weekly_table_follows_late_and_corrected_units(spark, tmp_path):
+    runs, out = [run(), failure(unit_serial="late")], str(tmp_path / "out")
+
+    def merge(name, *units):
+        folder = write_tables(tmp_path / name, built_unit=list(units), test_run=runs)
+        merged = incremental.merge_weekly_failure_rate(spark, folder, out)
+        return sorted_rows(merged.drop("fail_rate_pct", "runs_before"))
+
+    assert merge("first", unit()) == [(BUILT, 1, 0, "unchanged")]
+    late, moved = unit("late", created_utc=datetime(2025, 4, 1)), date(2025, 2, 3)
+    assert merge("arrived", unit(), late) == [(BUILT, 2, 1, "updated")]
+    corrected = merge("corrected", unit(build_date=moved), late)
+    assert [row[:3] for row in corrected] == [(BUILT, 1, 1), (moved, 1, 0)]
+
+
 def test_the_cleaned_run_table_has_no_copies_left(spark, awkward_dir, tmp_path):
     removed = incremental.remove_reloaded_runs(spark, awkward_dir, str(tmp_path)).count()
     before, cleaned = (Tables.open(spark, str(f)).test_run for f in (awkward_dir, tmp_path))

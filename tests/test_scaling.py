@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultlens import cli
-from faultlens.jobs import incremental
-from faultlens.operators import enrich, joins, ordering
+from faultlens.jobs import incremental, refresh
+from faultlens.operators import enrich, evaluation, joins, ordering
 from faultlens.plans import kpi, root_cause
+from faultlens.schema import TEST_RUN
 from faultlens.session import small_frame
+from tests.factories import run, write_delivery
 from tests.support import check_selected_queries, final_plan, rows_of, settings, sorted_rows
 
+ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture
 def skewed_facts(spark):
@@ -61,22 +65,36 @@ def test_master_data_beyond_its_size_limit_is_shuffled(
 def test_running_totals_equal_those_of_one_sorted_pass(spark):
     values = [-1e300, -2.5, -2.5, -5e-324, 0.0, 5e-324, 1e-12, 1.0, 1.0001, 1.0001, 3.0, 1.7e308]
     rows = [(group, value, amount) for group in ("a", None) for amount, value in enumerate(values)]
-    summed = ordering.with_totals_before(
-        small_frame(spark, rows, "group string, value double, amount int"),
-        {"amount": F.col("amount")},
-        order_by=["value"],
-        slice_by=[ordering.magnitude_slice("value")],
-        group_by=["group"],
-    ).collect()
+    frame = small_frame(spark, rows, "group string, value double, amount int")
+    with settings(spark, ALL_PARTITIONS):
+        sliced = ordering.with_range_slices(frame, ["value"], "slice")
+    amounts = {"amount": F.col("amount")}
+    summed = ordering.with_totals_before(sliced, amounts, ["value"], ["slice"], ["group"]).collect()
     assert len(summed) == len(rows)
     for row in summed:
         assert row.amount_before == sum(n for n, value in enumerate(values) if value < row.value)
         assert row.amount_overall == 66
 
 
+def test_a_million_values_in_a_narrow_range_are_spread_evenly(spark):
+    runs = spark.range(1_000_000).select("id", (3.299 + F.col("id") * 2e-9).alias("volts"))
+    with settings(spark, ALL_PARTITIONS):
+        steps = evaluation.outcomes_below(runs, F.col("id") % 2 == 0, ["volts"])
+    sizes = [size for _, size in steps.groupBy("slice").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * 1_000_000 / 8
+
+
+@pytest.mark.parametrize("kind", ["files", "archive"])
+def test_a_delivery_is_numbered_without_moving_its_text(spark, sample_dir, tmp_path, kind):
+    folder = sample_dir if kind == "archive" else write_delivery(tmp_path, test_run=[run()] * 500)
+    plan = final_plan(refresh.stage_delivery(spark, folder)[TEST_RUN])
+    assert "Exchange hashpartitioning" not in plan
+    assert "line_text" not in plan.split("BroadcastExchange", 1)[1]
+
+
 def test_range_slices_rank_text_in_code_point_order(spark):
     words = ["".join(letters) for letters in itertools.product("bA\uff35\U0001d518", repeat=4)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, ALL_PARTITIONS):
         frame = small_frame(spark, zip(words), "word string")
         sliced = ordering.with_range_slices(frame, ["word"], "slice")
     assert sliced.select("slice").distinct().count() == 8
