@@ -4,10 +4,12 @@ Events are added up per unit before they meet another table, so a unit with very
 reaches each join as one row or a few.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultlens.domain import failed, no_fault_found
+from faultlens.domain import OBSERVED_UNTIL, failed, no_fault_found
 from faultlens.functions.dates import DAY, clock_seconds, time_block
 from faultlens.functions.ratios import percent
 from faultlens.functions.shaping import total
@@ -209,14 +211,20 @@ def last_test_before_return(tables: Tables) -> DataFrame:
     )
 
 
-def repair_effectiveness(returns: DataFrame, within_days: int = 90) -> DataFrame:
+def repair_effectiveness(
+    returns: DataFrame, within_days: int = 90, until: date = OBSERVED_UNTIL
+) -> DataFrame:
     """Per repair action, how often the unit came back again soon afterwards.
 
     A high share after "no fault found" means that real faults are being missed. A repair is one
     action on one unit on one day, so a reloaded return is neither a repair nor a comeback.
+
+    The share is that of the ``repairs`` followed for all of ``within_days`` by ``until``. Later
+    ones have had less time to fail again, and are only counted as ``recent_repairs``.
     """
     repairs = returns.select("unit_serial", "return_date", "repair_action").distinct()
     day = F.unix_date("return_date")
+    followed = F.datediff(F.lit(until), "return_date") >= within_days
     later = (
         Window.partitionBy("unit_serial")
         .orderBy(day.desc())
@@ -226,8 +234,9 @@ def repair_effectiveness(returns: DataFrame, within_days: int = 90) -> DataFrame
         repairs.withColumn("days_to_next", F.min(day).over(later) - day)
         .groupBy("repair_action")
         .agg(
-            F.count("*").alias("repairs"),
-            F.count_if(F.col("days_to_next") <= within_days).alias("came_back"),
+            F.count_if(followed).alias("repairs"),
+            F.count_if(~followed).alias("recent_repairs"),
+            F.count_if(followed & (F.col("days_to_next") <= within_days)).alias("came_back"),
         )
         .withColumn("came_back_pct", percent("came_back", "repairs"))
     )

@@ -1,7 +1,10 @@
 """Reports that follow single units through lab and field."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlens.domain import OBSERVED_UNTIL
 from faultlens.operators import traceability
 from faultlens.sources.tables import Tables
 
@@ -36,9 +39,12 @@ def last_test_before_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return traceability.last_test_before_return(Tables.open(spark, data_dir))
 
 
-def repair_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a unit comes back within 90 days of each kind of repair."""
-    return traceability.repair_effectiveness(Tables.open(spark, data_dir).field_return)
+def repair_effectiveness(
+    spark: SparkSession, data_dir: str, within_days: int = 90, until: date = OBSERVED_UNTIL
+) -> DataFrame:
+    """How often a unit comes back soon after each kind of repair."""
+    returns = Tables.open(spark, data_dir).field_return
+    return traceability.repair_effectiveness(returns, within_days, until)
 
 
 def symptom_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,13 +90,20 @@ QUALIFY row_number() OVER (PARTITION BY rma_id ORDER BY start_ts DESC, test_run_
 """
 
 REPAIR_EFFECTIVENESS = f"""
-SELECT r.repair_action, count(DISTINCT (r.unit_serial, r.return_date)) AS repairs,
-       count(DISTINCT (r.unit_serial, r.return_date)) FILTER (n.rma_id NOTNULL) AS came_back,
+WITH repaired AS (
+    SELECT DISTINCT unit_serial, return_date, repair_action,
+           return_date + 90 <= DATE '2025-09-30' AS followed,
+           EXISTS (
+               FROM field_return n
+               WHERE n.unit_serial = r.unit_serial AND n.return_date - r.return_date BETWEEN 1 AND 90
+           ) AS again
+    FROM field_return r
+)
+SELECT repair_action, count(*) FILTER (followed) AS repairs,
+       count(*) FILTER (NOT followed) AS recent_repairs,
+       count(*) FILTER (followed AND again) AS came_back,
        {percent("came_back", "repairs")} AS came_back_pct
-FROM field_return r
-LEFT JOIN field_return n
-  ON n.unit_serial = r.unit_serial AND n.return_date - r.return_date BETWEEN 1 AND 90
-GROUP BY 1
+FROM repaired GROUP BY 1
 """
 
 SYMPTOM_DIAGNOSIS = f"""
