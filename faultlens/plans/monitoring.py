@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlens.models import station_effects, trace_anomalies
-from faultlens.operators import process_control, telemetry
+from faultlens.models import change_points, station_effects, trace_anomalies
+from faultlens.operators import capability, process_control, telemetry
 from faultlens.sources.tables import Tables
 
 
@@ -34,6 +34,26 @@ def measurement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_control.measurement_correlations(Tables.open(spark, data_dir).test_run)
 
 
+def process_capability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cp and Cpk of every measurement per product family and test type."""
+    return capability.process_capability(Tables.open(spark, data_dir))
+
+
+def lot_outlier_screen(spark: SparkSession, data_dir: str, max_distance: float = 4.0) -> DataFrame:
+    """The units that pass their tests but measure unlike their lot, to hold before shipment."""
+    return capability.lot_outlier_screen(Tables.open(spark, data_dir), max_distance)
+
+
+def gauge_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each measurement's spread that comes from the test equipment."""
+    return capability.gauge_repeatability(Tables.open(spark, data_dir).test_run)
+
+
+def ramp_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods between the days on which a family's failure rate in a test shifted."""
+    return change_points.ramp_change_points(Tables.open(spark, data_dir))
+
+
 def burnin_run_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat and ripple that each burn-in run saw, beside its verdict."""
     tables = Tables.open(spark, data_dir)

@@ -1,6 +1,13 @@
 """The station, measurement and burn-in reports with an exact result, in DuckDB SQL."""
 
-from faultlens.plans.shared_sql import FAILS, MEASURED, READINGS
+from faultlens.plans.shared_sql import FAILS, MEASURED, READINGS, quotient
+from faultlens.schema import UNIT_MEASUREMENTS
+
+# A subquery with the values that describe the unit, the bit error rate as its logarithm.
+_UNIT_VALUES = f"""(
+    SELECT test_run_id, metric, if(metric = 'ber', log10(greatest(value, 1e-12)), value) AS x
+    FROM {MEASURED} WHERE value NOTNULL AND metric IN {UNIT_MEASUREMENTS}
+)"""
 
 STATION_CONTROL_CHART = f"""
 WITH days AS (
@@ -29,6 +36,78 @@ FROM readings a JOIN readings b USING (test_run_id, pass_fail)
 WHERE a.metric < b.metric GROUP BY ALL
 """
 
+PROCESS_CAPABILITY = f"""
+WITH limits AS (
+    FROM spec_limit
+    QUALIFY spec_limit_id = max(spec_limit_id) OVER (PARTITION BY product_family, test_type, metric)
+)
+SELECT product_family, test_type, metric, count(*) AS readings, avg(value) AS mean_value,
+       stddev_samp(value) * (count(DISTINCT value) > 1)::INTEGER AS std_dev, lower_limit,
+       upper_limit, count(*) FILTER (value < lower_limit OR value > upper_limit) AS out_of_spec,
+       {quotient("upper_limit - lower_limit", "6 * std_dev")} AS cp,
+       least({quotient("upper_limit - mean_value", "3 * std_dev")},
+             {quotient("mean_value - lower_limit", "3 * std_dev")}) AS cpk
+FROM {MEASURED}
+JOIN (SELECT test_run_id, unit_serial FROM test_run) USING (test_run_id)
+JOIN built_unit USING (unit_serial)
+JOIN linecard USING (linecard_id)
+LEFT JOIN limits USING (product_family, test_type, metric)
+WHERE value NOTNULL GROUP BY 1, 2, 3, lower_limit, upper_limit
+"""
+
+LOT_OUTLIER_SCREEN = f"""
+WITH last_passes AS (
+    SELECT test_run_id, unit_serial, supplier_lot_id, test_type
+    FROM test_run JOIN built_unit USING (unit_serial) WHERE pass_fail = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY unit_serial, test_type ORDER BY start_ts DESC, test_run_id DESC
+    ) = 1
+),
+measured AS (FROM last_passes LEFT JOIN {_UNIT_VALUES} USING (test_run_id)),
+peers AS (
+    SELECT supplier_lot_id, test_type, metric, xs[(n + 1) // 2] AS middle,
+           xs[(3 * n + 3) // 4] - xs[(n + 3) // 4] AS spread
+    FROM (
+        SELECT supplier_lot_id, test_type, metric, list(x ORDER BY x) AS xs, count(x) AS n
+        FROM measured GROUP BY ALL
+    )
+    WHERE n >= 20 AND spread > 0
+)
+SELECT unit_serial, supplier_lot_id, count(distance) AS screened,
+       count(*) FILTER (distance > 4 + 1e-9) AS outliers, max(distance) AS max_distance
+FROM (
+    SELECT *, 1.35 * abs(x - middle) / spread AS distance
+    FROM measured LEFT JOIN peers USING (supplier_lot_id, test_type, metric)
+)
+GROUP BY ALL
+"""
+
+GAUGE_REPEATABILITY = f"""
+WITH firsts AS (
+    SELECT min(test_run_id) AS test_run_id, unit_serial, station_id, test_type
+    FROM test_run GROUP BY unit_serial, station_id, test_type, start_ts
+),
+placed AS (
+    SELECT *, avg(x) OVER c AS cell_mean, avg(x) OVER u AS unit_mean,
+           count(*) OVER c / count(*) OVER u AS cell_share
+    FROM firsts JOIN {_UNIT_VALUES} USING (test_run_id)
+    WINDOW u AS (PARTITION BY test_type, metric, unit_serial),
+           c AS (PARTITION BY test_type, metric, unit_serial, station_id)
+),
+sums AS (
+    SELECT test_type, metric, count(*) AS readings, count(DISTINCT unit_serial) AS units,
+           count(DISTINCT (unit_serial, station_id)) AS cells,
+           {quotient("sum((x - cell_mean) ^ 2)", "readings - cells")} AS repeatability_var,
+           sum((cell_mean - unit_mean) ^ 2) - (cells - units) * repeatability_var AS excess,
+           sum(1 - cell_share) AS k, if(min(x) < max(x), var_samp(x), NULL) AS variance
+    FROM placed GROUP BY 1, 2
+)
+SELECT * EXCLUDE (excess, k, variance),
+       {quotient("if(excess < 0, 0, excess)", "k")} AS reproducibility_var,
+       (repeatability_var + reproducibility_var) / variance AS gauge_share
+FROM sums
+"""
+
 BURNIN_RUN_CONDITIONS = f"""
 SELECT test_run_id, t.unit_serial, pass_fail, count(telemetry_id) AS readings,
        count(*) FILTER (r.temp_c >= 75) AS hot_readings, avg(r.temp_c) AS avg_temp_c,

@@ -23,6 +23,8 @@ MEASUREMENTS = (
     "temp_c",
     "humidity_pct",
 )
+# Those that describe the unit itself and not the room it is tested in.
+UNIT_MEASUREMENTS = tuple(name for name in MEASUREMENTS if name not in ("temp_c", "humidity_pct"))
 SENSOR_SIGNALS = ("temp_c", "vcore_v", "ripple_mv", "ber_snapshot")
 
 
@@ -158,6 +160,19 @@ BURNIN_TELEMETRY = Table(
     parents=(BUILT_UNIT,),
 )
 
+# Kept by test engineering and not part of a delivery. The highest id holds the current limits.
+SPEC_LIMIT = Table(
+    "spec_limit",
+    key="spec_limit_id",
+    fields=(
+        Field("product_family", "string", 64),
+        Field("test_type", "string", 32),
+        Field("metric", "string", 32),
+        Field("lower_limit", "double", required=False),
+        Field("upper_limit", "double", required=False),
+    ),
+)
+
 # Master data keeps its size as production grows; units and their events do not.
 MASTER_TABLES = (LINECARD, SUPPLIER_LOT, STATION)
 EVENT_TABLES = (TEST_RUN, FIELD_RETURN, BURNIN_TELEMETRY)

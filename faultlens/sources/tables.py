@@ -67,3 +67,7 @@ class Tables:
     @property
     def burnin_telemetry(self) -> DataFrame:
         return self[schema.BURNIN_TELEMETRY]
+
+    @property
+    def spec_limit(self) -> DataFrame:
+        return self[schema.SPEC_LIMIT]

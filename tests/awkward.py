@@ -37,7 +37,20 @@ FIGURES = ["1", "2", "2.0", ".5", "-3", "+4", "1e2", "0", "-0.0", "NULL", "", "1
 def plant(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     tables = _records(random)
-    return tables | _delivery(random, tables) | {"export_file": _exports(random)}
+    tables |= _delivery(random, tables)
+    return tables | {"export_file": _exports(random), "spec_limit": _limits(random)}
+
+
+def _limits(random: Random) -> list[dict]:
+    def edition() -> dict:
+        return make.limits(
+            random.choice([*MEASUREMENTS, "Temp_c"]),
+            *random.choices([None, 0.0, -1.5, 5.0, 75.0], k=2),
+            product_family=random.choice(["Alder", "Birch", "alder"]),
+            test_type=random.choice(TEST_TYPES),
+        )
+
+    return [edition() for _ in range(250)]
 
 
 def _records(random: Random) -> dict[str, list[dict]]:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from faultlens import Tables
-from faultlens.schema import ALL_TABLES, Table
+from faultlens.schema import ALL_TABLES, SPEC_LIMIT, Table
 from faultlens.sources.console_exports import EXPORT_SCHEMA
 from faultlens.sources.delivery import LINE_SCHEMA
 
@@ -17,7 +17,7 @@ BUILT = date(2025, 1, 6)
 STARTED = datetime(2025, 1, 7, 8)
 LOADED = datetime(2025, 1, 8, 2)
 
-SCHEMAS = {table.name: table.ddl for table in ALL_TABLES} | {
+SCHEMAS = {table.name: table.ddl for table in (*ALL_TABLES, SPEC_LIMIT)} | {
     "master_line": LINE_SCHEMA,
     "feed_line": LINE_SCHEMA,
     "export_file": EXPORT_SCHEMA,
@@ -127,6 +127,17 @@ def reading(**changes) -> dict:
     } | changes
 
 
+def limits(metric: str, lower: float | None, upper: float | None, **changes) -> dict:
+    return {
+        "spec_limit_id": next(_ids),
+        "product_family": "Alder",
+        "test_type": "ICT",
+        "metric": metric,
+        "lower_limit": lower,
+        "upper_limit": upper,
+    } | changes
+
+
 def export(report: str, text: str, snapshot: str = "s1") -> dict:
     name = f"{snapshot}/{report}.csv"
     return {"file_name": name, "snapshot_name": snapshot, "report": report, "file_text": text}
