@@ -2,45 +2,21 @@
 
 import argparse
 import inspect
+import os
+import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
-
-from pyspark.sql import DataFrame
-
-from faultlens.jobs import dashboard, incremental, modelling, refresh, reporting
-from faultlens.plans import (
-    cohorts,
-    data_quality,
-    kpi,
-    lifetime,
-    monitoring,
-    panels,
-    prediction,
-    root_cause,
-    traceability,
-)
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from faultlens.jobs import dashboard, incremental, modelling, on_request, refresh, reporting
+from faultlens.plans.catalog import REPORTS, check_request, report_options
 from faultlens.schema import Table, table_named
 from faultlens.session import build_session
 from faultlens.sources import reports
+from faultlens.sources.database import Database
 from faultlens.streaming import lab, telemetry
 
-REPORT_MODULES = (
-    data_quality,
-    kpi,
-    root_cause,
-    traceability,
-    monitoring,
-    lifetime,
-    prediction,
-    cohorts,
-    panels,
-)
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in REPORT_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
@@ -54,6 +30,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reporting.publish_kpi_reports,
         reporting.publish_root_cause_reports,
         reporting.export_table,
+        on_request.review_limits,
         modelling.publish_results,
         modelling.fit_lifetimes,
         modelling.publish_scorecard,
@@ -70,46 +47,104 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         telemetry.failure_context,
     )
 }
-OPTION_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat, Table: table_named}
+OPTION_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Table: table_named}
+# Credentials come from the environment, so that they show in no list of processes.
+CREDENTIAL_VARIABLES = {"user": "FAULTLENS_DB_USER", "password": "FAULTLENS_DB_PASSWORD"}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faultlens", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, function in (JOBS | REPORTS).items():
+
+    def add_command(function: Callable, run: Callable, reads: str) -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("--input", required=True, help="the folder to read")
-        command.add_argument("--output", required=name in JOBS, help="the folder to write to")
+        command = commands.add_parser(function.__name__, help=summary, description=about)
+        command.add_argument("--input", required=True, help=f"the {reads} to read")
+        command.add_argument("--output", required=run is not _run_report, help="the folder to write")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        for option in _options(function):
+        command.set_defaults(run=run)
+        return command
+
+    for name, function in (JOBS | REPORTS).items():
+        command = add_command(function, _run_job if name in JOBS else _run_report, "folder")
+        for option in _options(name):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=OPTION_PARSERS.get(type(option.default), str),
+                type=_parser_of(option),
                 default=option.default,
                 help=f"default: {getattr(option.default, 'name', option.default)}",
             )
+    several = add_command(on_request.export_reports, _run_requests, "folder")
+    several.add_argument("requests", nargs="+", action=_Requests, metavar="REPORT [OPTION=VALUE]")
+    remote = add_command(modelling.publish_database_results, _run_on_database, "JDBC URL")
+    remote.add_argument("--connections", type=int, default=Database.connections)
+    remote.add_argument("--exact-like", action="store_true", help="LIKE compares code points there")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns the exit status: 1 if a strict refresh has refused its delivery, else 0."""
     args = build_parser().parse_args(argv)
-    spark = build_session()
-    if args.name in JOBS:
-        job = JOBS[args.name]
-        options = {option.name: getattr(args, option.name) for option in _options(job)}
-        result = job(spark, args.input, args.output, **options)
-    else:
-        result = REPORTS[args.name](spark, args.input)
-        if args.output:
-            result = reports.write_table(result, args.output, args.name)
+    results = args.run(build_session(), args)
     if args.show:
-        result.show(args.show, truncate=False)
-    return int(args.name == refresh.strict_refresh.__name__ and not result.first().published)
+        for result in results:
+            result.show(args.show, truncate=False)
+    return int(args.name == refresh.strict_refresh.__name__ and not results[0].first().published)
+
+
+class _Requests(argparse.Action):
+    """Reads report names, each followed by its own options."""
+
+    def __call__(self, parser, namespace, words, option_string=None):
+        requests: dict[str, dict] = {}
+        try:
+            for word in words:
+                option, is_option, text = word.partition("=")
+                if is_option and requests:
+                    name = list(requests)[-1]
+                    check_request(name, {option: text})
+                    requests[name][option] = _parser_of(report_options(name)[option])(text)
+                elif word in requests:
+                    raise ValueError(f"{word} is named twice")
+                else:
+                    check_request(word, requests.setdefault(word, {}))
+        except ValueError as error:
+            parser.error(str(error))
+        setattr(namespace, self.dest, requests)
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    return [JOBS[args.name](spark, args.input, args.output, **_chosen(args))]
+
+
+def _run_report(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    result = REPORTS[args.name](spark, args.input, **_chosen(args))
+    return [reports.write_table(result, args.output, args.name) if args.output else result]
+
+
+def _run_requests(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    return list(on_request.export_reports(spark, args.input, args.output, args.requests).values())
+
+
+def _run_on_database(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    login = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    database = Database(args.input, login, args.connections, args.exact_like)
+    return [modelling.publish_database_results(spark, database, args.output)]
+
+
+def _options(name: str) -> list[inspect.Parameter]:
+    """A command's parameters after the session and the folders."""
+    if name in JOBS:
+        return list(inspect.signature(JOBS[name]).parameters.values())[3:]
+    return list(report_options(name).values())
+
+
+def _chosen(args: argparse.Namespace) -> dict[str, object]:
+    return {option.name: getattr(args, option.name) for option in _options(args.name)}
 
 
-def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    """A job's parameters after the session and the two folders."""
-    return list(inspect.signature(job).parameters.values())[3:]
+def _parser_of(option: inspect.Parameter) -> Callable[[str], object]:
+    """How to read an option's text, by its declared type apart from None."""
+    kind, *_ = typing.get_args(option.annotation) or [option.annotation]
+    return OPTION_PARSERS.get(kind, kind)

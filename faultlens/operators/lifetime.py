@@ -29,11 +29,14 @@ def time_to_failure(tables: Tables) -> DataFrame:
     """
     faults = tables.field_return.where(~no_fault_found())
     builds = tables.built_unit.select("unit_serial", "build_date")
+    return lifetimes_of(lookup(faults, builds, "unit_serial", spread_by="rma_id"))
+
+
+def lifetimes_of(faulty_returns: DataFrame) -> DataFrame:
+    """``time_to_failure`` of faulty returns that already carry their unit's ``build_date``."""
     days = F.datediff("return_date", "build_date")
-    return (
-        lookup(faults, builds, "unit_serial", spread_by="rma_id")
-        .where(days > 0)
-        .select("rma_id", "unit_serial", days.alias("ttf_days"), "confirmed_failure_mode")
+    return faulty_returns.where(days > 0).select(
+        "rma_id", "unit_serial", days.alias("ttf_days"), "confirmed_failure_mode"
     )
 
 

@@ -151,12 +151,18 @@ def unusable_scorecards(exports: DataFrame) -> DataFrame:
     )
 
 
-def mode_drilldown(exports: DataFrame, mode: str = DEFAULT_MODE) -> DataFrame:
-    """One failure mode's risk factors by lift: ``mode``, or else the snapshot's first by name."""
+def mode_drilldown(exports: DataFrame, mode: str | None = None) -> DataFrame:
+    """One failure mode's risk factors by lift, from the snapshots that have that mode.
+
+    If none is chosen, each snapshot shows ``DEFAULT_MODE``, or else its first mode by name.
+    """
     rows = typed_rows(exports, "modes", MODE_FIELDS, ["failure_code", "driver", "lift_ratio"])
     code = F.col("failure_code")
-    preference = F.rank().over(Window.partitionBy("snapshot_name").orderBy(code != mode, code))
-    shown = rows.withColumn("preference", preference).where(F.col("preference") == 1)
+    if mode is None:
+        preferred = Window.partitionBy("snapshot_name").orderBy(code != DEFAULT_MODE, code)
+        shown = rows.withColumn("choice", F.rank().over(preferred)).where(F.col("choice") == 1)
+    else:
+        shown = rows.where(code == mode)
     return shown.select("snapshot_name", _rank_by("lift_ratio").alias("driver_rank"), *MODE_FIELDS)
 
 

@@ -8,10 +8,12 @@ from faultlens.sources.tables import Tables
 AUDIT_FRACTION = 0.1
 
 
-def sample_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random tenth of the built units for an audit, the same on every run."""
+def sample_cohort(
+    spark: SparkSession, data_dir: str, fraction: float = AUDIT_FRACTION
+) -> DataFrame:
+    """A random share of the built units for an audit, the same on every run."""
     units = Tables.open(spark, data_dir).built_unit
-    cohort = sampling.sample_cohort(units, "unit_serial", AUDIT_FRACTION)
+    cohort = sampling.sample_cohort(units, "unit_serial", fraction)
     return cohort.select("unit_serial", "supplier_lot_id", "manufacturing_site", "build_date")
 
 

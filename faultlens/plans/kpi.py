@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlens.domain import RIPPLE_LIMIT_MV, TEMP_LIMIT_C
 from faultlens.operators import kpi
 from faultlens.sources.tables import Tables
 
@@ -11,9 +12,9 @@ def overall_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.overall_yield(Tables.open(spark, data_dir).test_run)
 
 
-def failure_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten failure codes that the lab sees most."""
-    return kpi.failure_pareto(Tables.open(spark, data_dir).test_run)
+def failure_pareto(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The failure codes that the lab sees most."""
+    return kpi.failure_pareto(Tables.open(spark, data_dir).test_run, top)
 
 
 def weekly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +44,18 @@ def pass_fail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.pass_fail_profile(Tables.open(spark, data_dir).test_run)
 
 
-def temperature_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_risk(
+    spark: SparkSession, data_dir: str, threshold: float = TEMP_LIMIT_C
+) -> DataFrame:
     """Failure rate above and below the temperature limit."""
-    return kpi.temperature_risk(Tables.open(spark, data_dir).test_run)
+    return kpi.temperature_risk(Tables.open(spark, data_dir).test_run, threshold)
 
 
-def ripple_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def ripple_risk(
+    spark: SparkSession, data_dir: str, threshold: float = RIPPLE_LIMIT_MV
+) -> DataFrame:
     """Failure rate above and below the voltage ripple limit."""
-    return kpi.ripple_risk(Tables.open(spark, data_dir).test_run)
+    return kpi.ripple_risk(Tables.open(spark, data_dir).test_run, threshold)
 
 
 def lot_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:

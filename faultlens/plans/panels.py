@@ -22,11 +22,11 @@ def trend_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.orderBy("snapshot_name", "build_week_start", "line_no")
 
 
-def top_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen most returned supplier lots of each snapshot."""
-    return panels.top_lots(read_exports(spark, data_dir))
+def top_lots(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+    """The most returned supplier lots of each snapshot."""
+    return panels.top_lots(read_exports(spark, data_dir), top)
 
 
-def mode_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def mode_drilldown(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The risk factors of one failure mode in each snapshot, strongest first."""
-    return panels.mode_drilldown(read_exports(spark, data_dir))
+    return panels.mode_drilldown(read_exports(spark, data_dir), mode)

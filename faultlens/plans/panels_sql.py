@@ -80,13 +80,20 @@ SELECT snapshot_name, {_rank_by("lift_ratio")} AS driver_rank, driver, lift_rati
 FROM located WHERE driver NOTNULL AND lift_ratio NOTNULL
 """
 
-MODE_DRILLDOWN = f"""
+
+def drilldown(mode: str) -> str:
+    """The drivers of the mode that an expression names; its window ``w`` is the snapshot."""
+    return f"""
 WITH shown AS (
     SELECT * FROM {_typed_rows("modes", MODE_FIELDS)}
     WHERE failure_code NOTNULL AND driver NOTNULL AND lift_ratio NOTNULL
     WINDOW w AS (PARTITION BY snapshot_name)
-    QUALIFY failure_code = if(bool_or(failure_code = 'THERMAL_DRIFT') OVER w,
-                              'THERMAL_DRIFT', min(failure_code) OVER w)
+    QUALIFY failure_code = {mode}
 )
 SELECT snapshot_name, {_rank_by("lift_ratio")} AS driver_rank, {", ".join(MODE_FIELDS)} FROM shown
 """
+
+
+MODE_DRILLDOWN = drilldown(
+    "if(bool_or(failure_code = 'THERMAL_DRIFT') OVER w, 'THERMAL_DRIFT', min(failure_code) OVER w)"
+)

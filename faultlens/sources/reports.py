@@ -8,6 +8,7 @@ which Spark's readers skip.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultlens.sources import filesystem
@@ -29,8 +30,10 @@ CSV_DIALECT = {
 def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write CSV files, each with a header, and return the rows as they read back.
 
-    Null and empty text both become an empty field, which reads as null.
+    Null and empty text both become an empty field, which reads as null. Lists become JSON text.
     """
+    lists = [name for name, kind in df.dtypes if kind.startswith("array")]
+    df = df.withColumns({name: F.to_json(name) for name in lists})
     writer = df.write.options(**CSV_DIALECT, emptyValue="")
     path = _replace(df.sparkSession, folder, f"{name}.csv", writer.csv)
     return read_csv(df.sparkSession, path, df.schema)

@@ -1,7 +1,8 @@
 import pytest
 
 from faultlens import cli
-from tests.factories import run, write_delivery
+from faultlens.jobs.on_request import export_reports
+from tests.factories import export, failure, run, unit, write_delivery, write_tables
 from tests.support import check_selected_queries, read_csv_rows
 from tests.test_against_sql import STATEMENTS
 
@@ -36,6 +37,40 @@ def test_a_job_gets_its_options(sample_dir, tmp_path):
     assert "station_name" in read_csv_rows(tmp_path / "station.csv")[0]
 
 
+def test_a_report_gets_its_options(tmp_path, capsys):
+    folder = write_tables(tmp_path, test_run=[run(temp_c=60.0)])
+    cli.main(["temperature_risk", "--input", folder, "--threshold", "60"])
+    assert "HIGH_TEMP" in capsys.readouterr().out
+
+
+def test_requested_reports_are_exported_each_with_its_own_options(tmp_path):
+    files = [export("modes", "A,x,1,1,1,1,2\nB,y,1,1,1,1,3"), export("modes", "b,z,1,1,1,1,4", "s2")]
+    runs = [failure(temp_c=60.0, ripple_mv=50.0, failure_code="HOT")]
+    folder = write_tables(tmp_path / "in", test_run=runs, export_file=files, built_unit=[unit()])
+    requests = "temperature_risk threshold=60 ripple_risk mode_drilldown mode=B unit_history"
+    cli.main(["export_reports", "--input", folder, "--output", str(tmp_path), *requests.split()])
+
+    def exported(report, column):
+        return [row[column] for row in read_csv_rows(tmp_path / f"{report}.csv")]
+
+    assert exported("temperature_risk", "temp_bucket") == ["HIGH_TEMP"]
+    assert exported("ripple_risk", "ripple_bucket") == ["HIGH_RIPPLE"]
+    assert exported("mode_drilldown", "driver") == ["y"]
+    assert exported("unit_history", "failure_codes") == ['["HOT"]']
+
+
+@pytest.mark.parametrize("name, options", [("yield", {}), ("ripple_risk", {"mode": "B"})])
+def test_an_unknown_report_or_option_is_refused_before_any_write(
+    spark, empty_dir, tmp_path, name, options
+):
+    words = ["overall_yield", name, *(f"{key}={value}" for key, value in options.items())]
+    with pytest.raises(SystemExit):
+        cli.main(["export_reports", "--input", empty_dir, "--output", str(tmp_path), *words])
+    with pytest.raises(ValueError, match=name):
+        export_reports(spark, empty_dir, str(tmp_path), {"overall_yield": {}, name: options})
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_refused_delivery_is_a_failure(tmp_path):
     delivery = write_delivery(tmp_path / "in", test_run=[run(station_id=5)])
     assert cli.main(["strict_refresh", "--input", delivery, "--output", str(tmp_path / "out")]) == 1
