@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.jobs.refresh import load_delivery, stage_delivery
+from faultlens.jobs.refresh import load_delivery, read_keyed
 from faultlens.operators import kpi, lift, panels
 from faultlens.operators.sets import side_by_side
 from faultlens.session import materialize, new_shared_folder, run_together
@@ -57,7 +57,7 @@ def files_to_dashboard(
     store = TableStore(spark, f"{folder}/tables")
     files = fingerprint(spark, input_dir)
     if store.marks.get("delivery") != files:
-        load_delivery(stage_delivery(spark, input_dir), store, files)
+        load_delivery(partial(read_keyed, spark, input_dir), store, files)
 
     def export(name: str, report: DataFrame) -> DataFrame:
         # The dashboard reads one file per report; a top ten, weeks or lots bound its rows.

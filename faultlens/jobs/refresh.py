@@ -4,7 +4,7 @@ The tables and the quarantine are published together through a ``TableStore``. A
 half-way therefore changes nothing, and ``Tables.open`` on the output folder reads the last load.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faultlens.operators import constraints, loading
 from faultlens.operators.sets import stack
 from faultlens.schema import ALL_TABLES, TEST_RUN, Table
-from faultlens.session import materialize, new_shared_folder, run_together, small_frame
+from faultlens.session import concurrently, new_shared_folder, run_together, small_frame
 from faultlens.sources.delivery import stage_lines
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
@@ -27,7 +27,7 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Returns one row per table with the number of lines of each outcome.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
-    load_delivery(stage_delivery(spark, input_dir), store)
+    load_delivery(partial(read_keyed, spark, input_dir), store)
     return load_summary(store)
 
 
@@ -36,12 +36,14 @@ def strict_refresh(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Returns one row per table with its violations, and whether the delivery was ``published``.
     """
-    staged = stage_delivery(spark, input_dir)
+    reads = [partial(read_keyed, spark, input_dir, table) for table in ALL_TABLES]
+    staged = dict(zip(ALL_TABLES, run_together(spark, reads)))
     violations = constraints.delivery_violations(staged)
     findings = violations.collect()
     clean = not any(row.malformed or row.orphans or row.duplicate_keys for row in findings)
     if clean:
-        load_delivery(staged, TableStore(spark, output_dir or new_shared_folder(spark, "tables")))
+        store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
+        load_delivery(staged.get, store)
     return small_frame(spark, findings, violations.schema).withColumn("published", F.lit(clean))
 
 
@@ -70,32 +72,38 @@ def read_parsed(spark: SparkSession, delivery_dir: str, table: Table) -> DataFra
     return stage_lines(spark, delivery_dir, table, judged)
 
 
-def stage_delivery(spark: SparkSession, delivery_dir: str) -> dict[Table, DataFrame]:
-    """``read_parsed`` for all seven tables side by side, each row with its key."""
-    staged = run_together(spark, [partial(read_parsed, spark, delivery_dir, t) for t in ALL_TABLES])
-    places = stack(lines.select("table_name", "file_name", "line_no") for lines in staged)
-    slices = loading.count_slices(places)
-    return {
-        table: loading.assign_keys(lines, table.key, slices) if table.has_generated_key else lines
-        for table, lines in zip(ALL_TABLES, staged)
-    }
+def read_keyed(spark: SparkSession, delivery_dir: str, table: Table) -> DataFrame:
+    """``read_parsed`` with each line's key."""
+    lines = read_parsed(spark, delivery_dir, table)
+    return loading.assign_keys(lines, table.key) if table.has_generated_key else lines
 
 
 def load_delivery(
-    staged: Mapping[Table, DataFrame], store: TableStore, fingerprint: int | None = None
+    keyed_lines: Callable[[Table], DataFrame], store: TableStore, fingerprint: int | None = None
 ) -> None:
-    """Check references and keys, parents first, and publish the tables and the quarantine.
+    """Check the references and keys of each table's lines, and publish them with the quarantine.
 
-    All rows get the same load time. ``fingerprint`` is kept as the store's mark ``delivery``.
+    The tables are read side by side, and each waits only until its parents are written. All rows
+    get the same load time. ``fingerprint`` is kept as the store's mark ``delivery``.
     """
-    loaded, rejected, loaded_at = {}, [], loading.load_second()
-    for table in ALL_TABLES:
-        judged = loading.reject_orphans(staged[table], table, Tables.of(**loaded))
-        if not table.has_generated_key:
-            judged = materialize(loading.reject_repeated_keys(judged, table.key))
-        loaded[table.name] = loading.promote(judged.where(loading.accepted()), table, loaded_at)
-        rejected.append(loading.rejected_lines(judged))
-    store.replace_all(loaded | {QUARANTINE: stack(rejected)})
+    judged, written, loaded_at = {}, {}, loading.load_second()
+    parents = Tables(lambda table: written[table].result())
+
+    def judge(table: Table) -> DataFrame:
+        lines = loading.reject_orphans(keyed_lines(table), table, parents)
+        return lines if table.has_generated_key else loading.reject_repeated_keys(lines, table.key)
+
+    def write(table: Table) -> DataFrame:
+        rows = judged[table].result().where(loading.accepted())
+        return store.replace(table.name, loading.promote(rows, table, loaded_at))
+
+    with concurrently(store.spark, threads=2 * len(ALL_TABLES)) as start:
+        for table in ALL_TABLES:
+            judged[table] = start(judge, table)
+            written[table] = start(write, table)
+        store.replace(QUARANTINE, stack(loading.rejected_lines(f.result()) for f in judged.values()))
+    for finished in written.values():
+        finished.result()
     store.commit(delivery=fingerprint)
 
 

@@ -6,7 +6,7 @@ Lines are the DataFrames that ``sources.delivery.read_lines`` returns.
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
@@ -23,45 +23,35 @@ MALFORMED, ORPHANED, DUPLICATE = "malformed", "orphaned", "duplicate"
 SLICE_BITS = 18
 SLICE_KEY = ["table_name", "file_name", "slice"]
 
-
-def count_slices(lines: DataFrame) -> DataFrame:
-    """What numbers the lines of each slice of a file, as a small stored table.
-
-    A line's number is its ``line_no`` plus the slice's ``shift``, less one for each of the slice's
-    ``gaps`` before it: the lines that do not count, such as empty ones.
-    """
-    first, last, count = F.min("line_no"), F.max("line_no"), F.count("*")
-    missing = F.array_except(F.sequence(first, last), F.collect_list("line_no"))
-    in_order = Window.partitionBy("table_name").orderBy("file_name", "slice")
-    return materialize(
-        _with_slice(lines)
-        .groupBy(*SLICE_KEY)
-        .agg(
-            (F.sum(count).over(in_order) - count + 1 - first).alias("shift"),
-            F.when(count <= last - first, missing).alias("gaps"),
-        )
-    )
+_SHIFT = """
+sum(count(*)) OVER (PARTITION BY table_name ORDER BY file_name, slice) - count(*) + 1 - min(line_no)
+    AS shift
+"""
+_GAPS = """
+if(count(*) > max(line_no) - min(line_no), NULL,
+   array_except(sequence(min(line_no), max(line_no)), collect_list(line_no))) AS gaps
+"""
+# A binary search: each stride is taken if the gap that it lands on still lies before the line.
+_GAPS_BEFORE = f"""
+aggregate(array{tuple(2**bit for bit in reversed(range(SLICE_BITS)))}, 0,
+          (n, stride) -> if(get(gaps, n + stride - 1) < line_no, n + stride, n))
+"""
 
 
-def assign_keys(
-    lines: DataFrame, name: str = "row_key", slices: DataFrame | None = None
-) -> DataFrame:
+def assign_keys(lines: DataFrame, name: str = "row_key") -> DataFrame:
     """Number each table's lines from 1, without gaps, by file name and then line.
 
     Delivered files hold no ids: a child names its parent by this number. Bad lines take one too,
-    since skipping them would shift every later reference onto the wrong parent. Only line numbers
-    are shuffled, for the ``count_slices`` of these lines, unless those are given.
-    """
-    line_no = F.col("line_no")
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get("gaps", found + stride - 1) < line_no, found + stride).otherwise(found)
+    since skipping them would shift every later reference onto the wrong parent.
 
-    strides = F.lit([2**bit for bit in reversed(range(SLICE_BITS))])
-    gaps_before = F.when(F.isnull("gaps"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
-    counted = count_slices(lines) if slices is None else slices
-    placed = _with_slice(lines).join(counted, SLICE_KEY, "left")
-    return placed.select(*lines.columns, (line_no + F.col("shift") - gaps_before).alias(name))
+    Only line numbers are shuffled, into one row per slice of a file. A line's key is its ``line_no``
+    plus the slice's ``shift``, less one for each gap before it, such as an empty line leaves.
+    """
+    sliced = lines.withColumn("slice", F.shiftright("line_no", SLICE_BITS))
+    slices = sliced.groupBy(*SLICE_KEY).agg(F.expr(_SHIFT), F.expr(_GAPS))
+    placed = sliced.join(materialize(slices), SLICE_KEY, "left")
+    key = F.expr(f"line_no + shift - if(gaps IS NULL, 0, {_GAPS_BEFORE})")
+    return placed.withColumn(name, key).drop("slice", "shift", "gaps")
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -116,8 +106,9 @@ def reject_orphans(judged: DataFrame, table: Table, loaded: Tables) -> DataFrame
 
 def reject_repeated_keys(judged: DataFrame, key: str) -> DataFrame:
     """Also reject the lines whose ``key`` is loaded from an earlier line."""
-    firsts = judged.where(accepted()).groupBy(key).agg(F.min(in_delivery_order()).alias("first"))
-    compared = lookup(judged, firsts, key, spread_by="line_no", how="left")
+    per_key = judged.where(accepted()).groupBy(key)
+    firsts = per_key.agg(F.when(F.count("*") > 1, F.min(in_delivery_order())).alias("first"))
+    compared = lookup(judged, materialize(firsts.dropna()), key, spread_by="line_no", how="left")
     repeats = in_delivery_order() != F.col("first")
     return _reject(compared, repeats, DUPLICATE, f"{key}:unique").drop("first")
 
@@ -145,10 +136,6 @@ def promote(staged: DataFrame, table: Table, loaded_at: datetime | None = None)
     return stamp_load_time(staged.select(*key, *table.field_names), loaded_at)
 
 
-def _with_slice(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("slice", F.shiftright("line_no", SLICE_BITS))
-
-
 def _reject(judged: DataFrame, condition: Column, reason: str, problem: str) -> DataFrame:
     """Reject the lines that meet a condition; a line that is rejected already keeps its reason."""
     return judged.withColumns(

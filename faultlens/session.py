@@ -5,7 +5,7 @@ import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
@@ -131,11 +131,18 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def concurrently(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """A function that starts a call on another thread. The block ends when all calls have."""
+    with ThreadPoolExecutor(threads) as pool:
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's small stages don't idle the cluster.
 
     Returns their results in order, or raises the first error after all have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with concurrently(spark, MAX_CONCURRENT_ACTIONS) as start:
+        futures = list(map(start, actions))
     return [future.result() for future in futures]

@@ -87,7 +87,7 @@ def test_a_million_values_in_a_narrow_range_are_spread_evenly(spark):
 @pytest.mark.parametrize("kind", ["files", "archive"])
 def test_a_delivery_is_numbered_without_moving_its_text(spark, sample_dir, tmp_path, kind):
     folder = sample_dir if kind == "archive" else write_delivery(tmp_path, test_run=[run()] * 500)
-    plan = final_plan(refresh.stage_delivery(spark, folder)[TEST_RUN])
+    plan = final_plan(refresh.read_keyed(spark, folder, TEST_RUN))
     assert "Exchange hashpartitioning" not in plan
     assert "line_text" not in plan.split("BroadcastExchange", 1)[1]
 
