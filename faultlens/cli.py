@@ -61,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__, help=summary, description=about)
         command.add_argument("--input", required=True, help=f"the {reads} to read")
-        command.add_argument("--output", required=run is not _run_report, help="the folder to write")
+        command.add_argument("--output", required=run is not _run_report, help="where to write")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         command.set_defaults(run=run)
         return command
@@ -128,7 +128,7 @@ def _run_requests(spark: SparkSession, args: argparse.Namespace) -> list[DataFra
 
 
 def _run_on_database(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    login = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    login = {key: text for key, name in CREDENTIAL_VARIABLES.items() if (text := os.getenv(name))}
     database = Database(args.input, login, args.connections, args.exact_like)
     return [modelling.publish_database_results(spark, database, args.output)]
 

@@ -131,16 +131,16 @@ def merge_weekly_failure_rate(
         weeks = kpi.weekly_counts(placed.dropna(subset="build_date"))
         merged = merging.merge_weeks(weeks.limit(0) if afresh else store.read(WEEKLY_TABLE), weeks)
         written = {WEEKLY_TABLE: merged.select(*weeks.columns), WAITING_RUNS: waiting}
-        steps = partial(store.replace_all, written), partial(_extent, covered), partial(_extent, units)
-        _, of_runs, of_units = run_together(spark, steps)
+        extents = partial(_extent, covered), partial(_extent, units)
+        of_runs, of_units, _ = run_together(spark, [*extents, partial(store.replace_all, written)])
         store.commit(covered_runs=of_runs, covered_units=of_units)
         return merged
 
-    def is_intact(rows: DataFrame, extent: dict | None) -> bool:
+    def is_intact(rows: DataFrame, mark: str) -> bool:
+        extent = store.marks.get(mark)
         return extent is not None and _extent(rows.where(_is_within(extent))) == extent
 
-    marks = store.marks
-    if not (is_intact(runs, marks.get("covered_runs")) and is_intact(units, marks["covered_units"])):
+    if not (is_intact(runs, "covered_runs") and is_intact(units, "covered_units")):
         history = runs.where(F.col(LOAD_TIME) < zoneless(first_cutoff))
         merge(history, history, afresh=True)
     return merge(runs.where(~_is_within(store.marks["covered_runs"])), runs, afresh=False)

@@ -101,7 +101,8 @@ def load_delivery(
         for table in ALL_TABLES:
             judged[table] = start(judge, table)
             written[table] = start(write, table)
-        store.replace(QUARANTINE, stack(loading.rejected_lines(f.result()) for f in judged.values()))
+        rejected = (loading.rejected_lines(lines.result()) for lines in judged.values())
+        store.replace(QUARANTINE, stack(rejected))
     for finished in written.values():
         finished.result()
     store.commit(delivery=fingerprint)

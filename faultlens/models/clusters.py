@@ -77,7 +77,7 @@ def _draw_starts(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
 def _draw_next(points: DataFrame, centres: np.ndarray, seed: int) -> np.ndarray:
     """For every start, a point drawn in proportion to its squared distance from the centres so far.
 
-    It is the winner of a race in which that is a point's speed, and a hash gives its track's length.
+    It wins a race in which that is a point's speed, and a hash gives the length of its track.
     """
     count = centres.shape[1]
 
@@ -127,7 +127,8 @@ def _regroup(
             own, before = (_squared_distances(batch, c).argmin(axis=-1) for c in (new, old))
             cell = (own + np.arange(0, cells, new.shape[1])).ravel()
             values = 1.0, own != before, *_coordinates(batch).T[:, :, None]
-            sums += [np.bincount(cell, np.broadcast_to(v, own.shape).ravel(), cells) for v in values]
+            for row, value in zip(sums, values):
+                row += np.bincount(cell, np.broadcast_to(value, own.shape).ravel(), cells)
         yield pa.record_batch([np.arange(cells), *sums], names=["cell", *TALLIED])
 
     schema = ", ".join(["cell long", *(f"{name} double" for name in TALLIED)])

@@ -12,7 +12,7 @@ from faultlens.session import small_frame
 
 @dataclass(frozen=True)
 class Category:
-    """An open set of values, each with a 0/1 indicator. None is dropped, so each gets a coefficient.
+    """An open set of values, each with a 0/1 indicator. None is dropped as a baseline.
 
     A model has a name and a weight for every value, so the values are held where the model is. Rows
     find theirs by a join, at a cost that does not depend on their number.

@@ -74,8 +74,8 @@ def classify_failures(
 
 
 def _flags_and_readings(train: DataFrame) -> Column:
-    limit = F.lit(Z_LIMIT)
-    readings = [F.greatest(F.least(z, limit), -limit) for z in z_scores(train, MEASUREMENTS).values()]
+    scores, limit = z_scores(train, MEASUREMENTS).values(), F.lit(Z_LIMIT)
+    readings = [F.greatest(F.least(z, limit), -limit) for z in scores]
     return array_to_vector(F.array(*(F.col(f.flag) * FLAG_SCALE for f in FACTORS), *readings))
 
 

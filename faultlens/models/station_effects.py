@@ -79,7 +79,9 @@ def _conjugate_gradients(
         step = error / curvature
         # The next error follows from the sums at hand, which saves a pass.
         next_error = max(error - 2 * step * overlap + step**2 * reach, 0.0)
-        state = state.withColumns(
-            {"solution": F.col("solution") + step * direction, "residual": residual - step * product}
-        ).withColumn("direction", scaled + next_error / error * direction)
+        state = (
+            state.withColumn("solution", F.col("solution") + step * direction)
+            .withColumn("residual", residual - step * product)
+            .withColumn("direction", scaled + next_error / error * direction)
+        )
     raise ArithmeticError(f"no convergence after {MAX_STEPS} steps")

@@ -106,7 +106,10 @@ def gauge_repeatability(runs: DataFrame, metrics: Sequence[str] = UNIT_MEASUREME
         .agg(*(F.min_by(metric, "test_run_id").alias(metric) for metric in metrics))
     )
     cell = ["test_type", "unit_serial", "station_id"]
-    moments = (record(n=F.count(m), squares=_squared_deviations(F.col(m))).alias(m) for m in metrics)
+    moments = (
+        record(n=F.count(metric), squares=_squared_deviations(F.col(metric))).alias(metric)
+        for metric in metrics
+    )
     levels = (
         firsts.groupingSets([cell, cell[:2], cell[:1]], *cell)
         .agg(F.bit_count(F.grouping_id()).alias("level"), *moments)

@@ -44,8 +44,8 @@ def assign_keys(lines: DataFrame, name: str = "row_key") -> DataFrame:
     Delivered files hold no ids: a child names its parent by this number. Bad lines take one too,
     since skipping them would shift every later reference onto the wrong parent.
 
-    Only line numbers are shuffled, into one row per slice of a file. A line's key is its ``line_no``
-    plus the slice's ``shift``, less one for each gap before it, such as an empty line leaves.
+    Only line numbers are shuffled, into one row per slice of a file. A key is the ``line_no`` plus
+    the slice's ``shift``, less one for each gap before it, such as an empty line leaves.
     """
     sliced = lines.withColumn("slice", F.shiftright("line_no", SLICE_BITS))
     slices = sliced.groupBy(*SLICE_KEY).agg(F.expr(_SHIFT), F.expr(_GAPS))

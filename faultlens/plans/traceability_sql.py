@@ -95,7 +95,8 @@ WITH repaired AS (
            return_date + 90 <= DATE '2025-09-30' AS followed,
            EXISTS (
                FROM field_return n
-               WHERE n.unit_serial = r.unit_serial AND n.return_date - r.return_date BETWEEN 1 AND 90
+               WHERE n.unit_serial = r.unit_serial
+                 AND n.return_date - r.return_date BETWEEN 1 AND 90
            ) AS again
     FROM field_return r
 )

@@ -85,7 +85,7 @@ def _locate(spark: SparkSession, folder: str, tables: Sequence[Table]) -> dict[s
 def _scan(spark: SparkSession, folder: str, name: str, held: list[str]) -> DataFrame:
     """All lines of one entry of the folder, without their line ends.
 
-    Lines of CSV files have no ``line_no`` yet. Large files are read in parallel blocks, inside which
+    Lines of CSV files have no ``line_no`` yet. Large files are read in parallel blocks, in which
     Spark's row ids are consecutive. The ids hold for that one scan only, so it must be stored.
     """
     if name in LINE_ARCHIVES:
@@ -117,4 +117,5 @@ def _with_line_numbers(stored: DataFrame) -> DataFrame:
     offsets = stored.groupBy(*block).agg((last_line - F.max("row_id")).alias("offset"))
     line_no = (F.col("row_id") + F.col("offset")).alias("line_no")
     others = stored.drop("table_name", *block, "row_id").columns
-    return stored.join(materialize(offsets), block).select("table_name", "file_name", line_no, *others)
+    numbered = stored.join(materialize(offsets), block)
+    return numbered.select("table_name", "file_name", line_no, *others)

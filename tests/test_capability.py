@@ -41,7 +41,10 @@ def test_only_a_last_pass_far_from_enough_peers_is_an_outlier(tables_of):
 
 def test_a_gauge_study_splits_the_variance_and_skips_reloaded_runs(tables_of):
     values = [("A", 1, 1.0), ("A", 1, 3.0), ("A", 2, 7.0), ("A", 2, 9.0), ("B", 1, 5.0)]
-    runs = [run(unit_serial=u, station_id=s, q_factor=q, start_ts=after(hours=q)) for u, s, q in values]
+    runs = [
+        run(unit_serial=serial, station_id=station, q_factor=value, start_ts=after(hours=value))
+        for serial, station, value in values
+    ]
     runs.append(run(unit_serial="A", q_factor=99.0, start_ts=after(hours=1)))
     study = capability.gauge_repeatability(tables_of(test_run=runs).test_run, ["q_factor"])
     # Within cells 4 / 2, between them (36 - 2) / 2, and overall 40 / 4.
@@ -49,7 +52,7 @@ def test_a_gauge_study_splits_the_variance_and_skips_reloaded_runs(tables_of):
 
 
 def test_a_shift_in_the_failure_rate_starts_a_new_period(tables_of):
-    runs = [run(start_ts=after(days=d), pass_fail=int(d > 1)) for d in (0, 1, 5, 6) for _ in range(9)]
+    runs = [run(start_ts=after(days=day), pass_fail=int(day > 1)) for day in (0, 1, 5, 6) * 9]
     runs += [run(start_ts=after(days=day), test_type="STEADY") for day in range(3)]
     periods = change_points.ramp_change_points(tables_of(test_run=runs))
     assert [row[1:] for row in sorted_rows(periods)] == [

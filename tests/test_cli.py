@@ -44,7 +44,10 @@ def test_a_report_gets_its_options(tmp_path, capsys):
 
 
 def test_requested_reports_are_exported_each_with_its_own_options(tmp_path):
-    files = [export("modes", "A,x,1,1,1,1,2\nB,y,1,1,1,1,3"), export("modes", "b,z,1,1,1,1,4", "s2")]
+    files = [
+        export("modes", "A,x,1,1,1,1,2\nB,y,1,1,1,1,3"),
+        export("modes", "b,z,1,1,1,1,4", "s2"),
+    ]
     runs = [failure(temp_c=60.0, ripple_mv=50.0, failure_code="HOT")]
     folder = write_tables(tmp_path / "in", test_run=runs, export_file=files, built_unit=[unit()])
     requests = "temperature_risk threshold=60 ripple_risk mode_drilldown mode=B unit_history"
