@@ -56,11 +56,8 @@ def similar_documents(
     candidates = materialize(shared_shingles.candidates(texts, distinct, width, ratio))
     leaves = _plant_forest(candidates, shingles_per_tree)
     tallies = (
-        lookup(leaves.select("id", "tree"), _meetings(leaves, ratio), "tree", "id")
-        .join(distinct.select("id", "copies"), "id")
-        .join(candidates.drop("n_leading"), "id")
-        .withColumn("in_first", F.col("tree") == F.col("first_tree"))
-        .drop("tree")
+        _attendance(leaves, _meetings(leaves, ratio))
+        .join(candidates.drop("n_leading").join(distinct.select("id", "copies"), "id"), "id")
         .groupBy("first_tree", "second_tree")
         .applyInArrow(lambda pair: _link_trees(pair, ratio), graph.TALLY_SCHEMA)
     )
@@ -125,7 +122,7 @@ def _meetings(leaves: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of trees to traverse, as ``first_tree`` and ``second_tree``, once per ``tree``.
 
     Two roots meet if they have a leading shingle in common, and the sizes of the sets that hold it
-    allow a link. Every tree meets itself.
+    allow a link; ``common`` lists those shingles. Every tree meets itself, without such a list.
     """
     roots = (
         leaves.select("tree", "n_shingles", F.explode("leading").alias("shingle"))
@@ -141,13 +138,26 @@ def _meetings(leaves: DataFrame, threshold: Fraction) -> DataFrame:
         roots.alias("a")
         .join(roots.alias("b"), "shingle")
         .where((F.col("a.tree") < F.col("b.tree")) & reaches("a", "b") & reaches("b", "a"))
-        .select("a.tree", "b.tree")
+        .groupBy("a.tree", "b.tree")
+        .agg(F.collect_list("shingle"))
     )
-    pairs = across.union(leaves.select("tree", "tree")).toDF("first_tree", "second_tree").distinct()
+    within = leaves.select("tree").distinct().select("tree", "tree", F.lit(None))
+    pairs = across.union(within).toDF("first_tree", "second_tree", "common")
     either = F.array_distinct(F.array("first_tree", "second_tree"))
     return materialize(pairs.withColumn("tree", F.explode(either)))
 
 
+def _attendance(leaves: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each leaf once per meeting in which it can have a link, and whether it is ``in_first`` tree.
+
+    A large tree that touches a small one by chance thus sends a leaf or two, and not all of them.
+    """
+    concerned = F.isnull("common") | F.arrays_overlap("leading", "common")
+    in_first = (F.col("tree") == F.col("first_tree")).alias("in_first")
+    invited = lookup(leaves, meetings, "tree", "id")
+    return invited.where(concerned).select("id", "first_tree", "second_tree", in_first)
+
+
 def _link_trees(pair: pa.Table, threshold: Fraction) -> pa.Table:
     """Build the signature trees of one meeting, and tally the links that their traversal finds."""
     shingles, counts = flattened(pair["shared"])
