@@ -20,8 +20,8 @@ from faultlens.domain import SEED
 from faultlens.llm import batches
 from faultlens.llm.words import ShingleSets, mix, shingle_sets, split_words
 
-POSTINGS_PER_BUCKET = 1 << 21
-POSTING_SLICE_BYTES = 1 << 23
+POSTINGS_PER_BUCKET = 1 << 20
+POSTING_SLICE_BYTES = 1 << 22
 
 # A shingle that many documents of a sample have is *common*: its postings are spread over all
 # buckets. The sample decides only where postings go and how they are ordered, never a result.
