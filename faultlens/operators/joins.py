@@ -84,7 +84,9 @@ def _pieces_per_key(facts: DataFrame, key: list[str]) -> Column | None:
     counts = dict(repeated.orderBy(F.desc("count")).take(SALTED_KEYS + 1))
     sampled = counts.pop(None, 1)
     budget = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    pieces = {hot: n for hot, count in counts.items() if (n := budget * count // sampled) > 1}
+    # No piece is smaller than what one sampled row stands for.
+    shares = {hot: min(budget * count // sampled, count) for hot, count in counts.items()}
+    pieces = {hot: n for hot, n in shares.items() if n > 1}
     if not pieces:
         return None
     by_hash = F.map_from_arrays(*(F.lit(np.array(column)) for column in zip(*pieces.items())))
