@@ -1,8 +1,8 @@
 """An exact Jaccard self-join of documents on word shingles, through signature trees.
 
 1. Documents with equal sets are reduced to one, and each set to the shingles that it shares.
-2. The documents that can still have a link are dealt to a forest of signature trees of bounded size,
-   likely partners to the same tree.
+2. The documents that can still have a link are dealt to a forest of signature trees of bounded
+   size, likely partners to the same tree.
 3. The roots of the whole forest are too many and too wide to compare as bitmaps. Their bits are
    stored as rows and intersected by an equi-join; only the leading shingles are needed for that.
 4. A task traverses one pair of trees whose roots meet, or one tree against itself.
@@ -11,6 +11,7 @@ Shingles are compared by 64-bit hashes. Nothing is capped: a group of near copie
 into trees, and all its links are counted without being listed.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlens.functions.shaping import record
 from faultlens.llm import graph, shared_shingles, signature_tree
 from faultlens.llm.batches import flattened
 from faultlens.llm.frames import with_pieces, without_documents
@@ -36,6 +38,7 @@ def similar_documents(
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     shingles_per_tree: int = SHINGLES_PER_TREE,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -43,6 +46,9 @@ def similar_documents(
     words as one run if it has fewer. Two documents link if the intersection of their sets is at
     least ``threshold`` of the union. ``component_id`` is the smallest id that links lead to.
 
+    A group of n near copies has up to n * n links to count. Without ``count_links`` there is no
+    ``n_links``, and trees that are known to be connected are not compared; components are the same.
+
     A document without text, words or id links with nothing. Repeated rows are one document, and
     each gets its result.
     """
@@ -54,16 +60,21 @@ def similar_documents(
     distinct = materialize(graph.originals(rows, "n_shingles"))
     texts = without_documents(docs.dropna(subset="doc_id"), _later_copies(rows, distinct))
     candidates = materialize(shared_shingles.candidates(texts, distinct, width, ratio))
-    leaves = _plant_forest(candidates, shingles_per_tree)
-    tallies = (
-        _attendance(leaves, _meetings(leaves, ratio))
-        .join(candidates.drop("n_leading").join(distinct.select("id", "copies"), "id"), "id")
-        .groupBy("first_tree", "second_tree")
-        .applyInArrow(lambda pair: _link_trees(pair, ratio), graph.TALLY_SCHEMA)
-    )
-    return graph.with_classes(rows, distinct, tallies).select(
+    sets = candidates.drop("n_leading").join(distinct.select("id", "copies"), "id")
+
+    def traverse(leaves: DataFrame, meetings: DataFrame) -> DataFrame:
+        pairs = _attendance(leaves, meetings).join(sets, "id").groupBy("first_tree", "second_tree")
+        return pairs.applyInArrow(lambda pair: _link_trees(pair, ratio), graph.TALLY_SCHEMA)
+
+    leaves = _plant(_in_groups(candidates), shingles_per_tree)
+    if count_links or leaves.where(F.col("pieces") > 1).count() == 0:
+        tallies = traverse(leaves, _meetings(leaves, ratio))
+    else:
+        tallies = _spanning_tallies(leaves, traverse, ratio, shingles_per_tree)
+    found = graph.with_classes(rows, distinct, tallies).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -74,7 +85,7 @@ def drop_near_duplicates(
     Of repeated rows one stays. Rows without an id all stay.
     """
     verdicts = materialize(
-        similar_documents(docs, width, threshold)
+        similar_documents(docs, width, threshold, count_links=False)
         .dropna(subset="doc_id")
         .groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays"))
         .count()
@@ -93,11 +104,20 @@ def _later_copies(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     return with_sets.join(distinct, "id", "left_anti").toDF("doc_id")
 
 
-def _plant_forest(candidates: DataFrame, shingles_per_tree: int) -> DataFrame:
-    """The ``tree`` of each candidate, and those of its ``leading`` shingles that lead elsewhere too.
+def _group(anchor: Column, connected: bool) -> Column:
+    """Likely partners around one id. They are ``connected`` if links are known to join them all."""
+    return record(anchor=anchor, connected=F.lit(connected))
+
+
+def _tree(group: Column, piece: Column) -> Column:
+    return record(group=group, piece=piece)
+
+
+def _in_groups(candidates: DataFrame) -> DataFrame:
+    """The ``group`` of each candidate, and those of its ``leading`` shingles that lead elsewhere.
 
     Candidates without such a shingle have no link and get no row. The others join the smallest id
-    that they share one with, which gathers most of a group of near copies around one anchor.
+    that they share one with, which gathers most near copies of a text around one anchor.
     """
     leading = candidates.select(
         "id", "n_shingles", F.explode(F.slice("shared", 1, F.col("n_leading"))).alias("shingle")
@@ -108,43 +128,82 @@ def _plant_forest(candidates: DataFrame, shingles_per_tree: int) -> DataFrame:
         .where(F.col("holders") > 1)
         .drop("holders")
     )
-    anchored = materialize(
+    group = _group(F.min("anchor"), connected=False)
+    return materialize(
         lookup(leading, materialize(anchors), "shingle", "id")
         .groupBy("id", "n_shingles")
-        .agg(F.min("anchor").alias("anchor"), F.collect_list("shingle").alias("leading"))
+        .agg(F.collect_list("shingle").alias("leading"), group.alias("group"))
     )
-    cost = F.col("n_shingles") + LEAF_COST
-    dealt = with_pieces(anchored, ["anchor"], "id", shingles_per_tree, cost)
-    return dealt.select("id", "n_shingles", "leading", F.struct("anchor", "piece").alias("tree"))
+
+
+def _plant(members: DataFrame, shingles_per_tree: int) -> DataFrame:
+    """Cut each group into ``pieces``. A group and one ``piece`` of it make a tree."""
+    return with_pieces(members, ["group"], "id", shingles_per_tree, F.col("n_shingles") + LEAF_COST)
 
 
 def _meetings(leaves: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of trees to traverse, as ``first_tree`` and ``second_tree``, once per ``tree``.
+    """The pairs of trees to traverse: ``first_tree``, ``second_tree`` and ``common``.
 
     Two roots meet if they have a leading shingle in common, and the sizes of the sets that hold it
     allow a link; ``common`` lists those shingles. Every tree meets itself, without such a list.
+    The trees of a connected group meet neither themselves nor each other.
     """
+    size = F.col("n_shingles")
     roots = (
-        leaves.select("tree", "n_shingles", F.explode("leading").alias("shingle"))
-        .groupBy("shingle", "tree")
-        .agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
+        leaves.withColumn("shingle", F.explode("leading"))
+        .groupBy("shingle", "group")
+        .agg(F.min(size), F.max(size), F.collect_set("piece"))
+        .toDF("shingle", "group", "smallest", "largest", "pieces")
     )
 
     def reaches(one: str, other: str) -> Column:
         largest, smallest = F.col(f"{one}.largest"), F.col(f"{other}.smallest")
         return largest * threshold.denominator >= smallest * threshold.numerator
 
+    one, other = F.col("a.group"), F.col("b.group")
+    first, second = _tree(one, F.col("first_piece")), _tree(other, F.col("second_piece"))
     across = (
         roots.alias("a")
         .join(roots.alias("b"), "shingle")
-        .where((F.col("a.tree") < F.col("b.tree")) & reaches("a", "b") & reaches("b", "a"))
-        .groupBy("a.tree", "b.tree")
+        .where((one < other) | ((one == other) & ~one["connected"]))
+        .where(reaches("a", "b") & reaches("b", "a"))
+        .withColumn("first_piece", F.explode("a.pieces"))
+        .withColumn("second_piece", F.explode("b.pieces"))
+        .where(first < second)
+        .groupBy(first, second)
         .agg(F.collect_list("shingle"))
     )
-    within = leaves.select("tree").distinct().select("tree", "tree", F.lit(None))
-    pairs = across.union(within).toDF("first_tree", "second_tree", "common")
-    either = F.array_distinct(F.array("first_tree", "second_tree"))
-    return materialize(pairs.withColumn("tree", F.explode(either)))
+    return _whole_meetings(leaves.where(~F.col("group.connected")), F.col("piece")).union(across)
+
+
+def _whole_meetings(leaves: DataFrame, host_piece: Column) -> DataFrame:
+    """Meetings of each tree, with all its leaves, and one piece of its own group."""
+    host, guest = (_tree(F.col("group"), piece) for piece in (host_piece, F.col("piece")))
+    pairs = leaves.select(host.alias("first_tree"), guest.alias("second_tree")).distinct()
+    return pairs.withColumn("common", F.lit(None).cast("array<long>"))
+
+
+def _spanning_tallies(
+    leaves: DataFrame,
+    traverse: Callable[[DataFrame, DataFrame], DataFrame],
+    threshold: Fraction,
+    shingles_per_tree: int,
+) -> DataFrame:
+    """Tallies that span every component, in time linear in the size of a group of near copies.
+
+    Each tree of a large group first meets only itself and the group's first tree. The large
+    components that this reveals become connected groups, and the usual meetings find the rest.
+    """
+    crowded = leaves.where(F.col("pieces") > 1)
+    few = _whole_meetings(crowded, F.col("piece")).union(_whole_meetings(crowded, F.lit(0)))
+    early = materialize(traverse(crowded, few.distinct()))
+    members = leaves.drop("pieces", "piece").join(graph.components(early), "id", "left")
+    cost, root = F.col("n_shingles") + LEAF_COST, F.coalesce("root", "id")
+    sized = with_pieces(members.withColumn("root", root), ["root"], "id", shingles_per_tree, cost)
+    group = F.when(F.col("pieces") > 1, _group(root, connected=True)).otherwise(F.col("group"))
+    regrouped = materialize(sized.select("id", "n_shingles", "leading", group.alias("group")))
+    replanted = _plant(regrouped, shingles_per_tree)
+    return early.union(traverse(replanted, _meetings(replanted, threshold)))
 
 
 def _attendance(leaves: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -152,9 +211,11 @@ def _attendance(leaves: DataFrame, meetings: DataFrame) -> DataFrame:
 
     A large tree that touches a small one by chance thus sends a leaf or two, and not all of them.
     """
+    either = F.explode(F.array_distinct(F.array("first_tree", "second_tree")))
+    placed = leaves.withColumn("tree", _tree(F.col("group"), F.col("piece")))
+    invited = lookup(placed, materialize(meetings.withColumn("tree", either)), "tree", "id")
     concerned = F.isnull("common") | F.arrays_overlap("leading", "common")
     in_first = (F.col("tree") == F.col("first_tree")).alias("in_first")
-    invited = lookup(leaves, meetings, "tree", "id")
     return invited.where(concerned).select("id", "first_tree", "second_tree", in_first)
 
 

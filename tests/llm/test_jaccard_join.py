@@ -88,6 +88,25 @@ def test_a_large_group_is_cut_into_trees_and_loses_no_link(spark, monkeypatch, w
     assert sorted_rows(found) == brute_force(rows, width, threshold)
 
 
+def test_connected_trees_are_not_compared_if_only_components_are_wanted(spark, monkeypatch):
+    held, attendance = [], jaccard_join._attendance
+
+    def counting(leaves, meetings):
+        held.append(meetings.count())
+        return attendance(leaves, meetings)
+
+    monkeypatch.setattr(jaccard_join, "_attendance", counting)
+    texts = [edited(prose(1, 150), n, 1) for n in range(400)]
+    for n in range(6):
+        texts.append(edited(texts[-1], 1_000 + n, 3))
+    texts += [edited(prose(1, 150), 2_000, 9), prose(2, 50), f"{prose(2, 50)} more"]
+    rows = list(zip(np.random.default_rng(1).permutation(len(texts)).tolist(), texts))
+    docs, trees = documents(spark, rows), 40
+    found = jaccard_join.similar_documents(docs, shingles_per_tree=6_700, count_links=False)
+    assert sorted_rows(found) == [row[:3] for row in brute_force(rows)]
+    assert sum(held) < 5 * trees
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     long, words = prose(1, 100_000), prose(2, 104).split()
     at_and_below = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
