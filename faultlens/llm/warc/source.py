@@ -32,6 +32,7 @@ SUFFIXES = (".warc", ".warc.gz")
 PARTITION_BYTES = 128 << 20
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 4_096
+ARROW_SCHEMES = {"s3a": "s3"}
 
 # The columns that stand for one header each. The two page ids are extension fields.
 HEADER_OF = {
@@ -253,7 +254,9 @@ class WarcWriter(api.DataSourceArrowWriter):
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     """Spark's paths have a scheme but, unlike true URIs, no percent escapes."""
-    return fs.FileSystem.from_uri(quote(path, safe=":/@") if urlsplit(path).scheme else path)
+    if scheme := urlsplit(path).scheme:
+        path = ARROW_SCHEMES.get(scheme, scheme) + quote(path[len(scheme) :], safe=":/@")
+    return fs.FileSystem.from_uri(path)
 
 
 def _written(messages: list[WrittenFiles | None]) -> list[str]:
