@@ -2,8 +2,8 @@
 
 A word is merged in two flat arrays: its parts, and the rank of the merge at each boundary between
 them. The lowest rank is found by a scan, its boundary is deleted, and the two ranks beside it are
-looked up again. Normalising and splitting into words follow the file's own rules, through the
-``tokenizers`` library. Tasks remember the words they have seen, and nothing is shuffled.
+looked up again. Normalising and splitting into words follow the file's own rules. Tasks remember the
+words they have seen, and nothing is shuffled.
 """
 
 import heapq
@@ -12,18 +12,20 @@ import re
 import struct
 import sys
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from faultlens.llm.batches import as_lists, text_function, utf8
+from faultlens.llm.pre_tokens import steps_of, word_splitter
 from faultlens.session import ship_library
 
 NO_MERGE = sys.maxsize
@@ -42,18 +44,25 @@ UNSUPPORTED_MODEL_OPTIONS = (
     "ignore_merges",
 )
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+# Steps that treat the ends of a text specially, and so cannot be applied span by span.
+STEPS_AT_ENDS = ("Prepend", "Strip", "Metaspace")
 
 
 class Merges:
     """The ranked merges of a vocabulary, applied to the token ids of one word at a time."""
 
-    def __init__(self, vocabulary: dict[str, int], pairs: list[list[str]]):
+    def __init__(self, model: dict):
+        vocabulary = self._vocabulary = model["vocab"]
+        self._word_end = model["end_of_word_suffix"] or ""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._rank = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
         self._merged = [vocabulary[a + b] for a, b in pairs]
 
-    def apply(self, parts: list[int]) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         """Merge until no neighbours can: the lowest rank first, and of equal ones the leftmost."""
-        return self.by_scan(parts) if len(parts) <= SHORT_WORD else self.by_heap(parts)
+        symbols = map(self._vocabulary.get, (*word[:-1], word[-1] + self._word_end))
+        parts = [symbol for symbol in symbols if symbol is not None]
+        return _packed(self.by_scan(parts) if len(parts) <= SHORT_WORD else self.by_heap(parts))
 
     def by_scan(self, parts: list[int]) -> list[int]:
         rank_of = self._rank.get
@@ -92,18 +101,14 @@ class Codec:
 
     def __init__(self, definition: str):
         parsed, rules = json.loads(definition), Tokenizer.from_str(definition)
-        model, added = parsed["model"], parsed["added_tokens"]
         _check_supported(parsed)
-        self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
-        self._decoder = rules.decoder
-        self._vocabulary, self._word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self.merges = Merges(self._vocabulary, pairs)
-        self._added = {token["content"]: _packed([token["id"]]) for token in added}
+        self.merges, self._decoder = Merges(parsed["model"]), rules.decoder
+        self._added = {token["content"]: _packed([token["id"]]) for token in parsed["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._tokens = pa.array(map(rules.id_to_token, range(max(rules.get_vocab().values()) + 1)))
-        self._spans, self._words = _Memo(self._encode_span), _Memo(self._encode_word)
+        split, words = word_splitter(rules, parsed), _Memo(self.merges.encode_word)
+        self._spans = _Memo(lambda span: b"".join([words[word] for word in split(span)]))
 
     def encode(self, text: str) -> bytes:
         pieces = []
@@ -123,14 +128,6 @@ class Codec:
             return pc.binary_join(lists, " ")
         return pa.array([self._decoder.decode(own) for own in lists.to_pylist()], pa.string())
 
-    def _encode_span(self, span: str) -> bytes:
-        normal = self._normalizer.normalize_str(span) if self._normalizer is not None else span
-        return b"".join([self._words[word] for word, _ in self._splitter.pre_tokenize_str(normal)])
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = map(self._vocabulary.get, (*word[:-1], word[-1] + self._word_end))
-        return _packed(self.merges.apply([symbol for symbol in symbols if symbol is not None]))
-
 
 class BpeTokenizer:
     """Column functions that give what the ``tokenizers`` library gives with the same file.
@@ -144,24 +141,19 @@ class BpeTokenizer:
         definition = Path(path).read_text(encoding="utf-8")
         _check_supported(json.loads(definition))
         ship_library(spark)
-        self._spark, self._definition = spark, spark.sparkContext.broadcast(definition)
+        self._spark, self._in_task = spark, _InTask(spark.sparkContext.broadcast(definition))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
-        definition = self._definition
-
-        def encode(texts: pa.Array) -> pa.Array:
-            return _as_id_lists(_encoded(_codec(definition.value), texts))
-
-        return text_function(self._spark, encode, "array<int>")(text)
+        return text_function(self._spark, self._in_task.encode, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of token ids."""
-        definition = self._definition
+        in_task = self._in_task
 
         @F.arrow_udf("string")
         def decode(id_lists: pa.Array) -> pa.Array:
-            return _codec(definition.value).decode(id_lists)
+            return in_task.codec.decode(id_lists)
 
         return decode(ids)
 
@@ -170,17 +162,31 @@ class BpeTokenizer:
 
         With ``packed``, the ids are bytes: little-endian 32-bit integers, as trainers read them.
         """
-        definition = self._definition
+        returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded_text string"
+        return text_function(self._spark, partial(self._in_task.round_trip, packed), returns)(text)
 
-        def round_trip(texts: pa.Array) -> pa.Array:
-            codec = _codec(definition.value)
-            encoded = _encoded(codec, texts)
-            id_lists = _as_id_lists(encoded)
-            fields = pa.array(encoded, pa.binary()) if packed else id_lists, codec.decode(id_lists)
-            return pa.StructArray.from_arrays(fields, ["token_ids", "decoded_text"])
 
-        returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded_text string"
-        return text_function(self._spark, round_trip, returns)(text)
+class _InTask:
+    """Encodes the texts of a task with one codec, which is freed with the task."""
+
+    def __init__(self, definition: Broadcast):
+        self._definition = definition
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(self._definition.value)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return _as_id_lists(self._packed_ids(texts))
+
+    def round_trip(self, packed: bool, texts: pa.Array) -> pa.Array:
+        encoded = self._packed_ids(texts)
+        id_lists = _as_id_lists(encoded)
+        fields = pa.array(encoded, pa.binary()) if packed else id_lists, self.codec.decode(id_lists)
+        return pa.StructArray.from_arrays(fields, ["token_ids", "decoded_text"])
+
+    def _packed_ids(self, texts: pa.Array) -> list[bytes]:
+        return [self.codec.encode(text.decode(errors="replace")) for text in utf8(texts)]
 
 
 class _Memo(dict):
@@ -198,20 +204,14 @@ class _Memo(dict):
         return value
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    """A worker process keeps its codec, and the words it has seen, from task to task."""
-    return Codec(definition)
-
-
 def _check_supported(definition: dict) -> None:
     model, added = definition["model"], definition["added_tokens"]
-    splitting = json.dumps([definition["normalizer"], definition["pre_tokenizer"]])
-    if model["type"] != "BPE" or '"ByteLevel"' not in splitting:
+    steps = steps_of(definition["normalizer"]) + steps_of(definition["pre_tokenizer"])
+    if model["type"] != "BPE" or not any(step["type"] == "ByteLevel" for step in steps):
         raise ValueError("the tokenizer must be a byte-level BPE")
     used = [option for option in UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
     used += [option for option in UNSUPPORTED_TOKEN_OPTIONS if any(t[option] for t in added)]
-    used += re.findall(r'"(Prepend|Strip|Metaspace|add_prefix_space(?=": true))"', splitting)
+    used += [s["type"] for s in steps if s["type"] in STEPS_AT_ENDS or s.get("add_prefix_space")]
     if used:
         raise ValueError(f"unsupported tokenizer options: {', '.join(used)}")
 
@@ -220,9 +220,5 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encoded(codec: Codec, texts: pa.Array) -> list[bytes]:
-    return [codec.encode(text.decode(errors="replace")) for text in utf8(texts)]
-
-
 def _as_id_lists(encoded: list[bytes]) -> pa.Array:
     return as_lists(np.frombuffer(b"".join(encoded), "<i4"), [len(ids) // 4 for ids in encoded])
