@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from faultlens.llm.batches import utf8
+from faultlens.llm.batches import ragged, utf8
 from faultlens.llm.words import Words, shingle_sets, split_words
 
 # The kinds of byte that are told apart. All other ASCII symbols and controls form one more kind.
@@ -30,14 +30,15 @@ REPEAT_WIDTHS = (1, 2, 4)
 # The logarithm of the word count is divided by this, to be on the scale of the shares.
 LOG_LENGTH_SCALE = 16
 
-N_FEATURES = N_KINDS**2 + WORD_LENGTHS + WORD_BUCKETS + len(REPEAT_WIDTHS) + 1
+N_FEATURES = N_KINDS**2 + WORD_LENGTHS + WORD_BUCKETS + len(REPEAT_WIDTHS) + 2
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of ``N_FEATURES`` values per whole text; all zero for a null or empty one.
 
     They are the make-up of the text by pairs of neighbouring byte kinds, by word length and by
-    hashed word; the shares of its words and word runs that are repeats; and its length.
+    hashed word; the shares of its words and word runs that are repeats, and of words that directly
+    follow themselves; and its length.
     """
     raw = utf8(texts)
     words = split_words(raw)
@@ -51,6 +52,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             _make_up(np.minimum(words.n_bytes, WORD_LENGTHS) - 1, WORD_LENGTHS, words.counts),
             _make_up((words.hashes % WORD_BUCKETS).view(np.int64), WORD_BUCKETS, words.counts),
             *(_repeat_share(words, width) for width in REPEAT_WIDTHS),
+            _stutter_share(words),
             np.log1p(words.counts) / LOG_LENGTH_SCALE,
         ]
     )
@@ -66,3 +68,9 @@ def _make_up(values: np.ndarray, n_values: int, counts: np.ndarray) -> np.ndarra
 def _repeat_share(words: Words, width: int) -> np.ndarray:
     total = np.maximum(words.counts - width + 1, 1)
     return 1 - np.maximum(shingle_sets(words, width).sizes, 1) / total
+
+
+def _stutter_share(words: Words) -> np.ndarray:
+    owner, place = ragged(words.counts)
+    stutters = (place > 0) & (words.hashes == np.roll(words.hashes, 1))
+    return np.bincount(owner[stutters], minlength=len(words.counts)) / np.maximum(words.counts, 1)
