@@ -133,15 +133,14 @@ def _update_status(status: KeyedTable, batch: DataFrame) -> None:
     )
 
     def still_open(runs: DataFrame) -> DataFrame:
-        compared = lookup(runs, folded.select(*SERIES, "last_pass"), SERIES, "run")
+        compared = lookup(runs, folded.select(*SERIES, "last_pass"), SERIES, "run", "left")
         is_open = F.col("last_pass").isNull() | (run > F.col("last_pass"))
         return compared.where(is_open).drop("last_pass")
 
+    def for_log(runs: DataFrame) -> DataFrame:
+        return still_open(runs).sortWithinPartitions(*SERIES)
+
     with cached(folded):
         counts = still_open(failures).groupBy(*SERIES).agg(F.count("*").alias("open_fails"))
         status.upsert(folded.join(counts, SERIES, "left").fillna(0, ["open_fails"]))
-        append_compacting(store, FAILURE_LOG, _by_series(still_open(new_failures)), _by_series)
-
-
-def _by_series(runs: DataFrame) -> DataFrame:
-    return runs.sortWithinPartitions(*SERIES)
+        append_compacting(store, FAILURE_LOG, for_log(new_failures), merge=for_log)
