@@ -27,7 +27,7 @@ WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 # A character outside the vocabulary scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # A trie that has grown beyond this is started anew, which costs time and changes no count.
-MAX_TRIE_NODES = 600_000
+MAX_TRIE_NODES = 1_200_000
 CODE_POINT_BITS = 21
 
 
@@ -133,9 +133,23 @@ class _Counter:
     def _normalizer(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._vocabulary.value.model)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
+    @cached_property
+    def _joins_lines(self) -> bool:
+        return any("\n" in piece for piece in self._vocabulary.value.scores if len(piece) > 1)
+
+    def _pre_tokens(self, texts: pa.Array) -> pa.Array:
+        """Normalised text has no spaces left, so they can mark the cuts.
+
+        A line feed that no piece reaches across is cut out too, which changes no count and lets the
+        words around it share their nodes with all other words.
+        """
         normal = pa.array([self._normalizer.normalize(text) for text in utf8(texts)], pa.string())
-        pre_tokens = pc.split_pattern(pc.replace_substring(normal, WORD_START, f" {WORD_START}"), " ")
+        if not self._joins_lines:
+            normal = pc.replace_substring(normal, "\n", " \n ")
+        return pc.split_pattern(pc.replace_substring(normal, WORD_START, f" {WORD_START}"), " ")
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        pre_tokens = self._pre_tokens(texts)
         encoded, trie = pre_tokens.flatten().dictionary_encode(), self._trie
         if len(trie.score) > MAX_TRIE_NODES:
             trie.clear()
