@@ -179,7 +179,8 @@ def _search_shard(shard: pa.Table, batch: pa.Table, k: int, skip_own_id: bool) -
             step = queries[start : start + QUERIES_IN_STEP].astype(exact)
             scores, best, _ = best_in_blocks(blocks, step, k, own if skip_own_id else None)
             real = scores > -np.inf
-            hits.append(np.stack([own[real.nonzero()[0]], best[real], scores[real].astype(np.int64)]))
+            asking = own[real.nonzero()[0]]
+            hits.append(np.stack([asking, best[real], scores[real].astype(np.int64)]))
     return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
 
 

@@ -2,8 +2,8 @@
 
 A word is merged in two flat arrays: its parts, and the rank of the merge at each boundary between
 them. The lowest rank is found by a scan, its boundary is deleted, and the two ranks beside it are
-looked up again. Normalising and splitting into words follow the file's own rules. Tasks remember the
-words they have seen, and nothing is shuffled.
+looked up again. Normalising and splitting into words follow the file's own rules. Tasks remember
+the words they have seen, and nothing is shuffled.
 """
 
 import heapq
@@ -29,7 +29,7 @@ from faultlens.llm.pre_tokens import steps_of, word_splitter
 from faultlens.session import ship_library
 
 NO_MERGE = sys.maxsize
-# Scanning takes time in the square of a word's length, so longer words find their minimum by a heap.
+# Scanning takes time in the square of a word's length, so longer words use a heap.
 SHORT_WORD = 128
 # A memory of encoded strings is emptied when they add up to this length.
 MEMO_CHARACTERS = 4_000_000

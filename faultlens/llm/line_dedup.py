@@ -51,7 +51,7 @@ class LineIndex:
 
 
 class Shard(NamedTuple):
-    """The arrays of one shard. A key's first half picks the shard; its second is its fingerprint."""
+    """The arrays of one shard. A key's first half picks it, and the second is the fingerprint."""
 
     function: PerfectHash
     fingerprints: np.ndarray

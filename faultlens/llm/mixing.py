@@ -36,7 +36,8 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
 
     def weigh(sources: DataFrame) -> DataFrame:
         order = ["unnamed", "source"]
-        sliced = with_range_slices(sources.withColumn("unnamed", F.isnull("source")), order, "slice")
+        marked = sources.withColumn("unnamed", F.isnull("source"))
+        sliced = with_range_slices(marked, order, "slice")
         turn = ((F.col("place") - 1) % len(cycle)).cast("int")
         ranked = with_rank(sliced, "place", order, ["slice"])
         return ranked.select(*sources.columns, F.lit(list(cycle))[turn].alias("weight"))
@@ -50,8 +51,8 @@ def plan_mix(
     """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     A size is a number of words, and the sources share ``budget`` times the size of the corpus by
-    weight. No target is above ``max_epochs`` times its source's size; what that cuts off goes to the
-    other sources by weight, and is left unused only if all are at their limit. The copies of a
+    weight. No target is above ``max_epochs`` times its source's size; the excess goes to the other
+    sources by weight, and is left unused only if all are at their limit. The copies of a
     source's documents miss its target by at most half a document.
 
     Null is a source of its own, and a null text has size 0. A source without words or positive

@@ -87,8 +87,8 @@ def score_documents(
 
     ``labels`` gives some documents a ``quality`` of 1 (good) or 0 (poor). The ranker is fitted on
     a sample of at most ``max_pairs`` pairs of them, and everything else covers all rows. The score
-    rises from 0 to 1 with the strength, and reaches ``PASS_SCORE`` at the ``reject_share`` quantile,
-    from where ``predicted`` is 1. By default, that share is the one that suits the labels best.
+    rises from 0 to 1 with the strength, and reaches ``PASS_SCORE`` at the ``reject_share``
+    quantile, from where ``predicted`` is 1. By default, the labels decide that share.
 
     Only the text decides a score, so equal texts tie, and rows with a null or repeated id are
     scored like any other. A null text counts as empty. Labels that are null, contradict each other
@@ -114,7 +114,7 @@ def keep_good_documents(
 
 
 def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS, seed: int = SEED) -> DataFrame:
-    """At most ``max_pairs`` random pairs of a good document, the ``winner``, and a poor ``loser``."""
+    """At most ``max_pairs`` random pairs of a good ``winner`` and a poor ``loser``."""
     shuffled = _verdicts(labels).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
     per_class = max(max_pairs // PAIRS_PER_DOCUMENT, 1)
     good, poor = (

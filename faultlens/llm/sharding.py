@@ -60,7 +60,7 @@ def _ancestor(bucket: Column, depth: Column | int, wanted_depth: Column | int) -
 
 
 def _split_until_fit(sizes: DataFrame, max_bytes: int, global_depth: int) -> DataFrame:
-    """The final buckets, in ``SHARD_COLUMNS``. A later pass sums only the rows still to be split."""
+    """The final buckets, in ``SHARD_COLUMNS``. Later passes sum only the rows still to split."""
     passes, top, bottom = [], 0, global_depth
     while True:
         bottom = min(bottom + BITS_PER_PASS, HASH_BITS)
@@ -74,7 +74,7 @@ def _split_until_fit(sizes: DataFrame, max_bytes: int, global_depth: int) -> Dat
 
 
 def _buckets(sizes: DataFrame, top: int, bottom: int, max_bytes: int) -> DataFrame:
-    """The final buckets between two depths, and those at the bottom that a further bit ``splits``."""
+    """The final buckets between two depths, and those at the bottom that one more bit splits."""
 
     def totals(n_bytes: str, lowest: str, highest: str) -> list[Column]:
         return [F.sum(n_bytes), F.min(lowest), F.max(highest)]

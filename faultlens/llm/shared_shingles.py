@@ -1,8 +1,8 @@
 """Reducing each document's shingle set to the part that other documents have too.
 
 Most shingles occur in one document only, and can add to no overlap. Finding the others takes a
-count of every shingle in the corpus: postings are shuffled to their shingle's bucket, and the shared
-ones back to their document's. They travel as packed arrays, and the texts stay where they are.
+count of every shingle in the corpus: postings are shuffled to their shingle's bucket, and the
+shared ones back to their document's. They travel as packed arrays, and the texts do not move.
 """
 
 import math
@@ -34,7 +34,7 @@ CANDIDATE_SCHEMA = "id long, n_shingles long, shared array<long>, n_leading int"
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: its ``id``, ``n_shingles`` and, if it has an id and any shingle, the set's ``digest``."""
+    """Per row: ``id``, ``n_shingles`` and, if it has an id and shingles, the set's ``digest``."""
 
     def describe(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, width)
@@ -127,7 +127,8 @@ def _return_shared(bucket: pa.Table, common: pa.Array, buckets: int) -> pa.Table
     """Count a bucket's shingles, and send each that several documents hold to all of them."""
     shingles = batches.unpack(bucket["shingles"], np.int64)
     distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    holders = np.where(_is_common(distinct, common), COMMON_HOLDERS, counts).astype(np.uint32)[which]
+    counts[_is_common(distinct, common)] = COMMON_HOLDERS
+    holders = counts.astype(np.uint32)[which]
     shared = holders > 1
     ids = batches.unpack(bucket["ids"], np.int64)[shared]
     packed = batches.pack_by_bucket(

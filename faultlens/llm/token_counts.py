@@ -91,7 +91,7 @@ class PrefixTrie:
         return node
 
     def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix below ``path``. Of equal scores, that with the longer last piece wins."""
+        """Score the prefix below ``path``. Of equal scores, the longer last piece wins."""
         end, scores, endings = len(path), self.score, self._endings
         before, best, is_known = path[-1], scores[path[-1]] + self._unknown, False
         for start in range(end - 1, -1, -1):

@@ -16,7 +16,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 HTTP_RESPONSE = "application/http;msgtype=response"
 DIGEST_LABEL = "sha1:"
 
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = "\r\n".join(
+    ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: %d", "", ""]
+)
 NO_URL = "about:blank"
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 SPARK_DIGITS = string.digits + string.ascii_uppercase[:22]
@@ -37,7 +39,7 @@ def archive_pages(
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     can_share = F.col("page_id").isNotNull() & (F.length(payload) >= min_revisit_bytes)
-    # SHA-1 names a payload in the archive, but has known collisions and so does not decide equality.
+    # SHA-1 names a payload in the archive, but has known collisions and cannot decide equality.
     rows = pages.select(
         "page_id",
         _target_uri().alias("target_uri"),
@@ -56,7 +58,7 @@ def archive_pages(
 
 
 def list_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """Each record's ``page_id``, payload length and digest, ``record_type`` and ``refers_to``.
 
     A response's length and base32 SHA-1 are computed from the stored payload. A revisit's come from
     its headers, in a scan that inflates no payload; ``refers_to`` is its response's ``page_id``.

@@ -1,4 +1,4 @@
-"""Writing WARC records, and reading them so that a block that nobody wants costs next to nothing."""
+"""Writing WARC records, and reading them so that an unwanted block costs next to nothing."""
 
 import math
 import struct

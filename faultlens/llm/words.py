@@ -49,7 +49,7 @@ def split_words(texts: list[bytes]) -> Words:
 
 
 def shingle_sets(words: Words, width: int) -> ShingleSets:
-    """Each text's distinct runs of ``width`` words. Fewer words make one run, and none make none."""
+    """Each text's distinct runs of ``width`` words. Fewer words make one run, if there are any."""
     # Zeros between the texts fill up the only run of a short text.
     gap = width - 1
     owner, place = ragged(words.counts)

@@ -8,7 +8,8 @@ from tests.support import sorted_rows
 
 
 def vectors_of(spark, rows):
-    return small_frame(spark, rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    schema = "vec_id long, embedding array<double>, label int"
+    return small_frame(spark, rows, schema).repartition(3)
 
 
 @pytest.mark.parametrize("length", [1, 3, 64, 2_000])

@@ -23,4 +23,5 @@ def test_a_tally_counts_copies_and_leaves_out_the_unlinked():
     tally = graph.LinkTally(ids=np.array([40, 30, 20, 10]), copies=np.array([1, 5, 1, 2]))
     tally.add(np.array([0]), np.array([1]))
     tally.add(np.array([3]), np.array([1]))
-    assert tally.to_table().to_pydict() == {"id": [40, 30, 10], "links": [5, 3, 5], "root": [10] * 3}
+    expected = {"id": [40, 30, 10], "links": [5, 3, 5], "root": [10, 10, 10]}
+    assert tally.to_table().to_pydict() == expected

@@ -37,7 +37,8 @@ def trees_of(*groups: list[set[int]]) -> list[list[signature_tree.Level]]:
 
 
 def leaf_pairs(one, other, threshold: Fraction) -> list[tuple[int, int]]:
-    return sorted(p for lot in signature_tree.similar_leaves(one, other, threshold) for p in zip(*lot))
+    lots = signature_tree.similar_leaves(one, other, threshold)
+    return sorted(pair for lot in lots for pair in zip(*lot))
 
 
 @given(st.lists(st.text("aAbé\0 \t\n\x0b\x1c", max_size=40), min_size=1), st.integers(1, 5))

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from faultlens.llm import queries, sharding
 from tests.llm.corpus import ODD_TEXTS, documents, with_columns_named
@@ -34,7 +35,7 @@ def test_each_shard_is_one_file_within_the_limit(spark, tmp_path, without_broadc
     rows = [(n, "x" * (n % 50)) for n in range(400)]
     written = sharding.write_shards(documents(spark, rows), str(tmp_path / "shards"), 1_000)
     assert_same_rows(rows_of(written.select("doc_id", "text")), rows)
-    sizes = dict(written.selectExpr("shard", "length(text) AS n").groupBy("shard").sum("n").collect())
+    sizes = dict(written.groupBy("shard").agg(F.sum(F.length("text"))).collect())
     assert max(sizes.values()) <= 1_000 and len(written.inputFiles()) == len(sizes)
 
 

@@ -33,7 +33,7 @@ def unigram_model(vocabulary) -> bytes:
         return bytes([10, len(fields), *fields])
 
     pieces = [piece("<unk>", 0, UNKNOWN), *(piece(f"<0x{n:02X}>", 0, BYTE) for n in range(256))]
-    pieces += [piece(p, score, NORMAL) for p, score in vocabulary.scores.items() if "▁" not in p[1:]]
+    pieces += [piece(*item, NORMAL) for item in vocabulary.scores.items() if "▁" not in item[0][1:]]
     return b"".join([*pieces, UNIGRAM_WITH_BYTE_FALLBACK, KEEP_EXTRA_SPACES])
 
 

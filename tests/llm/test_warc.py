@@ -35,10 +35,12 @@ def record(number: int, block: bytes, kind: str = "resource", **headers) -> byte
 def expected_listing(pages: list[tuple], min_bytes: int = 0) -> list[tuple]:
     def listed(page_id: int | None, html: str) -> tuple:
         payload = html.encode()
-        last = max((n for n, _, other in pages if n is not None and (other or "") == html), default=0)
+        equal = [n for n, _, other in pages if n is not None and (other or "") == html]
+        last = max(equal, default=None)
         revisit = page_id not in (None, last) and len(payload) >= min_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        return page_id, len(payload), digest, *(("revisit", last) if revisit else ("response", None))
+        role = ("revisit", last) if revisit else ("response", None)
+        return page_id, len(payload), digest, *role
 
     return [listed(page_id, html or "") for page_id, _, html in pages]
 
@@ -67,11 +69,13 @@ def crawl(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("packing", PACKINGS)
 def test_any_block_is_read_back_or_skipped(packing):
-    blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", *map(random.Random(1).randbytes, range(0, 3_000, 37))]
+    noise = map(random.Random(1).randbytes, range(0, 3_000, 37))
+    blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", *noise]
     archive = b"".join(PACKINGS[packing](record(n, block)) for n, block in enumerate(blocks))
     for wanted in (slice(None), slice(1, None, 3)):
         reader, numbers = records.RecordReader(io.BytesIO(archive)), range(len(blocks))[wanted]
-        assert [reader.read_rest() for h in reader if int(h["page-id"]) in numbers] == blocks[wanted]
+        found = [reader.read_rest() for headers in reader if int(headers["page-id"]) in numbers]
+        assert found == blocks[wanted]
     with pytest.raises(records.ArchiveError):
         list(records.RecordReader(io.BytesIO(archive[:-100])))
 
