@@ -10,7 +10,7 @@ import heapq
 import json
 import re
 import struct
-import sys
+from array import array
 from collections.abc import Callable
 from functools import cached_property, partial
 from itertools import pairwise
@@ -28,7 +28,7 @@ from faultlens.llm.batches import as_lists, text_function, utf8
 from faultlens.llm.pre_tokens import steps_of, word_splitter
 from faultlens.session import ship_library
 
-NO_MERGE = sys.maxsize
+NO_MERGE = 1 << 29
 # Scanning takes time in the square of a word's length, so longer words use a heap.
 SHORT_WORD = 128
 # A memory of encoded strings is emptied when they add up to this length.
@@ -78,21 +78,22 @@ class Merges:
         return parts
 
     def by_heap(self, word: list[int]) -> list[int]:
-        parts = [None, *word, None]
-        before, after = list(range(-1, len(parts))), list(range(1, len(parts) + 1))
+        """Parts are linked to their neighbours. A heap entry is rank and place in one number."""
+        parts, size = [None, *word, None], len(word) + 2
+        before, after = array("q", range(-1, size)), array("q", range(1, size + 1))
 
-        def rank_after(at: int) -> int:
-            return self._rank.get((parts[at], parts[after[at]]), NO_MERGE)
+        def entry_at(at: int) -> int:
+            return self._rank.get((parts[at], parts[after[at]]), NO_MERGE) * size + at
 
-        heap = sorted((rank_after(at), at) for at in range(len(parts) - 1))
-        while heap[0][0] != NO_MERGE:
-            rank, at = heapq.heappop(heap)
-            if rank == rank_after(at):
+        heap = sorted(map(entry_at, range(size - 1)))
+        while (entry := heapq.heappop(heap)) < NO_MERGE * size:
+            rank, at = divmod(entry, size)
+            if entry == entry_at(at):
                 gone = after[at]
                 parts[at], parts[gone] = self._merged[rank], None
                 after[at], before[after[gone]] = after[gone], at
                 for neighbour in (before[at], at):
-                    heapq.heappush(heap, (rank_after(neighbour), neighbour))
+                    heapq.heappush(heap, entry_at(neighbour))
         return [part for part in parts if part is not None]
 
 

@@ -28,6 +28,8 @@ WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 # A trie that has grown beyond this is started anew, which costs time and changes no count.
 MAX_TRIE_NODES = 1_200_000
+# Longer prefixes are hardly ever shared. They are scored alike, but their edges are not kept.
+SHARED_DEPTH = 256
 CODE_POINT_BITS = 21
 
 
@@ -86,7 +88,9 @@ class PrefixTrie:
             path.append(node)
             edge = node << CODE_POINT_BITS | ord(character)
             if (node := children.get(edge)) is None:
-                node = children[edge] = self._add_node(pre_token, path)
+                node = self._add_node(pre_token, path)
+                if len(path) <= SHARED_DEPTH:
+                    children[edge] = node
         self._terminals[pre_token] = node
         return node
 
