@@ -16,7 +16,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.domain import SEED
 from faultlens.llm import batches
 from faultlens.llm.words import ShingleSets, mix, shingle_sets, split_words
 
@@ -100,7 +99,8 @@ def _common_shingles(docs: DataFrame, width: int) -> pa.Array:
         return batches.as_lists(sets.hashes.view(np.int64), sets.sizes)
 
     shingles = batches.text_function(docs.sparkSession, listed, "array<long>")
-    sample = docs.sample(COMMON_SAMPLE_FRACTION, seed=SEED)
+    # Unlike ``sample``, a filter moves ahead of any join that the documents come from.
+    sample = docs.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < COMMON_SAMPLE_FRACTION)
     counts = sample.select(F.explode_outer(shingles("text")).alias("shingle")).groupBy("shingle")
     frequent = counts.agg(F.count("shingle").alias("n")).where(F.col("n") >= COMMON_SAMPLE_HOLDERS)
     commonest = frequent.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
