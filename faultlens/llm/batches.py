@@ -11,11 +11,24 @@ from pyspark.sql import functions as F
 
 from faultlens.session import ship_library
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
 SLICE_BYTES = 1 << 21
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Let Python tasks import the library, and hand them texts in small batches.
+
+    Spark's default batch is held several times over, outside the heap of the JVM and in Python. A
+    size that the session has chosen itself is left alone.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows, each with at most ``limit`` bytes before its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
@@ -35,7 +48,7 @@ def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function that hands its texts to ``compute`` slice by slice."""
-    ship_library(spark)
+    prepare_text_tasks(spark)
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultlens.llm.batches import runs, sliced_batches, text_slices, utf8
+from faultlens.llm.batches import prepare_text_tasks, runs, sliced_batches, text_slices, utf8
 from faultlens.llm.frames import unused_name, with_pieces
 from faultlens.llm.perfect_hash import PerfectHash
-from faultlens.session import materialize, ship_library
+from faultlens.session import materialize
 
 KEYS_PER_SHARD = 1 << 16
 # At 20.5 bytes a key, the largest index that is broadcast takes 86 MB.
@@ -187,7 +187,7 @@ def _with_probes_routed(
 
 def _line_keys(docs: DataFrame, min_length: int) -> DataFrame:
     """A row per line that is long enough, with ``line_no``, ``high`` and ``low`` for the text."""
-    ship_library(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):

@@ -20,7 +20,8 @@ from faultlens.llm import batches
 from faultlens.llm.words import ShingleSets, mix, shingle_sets, split_words
 
 POSTINGS_PER_BUCKET = 1 << 20
-POSTING_SLICE_BYTES = 1 << 22
+# A whole batch is posted at once, so that each bucket gets few and large rows.
+POSTING_SLICE_BYTES = batches.BATCH_BYTES * 3 // 2
 
 # A shingle that many documents of a sample have is *common*: its postings are spread over all
 # buckets. The sample decides only where postings go and how they are ordered, never a result.
