@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def unused_name(df: DataFrame, stem: str, *others: DataFrame) -> str:
+    """A name for a working column that no column of ``df`` or of the ``others`` has."""
+    taken = {column.lower() for frame in (df, *others) for column in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given fields."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlens.functions.shaping import unused_name
 from faultlens.session import materialize, shuffle_partitions
 
 # Salting the 1,000 commonest keys leaves no unsalted key with over a thousandth of the rows.
@@ -37,9 +38,10 @@ def lookup(
     pieces = _pieces_per_key(facts, key)
     if pieces is None:
         return facts.join(table, key, how)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
+    salt = unused_name(facts, "salt", table)
+    dealt = facts.withColumn(salt, F.pmod(F.hash(spread_by), pieces))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [*key, salt], how).drop(salt)
 
 
 def mark_known(facts: DataFrame, keys: DataFrame, on: str, spread_by: str, flag: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_salting_changes_no_result(spark, skewed_facts, how, without_broadcast):
     assert sorted(rows_of(salted)) == sorted(rows_of(skewed_facts.join(table, "key", how)))
 
 
+def test_the_salt_replaces_no_column_of_either_side(spark, skewed_facts, without_broadcast):
+    facts = skewed_facts.withColumn("_salt", F.lit("fact"))
+    table = spark.range(20_000).selectExpr("id AS key", "'table' AS _SALT_")
+    joined = joins.lookup(facts, table, "key", "id")
+    assert joined.columns == ["key", "id", "_salt", "_SALT_"]
+    assert rows_of(joined.groupBy("_salt", "_SALT_").count()) == [("fact", "table", 90_000)]
+
+
 def test_known_keys_are_marked_without_shuffling_the_facts(spark, skewed_facts):
     keys = spark.range(2, 3_000_000).toDF("key")
     marked = joins.mark_known(skewed_facts, keys, "key", "id", "known").where("NOT known")
