@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.domain import SEED
-from faultlens.functions.shaping import total
-from faultlens.llm.frames import unused_name
+from faultlens.functions.shaping import total, unused_name
 from faultlens.operators.joins import lookup
 from faultlens.operators.ordering import with_range_slices, with_rank, with_totals_before
 from faultlens.session import materialize

@@ -57,7 +57,7 @@ def test_odd_rows_are_mixed_as_planned_however_they_are_partitioned(spark, witho
     rows = [(n, "word " * (n % 40), names[n % len(names)]) for n in range(400)]
     rows += [(None, text, "big") for text in ODD_TEXTS] + rows[:30]
     rows += [(500, None, "wordless"), (501, "long " * 100_000, "big")]
-    extra, weigh = ("size", "_key", "rule", "a.b"), mixing.cyclic_weights([1, 2, 3])
+    extra, weigh = ("size", "_key", "_salt", "rule", "a.b"), mixing.cyclic_weights([1, 2, 3])
     docs = with_columns_named(corpus(spark, rows), *extra)
     plan, mixed = mixing.plan_mix(docs, weigh), mixing.mix(docs.repartition(5), weigh)
     assert_follows_cycle(plan)
