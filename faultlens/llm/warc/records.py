@@ -1,6 +1,7 @@
 """Writing WARC records, and reading them so that an unwanted block costs next to nothing."""
 
 import math
+import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
@@ -8,6 +9,8 @@ from typing import BinaryIO
 
 VERSION = "WARC/1.1"
 BLANK_LINE = b"\r\n\r\n"
+# Archives hold HTTP as it was sent, and some servers end their lines with a bare line feed.
+HEAD_END = re.compile(rb"\n\r?\n")
 READ_AHEAD = 512
 SKIP_STEP = 1 << 20
 MAX_HEADER_BYTES = 1 << 24
@@ -45,8 +48,8 @@ def parse_head(head: bytes) -> tuple[str, dict[str, str]]:
 
     Folded lines are joined, and so are the values of a repeated field.
     """
-    text = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    first, *lines = text.strip("\r\n").split("\r\n")
+    text = head.decode(errors="replace").replace("\r\n", "\n")
+    first, *lines = text.replace("\n ", " ").replace("\n\t", " ").strip("\n").split("\n")
     fields: dict[str, str] = {}
     for line in lines:
         name, _, value = line.partition(":")
@@ -58,7 +61,8 @@ def parse_head(head: bytes) -> tuple[str, dict[str, str]]:
 class RecordReader:
     """Steps through the headers of a plain or gzipped archive.
 
-    After each step the record's block can be read, in part or whole. The rest of it is skipped.
+    After each step the record's block can be read, in part or whole. The rest of it is skipped, and
+    so are surplus blank lines between records.
     """
 
     def __init__(self, file: BinaryIO):
@@ -67,7 +71,9 @@ class RecordReader:
         self._buffer, self._block_left = b"", 0
 
     def __iter__(self) -> Iterator[dict[str, str]]:
-        while (head := self._through_blank_line(MAX_HEADER_BYTES)).strip():
+        while head := self._through_blank_line(MAX_HEADER_BYTES):
+            if head.isspace():
+                continue
             version, headers = parse_head(head)
             if not version.startswith("WARC/") or not headers.get("content-length", "").isdecimal():
                 raise ArchiveError(f"expected a WARC header, found {head[:40]!r}")
@@ -92,11 +98,11 @@ class RecordReader:
         return b"".join(parts)
 
     def _through_blank_line(self, limit: int) -> bytes:
-        while (found := self._buffer.find(BLANK_LINE, 0, limit)) < 0 and len(self._buffer) < limit:
+        while not (found := HEAD_END.search(self._buffer, 0, limit)) and len(self._buffer) < limit:
             if not (more := self._source.read(max(READ_AHEAD, len(self._buffer)))):
                 break
             self._buffer += more
-        return self._take(limit if found < 0 else found + len(BLANK_LINE))
+        return self._take(found.end() if found else limit)
 
     def _take(self, size: int) -> bytes:
         taken, self._buffer = self._buffer[:size], self._buffer[size:]

@@ -204,7 +204,7 @@ class WarcReader(api.DataSourceReader):
                     continue
                 row = {name: _header_value(headers, name) for name in from_headers}
                 row |= {"headers": headers, "file": path}
-                if needs_block and headers.get("content-type", "").startswith("application/http"):
+                if needs_block and _holds_http(headers):
                     status_line, row["http_headers"] = records.parse_head(reader.read_head())
                     row["http_status"] = _integer(status_line.partition(" ")[2][:3])
                 if "payload" in names:
@@ -284,6 +284,10 @@ def _integer(text: str | None) -> int | None:
     return number if -(2**63) <= number < 2**63 else None
 
 
+def _holds_http(headers: dict[str, str]) -> bool:
+    return headers.get("content-type", "").lower().startswith("application/http")
+
+
 def _header_value(headers: dict[str, str], column: str) -> str | int | None:
     value = headers.get(HEADER_OF[column].lower())
     return _integer(value) if column in INTEGER_COLUMNS else value

@@ -86,6 +86,29 @@ def test_unwanted_payloads_are_not_even_fetched(packing):
     assert len(list(records.RecordReader(file))) == 10 and file.bytes_read < 10_000
 
 
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_surplus_blank_lines_do_not_end_an_archive(packing):
+    archive = b"".join(PACKINGS[packing](record(n, b"x") + b"\r\n" * n) for n in range(6))
+    found = [int(headers["page-id"]) for headers in records.RecordReader(io.BytesIO(archive))]
+    assert found == list(range(6))
+
+
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+@pytest.mark.parametrize("content_type", ["application/http", "Application/HTTP; msgtype=response"])
+def test_the_payload_starts_after_the_http_head_however_its_lines_end(
+    tmp_path, line_end, content_type
+):
+    body = b"\nfirst\r\n\r\nsecond\n\n"
+    message = line_end.join([b"HTTP/1.0 200 OK", b"Server: old", b" and odd", b"", body])
+    archive = tmp_path / "made-up.warc"
+    archive.write_bytes(record(1, message, "response", **{"Content-Type": content_type}))
+    reader = source.WarcReader(str(archive), source.SCHEMA, 10**6, min_partitions=1)
+    (batch,) = reader.read(reader.partitions()[0])
+    assert batch.select(source.BLOCK_COLUMNS).to_pylist() == [
+        {"http_status": 200, "http_headers": [("server", "old and odd")], "payload": body}
+    ]
+
+
 def test_files_are_packed_into_partitions_by_size(crawl):
     def planned(partition_bytes: int) -> list[int]:
         reader = source.WarcReader(crawl, source.SCHEMA, partition_bytes, min_partitions=1)
