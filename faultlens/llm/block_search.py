@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.llm.batches import as_lists, flattened, ragged
-from faultlens.llm.vectors import is_finite
+from faultlens.llm.vectors import TASKS_PER_CORE, is_finite, part_size
 from faultlens.session import materialize, ship_library
 
 BLOCK_SIZE = 32
-SHARD_SIZE = 8_192
-QUERIES_PER_TASK = 4_096
+# Shards and batches of queries are measured in weights, so longer vectors need no more memory.
+SMALLEST_SHARD = 1 << 19
+LARGEST_SHARD = 1 << 22
+LARGEST_BATCH = 1 << 21
 # So many queries step through their blocks side by side, which keeps the work in the CPU's cache.
 QUERIES_IN_STEP = 128
 
@@ -51,15 +53,20 @@ def quantized(embedding: Column | str, scale: int = 256) -> Column:
 
 
 def build_index(
-    vectors: DataFrame, block_size: int = BLOCK_SIZE, shard_size: int = SHARD_SIZE
+    vectors: DataFrame, block_size: int = BLOCK_SIZE, shard_size: int | None = None
 ) -> DataFrame:
     """Index the integer ``weights`` of every ``vec_id``, as one stored row per block.
 
     Rows whose id or weights are null, or hold a null, take no part. An id that is repeated counts
     once, with its lowest weights. A vector has weight 0 in the dimensions that it lacks.
+
+    A shard holds about ``shard_size`` vectors. By default it grows with the table, up to a bound.
     """
     ship_library(vectors.sparkSession)
-    shards = max(math.ceil(vectors.count() / shard_size), 1)
+    count, terms = _shape(vectors)
+    tasks = TASKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    fitting = part_size(count * terms, tasks, SMALLEST_SHARD, LARGEST_SHARD) // terms
+    shards = _parts(count, shard_size or max(fitting, block_size))
     id_range = F.call_function("div", F.col("vec_id"), F.lit(block_size))
     dealt = _usable(vectors).withColumn("shard", F.pmod(F.hash(id_range), F.lit(shards)))
     return materialize(
@@ -72,19 +79,22 @@ def search(
     queries: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    queries_per_task: int = QUERIES_PER_TASK,
+    queries_per_task: int | None = None,
 ) -> DataFrame:
     """The ``k`` highest scores of each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries have the columns and rules of ``build_index``. Ties go to the smaller ``vec_id``, and a
     score beyond 64 bits counts as the nearest that fits. A task searches one shard for one batch of
-    queries, and passes on only ``k`` rows for each.
+    queries, and passes on only ``k`` rows for each. The index is shuffled once per batch, so by
+    default a batch is as large as a task can hold.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_library(index.sparkSession)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    batches = max(math.ceil(queries.count() / queries_per_task), 1)
+    last_shard, indexed = index.agg(F.max("shard"), F.max(F.array_size("maxima"))).first()
+    shards = (last_shard or 0) + 1
+    count, terms = _shape(queries)
+    batches = _parts(count, queries_per_task or max(LARGEST_BATCH // max(terms, indexed or 0), 1))
     asked = _usable(queries).withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(batches)))
     found = (
         _once_per(index, "batch", batches)
@@ -142,6 +152,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _shape(vectors: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the number of terms in the longest, which is at least 1."""
+    count, terms = vectors.agg(F.count("*"), F.max(F.array_size("weights"))).first()
+    return count, terms or 1
+
+
+def _parts(count: int, size: int) -> int:
+    return max(math.ceil(count / size), 1)
+
+
 def _once_per(df: DataFrame, name: str, count: int) -> DataFrame:
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
 

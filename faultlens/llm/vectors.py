@@ -1,10 +1,22 @@
-"""Column expressions on embeddings."""
+"""What the operators on embeddings share."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks differ in length, so it takes several for each core to keep all cores busy.
+TASKS_PER_CORE = 4
+
+
+def part_size(total: int, parts: float, smallest: int, largest: int) -> int:
+    """An even share of ``total`` for each of the ``parts``, kept within two bounds.
+
+    Where every part has to meet every other, each vector is shuffled once per part. Parts should
+    therefore be as few as keep the cluster busy, until they are as large as a task can hold.
+    """
+    return min(max(math.ceil(total / parts), smallest), largest)
+
 
 def is_finite(embedding: Column | str) -> Column:
     """Whether there is a vector and all its components are finite numbers; never null."""

@@ -46,6 +46,24 @@ def test_tables_with_next_to_nothing_are_searched(spark, rows):
     assert search_all(vectors_of(spark, rows), 3) == brute_force(dict(rows), 3)
 
 
+@pytest.mark.parametrize("terms, parts", [(4, 1), (64, 10)])
+def test_longer_vectors_are_cut_into_more_shards_and_batches(spark, monkeypatch, terms, parts):
+    for bound in ("SMALLEST_SHARD", "LARGEST_SHARD", "LARGEST_BATCH"):
+        monkeypatch.setattr(block_search, bound, 1_280)
+    repeats, once_per = {}, block_search._once_per
+
+    def counting(df, name, count):
+        repeats[name] = count
+        return once_per(df, name, count)
+
+    monkeypatch.setattr(block_search, "_once_per", counting)
+    weights = dict(enumerate(np.random.default_rng(1).integers(-9, 9, (200, terms)).tolist()))
+    vectors = vectors_of(spark, weights.items())
+    found = block_search.search(block_search.build_index(vectors, block_size=2), vectors, 3, True)
+    assert sorted_rows(found) == brute_force(weights, 3)
+    assert repeats == {"shard": parts, "batch": parts}
+
+
 def test_components_are_floored_and_must_be_finite(spark):
     embeddings = [[0.5, -0.001], None, [1.0, None], [float("nan")], [float("-inf")], [3e38]]
     rows = small_frame(spark, zip(embeddings), "embedding array<float>")
