@@ -5,11 +5,13 @@ out is its ``error``. By Cauchy-Schwarz, the product of two stored vectors is wi
 ``error_u + (1 + error_u) * error_v`` of their cosine. Only the pairs that could reach the threshold
 by this bound are recomputed in double precision, so none is missed.
 
-A label's vectors are cut into blocks, and a task multiplies one pair of blocks. The arithmetic
-grows with the square of a label's size, while the memory of a task and the rows it emits do not.
+A label's vectors are cut into blocks, and a task multiplies one pair of blocks, tile by tile. The
+arithmetic grows with the square of a label's size, while the memory of a task and the rows it emits
+are bounded. Blocks grow with the label up to that bound, and until then the shuffle is linear.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,10 +23,14 @@ from pyspark.sql import functions as F
 from faultlens.llm import graph
 from faultlens.llm.batches import flattened
 from faultlens.llm.frames import with_pieces
-from faultlens.llm.vectors import is_finite
+from faultlens.llm.vectors import TASKS_PER_CORE, is_finite, part_size
 from faultlens.session import materialize, ship_library
 
-COMPONENTS_PER_BLOCK = 1 << 20
+COMPARED_WITHIN = ["label", "length"]
+# Blocks are measured in components. Only those of one tile are held in double precision.
+SMALLEST_BLOCK = 1 << 20
+LARGEST_BLOCK = 1 << 23
+COMPONENTS_AT_ONCE = 1 << 20
 TILE_ROWS = 512
 LARGEST_CODE = 127
 # Covers the rounding of the single-precision steps that evaluate the bound.
@@ -59,8 +65,15 @@ class Quantized(NamedTuple):
         return estimate + (error + ROUNDING_SLACK) + (1 + error) * other.error
 
 
+class _Strip(NamedTuple):
+    """One side of a tile: some rows of a block, and their codes."""
+
+    rows: np.ndarray
+    quantized: Quantized
+
+
 def near_duplicates(
-    vectors: DataFrame, threshold: float = 0.98, components_per_block: int = COMPONENTS_PER_BLOCK
+    vectors: DataFrame, threshold: float = 0.98, components_per_block: int | None = None
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -88,7 +101,7 @@ def near_duplicates(
     distinct = materialize(graph.originals(rows, "label", "embedding"))
     tallies = (
         _in_block_pairs(distinct.drop("digest"), components_per_block)
-        .groupBy("label", "length", "first_piece", "second_piece")
+        .groupBy(*COMPARED_WITHIN, "first_piece", "second_piece")
         .applyInArrow(lambda pair: _link_blocks(pair, threshold), graph.TALLY_SCHEMA)
     )
     return graph.with_classes(rows, distinct, tallies).select(
@@ -99,10 +112,19 @@ def near_duplicates(
     )
 
 
-def _in_block_pairs(vectors: DataFrame, components_per_block: int) -> DataFrame:
+def _block_size(vectors: DataFrame) -> int:
+    """So many components that the largest label's pairs of blocks keep the cluster busy."""
+    labels = vectors.groupBy(*COMPARED_WITHIN).agg(F.sum("length").alias("components"))
+    largest = labels.agg(F.max("components")).first()[0] or 0
+    tasks = TASKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    return part_size(largest, math.sqrt(2 * tasks), SMALLEST_BLOCK, LARGEST_BLOCK)
+
+
+def _in_block_pairs(vectors: DataFrame, components_per_block: int | None) -> DataFrame:
     """Each vector once for every block that its own has to meet, itself included."""
     sized = vectors.withColumn("length", F.size("embedding"))
-    dealt = with_pieces(sized, ["label", "length"], "id", components_per_block, F.col("length"))
+    limit = components_per_block or _block_size(sized)
+    dealt = with_pieces(sized, COMPARED_WITHIN, "id", limit, F.col("length"))
     other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     return dealt.withColumn("other", other).withColumns(
         {"first_piece": F.least("piece", "other"), "second_piece": F.greatest("piece", "other")}
@@ -110,32 +132,43 @@ def _in_block_pairs(vectors: DataFrame, components_per_block: int) -> DataFrame:
 
 
 def _link_blocks(pair: pa.Table, threshold: float) -> pa.Table:
-    vectors = flattened(pair["embedding"])[0].astype(np.float64).reshape(pair.num_rows, -1)
-    # Scaling by a power of two changes no cosine, and keeps the squares within range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    norms, quantized = np.linalg.norm(vectors, axis=1), Quantized.of(vectors)
+    vectors = flattened(pair["embedding"])[0].reshape(pair.num_rows, -1)
     tally = graph.LinkTally(pair["id"].to_numpy(), pair["copies"].to_numpy())
-    pairs_at_once = max(COMPONENTS_PER_BLOCK // vectors.shape[1], 1)
-    for rows, columns in _tiles(pair):
-        possible = quantized.take(rows).cosine_ceiling(quantized.take(columns)) >= threshold
-        at_row, at_column = np.nonzero(np.triu(possible, 1) if rows is columns else possible)
-        for start in range(0, len(at_row), pairs_at_once):
-            some = slice(start, start + pairs_at_once)
-            left, right = rows[at_row[some]], columns[at_column[some]]
-            product = np.einsum("ij,ij->i", vectors[left], vectors[right])
-            linked = product / (norms[left] * norms[right]) >= threshold
-            tally.add(left[linked], right[linked])
+    for one, other in _tiles(pair, vectors):
+        possible = one.quantized.cosine_ceiling(other.quantized) >= threshold
+        if possible.any():
+            left, right = np.nonzero(np.triu(possible, 1) if one is other else possible)
+            linked = _cosines(vectors[one.rows], left, vectors[other.rows], right) >= threshold
+            tally.add(one.rows[left[linked]], other.rows[right[linked]])
     return tally.to_table()
 
 
-def _tiles(pair: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tiles of row numbers that cover the pairs across two blocks, or those within a single one."""
+def _tiles(pair: pa.Table, vectors: np.ndarray) -> Iterator[tuple[_Strip, _Strip]]:
+    """Pairs of strips that cover the pairs across two blocks, or those within a single one."""
+    height = min(max(COMPONENTS_AT_ONCE // vectors.shape[1], 1), TILE_ROWS)
 
-    def strips(piece: int) -> list[np.ndarray]:
-        rows = np.flatnonzero(pair["piece"].to_numpy() == piece)
-        return [rows[start : start + TILE_ROWS] for start in range(0, len(rows), TILE_ROWS)]
+    def strips(piece: int) -> list[_Strip]:
+        block = np.flatnonzero(pair["piece"].to_numpy() == piece)
+        cut = (block[start : start + height] for start in range(0, len(block), height))
+        return [_Strip(rows, Quantized.of(_in_double(vectors[rows]))) for rows in cut]
 
     first, second = pair["first_piece"][0].as_py(), pair["second_piece"][0].as_py()
     if first == second:
         return itertools.combinations_with_replacement(strips(first), 2)
     return itertools.product(strips(first), strips(second))
+
+
+def _cosines(one: np.ndarray, left: np.ndarray, other: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each ``left`` row of one strip and ``right`` row of the other, in full."""
+    one, other, products = _in_double(one), _in_double(other), np.empty(len(left))
+    pairs_at_once = max(COMPONENTS_AT_ONCE // one.shape[1], 1)
+    for start in range(0, len(left), pairs_at_once):
+        some = slice(start, start + pairs_at_once)
+        products[some] = np.einsum("ij,ij->i", one[left[some]], other[right[some]])
+    return products / (np.linalg.norm(one, axis=1)[left] * np.linalg.norm(other, axis=1)[right])
+
+
+def _in_double(vectors: np.ndarray) -> np.ndarray:
+    """Scaling by a power of two changes no cosine, and keeps the squares within range."""
+    vectors = vectors.astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

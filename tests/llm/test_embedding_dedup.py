@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from faultlens.llm import embedding_dedup
 from faultlens.llm.embedding_dedup import Quantized, near_duplicates
 from faultlens.session import small_frame
 from tests.llm.corpus import classes, with_columns_named
@@ -33,6 +34,28 @@ def test_links_around_the_threshold_are_exact_across_blocks(spark):
     assert sorted_rows(found) == [(n, *own, n == own[1]) for n, own in expected.items()]
 
 
+def test_blocks_grow_with_a_label_until_they_reach_their_bound(spark, monkeypatch):
+    def blocks(count: int) -> int:
+        vectors = spark.range(count).selectExpr("id", "1 AS label", "array(1.0, id) AS embedding")
+        return embedding_dedup._in_block_pairs(vectors, None).count() // count
+
+    monkeypatch.setattr(embedding_dedup, "SMALLEST_BLOCK", 10)
+    assert blocks(5_000) == blocks(50_000) > 1
+    monkeypatch.setattr(embedding_dedup, "LARGEST_BLOCK", 100)
+    assert blocks(5_000) == 100
+
+
+def test_links_are_exact_across_the_tiles_of_a_block(spark):
+    random, count = np.random.default_rng(2), 2 * embedding_dedup.TILE_ROWS + 76
+    centres = random.normal(size=(200, 16))[np.arange(count) % 200]
+    vectors = centres + random.normal(0, 0.14, (count, 16))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = np.argwhere(units @ units.T >= 0.98).tolist()
+    expected = classes(range(count), {(a, b) for a, b in near if a != b})
+    found = near_duplicates(vectors_of(spark, [(*row, 1) for row in enumerate(vectors.tolist())]))
+    assert sorted_rows(found) == [(n, *own, n == own[1]) for n, own in expected.items()]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_are_one(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     alone = [(n, vector, 1) for n, vector in enumerate(unusable)]
