@@ -64,6 +64,10 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(bytearray(text, "utf-32-le"), "<i4")
+
+
 def runs(values: np.ndarray) -> list[slice]:
     """The ranges in which an array repeats one value."""
     edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]

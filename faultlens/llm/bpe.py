@@ -1,17 +1,12 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
-A word is merged in two flat arrays: its parts, and the rank of the merge at each boundary between
-them. The lowest rank is found by a scan, its boundary is deleted, and the two ranks beside it are
-looked up again. Normalising and splitting into words follow the file's own rules. Tasks remember
-the words they have seen, and nothing is shuffled.
+Normalising and splitting into words follow the file's own rules. The words that are new in a slice
+of texts are merged together, in the rank arrays of ``merges``. Tasks remember what they have
+encoded, and nothing is shuffled.
 """
 
-import heapq
 import json
 import re
-import struct
-from array import array
-from collections.abc import Callable
 from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
@@ -25,14 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from faultlens.llm.batches import as_lists, text_function, utf8
+from faultlens.llm.merges import Merges
 from faultlens.llm.pre_tokens import steps_of, word_splitter
 from faultlens.session import ship_library
 
-NO_MERGE = 1 << 29
-# Scanning takes time in the square of a word's length, so longer words use a heap.
-SHORT_WORD = 128
-# A memory of encoded strings is emptied when they add up to this length.
+# The memory of encoded spans is emptied when they add up to this length.
 MEMO_CHARACTERS = 4_000_000
+SPANS_AT_ONCE = 1 << 14
 # White space and the run of other characters after it. No word reaches across two such spans. The
 # four information separators are white space to Python alone.
 SPAN = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
@@ -48,55 +42,6 @@ UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 STEPS_AT_ENDS = ("Prepend", "Strip", "Metaspace")
 
 
-class Merges:
-    """The ranked merges of a vocabulary, applied to the token ids of one word at a time."""
-
-    def __init__(self, model: dict):
-        vocabulary = self._vocabulary = model["vocab"]
-        self._word_end = model["end_of_word_suffix"] or ""
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._rank = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self._merged = [vocabulary[a + b] for a, b in pairs]
-
-    def encode_word(self, word: str) -> bytes:
-        """Merge until no neighbours can: the lowest rank first, and of equal ones the leftmost."""
-        symbols = map(self._vocabulary.get, (*word[:-1], word[-1] + self._word_end))
-        parts = [symbol for symbol in symbols if symbol is not None]
-        return _packed(self.by_scan(parts) if len(parts) <= SHORT_WORD else self.by_heap(parts))
-
-    def by_scan(self, parts: list[int]) -> list[int]:
-        rank_of = self._rank.get
-        ranks = [rank_of(pair, NO_MERGE) for pair in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != NO_MERGE:
-            at = ranks.index(lowest)
-            part = parts[at] = self._merged[lowest]
-            del parts[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], part), NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((part, parts[at + 1]), NO_MERGE)
-        return parts
-
-    def by_heap(self, word: list[int]) -> list[int]:
-        """Parts are linked to their neighbours. A heap entry is rank and place in one number."""
-        parts, size = [None, *word, None], len(word) + 2
-        before, after = array("q", range(-1, size)), array("q", range(1, size + 1))
-
-        def entry_at(at: int) -> int:
-            return self._rank.get((parts[at], parts[after[at]]), NO_MERGE) * size + at
-
-        heap = sorted(map(entry_at, range(size - 1)))
-        while (entry := heapq.heappop(heap)) < NO_MERGE * size:
-            rank, at = divmod(entry, size)
-            if entry == entry_at(at):
-                gone = after[at]
-                parts[at], parts[gone] = self._merged[rank], None
-                after[at], before[after[gone]] = after[gone], at
-                for neighbour in (before[at], at):
-                    heapq.heappush(heap, entry_at(neighbour))
-        return [part for part in parts if part is not None]
-
-
 class Codec:
     """Encodes and decodes within one process. Ids are packed as little-endian 32-bit integers."""
 
@@ -104,21 +49,21 @@ class Codec:
         parsed, rules = json.loads(definition), Tokenizer.from_str(definition)
         _check_supported(parsed)
         self.merges, self._decoder = Merges(parsed["model"]), rules.decoder
-        self._added = {token["content"]: _packed([token["id"]]) for token in parsed["added_tokens"]}
+        self._added = {t["content"]: t["id"].to_bytes(4, "little") for t in parsed["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._tokens = pa.array(map(rules.id_to_token, range(max(rules.get_vocab().values()) + 1)))
-        split, words = word_splitter(rules, parsed), _Memo(self.merges.encode_word)
-        self._spans = _Memo(lambda span: b"".join([words[word] for word in split(span)]))
-
-    def encode(self, text: str) -> bytes:
-        pieces = []
-        for place, part in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                pieces.append(self._added[part])
-            else:
-                pieces += map(self._spans.__getitem__, SPAN.findall(part))
-        return b"".join(pieces)
+        self._split = word_splitter(rules, parsed)
+        self._forget()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if self._known_characters > MEMO_CHARACTERS:
+            self._forget()
+        spans = list(map(self._spans, texts))
+        new = list(set().union(*spans).difference(self._known))
+        for start in range(0, len(new), SPANS_AT_ONCE):
+            self._learn(new[start : start + SPANS_AT_ONCE])
+        return [b"".join(map(self._known.__getitem__, own)) for own in spans]
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids = np.asarray(pc.list_flatten(id_lists).fill_null(-1))
@@ -129,6 +74,24 @@ class Codec:
             return pc.binary_join(lists, " ")
         return pa.array([self._decoder.decode(own) for own in lists.to_pylist()], pa.string())
 
+    def _spans(self, text: str) -> list[str]:
+        """An added token is a span of its own, and is known from the start."""
+        spans = []
+        for place, part in enumerate(self._added_pattern.split(text)):
+            spans += [part] if place % 2 else SPAN.findall(part)
+        return spans
+
+    def _learn(self, spans: list[str]) -> None:
+        spans, words, ends = self._split(spans)
+        ids, word_edges = self.merges.encode(words)
+        packed, edges = ids.astype("<u4").tobytes(), word_edges[[0, *ends]]
+        each = [packed[start:end] for start, end in pairwise((4 * edges).tolist())]
+        self._known.update(zip(spans, each))
+        self._known_characters += sum(map(len, spans))
+
+    def _forget(self) -> None:
+        self._known, self._known_characters = dict(self._added), 0
+
 
 class BpeTokenizer:
     """Column functions that give what the ``tokenizers`` library gives with the same file.
@@ -187,22 +150,7 @@ class _InTask:
         return pa.StructArray.from_arrays(fields, ["token_ids", "decoded_text"])
 
     def _packed_ids(self, texts: pa.Array) -> list[bytes]:
-        return [self.codec.encode(text.decode(errors="replace")) for text in utf8(texts)]
-
-
-class _Memo(dict):
-    """The results of a function by its argument, computed on first use."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute, self._characters = compute, 0
-
-    def __missing__(self, key: str) -> bytes:
-        if self._characters > MEMO_CHARACTERS:
-            self.clear()
-            self._characters = 0
-        self._characters += len(key)
-        value = self[key] = self._compute(key)
-        return value
+        return self.codec.encode([text.decode(errors="replace") for text in utf8(texts)])
 
 
 def _check_supported(definition: dict) -> None:
@@ -217,9 +165,5 @@ def _check_supported(definition: dict) -> None:
         raise ValueError(f"unsupported tokenizer options: {', '.join(used)}")
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _as_id_lists(encoded: list[bytes]) -> pa.Array:
     return as_lists(np.frombuffer(b"".join(encoded), "<i4"), [len(ids) // 4 for ids in encoded])

@@ -3,7 +3,9 @@
 import re
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -12,21 +14,34 @@ from tokenizers.pre_tokenizers import ByteLevel
 # alike, and NFC leaves them as they are.
 LATIN_END = 0x250
 LATIN = re.compile(rf"[\t\n\r -~\xa1-{chr(LATIN_END - 1)}]*")
+# White space that no Latin text holds, and so can separate them.
+TEXT_END = "\v"
 
 
-def word_splitter(rules: Tokenizer, definition: dict) -> Callable[[str], list[str]]:
-    """A function from a text to its words, spelled in the byte alphabet of the vocabulary.
+class SplitTexts(NamedTuple):
+    """Texts, their words end to end, and how many words there are up to the end of each text."""
 
-    The ``tokenizers`` library applies the rules. A call to it is slow, though, so Latin text is
-    handled in Python where the rules are simple enough.
+    texts: list[str]
+    words: list[str]
+    ends: list[int]
+
+
+def word_splitter(rules: Tokenizer, definition: dict) -> Callable[[list[str]], SplitTexts]:
+    """A function from distinct texts to their words, spelled in the vocabulary's byte alphabet.
+
+    The ``tokenizers`` library applies the rules. A call to it is slow, though, so Latin texts are
+    handled all at once in Python where the rules are simple enough. They come first in the result.
     """
     normalizer, splitter, in_python = rules.normalizer, rules.pre_tokenizer, _compiled(definition)
 
-    def split(text: str) -> list[str]:
-        if in_python and LATIN.fullmatch(text):
-            return in_python(text)
-        normal = text if normalizer is None else normalizer.normalize_str(text)
-        return [word for word, _ in splitter.pre_tokenize_str(normal)]
+    def split(texts: list[str]) -> SplitTexts:
+        found = (in_python and in_python(texts)) or SplitTexts([], [], [])
+        for text in set(texts).difference(found.texts):
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            found.texts.append(text)
+            found.words.extend(word for word, _ in splitter.pre_tokenize_str(normal))
+            found.ends.append(len(found.words))
+        return found
 
     return split
 
@@ -39,15 +54,18 @@ def steps_of(rule: dict | None) -> list[dict]:
     return [step for part in parts for step in steps_of(part)]
 
 
-def _compiled(definition: dict) -> Callable[[str], list[str]] | None:
-    """The rules for ``LATIN`` text; None if they have a step that is not known here."""
+def _compiled(definition: dict) -> Callable[[list[str]], SplitTexts | None] | None:
+    """A splitter of the ``LATIN`` ones among texts; None if a step of the rules is not known here.
+
+    The splitter gives None if a word takes in the white space between two texts.
+    """
     edits = []
     for step in steps_of(definition["normalizer"]):
         match step:
             case {"type": "Lowercase"}:
                 edits.append(str.lower)
             case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-                edits.append(partial(re.compile(r"\s+").sub, " "))
+                edits.append(partial(re.compile(r"[\t\n\r ]{2,}|[\t\n\r]").sub, " "))
             case {"type": kind} if kind != "NFC":
                 return None
     match steps_of(definition["pre_tokenizer"]):
@@ -55,16 +73,24 @@ def _compiled(definition: dict) -> Callable[[str], list[str]] | None:
             {"type": "Split", "pattern": {"Regex": word}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "use_regex": False},
         ] if not regex.compile(word).groups:
-            find_words = regex.compile(word).findall
+            find_words = regex.compile(f"{TEXT_END}|({word})").findall
         case _:
             return None
     to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
     letters = "".join(map(chr, range(LATIN_END)))
     spelling = {ord(letter): to_bytes(letter)[0][0] for letter in letters + letters.lower()}
+    spelling[ord(TEXT_END)] = TEXT_END
 
-    def split(text: str) -> list[str]:
+    def split(texts: list[str]) -> SplitTexts | None:
+        latin = list(filter(LATIN.fullmatch, texts))
+        joined = TEXT_END.join([*latin, ""])
         for edit in edits:
-            text = edit(text)
-        return [word.translate(spelling) for word in find_words(text)]
+            joined = edit(joined)
+        found = find_words(joined, concurrent=False)
+        marks = np.flatnonzero(np.fromiter(map(len, found), np.int64) == 0)
+        if len(marks) != len(latin):
+            return None
+        words = TEXT_END.join(found).translate(spelling).split()
+        return SplitTexts(latin, words, (marks - np.arange(len(marks))).tolist())
 
     return split
