@@ -3,16 +3,18 @@
 A pre-token's best segmentation is the one whose pieces have the highest total score. The best score
 of its first i characters depends on those characters alone, so it is kept in their trie node and
 computed once for all pre-tokens that start alike. The node at which a pre-token ends holds its
-token count. Each task has its own trie, of bounded size, and nothing is shuffled.
+token count. Each slice of texts has its own trie, grown a level at a time, and nothing is shuffled.
 """
 
 import math
-from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -21,16 +23,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from faultlens.functions.shaping import unused_name
-from faultlens.llm.batches import text_function, utf8
+from faultlens.llm.batches import code_points, text_function, utf8
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 # A character outside the vocabulary scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
-# A trie that has grown beyond this is started anew, which costs time and changes no count.
-MAX_TRIE_NODES = 1_200_000
-# Longer prefixes are hardly ever shared. They are scored alike, but their edges are not kept.
+# Longer prefixes are hardly ever shared. They are scored alike, but each gets a node of its own.
 SHARED_DEPTH = 256
+DEEP_NODES_AT_ONCE = 1 << 16
 CODE_POINT_BITS = 21
+NO_CHARACTER = (1 << CODE_POINT_BITS) - 1
+# The first code points that take two, three and four bytes.
+UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
 @dataclass(frozen=True)
@@ -60,53 +64,88 @@ class UnigramVocabulary:
         return cls(dict(zip(pieces.id_to_piece(ids), scores)), has_bytes, model)
 
 
-class PrefixTrie:
-    """The best ``score`` and its number of ``tokens`` for every prefix of the inserted pre-tokens.
+class Pieces(NamedTuple):
+    """Occurrences of pieces, each from after the place ``before`` up to the place ``last``."""
+
+    last: np.ndarray
+    before: np.ndarray
+    score: np.ndarray
+    tokens: np.ndarray
 
-    Nodes are numbered, with the empty prefix as 0.
-    """
+
+class PieceFinder:
+    """Finds the pieces that end at many places at once, by reading backwards from each."""
 
     def __init__(self, vocabulary: UnigramVocabulary):
-        self._byte_fallback = vocabulary.byte_fallback
         self._unknown = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
-        # Listing the endings of all pieces lets the search for pieces stop at the first miss.
+        self._byte_steps = UTF8_STEPS if vocabulary.byte_fallback else ()
+        # Listing the endings of all pieces lets the search stop at the first miss.
         endings = (piece[start:] for piece in vocabulary.scores for start in range(len(piece)))
-        self._endings = dict.fromkeys(endings, -math.inf) | vocabulary.scores
-        self.clear()
-
-    def clear(self) -> None:
-        self.score, self.tokens = array("d", [0.0]), array("q", [0])
-        self._children: dict[int, int] = {}
-        self._terminals: dict[str, int] = {}
-
-    def insert(self, pre_token: str) -> int:
-        """The node at which a pre-token ends. Only nodes that are new are scored."""
-        if (node := self._terminals.get(pre_token)) is not None:
-            return node
-        node, path, children = 0, [], self._children
-        for character in pre_token:
-            path.append(node)
-            edge = node << CODE_POINT_BITS | ord(character)
-            if (node := children.get(edge)) is None:
-                node = self._add_node(pre_token, path)
-                if len(path) <= SHARED_DEPTH:
-                    children[edge] = node
-        self._terminals[pre_token] = node
-        return node
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix below ``path``. Of equal scores, the longer last piece wins."""
-        end, scores, endings = len(path), self.score, self._endings
-        before, best, is_known = path[-1], scores[path[-1]] + self._unknown, False
-        for start in range(end - 1, -1, -1):
-            if (piece := endings.get(pre_token[start:end])) is None:
-                break
-            if (total := scores[path[start]] + piece) >= best:
-                before, best, is_known = path[start], total, True
-        added = 1 if is_known or not self._byte_fallback else len(pre_token[end - 1].encode())
-        scores.append(best)
-        self.tokens.append(self.tokens[before] + added)
-        return len(scores) - 1
+        scores = dict.fromkeys(endings, -math.inf) | vocabulary.scores
+        number = {ending: n for n, ending in enumerate(["", *scores], -1)}
+        self._endings = pd.Index([number[e[1:]] << CODE_POINT_BITS | ord(e[0]) for e in scores])
+        self._scores = np.array(list(scores.values()))
+
+    def ending_at(self, characters: np.ndarray, last: np.ndarray) -> Iterator[Pieces]:
+        """First each character as an unknown one, then the pieces from shortest to longest."""
+        n_bytes = 1 + np.searchsorted(self._byte_steps, characters[last], side="right")
+        yield Pieces(last, last - 1, np.full(len(last), self._unknown), n_bytes)
+        ending, before = np.full(len(last), -1), last
+        while len(last):
+            ending = self._endings.get_indexer(ending << CODE_POINT_BITS | characters[before])
+            found = np.flatnonzero(ending >= 0)
+            ending, last, before = ending[found], last[found], before[found] - 1
+            yield Pieces(last, before, self._scores[ending], np.ones_like(last))
+
+
+class PrefixTrie:
+    """The best ``score`` and its number of ``tokens`` for every prefix of some pre-tokens.
+
+    The pre-tokens lie end to end, each behind a place that stands for the empty prefix. ``nodes``
+    gives each place the node of its prefix, which is numbered by the first place with that prefix.
+    ``terminals`` holds the node at which each pre-token ends.
+    """
+
+    def __init__(self, finder: PieceFinder, pre_tokens: list[str]):
+        lengths = np.fromiter(map(len, pre_tokens), np.int64)
+        roots = np.cumsum(lengths + 1) - lengths - 1
+        self._finder, self._characters = finder, code_points(" ".join(["", *pre_tokens]))
+        size = len(self._characters)
+        self.nodes, self.tokens = np.arange(size), np.zeros(size, np.int64)
+        self.score = np.full(size, -math.inf)
+        self._characters[roots], self.nodes[roots], self.score[roots] = NO_CHARACTER, 0, 0.0
+        places, ends = roots, roots + lengths
+        for _ in range(min(lengths.max(initial=0), SHARED_DEPTH)):
+            goes_on = places < ends
+            places, ends = places[goes_on] + 1, ends[goes_on]
+            self._add_level(places)
+        deep = [np.arange(*span) + 1 for span in zip(places[places < ends], ends[places < ends])]
+        if deep:
+            self._score_in_turn(np.concatenate(deep))
+        self.terminals = self.nodes[roots + lengths]
+
+    def _add_level(self, places: np.ndarray) -> None:
+        """Make and score the nodes of one depth. Of equal scores, the longer last piece wins."""
+        edges = self.nodes[places - 1] << CODE_POINT_BITS | self._characters[places]
+        _, first, which = np.unique(edges, return_index=True, return_inverse=True)
+        self.nodes[places] = places[first][which]
+        for pieces in self._finder.ending_at(self._characters, places[first]):
+            above = self.nodes[pieces.before]
+            total = self.score[above] + pieces.score
+            wins = np.flatnonzero(total >= self.score[pieces.last])
+            self.score[pieces.last[wins]] = total[wins]
+            self.tokens[pieces.last[wins]] = self.tokens[above[wins]] + pieces.tokens[wins]
+
+    def _score_in_turn(self, places: np.ndarray) -> None:
+        """Score chains of nodes, in which each has to wait for the one before it."""
+        score, tokens, nodes = self.score.data, self.tokens.data, self.nodes.data
+        for some in np.array_split(places, math.ceil(len(places) / DEEP_NODES_AT_ONCE)):
+            found = self._finder.ending_at(self._characters, some)
+            pieces = Pieces(*map(np.concatenate, zip(*found)))
+            order = np.argsort(pieces.last, kind="stable")
+            for node, before, piece, added in zip(*(values[order].data for values in pieces)):
+                if (total := score[nodes[before]] + piece) >= score[node]:
+                    score[node], tokens[node] = total, tokens[nodes[before]] + added
 
 
 def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -124,14 +163,14 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
 
 
 class _Counter:
-    """Counts the texts of a task with one trie."""
+    """Counts the texts of a task, and prepares the vocabulary once for all of them."""
 
     def __init__(self, vocabulary: Broadcast):
         self._vocabulary = vocabulary
 
     @cached_property
-    def _trie(self) -> PrefixTrie:
-        return PrefixTrie(self._vocabulary.value)
+    def _finder(self) -> PieceFinder:
+        return PieceFinder(self._vocabulary.value)
 
     @cached_property
     def _normalizer(self) -> SentencePieceProcessor:
@@ -154,13 +193,11 @@ class _Counter:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         pre_tokens = self._pre_tokens(texts)
-        encoded, trie = pre_tokens.flatten().dictionary_encode(), self._trie
-        if len(trie.score) > MAX_TRIE_NODES:
-            trie.clear()
-        terminals = np.array([trie.insert(word) for word in encoded.dictionary.to_pylist()])
-        nodes, owner = terminals[encoded.indices], np.asarray(pc.list_parent_indices(pre_tokens))
+        encoded = pre_tokens.flatten().dictionary_encode()
+        trie = PrefixTrie(self._finder, encoded.dictionary.to_pylist())
+        owner = np.asarray(pc.list_parent_indices(pre_tokens))
         n_tokens, log_prob = (
-            np.bincount(owner, np.asarray(values)[nodes], len(texts))
+            np.bincount(owner, values[trie.terminals][encoded.indices], len(texts))
             for values in (trie.tokens, trie.score)
         )
         fields = [n_tokens.astype(np.int64), log_prob]

@@ -5,8 +5,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from faultlens.llm import queries
-from faultlens.llm.token_counts import PrefixTrie, UnigramVocabulary, with_token_counts
+from faultlens.llm import queries, token_counts
+from faultlens.llm.token_counts import PieceFinder, PrefixTrie, UnigramVocabulary, with_token_counts
 from faultlens.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns_named
 from tests.support import assert_same_rows, rows_of
@@ -51,17 +51,29 @@ def segmentations(word: str) -> list[tuple[float, int]]:
 
 @given(st.lists(st.text("ab", max_size=10)))
 def test_each_terminal_holds_the_best_of_all_segmentations(words):
-    trie = PrefixTrie(TINY)
-    for word, node in zip(words, map(trie.insert, words)):
+    trie = PrefixTrie(PieceFinder(TINY), words)
+    for word, node in zip(words, trie.terminals, strict=True):
         assert (trie.score[node], trie.tokens[node]) == pytest.approx(max(segmentations(word)))
-    assert len(trie.score) == len({"", *(w[: end + 1] for w in words for end in range(len(w)))})
+    assert len(set(trie.nodes)) == len({w[:end] for w in words for end in range(len(w) + 1)})
+
+
+@given(st.lists(st.text("abé", max_size=30)))
+def test_nodes_below_the_shared_depth_are_scored_alike(words):
+    def at_terminals() -> list[tuple]:
+        trie = PrefixTrie(PieceFinder(TINY), words)
+        return list(zip(trie.score[trie.terminals], trie.tokens[trie.terminals]))
+
+    by_levels = at_terminals()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "SHARED_DEPTH", 2)
+        patch.setattr(token_counts, "DEEP_NODES_AT_ONCE", 7)
+        assert at_terminals() == by_levels
 
 
 @pytest.mark.parametrize("byte_fallback, expected", [(True, 7), (False, 3)])
 def test_an_unknown_character_counts_as_its_bytes_or_as_one(byte_fallback, expected):
-    trie = PrefixTrie(UnigramVocabulary(TINY.scores, byte_fallback, b""))
-    node = trie.insert("é🙂ab")
-    assert trie.tokens[node] == expected
+    trie = PrefixTrie(PieceFinder(UnigramVocabulary(TINY.scores, byte_fallback, b"")), ["é🙂ab"])
+    assert trie.tokens[trie.terminals].tolist() == [expected]
 
 
 def test_counts_equal_those_of_the_library(spark, sample_dir, unigram_model):
