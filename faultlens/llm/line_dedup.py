@@ -2,55 +2,48 @@
 
 The distinct line hashes of the corpus are counted and dealt to shards. In each shard, a minimal
 perfect hash indexes three arrays: a fingerprint, the number of documents with the line, and the
-document that keeps it. A line of just one document needs no entry, since a fingerprint that does
+document that keeps it. A line of too few documents needs no entry, since a fingerprint that does
 not match says the same.
 
-Documents probe those arrays. While the index passes a size check it is broadcast, and the texts do
-not move. Beyond that, the probes travel to the shards and only line numbers come back.
+Each shard is a file in the shared folder, and documents probe its arrays from where they lie. No
+text is shuffled, and the index is neither collected nor broadcast.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from faultlens.functions.shaping import unused_name
+from faultlens.functions.shaping import computed_once, unused_name
 from faultlens.llm.batches import prepare_text_tasks, runs, sliced_batches, text_slices, utf8
-from faultlens.llm.frames import with_pieces
 from faultlens.llm.perfect_hash import PerfectHash
-from faultlens.session import materialize
+from faultlens.session import materialize, new_scratch_folder
+from faultlens.sources.filesystem import unique_name
+from faultlens.sources.task_files import open_store
+
+MIN_LENGTH = 40
+MIN_DOCUMENTS = 5
+# At 21 bytes a key, a shard takes 22 MB.
+KEYS_PER_SHARD = 1 << 20
+# How much text is probed together, so that a shard is opened once for all of it.
+LOT_BYTES = 32 << 20
+# What a task keeps open: mapped shards take address space only, loaded ones take memory.
+MAPPED_SHARDS = 1 << 14
+LOADED_BYTES = 256 << 20
 
-KEYS_PER_SHARD = 1 << 16
-# At 20.5 bytes a key, the largest index that is broadcast takes 86 MB.
-BROADCAST_KEYS = 1 << 22
-PROBES_PER_TASK = 1 << 20
-
-INDEX_SCHEMA = (
-    "shard long, words binary, level_words array<long>, "
-    "fingerprints binary, counts binary, keepers binary"
-)
 CLEANED_SCHEMA = "text string, n_lines long, n_dropped long"
 UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 
 
-@dataclass(frozen=True)
-class LineIndex:
-    """One stored row per shard, in ``INDEX_SCHEMA``, and what a probe has to know about them."""
-
-    shards: DataFrame
-    n_shards: int
-    n_keys: int
-    min_length: int
-
-
 class Shard(NamedTuple):
     """The arrays of one shard. A key's first half picks it, and the second is the fingerprint."""
 
@@ -60,26 +53,70 @@ class Shard(NamedTuple):
     keepers: np.ndarray
 
     @classmethod
-    def from_row(cls, row: dict) -> "Shard":
-        return cls(
-            PerfectHash(np.frombuffer(row["words"], "<u8"), row["level_words"]),
-            np.frombuffer(row["fingerprints"], "<i8"),
-            np.frombuffer(row["counts"], "<u4"),
-            np.frombuffer(row["keepers"], "<i8"),
-        )
+    def build(cls, lines: pa.Table) -> "Shard":
+        keys = np.column_stack([lines["high"], lines["low"]])
+        function = PerfectHash.build(keys)
+        entries = lines.take(np.argsort(function.numbers(keys)))
+        counts = np.minimum(entries["count"], np.iinfo(np.uint32).max).astype(np.uint32)
+        return cls(function, np.asarray(entries["low"]), counts, np.asarray(entries["keeper"]))
+
+    @classmethod
+    def read(cls, file: pa.NativeFile) -> "Shard":
+        """The arrays are views of the file's bytes, so of a mapped file nothing is read yet."""
+        arrays = [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0)]
+        return cls(PerfectHash(*arrays[:3]), *arrays[3:])
+
+    def write(self, file: pa.NativeFile) -> None:
+        names = [*PerfectHash._fields, *self._fields[1:]]
+        row = pa.record_batch([pa.array([array]) for array in (*self.function, *self[1:])], names)
+        with pa.ipc.new_file(file, row.schema) as writer:
+            writer.write(row)
 
     def drops(self, keys: np.ndarray, doc_ids: pa.Array, min_documents: int) -> np.ndarray:
         """Whether each line has to leave its document."""
         entry = self.function.numbers(keys)
         listed = (entry >= 0) & (self.fingerprints[entry] == keys[:, 1])
-        keeps = np.asarray(pc.equal(doc_ids, self.keepers[entry]).fill_null(False))
-        return listed & (self.counts[entry] >= min_documents) & ~keeps
+        entry = entry[listed]
+        keeps = np.asarray(pc.equal(doc_ids.filter(listed), self.keepers[entry]).fill_null(False))
+        listed[listed] = (self.counts[entry] >= min_documents) & ~keeps
+        return listed
+
+
+@dataclass(frozen=True)
+class LineIndex:
+    """Where the shards lie, the bytes of each that has any keys, and which lines they hold."""
+
+    folder: str
+    n_shards: int
+    shard_bytes: Mapping[int, int]
+    n_keys: int
+    min_length: int
+    min_documents: int
+
+    def open(self) -> Callable[[int], Shard]:
+        """A function for one task that gives a shard by its number, in bounded memory.
+
+        Files of a mounted folder are mapped, so only the pages that probes touch are ever read.
+        Those of any other are loaded whole, and the latest few are kept.
+        """
+        store, folder = open_store(self.folder)
+        open_file, kept = pa.memory_map, MAPPED_SHARDS
+        if not isinstance(store, fs.LocalFileSystem):
+            largest = max(self.shard_bytes.values(), default=1)
+            open_file, kept = store.open_input_file, LOADED_BYTES // largest
+
+        @lru_cache(kept)
+        def shard(number: int) -> Shard:
+            with open_file(_shard_path(folder, number)) as file:
+                return Shard.read(file)
+
+        return shard
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_length: int = 40, min_documents: int = 5, with_counts: bool = True
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
-    """The rows with a cleaned ``text`` and, ``with_counts``, its ``n_lines`` and ``n_dropped``.
+    """The rows with a cleaned ``text``, its ``n_lines`` before cleaning and its ``n_dropped``.
 
     Lines end at line feeds, and are compared without surrounding ASCII white space and with A-Z
     lower-cased. One of at least ``min_length`` code points that ``min_documents`` or more documents
@@ -88,130 +125,119 @@ def remove_repeated_lines(
     A null or empty text is one empty line and stays as it is. Repeated rows count as one document,
     and each is cleaned. A row without an id is cleaned too, but neither counts nor keeps a line.
     """
-    return clean_documents(docs, build_index(docs, min_length), min_documents, with_counts)
+    return clean_documents(docs, build_index(docs, min_length, min_documents), min_documents)
+
+
+def without_boilerplate(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
+    """The rows of ``remove_repeated_lines`` that have a word left, without the two counts."""
+    cleaned = _cleaned(build_index(docs, min_length, min_documents), min_documents)
+    rewritten = docs.withColumn("text", computed_once(cleaned["text"]))
+    return rewritten.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def build_index(
-    docs: DataFrame, min_length: int, keys_per_shard: int = KEYS_PER_SHARD
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    min_documents: int = MIN_DOCUMENTS,
+    keys_per_shard: int = KEYS_PER_SHARD,
 ) -> LineIndex:
-    """Count the documents of every line of at least ``min_length`` code points, and index them."""
+    """Count the documents of every line that is long enough, and index those that have enough."""
     repeated = materialize(
-        _line_keys(docs.select("doc_id", "text"), min_length)
+        _line_keys(docs, min_length)
         .groupBy("high", "low")
         .agg(F.count_distinct("doc_id").alias("count"), F.max("doc_id").alias("keeper"))
-        .where(F.col("count") > 1)
+        .where(F.col("count") >= max(min_documents, 1))
     )
-    n_keys = repeated.count()
+    n_keys, folder = repeated.count(), new_scratch_folder(docs.sparkSession)
     n_shards = max(math.ceil(n_keys / keys_per_shard), 1)
+
+    def write_shard(lines: pa.Table) -> pa.Table:
+        """A shard gets its name once it is whole; a task that is run again writes the same."""
+        (store, path), number = open_store(folder), lines["shard"][0].as_py()
+        draft = unique_name(f"{path}/draft")
+        with store.open_output_stream(draft) as file:
+            Shard.build(lines).write(file)
+            n_bytes = file.tell()
+        store.move(draft, _shard_path(path, number))
+        return pa.table({"shard": [number], "n_bytes": [n_bytes]})
+
     dealt = repeated.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
-    shards = materialize(dealt.applyInArrow(_build_shard, INDEX_SCHEMA))
-    return LineIndex(shards, n_shards, n_keys, min_length)
+    written = dealt.applyInArrow(write_shard, "shard long, n_bytes long").collect()
+    return LineIndex(folder, n_shards, dict(written), n_keys, min_length, min_documents)
 
 
-def clean_documents(
-    docs: DataFrame,
-    index: LineIndex,
-    min_documents: int,
-    with_counts: bool = True,
-    broadcast_keys: int = BROADCAST_KEYS,
-) -> DataFrame:
+def clean_documents(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
     """Apply an index to documents, which need not be those that it was built from."""
-    if min_documents < 2:
-        raise ValueError("min_documents must be at least 2")
+    if min_documents < index.min_documents:
+        raise ValueError(f"the index holds only lines of at least {index.min_documents} documents")
     result = unused_name(docs, "cleaned")
-    if index.n_keys <= broadcast_keys:
-        cleaned = docs.withColumn(result, _probed_in_place(index, min_documents))
-    else:
-        cleaned = _with_probes_routed(docs, index, min_documents, result)
-    fields = ("text", "n_lines", "n_dropped") if with_counts else ("text",)
-    return cleaned.withColumns({name: F.col(result)[name] for name in fields}).drop(result)
-
-
-def _probed_in_place(index: LineIndex, min_documents: int) -> Column:
-    rows = {row["shard"]: row for row in index.shards.toArrow().to_pylist()}
-    shared = index.shards.sparkSession.sparkContext.broadcast(rows)
-    n_shards, min_length = index.n_shards, index.min_length
-
-    def clean(shards: dict[int, Shard], doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
-        lines = _split(texts)
-        keys, owner, line_no = _hash_lines(lines, min_length)
-        shard_no, dropped = keys[:, 0] % n_shards, [[] for _ in lines]
-        by_shard = np.argsort(shard_no)
-        for probes in (by_shard[run] for run in runs(shard_no[by_shard])):
-            if shard := shards.get(shard_no[probes[0]]):
-                hits = probes[shard.drops(keys[probes], doc_ids.take(owner[probes]), min_documents)]
-                for row, line in zip(owner[hits].tolist(), line_no[hits].tolist()):
-                    dropped[row].append(line)
-        return _without_lines(texts, lines, dropped)
+    fields = {name: F.col(result)[name] for name in ("text", "n_lines", "n_dropped")}
+    return docs.withColumn(result, _cleaned(index, min_documents)).withColumns(fields).drop(result)
+
+
+def _shard_path(folder: str, number: int) -> str:
+    return f"{folder}/shard-{number}.arrow"
+
 
+def _cleaned(index: LineIndex, min_documents: int) -> Column:
     @F.arrow_udf(CLEANED_SCHEMA)
     def probe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shards = {number: Shard.from_row(row) for number, row in shared.value.items()}
-        for doc_ids, texts in batches:
-            for some in text_slices(texts):
-                yield clean(shards, doc_ids[some], texts[some])
+        return _clean(batches, index, min_documents)
 
     return probe("doc_id", "text")
 
 
-def _with_probes_routed(
-    docs: DataFrame, index: LineIndex, min_documents: int, result: str
-) -> DataFrame:
-    """A shard with many probes, as for a very common line, is repeated for each piece of them."""
-    row, lines = unused_name(docs, "row"), unused_name(docs, "lines")
-    keyed = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    keys = _line_keys(keyed.select("doc_id", F.col(row).alias("row"), "text"), index.min_length)
-    probes = materialize(keys.withColumn("shard", F.pmod("high", F.lit(index.n_shards))))
-    dealt = with_pieces(probes, ["shard"], "row", PROBES_PER_TASK)
-    copies = dealt.select("shard", "piece").distinct().join(index.shards, "shard")
-
-    def answer(asked: pa.Table, shards: pa.Table) -> pa.Table:
-        drops = np.zeros(asked.num_rows, bool)
-        for shard in map(Shard.from_row, shards.to_pylist()):
-            drops = shard.drops(_keys_of(asked), asked["doc_id"], min_documents)
-        return asked.select(["row", "line_no"]).filter(drops)
-
-    @F.arrow_udf(CLEANED_SCHEMA)
-    def rewrite(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-        return _without_lines(texts, _split(texts), [own or [] for own in dropped.to_pylist()])
-
-    hits = (
-        dealt.groupBy("shard", "piece")
-        .cogroup(materialize(copies).groupBy("shard", "piece"))
-        .applyInArrow(answer, probes.select("row", "line_no").schema)
-        .groupBy(F.col("row").alias(row))
-        .agg(F.collect_set("line_no").alias(lines))
-    )
-    joined = keyed.join(hits, row, "left")
-    return joined.withColumn(result, rewrite("text", lines)).drop(row, lines)
+def _clean(
+    batches: Iterable[tuple[pa.Array, pa.Array]], index: LineIndex, min_documents: int
+) -> Iterator[pa.Array]:
+    shard = index.open()
+    for lot in _lots(batches):
+        own_keys, owners, line_nos = zip(*(_hash_lines(t, index.min_length) for _, t in lot))
+        keys = np.concatenate(own_keys)
+        doc_ids = pa.concat_arrays(ids.take(owner) for (ids, _), owner in zip(lot, owners))
+        numbers, drops = keys[:, 0] % index.n_shards, np.zeros(len(keys), bool)
+        by_shard = np.argsort(numbers)
+        for some in (by_shard[run] for run in runs(numbers[by_shard])):
+            if (number := int(numbers[some[0]])) in index.shard_bytes:
+                drops[some] = shard(number).drops(keys[some], doc_ids.take(some), min_documents)
+        own_drops = np.split(drops, np.cumsum([len(owner) for owner in owners]))
+        for (_, texts), owner, line_no, gone in zip(lot, owners, line_nos, own_drops):
+            yield _without_lines(texts, owner[gone], line_no[gone])
+
+
+def _lots(batches: Iterable[tuple[pa.Array, pa.Array]]) -> Iterator[list[tuple]]:
+    """Slices of ids and texts, gathered until they have ``LOT_BYTES``."""
+    lot, n_bytes = [], 0
+    for doc_ids, texts in batches:
+        lot += [(doc_ids[some], texts[some]) for some in text_slices(texts)]
+        n_bytes += doc_ids.nbytes + texts.nbytes
+        if n_bytes >= LOT_BYTES:
+            yield lot
+            lot, n_bytes = [], 0
+    if lot:
+        yield lot
 
 
 def _line_keys(docs: DataFrame, min_length: int) -> DataFrame:
-    """A row per line that is long enough, with ``line_no``, ``high`` and ``low`` for the text."""
+    """A row per line that is long enough: ``doc_id``, and ``high`` and ``low`` for the text."""
     prepare_text_tasks(docs.sparkSession)
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
-            keys, owner, line_no = _hash_lines(_split(batch["text"]), min_length)
-            carried = batch.drop_columns("text").take(owner)
-            yield pa.record_batch([*carried.columns, line_no, *keys.T], names=schema.names)
-
-    added = StructType.fromDDL("line_no long, high long, low long")
-    schema = StructType([*docs.drop("text").schema, *added])
-    return docs.mapInArrow(keys_of, schema)
-
+            keys, owner, _ = _hash_lines(batch["text"], min_length)
+            yield pa.record_batch([batch["doc_id"].take(owner), *keys.T], ["doc_id", "high", "low"])
 
-def _split(texts: pa.Array) -> list[list[bytes]]:
-    return [text.split(b"\n") for text in utf8(texts)]
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(keys_of, "doc_id long, high long, low long")
 
 
-def _hash_lines(
-    documents: list[list[bytes]], min_length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The 128-bit key, the document and the number of every line that is long enough."""
+def _hash_lines(texts: pa.Array, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 128-bit key, the text and the number of every line that is long enough."""
     digests, places = [], []
-    for owner, lines in enumerate(documents):
-        for line_no, line in enumerate(lines):
+    for owner, text in enumerate(utf8(texts)):
+        for line_no, line in enumerate(text.split(b"\n")):
             key = line.strip()
             # A code point has at most four bytes, so the rest of a longer line cannot matter.
             if len(key[: 4 * min_length].translate(None, UTF8_CONTINUATIONS)) >= min_length:
@@ -221,34 +247,17 @@ def _hash_lines(
     return keys, *np.array(places, np.int64).reshape(-1, 2).T
 
 
-def _keys_of(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([rows["high"], rows["low"]])
-
-
-def _build_shard(lines: pa.Table) -> pa.Table:
-    keys = _keys_of(lines)
-    function = PerfectHash.build(keys)
-    entries = lines.take(np.argsort(function.numbers(keys)))
-    counts = np.minimum(entries["count"], np.iinfo(np.uint32).max)
-    row = {
-        "shard": lines["shard"][0].as_py(),
-        "words": function.words.tobytes(),
-        "level_words": function.level_words,
-        "fingerprints": np.asarray(entries["low"], "<i8").tobytes(),
-        "counts": counts.astype("<u4").tobytes(),
-        "keepers": np.asarray(entries["keeper"], "<i8").tobytes(),
-    }
-    return pa.Table.from_pylist([row])
-
-
-def _without_lines(texts: pa.Array, lines: list[list[bytes]], dropped: list[list[int]]) -> pa.Array:
-    kept = [
-        b"\n".join([line for line_no, line in enumerate(own) if line_no not in gone])
-        for own, gone in zip(lines, map(set, dropped))
-    ]
+def _without_lines(texts: pa.Array, owner: np.ndarray, line_no: np.ndarray) -> pa.Array:
+    """The texts less the given lines, in ``CLEANED_SCHEMA``."""
+    kept = utf8(texts)
+    n_lines = [text.count(b"\n") + 1 for text in kept]
+    for own in runs(owner):
+        row, gone = owner[own.start], set(line_no[own].tolist())
+        lines = enumerate(kept[row].split(b"\n"))
+        kept[row] = b"\n".join([line for number, line in lines if number not in gone])
     fields = {
         "text": pa.array(kept, pa.binary(), mask=np.asarray(texts.is_null())).view(pa.string()),
-        "n_lines": pa.array(map(len, lines), pa.int64()),
-        "n_dropped": pa.array(map(len, dropped), pa.int64()),
+        "n_lines": pa.array(n_lines, pa.int64()),
+        "n_dropped": np.bincount(owner, minlength=len(kept)),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

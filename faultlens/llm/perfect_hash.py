@@ -6,7 +6,7 @@ set bits before its own (Limasset, Rizk, Chikhi and Peterlongo, "Fast and scalab
 hashing for massive key sets", 2017).
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,13 +15,15 @@ from faultlens.llm.words import mix
 KEYS_PER_WORD = 32
 
 
-class PerfectHash:
-    """Numbers n keys from 0 to n - 1. A key is a row of two 64-bit integers."""
+class PerfectHash(NamedTuple):
+    """Numbers n keys from 0 to n - 1. A key is a row of two 64-bit integers.
 
-    def __init__(self, words: np.ndarray, level_words: Sequence[int]):
-        self.words, self.level_words = words, list(level_words)
-        set_bits = np.bitwise_count(words).astype(np.int64)
-        self._set_before = np.cumsum(set_bits) - set_bits
+    ``words`` holds the bitmaps end to end, and ``set_before`` the set bits before each word.
+    """
+
+    words: np.ndarray
+    set_before: np.ndarray
+    level_words: np.ndarray
 
     @classmethod
     def build(cls, keys: np.ndarray) -> "PerfectHash":
@@ -35,16 +37,18 @@ class PerfectHash:
                 raise ValueError("the keys of a perfect hash must be distinct")
             levels.append(np.packbits(alone, bitorder="little").view("<u8"))
             keys = keys[~alone[slots]]
-        return cls(np.concatenate([np.zeros(0, "<u8"), *levels]), [len(bits) for bits in levels])
+        words = np.concatenate([np.zeros(0, "<u8"), *levels])
+        set_bits = np.bitwise_count(words).astype(np.int64)
+        return cls(words, np.cumsum(set_bits) - set_bits, np.fromiter(map(len, levels), np.int64))
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key. Any other key gets -1, or the number of an unrelated one."""
         numbers, waiting, first_word = np.full(len(keys), -1), np.arange(len(keys)), 0
-        for level, n_words in enumerate(self.level_words):
+        for level, n_words in enumerate(self.level_words.tolist()):
             word, place = np.divmod(_slots(keys[waiting], level, n_words) + 64 * first_word, 64)
             bit = np.uint64(1) << place.astype(np.uint64)
             placed = self.words[word] & bit != 0
-            rank = self._set_before[word] + np.bitwise_count(self.words[word] & (bit - 1))
+            rank = self.set_before[word] + np.bitwise_count(self.words[word] & (bit - 1))
             numbers[waiting[placed]] = rank[placed]
             waiting, first_word = waiting[~placed], first_word + n_words
         return numbers

@@ -1,5 +1,7 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from faultlens.llm import line_dedup
 from faultlens.llm.perfect_hash import PerfectHash
@@ -50,24 +52,58 @@ def test_repeated_keys_have_no_perfect_hash():
         PerfectHash.build(np.array([[1, 2], [3, 4], [1, 2]]))
 
 
-@pytest.mark.parametrize("broadcast_keys", [line_dedup.BROADCAST_KEYS, 0])
-def test_probing_in_place_and_by_routing_both_match_brute_force(spark, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(line_dedup, "PROBES_PER_TASK", 1_000)
+def test_probing_many_shards_matches_brute_force(spark):
     extra = ("_row", "_cleaned", "shard", "high", "a.b")
     docs = with_columns_named(documents(spark, corpus()), *extra)
-    index = line_dedup.build_index(docs, min_length=40, keys_per_shard=20)
-    cleaned = line_dedup.clean_documents(docs, index, 5, broadcast_keys=broadcast_keys)
+    index = line_dedup.build_index(docs, min_length=40, min_documents=2, keys_per_shard=20)
+    cleaned = line_dedup.clean_documents(docs, index, min_documents=5)
     assert index.n_shards > 5
     assert_same_rows(rows_of(cleaned), [(*r[:2], *extra, *r[2:]) for r in brute_force(corpus())])
 
 
+def test_only_lines_that_can_be_dropped_are_indexed(spark):
+    rows = [(n, f"{prose(n, 20)}\n{prose(100 + n // 4, 20)}\n{'x' * 50}") for n in range(40)]
+    index = line_dedup.build_index(documents(spark, rows))
+    assert index.n_keys == 1
+    with pytest.raises(ValueError, match="at least 5"):
+        line_dedup.clean_documents(documents(spark, rows), index, min_documents=4)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_task_holds_few_shards_at_once_and_gives_the_same_result(spark, monkeypatch, mounted):
+    index = line_dedup.build_index(documents(spark, corpus()), keys_per_shard=2)
+    monkeypatch.setattr(line_dedup, "LOT_BYTES", 10_000)
+    monkeypatch.setattr(line_dedup, "MAPPED_SHARDS", 3)
+    monkeypatch.setattr(line_dedup, "LOADED_BYTES", 3 * max(index.shard_bytes.values()))
+    if not mounted:
+        local, path = line_dedup.open_store(index.folder)
+        remote = fs.SubTreeFileSystem("/", local), path.lstrip("/")
+        monkeypatch.setattr(line_dedup, "open_store", lambda folder: remote)
+    shard, allocated = index.open(), pa.total_allocated_bytes()
+    held = [shard(number) for number in index.shard_bytes]
+    assert len(held) > 20 and shard.cache_info().currsize == 3
+    assert (pa.total_allocated_bytes() == allocated) == mounted
+
+    batches = ([pa.array([n], pa.int64()), pa.array([t], pa.string())] for n, t in corpus())
+    cleaned = pa.concat_arrays(line_dedup._clean(batches, index, 5)).to_pylist()
+    assert [tuple(row.values()) for row in cleaned] == [row[1:] for row in brute_force(corpus())]
+
+
+def test_documents_without_a_word_left_go_and_each_text_is_probed_once(spark):
+    docs = with_columns_named(documents(spark, corpus()), "_cleaned", "n_lines")
+    kept = line_dedup.without_boilerplate(docs)
+    worded = [row[:2] for row in brute_force(corpus()) if (row[1] or "").encode().split()]
+    assert_same_rows(rows_of(kept), [(*row, "_cleaned", "n_lines") for row in worded])
+    assert final_plan(kept).count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "x" * 50)]])
 def test_a_corpus_without_repeats_stays_as_it_is(spark, rows):
-    cleaned = line_dedup.remove_repeated_lines(documents(spark, rows), with_counts=False)
-    assert_same_rows(rows_of(cleaned), rows)
+    cleaned = line_dedup.remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(rows_of(cleaned), [(*row, 1, 0) for row in rows])
 
 
-def test_texts_are_neither_joined_nor_shuffled(spark, sample_dir):
+def test_texts_are_neither_joined_nor_shuffled(spark, sample_dir, without_broadcast):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     plan = final_plan(line_dedup.remove_repeated_lines(docs))
     assert "Join" not in plan and "Exchange" not in plan
