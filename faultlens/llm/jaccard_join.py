@@ -5,6 +5,7 @@
    size, likely partners to the same tree.
 3. The roots of the whole forest are too many and too wide to compare as bitmaps. Their bits are
    stored as rows and intersected by an equi-join; only the leading shingles are needed for that.
+   Roots whose largest possible overlap is too small for their sizes are pruned before a set moves.
 4. A task traverses one pair of trees whose roots meet, or one tree against itself.
 
 Shingles are compared by 64-bit hashes. Nothing is capped: a group of near copies of any size is cut
@@ -31,6 +32,7 @@ THRESHOLD = 0.8
 SHINGLES_PER_TREE = 1 << 20
 # A leaf counts as so many shingles more, which also bounds the number of leaves in a tree.
 LEAF_COST = 512
+ROOTS_PER_PIECE = 1 << 10
 
 
 def similar_documents(
@@ -66,7 +68,7 @@ def similar_documents(
         pairs = _attendance(leaves, meetings).join(sets, "id").groupBy("first_tree", "second_tree")
         return pairs.applyInArrow(lambda pair: _link_trees(pair, ratio), graph.TALLY_SCHEMA)
 
-    leaves = _plant(_in_groups(candidates), shingles_per_tree)
+    leaves = _plant(_in_groups(candidates, ratio), shingles_per_tree)
     if count_links or leaves.where(F.col("pieces") > 1).count() == 0:
         tallies = traverse(leaves, _meetings(leaves, ratio))
     else:
@@ -113,26 +115,39 @@ def _tree(group: Column, piece: Column) -> Column:
     return record(group=group, piece=piece)
 
 
-def _in_groups(candidates: DataFrame) -> DataFrame:
-    """The ``group`` of each candidate, and those of its ``leading`` shingles that lead elsewhere.
+def _reach(n_shingles: Column, overlap: Column, threshold: Fraction) -> Column:
+    """The size of the largest set that one of ``n_shingles`` links with by so much overlap."""
+    both_sizes = overlap * (threshold.numerator + threshold.denominator) / threshold.numerator
+    return F.floor(both_sizes) - n_shingles
 
-    Candidates without such a shingle have no link and get no row. The others join the smallest id
-    that they share one with, which gathers most near copies of a text around one anchor.
+
+def _in_groups(candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``group`` of each candidate, and those of its ``leading`` shingles that may give a link.
+
+    If a shingle is the rarest that two sets share, their overlap lies in it and those after it,
+    which gives each set a ``reach`` there. A link needs each set's size within the other's reach.
+
+    Candidates without such a shingle get no row. The others join the smallest id that they share
+    one with, which gathers most near copies of a text around one anchor.
     """
-    leading = candidates.select(
-        "id", "n_shingles", F.explode(F.slice("shared", 1, F.col("n_leading"))).alias("shingle")
-    )
+    size, reach = F.col("n_shingles"), F.col("reach")
+    first_shingles = F.posexplode(F.slice("shared", 1, F.col("n_leading"))).alias("at", "shingle")
+    leading = candidates.select("id", size, F.size("shared").alias("n_shared"), first_shingles)
+    overlap = (F.col("n_shared") - F.col("at")).cast("long")
+    leading = leading.withColumn("reach", _reach(size, overlap, threshold))
     anchors = (
         leading.groupBy("shingle")
-        .agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        .agg(F.min("id"), F.min(size), F.max(reach), F.count("*"))
+        .toDF("shingle", "anchor", "smallest", "widest", "holders")
+        .where((F.col("holders") > 1) & (F.col("smallest") <= F.col("widest")))
         .drop("holders")
     )
     group = _group(F.min("anchor"), connected=False)
     return materialize(
         lookup(leading, materialize(anchors), "shingle", "id")
-        .groupBy("id", "n_shingles")
-        .agg(F.collect_list("shingle").alias("leading"), group.alias("group"))
+        .where((size <= F.col("widest")) & (F.col("smallest") <= reach))
+        .groupBy("id", size)
+        .agg(F.collect_list(F.struct("shingle", reach)).alias("leading"), group.alias("group"))
     )
 
 
@@ -144,36 +159,32 @@ def _plant(members: DataFrame, shingles_per_tree: int) -> DataFrame:
 def _meetings(leaves: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of trees to traverse: ``first_tree``, ``second_tree`` and ``common``.
 
-    Two roots meet if they have a leading shingle in common, and the sizes of the sets that hold it
-    allow a link; ``common`` lists those shingles. Every tree meets itself, without such a list.
-    The trees of a connected group meet neither themselves nor each other.
+    Two roots meet if they have a leading shingle in common, and each one's smallest set with it is
+    within the other's widest reach; ``common`` lists those shingles. Every tree meets itself,
+    without such a list. The trees of a connected group share one root, and so meet neither
+    themselves nor each other. A shingle with many roots is cut into pieces.
     """
-    size = F.col("n_shingles")
-    roots = (
-        leaves.withColumn("shingle", F.explode("leading"))
-        .groupBy("shingle", "group")
-        .agg(F.min(size), F.max(size), F.collect_set("piece"))
-        .toDF("shingle", "group", "smallest", "largest", "pieces")
+    group, piece = F.col("group"), F.col("piece")
+    root = _tree(group, F.when(group["connected"], 0).otherwise(piece))
+    roots = materialize(
+        leaves.select("n_shingles", group, piece, F.inline("leading"))
+        .groupBy("shingle", root)
+        .agg(F.min("n_shingles"), F.max("reach"), F.collect_set(piece))
+        .toDF("shingle", "root", "smallest", "widest", "trees")
     )
-
-    def reaches(one: str, other: str) -> Column:
-        largest, smallest = F.col(f"{one}.largest"), F.col(f"{other}.smallest")
-        return largest * threshold.denominator >= smallest * threshold.numerator
-
-    one, other = F.col("a.group"), F.col("b.group")
-    first, second = _tree(one, F.col("first_piece")), _tree(other, F.col("second_piece"))
+    dealt = with_pieces(roots, ["shingle"], "root", ROOTS_PER_PIECE)
+    repeated = dealt.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    first, second = (_tree(F.col(f"{side}.root.group"), F.col(f"{side}_piece")) for side in "ab")
     across = (
-        roots.alias("a")
-        .join(roots.alias("b"), "shingle")
-        .where((one < other) | ((one == other) & ~one["connected"]))
-        .where(reaches("a", "b") & reaches("b", "a"))
-        .withColumn("first_piece", F.explode("a.pieces"))
-        .withColumn("second_piece", F.explode("b.pieces"))
-        .where(first < second)
+        dealt.alias("a")
+        .join(repeated.alias("b").hint("merge"), ["shingle", "piece"])
+        .where("a.root < b.root AND a.smallest <= b.widest AND b.smallest <= a.widest")
+        .withColumn("a_piece", F.explode("a.trees"))
+        .withColumn("b_piece", F.explode("b.trees"))
         .groupBy(first, second)
         .agg(F.collect_list("shingle"))
     )
-    return _whole_meetings(leaves.where(~F.col("group.connected")), F.col("piece")).union(across)
+    return _whole_meetings(leaves.where(~group["connected"]), piece).union(across)
 
 
 def _whole_meetings(leaves: DataFrame, host_piece: Column) -> DataFrame:
@@ -214,7 +225,7 @@ def _attendance(leaves: DataFrame, meetings: DataFrame) -> DataFrame:
     either = F.explode(F.array_distinct(F.array("first_tree", "second_tree")))
     placed = leaves.withColumn("tree", _tree(F.col("group"), F.col("piece")))
     invited = lookup(placed, materialize(meetings.withColumn("tree", either)), "tree", "id")
-    concerned = F.isnull("common") | F.arrays_overlap("leading", "common")
+    concerned = F.isnull("common") | F.arrays_overlap("leading.shingle", "common")
     in_first = (F.col("tree") == F.col("first_tree")).alias("in_first")
     return invited.where(concerned).select("id", "first_tree", "second_tree", in_first)
 

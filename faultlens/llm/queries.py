@@ -78,7 +78,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document, by the Jaccard similarity of its shingles."""
-    return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"), count_links=False)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,8 +66,7 @@ links AS (
     WHERE 100 * common >= 80 * (a.n + b.n - common)
 ),
 {CLASSES}
-SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce(component_id, doc_id) AS component_id,
-       coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce(component_id, doc_id) AS component_id
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN classes ON id = doc_id
 """
 

@@ -81,6 +81,7 @@ def test_unrelated_subtrees_are_pruned_above_their_leaves(monkeypatch):
 @pytest.mark.parametrize("width, threshold", [(5, "0.8"), (2, "0.6")])
 def test_a_large_group_is_cut_into_trees_and_loses_no_link(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(shared_shingles, "COMMON_SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(jaccard_join, "ROOTS_PER_PIECE", 2)
     texts = [edited(prose(1, 100), n, n % 6) for n in range(150)]
     texts += [f"{prose(2, 40)} {prose(100 + n, n % 9)}" for n in range(100)]
     texts += [" ".join(prose(3, 400).split()[8 * n : 8 * n + 100]) for n in range(30)]
@@ -108,6 +109,35 @@ def test_connected_trees_are_not_compared_if_only_components_are_wanted(spark, m
     assert sum(held) < 5 * trees
 
 
+@pytest.fixture
+def shipped_sets(spark, monkeypatch):
+    """Join some texts, and tell how many sets went to meetings and how many components resulted."""
+    counts, attendance = [], jaccard_join._attendance
+
+    def counting(leaves, meetings):
+        seats = attendance(leaves, meetings)
+        counts.append(seats.count())
+        return seats
+
+    def join(texts: list[str]) -> tuple[int, int]:
+        docs = documents(spark, enumerate(texts))
+        found = jaccard_join.similar_documents(docs, shingles_per_tree=30_000, count_links=False)
+        return sum(counts), found.select("component_id").distinct().count()
+
+    monkeypatch.setattr(jaccard_join, "_attendance", counting)
+    return join
+
+
+def test_pages_of_one_template_that_cannot_link_ship_no_set(shipped_sets):
+    pages = [f"{prose(0, 174)} own{n} {prose(n + 1, 29)}" for n in range(2_000)]
+    assert shipped_sets(pages) == (0, 2_000)
+
+
+def test_a_crowd_of_near_copies_ships_each_set_a_few_times_at_most(shipped_sets):
+    sets, components = shipped_sets([edited(prose(0, 200), n, 1) for n in range(2_000)])
+    assert sets < 4 * 2_000 and components == 1
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     long, words = prose(1, 100_000), prose(2, 104).split()
     at_and_below = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
