@@ -19,8 +19,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts. Every document stays, with its new length."""
-    cleaned = line_dedup.remove_repeated_lines(docs, with_counts=False)
+    """Take boilerplate lines out of the texts, and give each its new length.
+
+    A document without a word left goes. Such are all but one copy of a common text, which the
+    next stage could no longer recognise as copies.
+    """
+    cleaned = line_dedup.without_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -35,11 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix, and the text that they decode to."""
+    """The token ids of every row of the mix, and whether they decode to exactly its text."""
     coded = BpeTokenizer(spark, tokenizer_file(queries.BPE_FILE)).round_trip("text")
-    rows = docs.select("doc_id", "source", coded.alias("coded"))
+    rows = docs.select("doc_id", "source", "text", coded.alias("coded"))
     n_tokens = F.size("coded.token_ids").cast("long").alias("n_tokens")
-    return rows.select("doc_id", "source", n_tokens, "coded.token_ids", "coded.decoded_text")
+    lossless = (F.col("coded.decoded_text") == F.coalesce("text", F.lit(""))).alias("lossless")
+    return rows.select("doc_id", "source", n_tokens, "coded.token_ids", lossless)
 
 
 STAGES = [
