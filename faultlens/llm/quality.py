@@ -36,7 +36,7 @@ class Ranker:
     weights: np.ndarray
 
     def strength(self, spark: SparkSession, text: Column | str) -> Column:
-        """The strength of a text; 0 for a null or empty one."""
+        """The strength of a text; a null one counts as empty."""
 
         def weigh(texts: pa.Array) -> pa.Array:
             return pa.array((text_features(texts) * self.weights).sum(axis=1))
@@ -69,8 +69,11 @@ class StrengthQuantiles:
         """The share of the corpus to reject that agrees best with the labels.
 
         Losing a good document weighs more than keeping a poor one, as ``PASS_SCORE`` implies. Of
-        equally good cuts the middle one is taken, unless rejecting nothing is as good.
+        equally good cuts the middle one is taken, unless rejecting nothing is as good. Without a
+        good label there was no preference to learn from, and nothing is rejected.
         """
+        if not self._good_lost.any():
+            return 0.0
         cost = (1 - PASS_SCORE) * self._good_lost + PASS_SCORE * self._poor_kept
         best = np.flatnonzero(cost == cost.min())
         middle = best[np.abs(self._cuts[best] - self._cuts[best[[0, -1]]].mean()).argmin()]
@@ -91,8 +94,10 @@ def score_documents(
     quantile, from where ``predicted`` is 1. By default, the labels decide that share.
 
     Only the text decides a score, so equal texts tie, and rows with a null or repeated id are
-    scored like any other. A null text counts as empty. Labels that are null, contradict each other
-    or name no document are ignored; without a poor one, nothing is rejected by default.
+    scored like any other. A null text counts as empty. The strength of empty texts is learned from
+    the labelled ones among them, and is 0 if there are none. Labels that are null, contradict each
+    other or name no document are ignored. Unless both good and poor ones remain, all strengths are
+    0 and nothing is rejected by default.
     """
     _, strengths, cut = _calibrated(docs, labels, reject_share, max_pairs)
     scored = strengths.withColumn("score", _score(F.col("strength"), cut))

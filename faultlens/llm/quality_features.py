@@ -30,15 +30,15 @@ REPEAT_WIDTHS = (1, 2, 4)
 # The logarithm of the word count is divided by this, to be on the scale of the shares.
 LOG_LENGTH_SCALE = 16
 
-N_FEATURES = N_KINDS**2 + WORD_LENGTHS + WORD_BUCKETS + len(REPEAT_WIDTHS) + 2
+N_FEATURES = N_KINDS**2 + WORD_LENGTHS + WORD_BUCKETS + len(REPEAT_WIDTHS) + 3
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of ``N_FEATURES`` values per whole text; all zero for a null or empty one.
+    """One row of ``N_FEATURES`` values per whole text; a null one counts as empty.
 
     They are the make-up of the text by pairs of neighbouring byte kinds, by word length and by
     hashed word; the shares of its words and word runs that are repeats, and of words that directly
-    follow themselves; and its length.
+    follow themselves; its length; and whether it has no word at all.
     """
     raw = utf8(texts)
     words = split_words(raw)
@@ -54,6 +54,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             *(_repeat_share(words, width) for width in REPEAT_WIDTHS),
             _stutter_share(words),
             np.log1p(words.counts) / LOG_LENGTH_SCALE,
+            words.counts == 0,
         ]
     )
 

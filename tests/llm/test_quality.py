@@ -1,6 +1,8 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from faultlens.llm import quality, queries
@@ -57,6 +59,32 @@ def test_preferences_alone_teach_an_order(spark):
     assert (np.diff(strengths) < 0).all()
 
 
+def test_the_weights_are_those_of_a_logistic_regression_on_the_differences(spark, labels):
+    pairs = quality.preference_pairs(labels)
+    features = text_features(pa.array([text for _, text in CORPUS]))
+    gaps = [features[winner] - features[loser] for winner, loser in rows_of(pairs)]
+    rows = [((sign * gap).tolist(), float(sign > 0)) for gap in gaps for sign in (1, -1)]
+    both_ways = small_frame(spark, rows, "gap array<double>, label double").coalesce(1)
+    other = LogisticRegression(
+        regParam=quality.PENALTY, fitIntercept=False, standardization=False, tol=0, maxIter=500
+    ).fit(both_ways.withColumn("features", array_to_vector("gap")))
+    weights = quality.fit_ranker(documents(spark, CORPUS), pairs).weights
+    assert weights == pytest.approx(other.coefficients.toArray(), abs=1e-3) and weights.max() > 0.5
+
+
+def test_no_cut_agrees_better_with_noisy_labels_than_the_chosen_one(spark):
+    known = {n: int(n % 5 < 2 or n % 7 == 0) for n in range(150)}
+    docs = documents(spark, [(n, junk(n % 10, share=n % 5 / 4)) for n in range(200)])
+    scored = quality.score_documents(docs, labels_of(spark, known.items())).where("doc_id < 150")
+    _, strengths, _, predicted = map(np.array, zip(*sorted_rows(scored)))
+    good = np.array(list(known.values())) == 1
+
+    def cost(kept: np.ndarray) -> float:
+        return 0.7 * (good & ~kept).sum() + 0.3 * (~good & kept).sum()
+
+    assert 0 < cost(predicted == 1) == min(cost(strengths >= cut) for cut in [*strengths, np.inf])
+
+
 def test_the_sample_of_pairs_keeps_its_bound(labels):
     pairs = rows_of(quality.preference_pairs(labels, max_pairs=20))
     assert len(pairs) == 20 and all(winner % 4 and not loser % 4 for winner, loser in pairs)
@@ -85,8 +113,19 @@ def test_the_filter_keeps_good_rows_with_all_their_columns(spark, labels):
     assert kept == [(n, text, "strength", "a.b") for n, text in CORPUS if n % 4]
 
 
-@pytest.mark.parametrize("rows, known", [([], [(1, 1)]), (CORPUS, []), (CORPUS, [(1, 1), (2, 1)])])
-def test_nothing_is_rejected_without_a_poor_label(spark, rows, known):
+@pytest.mark.parametrize("verdict", [0, 1])
+def test_empty_texts_are_judged_as_their_labelled_likes(spark, labels, verdict):
+    docs = documents(spark, [*CORPUS, *enumerate(["", None] * 3, start=200)])
+    known = labels.union(labels_of(spark, [(200, verdict), (201, verdict)]))
+    unlabelled = quality.score_documents(docs, known).where("doc_id > 201")
+    assert rows_of(unlabelled.select("predicted")) == [(verdict,)] * 4
+
+
+@pytest.mark.parametrize(
+    "rows, known",
+    [([], [(1, 1)]), (CORPUS, []), (CORPUS, [(1, 1), (2, 1)]), (CORPUS, [(0, 0), (4, 0)])],
+)
+def test_nothing_is_rejected_without_labels_of_both_kinds(spark, rows, known):
     scored = quality.score_documents(documents(spark, rows), labels_of(spark, known))
     assert scored.where("predicted = 1").count() == len(rows)
 
@@ -97,4 +136,5 @@ def test_features_cover_the_whole_text_and_ignore_its_neighbours():
     together = text_features(pa.array(texts))
     alone = np.vstack([text_features(pa.array([text], pa.string())) for text in texts])
     assert together.shape == (len(texts), N_FEATURES) and (together == alone).all()
-    assert not together[:2].any() and (together[-1] != together[-2]).any()
+    assert together[:2].sum(axis=1).tolist() == together[:2, -1].tolist() == [1, 1]
+    assert (together[-1] != together[-2]).any()
