@@ -7,6 +7,7 @@ token count. Each slice of texts has its own trie, grown a level at a time, and
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -151,9 +152,10 @@ class PrefixTrie:
 def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add ``n_tokens`` and ``log_prob``, the length and score of each text's best segmentation.
 
-    A pre-token starts at every space. A character outside the vocabulary counts as its UTF-8 bytes
-    if the vocabulary has byte pieces, and else as one token. Null and empty texts have no tokens.
-    Every row is counted on its own, whatever its id.
+    A pre-token is a run of spaces and the word after it; texts are cut only where no piece can
+    reach across. A character outside the vocabulary counts as its UTF-8 bytes if the vocabulary
+    has byte pieces, and else as one token. Null and empty texts have no tokens. Every row is
+    counted on its own, whatever its id.
     """
     spark, counts = docs.sparkSession, unused_name(docs, "counts")
     counter = _Counter(spark.sparkContext.broadcast(vocabulary))
@@ -180,6 +182,11 @@ class _Counter:
     def _joins_lines(self) -> bool:
         return any("\n" in piece for piece in self._vocabulary.value.scores if len(piece) > 1)
 
+    @cached_property
+    def _joins_words(self) -> bool:
+        across = re.compile(f"[^{WORD_START}]{WORD_START}")
+        return any(map(across.search, self._vocabulary.value.scores))
+
     def _pre_tokens(self, texts: pa.Array) -> pa.Array:
         """Normalised text has no spaces left, so they can mark the cuts.
 
@@ -187,9 +194,12 @@ class _Counter:
         words around it share their nodes with all other words.
         """
         normal = pa.array([self._normalizer.normalize(text) for text in utf8(texts)], pa.string())
+        if not self._joins_words:
+            before_each = pc.replace_substring(normal, WORD_START, f" {WORD_START}")
+            normal = pc.replace_substring(before_each, f"{WORD_START} ", WORD_START)
         if not self._joins_lines:
             normal = pc.replace_substring(normal, "\n", " \n ")
-        return pc.split_pattern(pc.replace_substring(normal, WORD_START, f" {WORD_START}"), " ")
+        return pc.split_pattern(normal, " ")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         pre_tokens = self._pre_tokens(texts)

@@ -25,7 +25,11 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def unigram_model(vocabulary) -> bytes:
-    """The vocabulary's pieces within words, as a model for the library's own unigram encoder."""
+    return model_of(vocabulary.scores)
+
+
+def model_of(scores: dict[str, float]) -> bytes:
+    """All these pieces as a model for the library's own unigram encoder."""
 
     def piece(text: str, score: float, kind: int) -> bytes:
         raw = text.encode()
@@ -33,7 +37,7 @@ def unigram_model(vocabulary) -> bytes:
         return bytes([10, len(fields), *fields])
 
     pieces = [piece("<unk>", 0, UNKNOWN), *(piece(f"<0x{n:02X}>", 0, BYTE) for n in range(256))]
-    pieces += [piece(*item, NORMAL) for item in vocabulary.scores.items() if "▁" not in item[0][1:]]
+    pieces += [piece(*item, NORMAL) for item in scores.items()]
     return b"".join([*pieces, UNIGRAM_WITH_BYTE_FALLBACK, KEEP_EXTRA_SPACES])
 
 
@@ -83,6 +87,17 @@ def test_counts_equal_those_of_the_library(spark, sample_dir, unigram_model):
     assert_same_rows(rows_of(counted), [(n, len(library.encode(text))) for n, text in texts])
 
 
+@pytest.mark.parametrize("added", [{}, {"▁if▁x": -1.0, ":\n▁▁": -1.0}])
+def test_pieces_for_indentation_and_across_words_are_used(spark, vocabulary, tmp_path, added):
+    (tmp_path / "unigram.model").write_bytes(model_of(vocabulary.scores | added))
+    library = SentencePieceProcessor(str(tmp_path / "unigram.model"))
+    texts = [f"{' ' * (n % 3)}if x:\n{' ' * n}return  y{' ' * (n % 5)}\n" for n in range(40)]
+    own = UnigramVocabulary.load(tmp_path / "unigram.model")
+    counted = with_token_counts(documents(spark, enumerate(texts)), own).select("text", "n_tokens")
+    assert_same_rows(rows_of(counted), [(text, len(library.encode(text))) for text in texts])
+    assert len(library.encode(texts[-1])) < 15
+
+
 def test_odd_rows_are_each_counted_whole(spark, vocabulary, unigram_model):
     library, text = SentencePieceProcessor(model_proto=unigram_model), prose(1, 500)
     rows = [(n % 3 or None, t, len(library.encode(t or ""))) for n, t in enumerate(ODD_TEXTS * 2)]
