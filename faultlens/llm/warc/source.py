@@ -3,7 +3,8 @@
 Reading packs whole files into partitions. Filters on header columns are pushed into the scan, which
 parses each record's header first and touches its block only if the record passes and a column needs
 it. Writing goes to hidden files that are named only when all tasks have succeeded, so an attempt
-that is lost or repeated leaves no record twice. Paths are those of ``pyarrow.fs``.
+that is lost or repeated leaves no record twice. A marker hides them until all have their names, so
+a write appears whole or not at all. Paths are those of ``pyarrow.fs``.
 """
 
 import io
@@ -13,7 +14,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,13 +26,14 @@ from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructF
 from faultlens.llm.warc import records
 from faultlens.session import ship_library
 from faultlens.sources import filesystem
+from faultlens.sources.task_files import open_store
 
 FORMAT = "warc"
 SUFFIXES = (".warc", ".warc.gz")
 PARTITION_BYTES = 128 << 20
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 4_096
-ARROW_SCHEMES = {"s3a": "s3"}
+PENDING = "_pending-"
 
 # The columns that stand for one header each. The two page ids are extension fields.
 HEADER_OF = {
@@ -118,6 +119,8 @@ def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available, and let Spark push filters into Python sources."""
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the calling thread's active session; a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 
@@ -174,7 +177,7 @@ class WarcReader(api.DataSourceReader):
 
     def partitions(self) -> list[api.InputPartition]:
         """Runs of files with about equal bytes. Records have no markers, so a file is not split."""
-        files = _archives(*_open(self._uri))
+        files = _archives(*open_store(self._uri))
         ends = list(itertools.accumulate((file.size for file in files), initial=0))
         target = max(min(self._partition_bytes, ends[-1] // self._min_partitions), 1)
         runs = itertools.groupby(zip(ends, files), lambda placed: placed[0] // target)
@@ -196,7 +199,7 @@ class WarcReader(api.DataSourceReader):
         names = self._schema.names
         from_headers = [name for name in names if name in HEADER_OF]
         needs_block = any(name in BLOCK_COLUMNS for name in names)
-        store, _ = _open(self._uri)
+        store, _ = open_store(self._uri)
         with io.BufferedReader(store.open_input_file(path)) as file:
             reader = records.RecordReader(file)
             for headers in reader:
@@ -220,13 +223,14 @@ class WrittenFiles(api.WriterCommitMessage):
 class WarcWriter(api.DataSourceArrowWriter):
     def __init__(self, uri: str, compress: bool, file_bytes: int):
         self._uri, self._compress, self._file_bytes = uri, compress, file_bytes
+        self._write_id = uuid.uuid4().hex
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
-        store, folder = _open(self._uri)
+        store, folder = open_store(self._uri)
         store.create_dir(folder)
         encoded, names = self._encoded(iterator), []
         for first in encoded:
-            names.append(f"{uuid.uuid4().hex}{SUFFIXES[self._compress]}")
+            names.append(f"{self._write_id}-{uuid.uuid4().hex}{SUFFIXES[self._compress]}")
             path = f"{folder}/.{names[-1]}"
             with store.open_output_stream(path, compression=None, buffer_size=BATCH_BYTES) as file:
                 written = file.write(first)
@@ -235,10 +239,13 @@ class WarcWriter(api.DataSourceArrowWriter):
         return WrittenFiles(names)
 
     def commit(self, messages: list[WrittenFiles | None]) -> None:
-        store, folder = _open(self._uri)
+        store, folder = open_store(self._uri)
         store.create_dir(folder)
+        marker = f"{folder}/{PENDING}{self._write_id}"
+        store.open_output_stream(marker).close()
         for name in _written(messages):
             store.move(f"{folder}/.{name}", f"{folder}/{name}")
+        store.delete_file(marker)
 
     def abort(self, messages: list[WrittenFiles | None]) -> None:
         """The files of a failed write stay hidden, and readers ignore them."""
@@ -252,27 +259,22 @@ class WarcWriter(api.DataSourceArrowWriter):
                 yield pack(records.encode_record(headers, block.as_py() or b""))
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """Spark's paths have a scheme but, unlike true URIs, no percent escapes."""
-    if scheme := urlsplit(path).scheme:
-        path = ARROW_SCHEMES.get(scheme, scheme) + quote(path[len(scheme) :], safe=":/@")
-    return fs.FileSystem.from_uri(path)
-
-
 def _written(messages: list[WrittenFiles | None]) -> list[str]:
     return [name for message in messages if message for name in message.names]
 
 
 def _archives(store: fs.FileSystem, root: str) -> list[fs.FileInfo]:
-    """The file ``root``, or the archives below it that no dot or underscore hides."""
+    """The file ``root``, or the archives below it that no dot, underscore or marker hides."""
     if (single := store.get_file_info(root)).is_file:
         return [single]
+    below = store.get_file_info(fs.FileSelector(root, recursive=True))
+    markers = {file.base_name for file in below if file.base_name.startswith(PENDING)}
 
     def is_listed(file: fs.FileInfo) -> bool:
         hidden = any(part[0] in "._" for part in PurePosixPath(file.path).relative_to(root).parts)
-        return file.is_file and file.path.endswith(SUFFIXES) and not hidden
+        pending = PENDING + file.base_name.partition("-")[0] in markers
+        return file.is_file and file.path.endswith(SUFFIXES) and not hidden and not pending
 
-    below = store.get_file_info(fs.FileSelector(root, recursive=True))
     return sorted(filter(is_listed, below), key=lambda file: file.path)
 
 

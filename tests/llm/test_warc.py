@@ -4,7 +4,9 @@ import hashlib
 import io
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
@@ -155,6 +157,30 @@ def test_the_sample_pages_come_back(spark, sample_dir):
     assert_same_rows(rows_of(queries.archived_pages(spark, sample_dir)), expected_listing(pages))
 
 
+def test_the_source_is_found_from_a_second_thread(spark, tmp_path):
+    rows = [(1, "http://example.org/", "<p>one</p>"), (2, None, "<p>one</p>")]
+
+    def round_trip() -> list[tuple]:
+        archive_pages(pages_of(spark, rows), str(tmp_path))
+        return rows_of(list_pages(spark, str(tmp_path)))
+
+    with ThreadPoolExecutor(1) as pool:
+        assert_same_rows(pool.submit(round_trip).result(), expected_listing(rows))
+
+
+def test_a_write_that_stops_between_two_files_shows_neither(spark, tmp_path):
+    def written(page_id: int) -> tuple[source.WarcWriter, source.WrittenFiles]:
+        writer = source.WarcWriter(str(tmp_path), compress=True, file_bytes=1)
+        rows = pa.record_batch({"page_id": [page_id] * 2, "block": [b"a", b"b"]})
+        return writer, writer.write(iter([rows]))
+
+    (whole, its_files), (stopped, files) = written(1), written(2)
+    whole.commit([its_files])
+    with pytest.raises(FileNotFoundError):
+        stopped.commit([source.WrittenFiles([files.names[0], "lost", files.names[1]])])
+    assert rows_of(source.read_warc(spark, str(tmp_path), ["page_id"])) == [(1,), (1,)]
+
+
 def test_revisits_refer_to_the_last_equal_page(spark, tmp_path, without_broadcast):
     # The last url is made up to look like an attempt to inject a header.
     urls = [None, "", "http://example.org/é ü", "http://example.org/\r\nWARC-Type: request"]
