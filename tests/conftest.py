@@ -4,6 +4,7 @@ from pathlib import Path
 import hypothesis
 import pytest
 
+from faultlens import cli
 from faultlens.session import build_session
 from tests import awkward, factories
 from tests.support import NO_BROADCAST, settings
@@ -60,6 +61,12 @@ def without_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def shared_session(spark, monkeypatch):
+    """Let the command line use the session of the tests."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+
 @pytest.fixture
 def tables_of(spark):
     """Bundle lists of rows as ``Tables``. One line card, lot, station and unit exist by default."""

@@ -6,12 +6,14 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def check_selected_queries(request: pytest.FixtureRequest, check: Callable) -> dict[object, Future]:
@@ -86,6 +88,33 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Shuffle(NamedTuple):
+    """An exchange as it ran: how it dealt rows, their columns, and how many and large they were."""
+
+    partitioning: str
+    columns: list[str]
+    rows: int
+    n_bytes: int
+
+
+def shuffles(df: DataFrame) -> list[Shuffle]:
+    return [
+        Shuffle(
+            node.outputPartitioning().toString(),
+            list(node.schema().fieldNames()),
+            *(node.longMetric(name).value() for name in ("shuffleRecordsWritten", "dataSize")),
+        )
+        for node in _plan_nodes(df)
+        if node.nodeName() == "Exchange"
+    ]
+
+
+def scanned_rows(df: DataFrame) -> list[int]:
+    """How many rows each scan of a query decoded."""
+    scans = (node for node in _plan_nodes(df) if node.nodeName().startswith("Scan"))
+    return [scan.longMetric("numOutputRows").value() for scan in scans]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -102,10 +131,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _plan_nodes(df: DataFrame) -> Iterator:
+    df.toArrow()
+    pending = [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            yield node
+            pending += map(node.children().apply, range(node.children().size()))
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         noise = 0.0 if min(abs(got), abs(wanted)) > 1e-14 else 1e-14
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=noise)
+    if isinstance(got, list) and isinstance(wanted, list):
+        return len(got) == len(wanted) and all(map(_same, got, wanted))
     return type(got) is type(wanted) and got == wanted
 
 

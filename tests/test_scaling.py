@@ -13,9 +13,14 @@ from faultlens.plans import kpi, root_cause
 from faultlens.schema import TEST_RUN
 from faultlens.session import small_frame
 from tests.factories import run, write_delivery
-from tests.support import check_selected_queries, final_plan, rows_of, settings, sorted_rows
-
-ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import (
+    ALL_PARTITIONS,
+    check_selected_queries,
+    final_plan,
+    rows_of,
+    settings,
+    sorted_rows,
+)
 
 
 @pytest.fixture
