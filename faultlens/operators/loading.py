@@ -13,29 +13,13 @@ from faultlens.functions.dates import zoneless
 from faultlens.functions.parsing import FORMS, parse, split_fields
 from faultlens.functions.shaping import computed_once
 from faultlens.operators.joins import lookup, mark_known
+from faultlens.operators.numbering import with_positions
 from faultlens.schema import LOAD_TIME, Field, Table
 from faultlens.session import materialize
 from faultlens.sources.tables import Tables
 
 # Why a line is not loaded, in the order in which the reasons are tried.
 MALFORMED, ORPHANED, DUPLICATE = "malformed", "orphaned", "duplicate"
-# A file's lines are counted in slices of 2 to this power, which is about one input split.
-SLICE_BITS = 18
-SLICE_KEY = ["table_name", "file_name", "slice"]
-
-_SHIFT = """
-sum(count(*)) OVER (PARTITION BY table_name ORDER BY file_name, slice) - count(*) + 1 - min(line_no)
-    AS shift
-"""
-_GAPS = """
-if(count(*) > max(line_no) - min(line_no), NULL,
-   array_except(sequence(min(line_no), max(line_no)), collect_list(line_no))) AS gaps
-"""
-# A binary search: each stride is taken if the gap that it lands on still lies before the line.
-_GAPS_BEFORE = f"""
-aggregate(array{tuple(2**bit for bit in reversed(range(SLICE_BITS)))}, 0,
-          (n, stride) -> if(get(gaps, n + stride - 1) < line_no, n + stride, n))
-"""
 
 
 def assign_keys(lines: DataFrame, name: str = "row_key") -> DataFrame:
@@ -43,15 +27,8 @@ def assign_keys(lines: DataFrame, name: str = "row_key") -> DataFrame:
 
     Delivered files hold no ids: a child names its parent by this number. Bad lines take one too,
     since skipping them would shift every later reference onto the wrong parent.
-
-    Only line numbers are shuffled, into one row per slice of a file. A key is the ``line_no`` plus
-    the slice's ``shift``, less one for each gap before it, such as an empty line leaves.
     """
-    sliced = lines.withColumn("slice", F.shiftright("line_no", SLICE_BITS))
-    slices = sliced.groupBy(*SLICE_KEY).agg(F.expr(_SHIFT), F.expr(_GAPS))
-    placed = sliced.join(materialize(slices), SLICE_KEY, "left")
-    key = F.expr(f"line_no + shift - if(gaps IS NULL, 0, {_GAPS_BEFORE})")
-    return placed.withColumn(name, key).drop("slice", "shift", "gaps")
+    return with_positions(lines, name)
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
