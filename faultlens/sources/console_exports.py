@@ -1,11 +1,10 @@
 """Reading folders of small report files that were saved from a database console."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.functions.parsing import decode_path
-from faultlens.session import small_frame
 from faultlens.sources import filesystem
+from faultlens.sources.small_files import read_small_files
 
 EXPORT_SCHEMA = "file_name string, snapshot_name string, report string, file_text string"
 EXPORT_ARCHIVE = "export_file.parquet"
@@ -13,7 +12,7 @@ _EXPORT_PATH = r"(([^/]+)/([^/]+)\.csv)(?:/part-[^/]+)?\z"
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per export, in ``EXPORT_SCHEMA``.
+    """One row per export, in ``EXPORT_SCHEMA``; a file of no bytes has an empty text.
 
     The folder holds ``<snapshot>/<report>.csv``, each a file or a Spark output folder with one
     part. It may instead hold the same files archived in ``export_file.parquet``.
@@ -21,16 +20,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{folder}/{EXPORT_ARCHIVE}"
     if filesystem.exists(spark, archive):
         return spark.read.schema(EXPORT_SCHEMA).parquet(archive)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = reader.load(folder, "binaryFile")
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-    filled = files.select(*_names("_metadata.file_path"), text)
-    # Spark lists the files of no bytes, but scans none of them.
-    listed = small_frame(spark, zip(filesystem.input_files(files)), "path string")
-    empty = listed.select(*_names("path")).join(filled, "file_name", "left_anti").distinct()
-    return filled.unionByName(empty.withColumn("file_text", F.lit("")))
-
-
-def _names(path: str) -> list[Column]:
     parts = enumerate(("file_name", "snapshot_name", "report"), start=1)
-    return [F.regexp_extract(decode_path(path), _EXPORT_PATH, n).alias(name) for n, name in parts]
+    return read_small_files(spark, folder, ".csv").select(
+        *(F.regexp_extract("path", _EXPORT_PATH, group).alias(name) for group, name in parts),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    )

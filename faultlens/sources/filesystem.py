@@ -1,9 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def unique_name(prefix: str) -> str:
@@ -29,10 +29,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """The URIs of the files that Spark has listed for ``df``, fetched in one call to the JVM."""
-    mapper = getattr(df.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
-    return json.loads(mapper.writeValueAsString(df._jdf.inputFiles()))
+def input_files(df: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for ``df``. The list stays in the JVM."""
+    return df.sparkSession.tvf.explode(F.lit(df._jdf.inputFiles())).toDF("uri")
 
 
 def size(spark: SparkSession, path: str) -> int:
