@@ -1,14 +1,18 @@
 """The checks that a database would enforce and that files do not: columns, keys and references."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.shaping import any_of, total
+from faultlens.functions.dates import zoneless
+from faultlens.functions.shaping import any_of, as_rows, total
+from faultlens.operators.joins import prefilter
 from faultlens.operators.loading import parse_lines, well_formed
 from faultlens.operators.sets import stack
-from faultlens.schema import ALL_TABLES, Table
+from faultlens.schema import LOAD_TIME, RECORD_TABLES, Table
+from faultlens.session import materialize
 from faultlens.sources.tables import Tables
 
 
@@ -47,10 +51,21 @@ def delivered_keys(lines: DataFrame) -> DataFrame:
     return lines.select(F.nullif(F.substring_index("line_text", ",", 1), F.lit("")).alias("key"))
 
 
-def reference_violations(tables: Tables) -> DataFrame:
-    """For each foreign key, the stored rows whose parent is missing and the keys they name."""
+def reference_violations(
+    tables: Tables, children: Sequence[Table] = RECORD_TABLES, loaded_since: datetime | None = None
+) -> DataFrame:
+    """For each foreign key, the stored rows whose parent is missing and the keys they name.
+
+    The check can be confined to some ``children``, and to their rows from a load time on. The fewer
+    keys those name, the fewer of the parents' are shuffled: a filter drops the others where they
+    lie. It never drops one that is named, so the counts are exact.
+    """
+    parents = dict.fromkeys(parent for child in children for parent in child.parents)
+    if not parents:
+        raise ValueError("these tables have no foreign key")
     return stack(
-        _count_orphans(tables, child, parent) for child in ALL_TABLES for parent in child.parents
+        _count_orphans(tables, parent, [c for c in children if parent in c.parents], loaded_since)
+        for parent in parents
     )
 
 
@@ -62,17 +77,32 @@ def delivery_violations(staged: Mapping[Table, DataFrame]) -> DataFrame:
     return stack(_count_violations(staged, table) for table in staged)
 
 
-def _count_orphans(tables: Tables, child: Table, parent: Table) -> DataFrame:
-    references = tables[child].groupBy(parent.key).count()
-    known = tables[parent].select(parent.key, F.lit(True).alias("known"))
+def _count_orphans(
+    tables: Tables, parent: Table, children: Sequence[Table], loaded_since: datetime | None
+) -> DataFrame:
+    """The references of all the children are counted together, and meet the parents once."""
+    is_due = F.col(LOAD_TIME) >= zoneless(loaded_since) if loaded_since else F.lit(True)
+    named = stack(
+        tables[child].where(is_due).select(parent.key, F.lit(True).alias(child.name))
+        for child in children
+    )
+    references = named.groupBy(parent.key).agg(*(F.count(c.name).alias(c.name) for c in children))
+    if loaded_since:
+        # Spark cannot estimate how few rows a filter leaves.
+        named = references = materialize(references)
+    keys = prefilter(tables[parent].select(parent.key), named, [parent.key])
     missing = F.col("known").isNull()
-    return references.join(known, parent.key, "left").agg(
-        F.lit(child.name).alias("child_table"),
-        F.lit(parent.key).alias("child_column"),
-        total("count").alias("child_rows"),
-        total("count", where=missing).alias("orphans"),
-        F.count_if(missing).alias("missing_keys"),
+    findings = as_rows(
+        {
+            "child_table": F.lit(child.name),
+            "child_column": F.lit(parent.key),
+            "child_rows": total(child.name),
+            "orphans": total(child.name, where=missing),
+            "missing_keys": F.count_if(missing & (F.col(child.name) > 0)),
+        }
+        for child in children
     )
+    return references.join(keys.withColumn("known", F.lit(True)), parent.key, "left").agg(findings)
 
 
 def _count_violations(staged: Mapping[Table, DataFrame], table: Table) -> DataFrame:

@@ -7,20 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.shaping import unused_name
-from faultlens.session import materialize, shuffle_partitions
+from faultlens.operators import bloom
+from faultlens.session import estimated_bytes, materialize, shuffle_partitions
 
 # Salting the 1,000 commonest keys leaves no unsalted key with over a thousandth of the rows.
 SALTED_KEYS = 1_000
 KEY_SAMPLE_FRACTION = 0.01
 # Pieces land in partitions at random, so they must be much smaller than one to even out.
 PIECES_PER_PARTITION = 64
+# A Bloom filter costs two passes over its keys, so it must thin out so many times their size.
+BLOOM_PAYOFF = 2
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     """Whether Spark's size estimate is within ``limit`` bytes, by default the session's own."""
     if limit is None:
         limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def lookup(
@@ -64,14 +67,19 @@ def unknown_keys(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 
 def prefilter(df: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is not in ``wanted`` if that needs no shuffle; else keep them all.
+    """Drop as many rows whose key is not in ``wanted`` as can be found without shuffling ``df``.
 
-    Only saves work ahead of a step that would ignore those rows anyway.
+    Only saves work ahead of a step that would ignore those rows anyway. Keys that are too many to
+    broadcast go into a Bloom filter of bounded size. All rows stay if even that would be too full,
+    or if the keys are nearly as large as ``df`` itself.
     """
     keys = wanted.select(*on)
-    if not fits_broadcast(keys):
+    if fits_broadcast(keys):
+        return df.join(F.broadcast(keys.distinct()), list(on), "left_semi")
+    if BLOOM_PAYOFF * estimated_bytes(keys) > estimated_bytes(df):
         return df
-    return df.join(F.broadcast(keys.distinct()), list(on), "left_semi")
+    n_keys = keys.agg(F.approx_count_distinct(F.xxhash64(*on))).first()[0]
+    return bloom.BloomFilter.sized_for(n_keys).keep(df, keys) if n_keys <= bloom.MAX_KEYS else df
 
 
 def _pieces_per_key(facts: DataFrame, key: list[str]) -> Column | None:

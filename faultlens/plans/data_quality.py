@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.operators import constraints, loading
-from faultlens.schema import ALL_TABLES, BUILT_UNIT, FIELD_RETURN
+from faultlens.schema import ALL_TABLES, BUILT_UNIT, FIELD_RETURN, RECORD_TABLES, Table
 from faultlens.sources.delivery import read_lines
 from faultlens.sources.tables import Tables
 
@@ -24,9 +24,18 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.key_violations(keys | {"delivered_units": delivered})
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows refer to a unit, line card, lot or station that does not exist."""
-    return constraints.reference_violations(Tables.open(spark, data_dir))
+def check_foreign_keys(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table | None = None,
+    loaded_since: datetime | None = None,
+) -> DataFrame:
+    """How many stored rows refer to a unit, line card, lot or station that does not exist.
+
+    A routine check can be confined to one table, or to the rows that were loaded lately.
+    """
+    children = [table] if table else RECORD_TABLES
+    return constraints.reference_violations(Tables.open(spark, data_dir), children, loaded_since)
 
 
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

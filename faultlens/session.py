@@ -84,6 +84,11 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_scratch_folder(spark, shared_root(spark))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which is reliable only for stored rows."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it from there.
 
