@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.operators import constraints, loading
+from faultlens.operators.layout import clustered_by_unit
 from faultlens.operators.sets import stack
 from faultlens.schema import ALL_TABLES, TEST_RUN, Table
 from faultlens.session import concurrently, new_shared_folder, run_together, small_frame
@@ -84,7 +85,8 @@ def load_delivery(
     """Check the references and keys of each table's lines, and publish them with the quarantine.
 
     The tables are read side by side, and each waits only until its parents are written. All rows
-    get the same load time. ``fingerprint`` is kept as the store's mark ``delivery``.
+    get the same load time, and events are stored in order of unit and time. ``fingerprint`` is kept
+    as the store's mark ``delivery``.
     """
     judged, written, loaded_at = {}, {}, loading.load_second()
     parents = Tables(lambda table: written[table].result())
@@ -94,8 +96,8 @@ def load_delivery(
         return lines if table.has_generated_key else loading.reject_repeated_keys(lines, table.key)
 
     def write(table: Table) -> DataFrame:
-        rows = judged[table].result().where(loading.accepted())
-        return store.replace(table.name, loading.promote(rows, table, loaded_at))
+        rows = loading.promote(judged[table].result().where(loading.accepted()), table, loaded_at)
+        return store.replace(table.name, clustered_by_unit(rows, table))
 
     with concurrently(store.spark, threads=2 * len(ALL_TABLES)) as start:
         for table in ALL_TABLES:

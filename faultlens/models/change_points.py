@@ -23,6 +23,7 @@ SCORE_TOLERANCE = 1e-6
 
 def ramp_change_points(tables: Tables) -> DataFrame:
     """The periods of steady failure rate of each product family in each test type."""
+    tables = tables.in_buckets()
     dated = tables.test_run.withColumn("day", F.col("start_ts").cast("date"))
     tallies = tally_runs(tables.replacing(test_run=dated), ["product_family"], ["test_type", "day"])
     return steady_periods(tallies, ["product_family", "test_type"])

@@ -98,6 +98,7 @@ def candidate_modes(
         return {"met": met, "candidate_mode": F.lit(mode), "usual_symptom": F.lit(symptom)}
 
     factors = [factor for factor, _, _ in rules]
+    tables = tables.in_buckets()
     failures = tables.replacing(test_run=tables.test_run.where(failed()))
     candidates = [candidate(factor.holds(), mode, symptom) for factor, mode, symptom in rules]
     candidates.append(candidate(~any_of(factor.holds() for factor in factors), *UNEXPLAINED))

@@ -3,7 +3,8 @@
 Callers name the attributes they need, and only the tables that hold them are joined. A table is
 broadcast only after a check of its size. Units grow with production, and one of them, such as a
 card kept to check stations, can own a large share of all runs. Beyond the size limit, that join is
-therefore either salted or made after counting.
+therefore either salted or made after counting. Runs and units that are stored in matching buckets
+are joined where they lie.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from faultlens.domain import HIGH_RIPPLE, HIGH_TEMP, RISK_FACTORS, SUSPECT_LOT, RiskFactor, failed
 from faultlens.functions.shaping import totals
 from faultlens.operators.joins import fits_broadcast, lookup
-from faultlens.schema import BUILT_UNIT, MASTER_TABLES
-from faultlens.sources.tables import Tables
+from faultlens.schema import BUILT_UNIT, MASTER_TABLES, UNIT_PIECE
+from faultlens.sources.tables import BUCKET_KEY, Tables
 
 UNIT_RISK_FLAGS = (HIGH_TEMP.flag, HIGH_RIPPLE.flag, SUSPECT_LOT.flag)
 # Master data takes kilobytes. Should it ever pass this size, Spark is left to shuffle the join.
@@ -43,8 +44,12 @@ def with_flags(df: DataFrame, factors: Sequence[RiskFactor] = RISK_FACTORS) -> D
 
 def runs_with(tables: Tables, attributes: Sequence[str], how: str = "inner") -> DataFrame:
     """Test runs with the given attributes. An inner join drops runs that lack a needed parent."""
+    tables = tables.in_buckets()
     units = _units_leading_to(tables, attributes)
-    runs = lookup(tables.test_run, units, "unit_serial", "test_run_id", how)
+    if UNIT_PIECE in units.columns:
+        runs = _join_buckets(tables.test_run, units, how)
+    else:
+        runs = lookup(tables.test_run, units, "unit_serial", "test_run_id", how)
     return with_master_data(runs, tables, attributes, how)
 
 
@@ -92,7 +97,11 @@ def tally_runs(tables: Tables, attributes: Sequence[str], keep: Sequence[str] =
     If the units are too many to broadcast, the runs are added up per unit first. The join then
     shuffles a few rows for each unit, however often it was tested.
     """
+    tables = tables.in_buckets()
     units = _units_leading_to(tables, attributes)
+    if UNIT_PIECE in units.columns:
+        tallies = as_tallies(tables.test_run, [*BUCKET_KEY, *keep])
+        return with_master_data(_join_buckets(tallies, units), tables, attributes)
     tallies = as_tallies(tables.test_run, ["unit_serial", *keep])
     if fits_broadcast(units):
         units = F.broadcast(units)
@@ -117,8 +126,13 @@ def with_unit_risks(units: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _join_buckets(runs: DataFrame, units: DataFrame, how: str = "inner") -> DataFrame:
+    """A bucket's units fit in a hash table, so its runs need no sort either."""
+    return runs.join(units.hint("shuffle_hash"), list(BUCKET_KEY), how).drop(UNIT_PIECE)
+
+
 def _units_leading_to(tables: Tables, attributes: Sequence[str]) -> DataFrame:
     """The unit columns that are among ``attributes`` or refer to a table that holds one."""
-    wanted = {"unit_serial", *attributes}
+    wanted = {*BUCKET_KEY, *attributes}
     wanted |= {parent.key for parent in BUILT_UNIT.parents if wanted & set(parent.field_names)}
-    return tables.built_unit.select(*(name for name in BUILT_UNIT.field_names if name in wanted))
+    return tables.built_unit.select(*(name for name in tables.built_unit.columns if name in wanted))

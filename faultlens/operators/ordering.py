@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.functions.shaping import as_column
-from faultlens.session import materialize
+from faultlens.session import materialize, shuffle_partitions
+
+# Cuts fall at random, so the pieces between them must be much smaller than a partition to even out.
+CUTS_PER_PARTITION = 32
+MAX_CUTS = 1 << 17
 
 
 def with_range_slices(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -63,6 +67,38 @@ def with_rank(
     )
 
 
+def with_row_numbers(df: DataFrame, name: str, group: str, order_by: Sequence[str]) -> DataFrame:
+    """Number the rows of each of many groups from 1, in one shuffle however large a group is.
+
+    ``df`` should be stored, and have no null group and no ties. A bounded sample of its rows cuts
+    the large groups into pieces, which are counted beforehand; the cuts change no number.
+    """
+    key = F.struct(*order_by)
+    n_cuts = min(CUTS_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_CUTS)
+    is_drawn = F.xxhash64(group, key) / 2.0**64 + 0.5 < n_cuts / max(df.count(), 1)
+    drawn = df.where(is_drawn).select(group, key.alias("cut")).limit(2 * n_cuts)
+    listed = drawn.groupBy(group).agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+    cuts = F.broadcast(materialize(listed.where(F.size("_cuts") > 1)))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        """One step of a binary search for the number of cuts up to a row."""
+        return F.when(F.get("_cuts", passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    strides = F.lit([2**bit for bit in reversed(range(n_cuts.bit_length() + 1))])
+    piece = F.when(F.isnull("_cuts"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+    up_to_piece = F.sum(F.count("*")).over(Window.partitionBy(group).orderBy("_piece"))
+    of_large = df.join(cuts, group).withColumn("_piece", piece).groupBy(group, "_piece")
+    offsets = of_large.agg((up_to_piece - F.count("*")).alias("_before"))
+    in_piece = F.row_number().over(Window.partitionBy(group, "_piece").orderBy(*order_by))
+    return (
+        df.join(cuts, group, "left")
+        .withColumn("_piece", piece)
+        .withColumn("_number", in_piece)
+        .join(F.broadcast(offsets), [group, "_piece"], "left")
+        .select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_number")).alias(name))
+    )
+
+
 def exact_quantiles(
     df: DataFrame, value: str, group_by: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:

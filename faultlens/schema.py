@@ -8,6 +8,8 @@
 from dataclasses import dataclass
 
 LOAD_TIME = "created_utc"
+# In bucketed runs and units, the number of the piece of a unit's runs that a row belongs to.
+UNIT_PIECE = "unit_piece"
 
 MEASUREMENTS = (
     "ber",
@@ -46,12 +48,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. ``fields`` are in file order; a child names a parent by the parent's key column."""
+    """A table. ``fields`` are in file order; a child names a parent by the parent's key column.
+
+    A table of a unit's events names the column that dates them as its ``event_time``.
+    """
 
     name: str
     key: str
     fields: tuple[Field, ...]
     parents: tuple["Table", ...] = ()
+    event_time: str | None = None
 
     @property
     def field_names(self) -> list[str]:
@@ -133,6 +139,7 @@ TEST_RUN = Table(
         *(Field(name, "double", required=False) for name in MEASUREMENTS),
     ),
     parents=(BUILT_UNIT, STATION),
+    event_time="start_ts",
 )
 
 FIELD_RETURN = Table(
@@ -147,6 +154,7 @@ FIELD_RETURN = Table(
         Field("notes", "string", 256, required=False),
     ),
     parents=(BUILT_UNIT,),
+    event_time="return_date",
 )
 
 BURNIN_TELEMETRY = Table(
@@ -158,6 +166,7 @@ BURNIN_TELEMETRY = Table(
         *(Field(name, "double", required=False) for name in SENSOR_SIGNALS),
     ),
     parents=(BUILT_UNIT,),
+    event_time="ts",
 )
 
 # Kept by test engineering and not part of a delivery. The highest id holds the current limits.

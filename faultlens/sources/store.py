@@ -6,7 +6,7 @@ lists the folders of each table. Readers follow the newest manifest and never se
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +39,25 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def parts(self, name: str) -> list[str]:
+        """The names of a table's Parquet folders, oldest first. None is ever changed or reused."""
+        return self._tables[name]["parts"] if name in self else []
+
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table, oldest first."""
-        return [f"{self.folder}/{name}/{part}" for part in self._tables[name]["parts"]]
+        return [f"{self.folder}/{name}/{part}" for part in self.parts(name)]
 
     def read(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*self.paths(name))
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the whole table and return the written rows."""
-        return self._write(name, df, keep=[])
+    def replace(
+        self, name: str, df: DataFrame, write: Callable[[str], None] | None = None
+    ) -> DataFrame:
+        """Write ``df`` as the whole table and return the written rows.
+
+        ``write`` can put those rows into a given folder in a Parquet layout of its own.
+        """
+        return self._write(name, df, write or df.write.parquet, keep=[])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """``replace`` several tables side by side."""
@@ -60,8 +68,8 @@ class TableStore:
 
         It can take the place of the table's last few folders, such as those it was merged from.
         """
-        parts = self._tables[name]["parts"] if name in self else []
-        return self._write(name, df, keep=parts[: len(parts) - instead_of_last])
+        parts = self.parts(name)
+        return self._write(name, df, df.write.parquet, keep=parts[: len(parts) - instead_of_last])
 
     def commit(self, **marks) -> None:
         """Publish everything written so far. Fails if another writer has published meanwhile."""
@@ -70,10 +78,12 @@ class TableStore:
         self.marks |= marks
         self.version += 1
 
-    def _write(self, name: str, df: DataFrame, keep: list[str]) -> DataFrame:
+    def _write(
+        self, name: str, df: DataFrame, write: Callable[[str], None], keep: list[str]
+    ) -> DataFrame:
         part = filesystem.unique_name(f"{self.version + 1:08d}")
         path = f"{self.folder}/{name}/{part}"
-        df.write.parquet(path)
+        write(path)
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": [*keep, part]}
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -7,26 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlens import schema
 from faultlens.schema import Table
+from faultlens.sources.buckets import Buckets
 from faultlens.sources.store import TableStore
 
+# The table that holds each unit once per piece of its runs, and what both are bucketed by.
+UNIT_PIECES = "built_unit_pieces"
+BUCKET_KEY = (schema.BUILT_UNIT.key, schema.UNIT_PIECE)
+
 
 class Tables:
     """The input of every report. A table is opened when first used, so the others may be absent."""
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
-        self._open_table = cache(open_table)
+    def __init__(self, open_table: Callable[[Table], DataFrame], store: TableStore | None = None):
+        self._open_table, self._store = cache(open_table), store
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Tables":
         """The tables that a load has published in ``folder``, or else its ``<table>.parquet``."""
-        store = TableStore(spark, folder)
+        return cls.published(TableStore(spark, folder))
+
+    @classmethod
+    def published(cls, store: TableStore) -> "Tables":
+        """The tables of a store's folder, as the store sees them."""
 
         def open_table(table: Table) -> DataFrame:
             if table.name in store:
                 return store.read(table.name)
-            return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
+            return store.spark.read.schema(table.ddl).parquet(*table_paths(store, table))
 
-        return cls(open_table)
+        return cls(open_table, store)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> "Tables":
@@ -37,6 +46,25 @@ class Tables:
         """The same bundle with some tables swapped, for instance for one month's test runs."""
         return Tables(lambda table: frames[table.name] if table.name in frames else self[table])
 
+    def in_buckets(self) -> "Tables":
+        """A bundle for joining runs to units. It is this one unless both are stored in buckets.
+
+        If they are, both have a ``UNIT_PIECE``, and must be joined on that and the serial.
+        """
+        store = self._store
+        if store is None or store.marks.get("bucketed_parts") != bucketed_parts(store):
+            return self
+        buckets = Buckets(store.marks["buckets"], BUCKET_KEY)
+
+        def read(name: str, table: Table) -> DataFrame:
+            columns = f"{table.ddl}, {schema.UNIT_PIECE} int"
+            return buckets.read(store.spark, columns, *store.paths(name))
+
+        return self.replacing(
+            test_run=read(schema.TEST_RUN.name, schema.TEST_RUN),
+            built_unit=read(UNIT_PIECES, schema.BUILT_UNIT),
+        )
+
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)
 
@@ -71,3 +99,13 @@ class Tables:
     @property
     def spec_limit(self) -> DataFrame:
         return self[schema.SPEC_LIMIT]
+
+
+def table_paths(store: TableStore, table: Table) -> list[str]:
+    """The Parquet files or folders that hold a table in a store's folder."""
+    return store.paths(table.name) or [f"{store.folder}/{table.name}.parquet"]
+
+
+def bucketed_parts(store: TableStore) -> list[str]:
+    """What a store's buckets rest on. They are out of date once this has changed."""
+    return [*store.parts(schema.TEST_RUN.name), *store.parts(schema.BUILT_UNIT.name)]
