@@ -9,7 +9,7 @@ quarantine, once however often it is applied.
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
@@ -17,9 +17,12 @@ from faultlens.jobs.refresh import quarantine_of, read_parsed
 from faultlens.operators import kpi, loading, merging
 from faultlens.operators.duplicates import reloaded_rows
 from faultlens.operators.enrich import as_tallies, sum_tallies
+from faultlens.operators.joins import prefilter
+from faultlens.operators.layout import clustered_by_unit
 from faultlens.schema import BUILT_UNIT, LOAD_TIME, TEST_RUN, Table
 from faultlens.session import materialize, new_shared_folder, run_together
 from faultlens.sources.delivery import fingerprint
+from faultlens.sources.growth import Coverage, GrowingTable, with_rows
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
@@ -79,7 +82,7 @@ def append_test_runs(
 
     unseen, last_key = run_together(spark, [find_new_runs, prepare_table])
     new = loading.assign_keys(unseen, key).withColumn(key, F.col(key) + last_key)
-    store.append(TEST_RUN.name, loading.promote(new, TEST_RUN))
+    store.append(TEST_RUN.name, clustered_by_unit(loading.promote(new, TEST_RUN), TEST_RUN))
     store.commit()
     return new.select(
         key, "file_name", "line_no", *merging.RUN_IDENTITY, "pass_fail", "failure_code"
@@ -110,51 +113,42 @@ def merge_weekly_failure_rate(
 ) -> DataFrame:
     """Bring the weekly failure-rate table up to date with the runs loaded since its last update.
 
-    Runs are picked by load time, so late ones reach their old weeks. Those whose unit is not stored
-    yet wait in a side table until it is. The table is first built from the runs loaded before
-    ``first_cutoff``. A digest of the runs and units that it covers is published with it, and it is
-    built again if a correction, a refresh or a clean-up has changed any of those.
+    Late runs reach their old weeks, and those whose unit is not stored yet wait in a side table
+    until it is. The table is first built from the runs loaded before ``first_cutoff``. After that,
+    only the run files that were added are read, and only the units that they name are shuffled. If
+    a correction, a refresh or a clean-up has changed rows that it covers, it is built again.
 
     Returns every week with its ``outcome``: inserted, updated or unchanged.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "weekly"))
-    tables, serial = Tables.open(spark, input_dir), [BUILT_UNIT.key]
-    runs = tables.test_run.select(*serial, "pass_fail", LOAD_TIME)
-    units = tables.built_unit.select(*serial, "build_date", LOAD_TIME)
+    source, serial = TableStore(spark, input_dir), [BUILT_UNIT.key]
+    runs = GrowingTable(source, TEST_RUN, [*serial, "pass_fail"])
+    units = GrowingTable(source, BUILT_UNIT, [*serial, "build_date"])
 
-    def merge(new_runs: DataFrame, covered: DataFrame, afresh: bool) -> DataFrame:
+    def merge(new_runs: DataFrame, afresh: bool) -> DataFrame:
         tallies = as_tallies(new_runs, serial)
         if not afresh:
             tallies = tallies.union(store.read(WAITING_RUNS))
-        placed = materialize(sum_tallies(tallies, serial).join(units, serial, "left"))
+        per_unit = materialize(sum_tallies(tallies, serial))
+        placed = materialize(per_unit.join(prefilter(units.rows, per_unit, serial), serial, "left"))
         waiting = placed.where(F.isnull("build_date")).select(*tallies.columns)
         weeks = kpi.weekly_counts(placed.dropna(subset="build_date"))
         merged = merging.merge_weeks(weeks.limit(0) if afresh else store.read(WEEKLY_TABLE), weeks)
-        written = {WEEKLY_TABLE: merged.select(*weeks.columns), WAITING_RUNS: waiting}
-        extents = partial(_extent, covered), partial(_extent, units)
-        of_runs, of_units, _ = run_together(spark, [*extents, partial(store.replace_all, written)])
-        store.commit(covered_runs=of_runs, covered_units=of_units)
+        store.replace_all({WEEKLY_TABLE: merged.select(*weeks.columns), WAITING_RUNS: waiting})
         return merged
 
-    def is_intact(rows: DataFrame, mark: str) -> bool:
-        extent = store.marks.get(mark)
-        return extent is not None and _extent(rows.where(_is_within(extent))) == extent
-
-    if not (is_intact(runs, "covered_runs") and is_intact(units, "covered_units")):
-        history = runs.where(F.col(LOAD_TIME) < zoneless(first_cutoff))
-        merge(history, history, afresh=True)
-    return merge(runs.where(~_is_within(store.marks["covered_runs"])), runs, afresh=False)
-
-
-def _extent(rows: DataFrame) -> dict:
-    """The last load time of some rows, and a digest that changes with any of them."""
-    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))
-    figures = {"through": F.max(LOAD_TIME), "digest": digest}
-    return rows.agg(*(v.cast("string").alias(name) for name, v in figures.items())).first().asDict()
-
-
-def _is_within(extent: dict) -> Column:
-    return F.col(LOAD_TIME) <= zoneless(extent["through"]) if extent["through"] else F.lit(False)
+    known = [Coverage(*mark) for mark in store.marks.get("coverage", [])]
+    gained = [table.gained_since(own) for table, own in zip((runs, units), known)]
+    if not known or any(rows is None for rows in gained):
+        is_history = F.col(LOAD_TIME) < zoneless(first_cutoff)
+        history = runs.rows.where(is_history)
+        merge(history, afresh=True)
+        known = [with_rows(Coverage(), history), units.completed(Coverage(), units.rows)]
+        store.commit(coverage=known)
+        gained = [runs.rows.where(~is_history), units.rows.limit(0)]
+    merged = merge(gained[0], afresh=False)
+    store.commit(coverage=list(map(GrowingTable.completed, (runs, units), known, gained)))
+    return merged
 
 
 def _quarantine(store: TableStore, table: Table, judged: DataFrame, delivery_dir: str) -> None:

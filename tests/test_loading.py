@@ -17,6 +17,7 @@ from faultlens.sources.store import TableStore
 from tests.factories import (
     BUILT,
     LOADED,
+    add_file,
     after,
     csv_line,
     failure,
@@ -228,6 +229,31 @@ def test_the_weekly_table_follows_late_and_corrected_units(spark, tmp_path):
     assert [row[:3] for row in corrected] == [(BUILT, 1, 1), (moved, 1, 0)]
 
 
+def test_a_weekly_increment_opens_only_the_run_files_that_were_added(spark, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+
+    def merge():
+        merged = incremental.merge_weekly_failure_rate(spark, str(folder), out)
+        return rows_of(merged.select("test_runs", "fails", "runs_before"))
+
+    add_file(folder, "built_unit", [unit()])
+    history = add_file(folder, "test_run", [run(), run(), failure(unit_serial="late")])
+    assert merge() == [(2, 0, 2)]
+
+    # Bytes that no reader could parse, behind the same size and change time.
+    content, seen = history.read_bytes(), history.stat()
+    history.write_bytes(bytes(len(content)))
+    os.utime(history, ns=(seen.st_atime_ns, seen.st_mtime_ns))
+    add_file(folder, "test_run", [failure(created_utc=datetime(2025, 4, 1)), run()])
+    add_file(folder, "built_unit", [unit("late")])
+    assert merge() == [(5, 2, 2)]
+    assert merge() == [(5, 2, 5)]
+
+    history.write_bytes(content)
+    os.utime(add_file(folder, "test_run", [failure(created_utc=datetime(2025, 5, 1))]), (1, 1))
+    assert merge() == [(6, 3, 5)]
+
+
 def test_the_cleaned_run_table_has_no_copies_left(spark, awkward_dir, tmp_path):
     removed = incremental.remove_reloaded_runs(spark, awkward_dir, str(tmp_path)).count()
     before, cleaned = (Tables.open(spark, str(f)).test_run for f in (awkward_dir, tmp_path))
