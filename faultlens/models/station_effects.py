@@ -2,15 +2,19 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.functions.shaping import total, totals
-from faultlens.operators.joins import lookup
-from faultlens.session import materialize
+from faultlens.operators.enrich import MASTER_DATA_BYTES
+from faultlens.operators.joins import fits_broadcast, lookup
+from faultlens.session import materialize, new_scratch_folder
+from faultlens.sources.buckets import Buckets
 
 MAX_STEPS = 1_000
 TOLERANCE = 1e-10
+# The cells of a unit that has been on more stations than this are not put in one bucket.
+MAX_CELLS_TOGETHER = 10_000
 
 
 def station_bias(runs: DataFrame, metric: str = "rx_power_dbm") -> DataFrame:
@@ -28,21 +32,14 @@ def station_bias(runs: DataFrame, metric: str = "rx_power_dbm") -> DataFrame:
         .agg(F.count("*").alias("readings"), F.sum(metric).alias("amount"))
     )
     fleet_mean = F.lit(cells.agg(F.try_divide(F.sum(amount), F.sum(n))).first()[0] or 0.0)
-
-    def left_over(amounts: DataFrame) -> DataFrame:
-        """Per station, its cells' ``amount`` less the part that the units' own effects take up."""
-        effect = (F.sum(amount) / (F.sum(n) + 1)).alias("unit_effect")
-        units = amounts.groupBy("unit_serial").agg(effect)
-        matched = lookup(amounts, units, "unit_serial", "station_id").groupBy("station_id")
-        return matched.agg(F.sum(amount - n * F.col("unit_effect")).alias("left_over"))
+    by_unit = CellsByUnit(cells)
 
     def with_product(stations: DataFrame) -> DataFrame:
-        direction = F.col("direction")
-        moved = lookup(cells, stations.select("station_id", direction), "station_id", "unit_serial")
-        summed = stations.join(left_over(moved.withColumn("amount", n * direction)), "station_id")
-        return summed.withColumn("product", direction + F.col("left_over")).drop("left_over")
+        summed = stations.join(by_unit.left_over_along(stations), "station_id")
+        product = F.col("direction") + F.col("left_over")
+        return summed.withColumn("product", product).drop("left_over")
 
-    targets = left_over(cells.withColumn("amount", amount - n * fleet_mean))
+    targets = by_unit.left_over(lambda some: some.withColumn("amount", amount - n * fleet_mean))
     equations = (
         cells.groupBy("station_id")
         .agg(*totals("readings", "amount"))
@@ -58,6 +55,54 @@ def station_bias(runs: DataFrame, metric: str = "rx_power_dbm") -> DataFrame:
     )
 
 
+class CellsByUnit:
+    """The sums per unit and station, stored once so that no step of the solver shuffles them.
+
+    A unit's cells lie in one bucket, where its effect is worked out and applied. Those of a unit
+    that has been on very many stations stay spread out, and only their sums meet.
+    """
+
+    def __init__(self, cells: DataFrame):
+        spark, serial = cells.sparkSession, ["unit_serial"]
+        sizes = cells.groupBy(*serial).count()
+        wide = materialize(sizes.where(F.col("count") > MAX_CELLS_TOGETHER))
+        self._spread = None
+        if not wide.isEmpty():
+            self._spread = materialize(_matched(cells, wide, "unit_serial", "left_semi"))
+            cells = _matched(cells, wide, "unit_serial", "left_anti")
+        buckets, path = Buckets.sized_for(serial, cells), f"{new_scratch_folder(spark)}/cells"
+        buckets.write(cells, serial, path)
+        self._bucketed = buckets.read(spark, cells.schema.toDDL(), path)
+
+    def left_over(self, with_amount: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Per station, the ``amount`` given to its cells less what the units' effects take up."""
+        amount, n, unit = F.sum("amount"), F.sum("readings"), Window.partitionBy("unit_serial")
+        effect = amount.over(unit) / (n.over(unit) + 1)
+        cells = with_amount(self._bucketed).withColumn("effect", effect)
+        if self._spread is not None:
+            spread = with_amount(self._spread)
+            effects = spread.groupBy("unit_serial").agg((amount / (n + 1)).alias("effect"))
+            cells = cells.unionByName(_matched(spread, materialize(effects), "unit_serial"))
+        left_over = F.sum(F.col("amount") - F.col("readings") * F.col("effect"))
+        return cells.groupBy("station_id").agg(left_over.alias("left_over"))
+
+    def left_over_along(self, stations: DataFrame) -> DataFrame:
+        """``left_over`` if each reading were its station's ``direction``."""
+        directions = stations.select("station_id", "direction")
+        amount = F.col("readings") * F.col("direction")
+        return self.left_over(
+            lambda cells: _matched(cells, directions, "station_id").withColumn("amount", amount)
+        )
+
+
+def _matched(cells: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Stations are master data, and are broadcast up to the size that holds for such."""
+    if fits_broadcast(table, MASTER_DATA_BYTES):
+        return cells.join(F.broadcast(table), key, how)
+    (other_key,) = {"unit_serial", "station_id"} - {key}
+    return lookup(cells, table, key, other_key, how)
+
+
 def _conjugate_gradients(
     equations: DataFrame, with_product: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

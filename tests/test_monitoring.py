@@ -6,8 +6,9 @@ from faultlens.models import station_effects, trace_anomalies
 from faultlens.operators import process_control, telemetry
 from faultlens.plans import monitoring
 from faultlens.schema import MEASUREMENTS
+from faultlens.session import materialize
 from tests.factories import after, failure, reading, run
-from tests.support import rows_of, sorted_rows
+from tests.support import rows_of, shuffles, sorted_rows
 
 
 def test_an_excursion_runs_across_hours_and_nulls_but_not_across_gaps(tables_of):
@@ -85,7 +86,9 @@ def test_planted_faults_rank_first_among_burnin_traces(tables_of):
     assert (units.readings["blank"], units.anomaly_score["blank"]) == (1, 0)
 
 
-def test_station_offsets_equal_a_direct_ridge_solution(spark, awkward_dir):
+@pytest.mark.parametrize("together", [station_effects.MAX_CELLS_TOGETHER, 5])
+def test_station_offsets_equal_a_direct_ridge_solution(spark, awkward_dir, monkeypatch, together):
+    monkeypatch.setattr(station_effects, "MAX_CELLS_TOGETHER", together)
     runs = pd.read_parquet(f"{awkward_dir}/test_run.parquet").dropna(subset="rx_power_dbm")
     stations = pd.get_dummies(runs.station_id)
     design = np.hstack([stations, pd.get_dummies(runs.unit_serial)]).astype(float)
@@ -100,7 +103,18 @@ def test_station_offsets_equal_a_direct_ridge_solution(spark, awkward_dir):
     assert list(bias.fleet_mean_dbm) == pytest.approx([mean] * len(bias))
 
 
-def test_any_number_of_station_ids_is_fitted(spark, without_broadcast):
+def test_a_solver_step_shuffles_only_sums_per_station(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr(station_effects, "MAX_CELLS_TOGETHER", 10)
+    serial = "if(id < 50, 'card', string(id div 5)) AS unit_serial"
+    cells = spark.range(100_000).selectExpr(serial, "id % 50 AS station_id", "2L AS readings")
+    by_unit = station_effects.CellsByUnit(materialize(cells))
+    stations = spark.range(50).selectExpr("id AS station_id", "id / 7 AS direction")
+    (shuffle,) = shuffles(by_unit.left_over_along(stations))
+    assert shuffle.columns[0] == "station_id" and shuffle.rows < 2_000
+
+
+def test_any_number_of_station_ids_is_fitted(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr(station_effects, "MASTER_DATA_BYTES", 0)
     # Each unit reads +3 on one station and -3 on another, so half of that is the stations' effect.
     runs = spark.range(120_000).selectExpr(
         "id AS station_id", "string(id div 2) AS unit_serial", "id % 2 * 6D - 3 AS rx_power_dbm"
