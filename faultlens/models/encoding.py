@@ -3,11 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from faultlens.functions.shaping import record
 from faultlens.operators.joins import lookup
-from faultlens.session import small_frame
+from faultlens.session import new_scratch_folder, small_frame
+
+# The value of an MLlib vector's field ``type`` that marks it as sparse.
+SPARSE = 0
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,20 @@ class Category:
         before, after = (F.array_repeat(F.lit(0), n) for n in (place, len(self.values) - 1 - place))
         return F.concat(before, F.array(F.lit(1)), after)
 
+    def indicator_vector(self, place: Column, leading: Sequence[Column] = ()) -> Column:
+        """Some ``leading`` values and then all indicators, as the fields of a sparse MLlib vector.
+
+        Only the indicator that is set takes room, and none is if the ``place`` is null.
+        """
+        indices = F.array_compact(F.array(*map(F.lit, range(len(leading))), len(leading) + place))
+        values = F.array(*(value.cast("double") for value in leading), F.lit(1.0))
+        return record(
+            type=F.lit(SPARSE).cast("tinyint"),
+            size=F.lit(len(leading) + len(self.values)),
+            indices=indices,
+            values=F.slice(values, 1, F.size(indices)),
+        )
+
     def indicator_columns(self, taken: Sequence[str] = ()) -> list[Column]:
         """One column per indicator, under its name.
 
@@ -58,6 +78,17 @@ class Category:
         return columns
 
 
+def stored_for_mllib(df: DataFrame, column: str) -> DataFrame:
+    """The rows stored, with a column of ``indicator_vector`` read back as MLlib's vector type.
+
+    Parquet holds both alike, so no row is converted.
+    """
+    path = f"{new_scratch_folder(df.sparkSession)}/rows"
+    df.write.parquet(path)
+    fields = [StructField(column, VectorUDT()) if own.name == column else own for own in df.schema]
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path)
+
+
 def z_scores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each column in standard deviations from its mean in ``df``; 0 if missing or constant."""
 

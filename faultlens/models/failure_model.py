@@ -22,6 +22,8 @@ from faultlens.sources.tables import Tables
 RAW_READINGS = ("temp_c", "ripple_mv", "q_factor", "eye_height_mv", "rx_power_dbm")
 READINGS = (*RAW_READINGS, "log10_ber")
 FLAGS = tuple(factor.flag for factor in RISK_FACTORS)
+# What the flags need to know of a run's station and lot.
+CONTEXT = ("calibration_date", "optic_vendor")
 TEST_TYPE_PREFIX = "test_"
 DECISION_THRESHOLD = 0.5
 LISTED_COEFFICIENTS = 10
@@ -46,15 +48,18 @@ class SplitFit:
 
 def model_base(tables: Tables) -> DataFrame:
     """The runs that the model can use: those with all its readings, a unit, a lot and a station."""
-    context = ["calibration_date", "optic_vendor"]
-    runs = runs_with(tables, context).dropna(subset=[*RAW_READINGS, "ber"])
-    return runs.select("test_run_id", "pass_fail", "test_type", *RAW_READINGS, "ber", *context)
+    runs = runs_with(tables, CONTEXT).dropna(subset=[*RAW_READINGS, "ber"])
+    return runs.select("test_run_id", "pass_fail", "test_type", *RAW_READINGS, "ber", *CONTEXT)
+
+
+def with_derived_inputs(runs: DataFrame) -> DataFrame:
+    """Add the ``FLAGS`` and ``log10_ber`` to runs that have their ``CONTEXT``."""
+    return with_flags(runs).withColumn("log10_ber", log10_ber())
 
 
 def model_features(base: DataFrame) -> DataFrame:
     """The label ``y_fail``, the ``READINGS``, the ``FLAGS`` and the test type of each base run."""
-    derived = {"y_fail": failed().cast("int"), "log10_ber": log10_ber()}
-    runs = with_flags(base).withColumns(derived)
+    runs = with_derived_inputs(base).withColumn("y_fail", failed().cast("int"))
     return runs.select("test_run_id", "y_fail", *READINGS, *FLAGS, "test_type")
 
 
@@ -64,13 +69,23 @@ def types_of_test(runs: DataFrame) -> Category:
 
 def model_inputs(features: DataFrame) -> Features:
     """The readings, the flags and an indicator for each test type that occurs."""
+    return inputs_with(types_of_test(features))
+
+
+def inputs_with(test_types: Category) -> Features:
     return Features(
         continuous={name: F.col(name) for name in READINGS},
         discrete={name: F.col(name) for name in FLAGS},
-        category=types_of_test(features),
+        category=test_types,
     )
 
 
+def with_feature_vector(features: DataFrame, inputs: Features, name: str = "features") -> DataFrame:
+    """Add all inputs as a sparse vector, whose room does not grow with the number of test types."""
+    vector = inputs.category.indicator_vector(F.col("_place"), list(inputs.columns.values()))
+    return inputs.with_place(features).select(*features.columns, vector.alias(name))
+
+
 def is_failure() -> Column:
     return F.col("y_fail") == 1
 

@@ -1,10 +1,13 @@
 """The steps of the failure model one by one, and the other learnt models."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.domain import HIGH_RIPPLE, HIGH_TEMP, failed
 from faultlens.models import clusters, failure_model, mode_classifier, return_risk
+from faultlens.models.encoding import stored_for_mllib
 from faultlens.models.logistic import LogisticModel
 from faultlens.operators import evaluation, sampling
 from faultlens.schema import MEASUREMENTS
@@ -28,10 +31,23 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test run with a 0/1 column for each test type that occurs."""
+def sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label and features of every usable run, the features as the parts of a sparse vector."""
+    features = _stored_features(spark, data_dir)
+    rows = failure_model.with_feature_vector(features, failure_model.model_inputs(features))
+    return rows.select("test_run_id", "y_fail", "features.*").drop("type")
+
+
+def one_hot(
+    spark: SparkSession, data_dir: str, form: Literal["columns", "sparse"] = "columns"
+) -> DataFrame:
+    """Every test run with a 0/1 column for each test type that occurs, or one sparse vector."""
     runs, key = Tables.open(spark, data_dir).test_run, "test_run_id"
-    return runs.select(key, *failure_model.types_of_test(runs).indicator_columns(taken=[key]))
+    types = failure_model.types_of_test(runs)
+    if form == "columns":
+        return runs.select(key, *types.indicator_columns(taken=[key]))
+    vector = types.indicator_vector(F.col("place")).alias("test_types")
+    return stored_for_mllib(types.with_place(runs, "place").select(key, vector), "test_types")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ SELECT test_run_id, 1 - pass_fail AS y_fail, temp_c, ripple_mv, q_factor, eye_he
 FROM (SELECT *, (SELECT list_sort(list(DISTINCT test_type)) FROM base) AS types FROM base)
 """
 
+SPARSE_FEATURES = f"""
+SELECT test_run_id, y_fail, 10 + len(test_dummies) AS size,
+       range(10) || [9 + list_position(test_dummies, 1)] AS indices,
+       [temp_c, ripple_mv, q_factor, eye_height_mv, rx_power_dbm, log10_ber,
+        high_temp, high_ripple, drift_station, opti_vendor, 1] AS values
+FROM ({MODEL_FEATURES})
+"""
+
 ROC_AUC = f"""
 WITH ranked AS (
     SELECT metric, pass_fail,
