@@ -11,6 +11,7 @@ from faultlens.functions.shaping import record, total
 from faultlens.operators import kpi, lift, root_cause
 from faultlens.operators.enrich import sum_tallies
 from faultlens.operators.sets import stack
+from faultlens.operators.spellings import EXACT, open_tables
 from faultlens.schema import FIELD_RETURN, LOAD_TIME, Table
 from faultlens.session import materialize, new_shared_folder, run_together
 from faultlens.sources import reports
@@ -39,12 +40,13 @@ def publish_kpi_reports(
     output_dir: str | None = None,
     temp_threshold: float = TEMP_LIMIT_C,
     ripple_threshold: float = RIPPLE_LIMIT_MV,
+    matching: str = EXACT,
 ) -> DataFrame:
     """Publish the ten yield, failure-rate and return reports. Runs are joined to units only once.
 
     Returns each report's row count and control total, read back from what was written.
     """
-    tables = Tables.open(spark, input_dir)
+    tables = open_tables(spark, input_dir, matching)
     runs = tables.test_run
     tallies = materialize(sum_tallies(kpi.build_tallies(tables), kpi.BUILD_ATTRIBUTES))
     written = publish_all(
@@ -73,13 +75,13 @@ def publish_kpi_reports(
 
 
 def publish_root_cause_reports(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, matching: str = EXACT
 ) -> DataFrame:
     """Publish the four root-cause reports. The two lift reports share one pass over the runs.
 
     Returns each report's row count and leading finding, read back from what was written.
     """
-    tables = Tables.open(spark, input_dir)
+    tables = open_tables(spark, input_dir, matching)
     counts = materialize(lift.factor_counts(tables, by=["failure_code"]))
     written = publish_all(
         spark,

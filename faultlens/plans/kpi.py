@@ -1,9 +1,13 @@
-"""Yield, failure-rate, return and cost reports."""
+"""Yield, failure-rate, return and cost reports.
+
+Those that compare text take a ``matching``, as ``operators.spellings`` describes it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.domain import RIPPLE_LIMIT_MV, TEMP_LIMIT_C
 from faultlens.operators import kpi
+from faultlens.operators.spellings import EXACT, open_tables
 from faultlens.sources.tables import Tables
 
 
@@ -12,36 +16,40 @@ def overall_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.overall_yield(Tables.open(spark, data_dir).test_run)
 
 
-def failure_pareto(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def failure_pareto(
+    spark: SparkSession, data_dir: str, top: int = 10, matching: str = EXACT
+) -> DataFrame:
     """The failure codes that the lab sees most."""
-    return kpi.failure_pareto(Tables.open(spark, data_dir).test_run, top)
+    return kpi.failure_pareto(open_tables(spark, data_dir, matching).test_run, top)
 
 
-def weekly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_failure_rate(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Failure rate per build week, to see whether production is improving."""
-    return kpi.weekly_failure_rate(kpi.build_tallies(Tables.open(spark, data_dir)))
+    return kpi.weekly_failure_rate(kpi.build_tallies(open_tables(spark, data_dir, matching)))
 
 
-def failure_rate_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_rate_by_revision(
+    spark: SparkSession, data_dir: str, matching: str = EXACT
+) -> DataFrame:
     """Failure rate per family, hardware revision and firmware, worst first."""
-    tables = Tables.open(spark, data_dir)
+    tables = open_tables(spark, data_dir, matching)
     return kpi.failure_rate_by_revision(kpi.build_tallies(tables), tables)
 
 
-def failure_rate_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_rate_by_lot(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Failure rate per supplier lot, worst first."""
-    tables = Tables.open(spark, data_dir)
+    tables = open_tables(spark, data_dir, matching)
     return kpi.failure_rate_by_lot(kpi.build_tallies(tables), tables)
 
 
-def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_health(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Failure rate and last calibration of each station, worst first."""
-    return kpi.station_health(Tables.open(spark, data_dir))
+    return kpi.station_health(open_tables(spark, data_dir, matching))
 
 
-def pass_fail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_fail_profile(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Mean readings of passes and of failures per test type."""
-    return kpi.pass_fail_profile(Tables.open(spark, data_dir).test_run)
+    return kpi.pass_fail_profile(open_tables(spark, data_dir, matching).test_run)
 
 
 def temperature_risk(
@@ -58,9 +66,9 @@ def ripple_risk(
     return kpi.ripple_risk(Tables.open(spark, data_dir).test_run, threshold)
 
 
-def lot_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_return_rate(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """How often each supplier lot comes back from the field, and how often without a fault."""
-    return kpi.lot_return_rate(Tables.open(spark, data_dir))
+    return kpi.lot_return_rate(open_tables(spark, data_dir, matching))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +76,11 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.executive_summary(Tables.open(spark, data_dir))
 
 
-def failure_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_rate_cube(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Failure rates for drilling down by site, family, vendor and test type, with subtotals."""
-    return kpi.failure_rate_cube(Tables.open(spark, data_dir))
+    return kpi.failure_rate_cube(open_tables(spark, data_dir, matching))
 
 
-def cost_of_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_of_quality(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """The cost of each failure mode in test time and returns."""
-    return kpi.cost_of_quality(Tables.open(spark, data_dir))
+    return kpi.cost_of_quality(open_tables(spark, data_dir, matching))
