@@ -1,43 +1,61 @@
-"""Reports that rank the likely causes of failures."""
+"""Reports that rank the likely causes of failures.
+
+Those that compare text take a ``matching``, as ``operators.spellings`` describes it.
+"""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlens.domain import RISK_FACTORS
+from faultlens.domain import DRIFT_STATION, RISK_FACTORS
+from faultlens.models import rule_tree
 from faultlens.operators import enrich, lift, root_cause
+from faultlens.operators.spellings import EXACT, open_tables
+from faultlens.schema import MEASUREMENTS
 from faultlens.sources.tables import Tables
 
+TREE_NUMBERS = (*MEASUREMENTS, DRIFT_STATION.flag)
+TREE_CATEGORIES = (
+    "test_type",
+    "product_family",
+    "fw_version",
+    "optic_vendor",
+    "lot_code",
+    "station_name",
+)
+
 
-def enrich_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_runs(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Test runs with the labels of their unit, line card, lot and station, and their risk flags."""
-    return enrich.enrich_runs(Tables.open(spark, data_dir))
+    return enrich.enrich_runs(open_tables(spark, data_dir, matching))
 
 
-def driver_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_flags(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """The four risk flags of every test run; a missing reading or parent gives 0."""
-    runs = enrich.flagged_runs(Tables.open(spark, data_dir), how="left")
+    runs = enrich.flagged_runs(open_tables(spark, data_dir, matching), how="left")
     return runs.select("test_run_id", *(factor.flag for factor in RISK_FACTORS))
 
 
-def driver_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_lift(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """How much heat, ripple, station drift and the suspect vendor each raise the failure rate."""
-    return lift.driver_lift(lift.factor_counts(Tables.open(spark, data_dir)))
+    return lift.driver_lift(lift.factor_counts(open_tables(spark, data_dir, matching)))
 
 
-def driver_lift_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_lift_by_mode(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Each risk factor's lift on each of the five main failure modes."""
-    counts = lift.factor_counts(Tables.open(spark, data_dir), by=["failure_code"])
+    counts = lift.factor_counts(open_tables(spark, data_dir, matching), by=["failure_code"])
     return lift.driver_lift_by_mode(counts)
 
 
-def driver_lift_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_lift_adjusted(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Each risk factor's lift with a confidence interval, and corrected for confounders."""
-    counts = lift.factor_counts(Tables.open(spark, data_dir), by=["test_type"])
+    counts = lift.factor_counts(open_tables(spark, data_dir, matching), by=["test_type"])
     return lift.driver_lift_adjusted(counts)
 
 
-def drift_nff_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_nff_linkage(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Whether units failed by long-uncalibrated stations come back without a fault more often."""
-    return root_cause.drift_nff_linkage(Tables.open(spark, data_dir))
+    return root_cause.drift_nff_linkage(open_tables(spark, data_dir, matching))
 
 
 def calibration_age_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +63,9 @@ def calibration_age_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return root_cause.calibration_age_risk(Tables.open(spark, data_dir))
 
 
-def fix_first_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def fix_first_list(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Failure codes ranked by the field returns that they cause."""
-    return root_cause.fix_first_list(Tables.open(spark, data_dir))
+    return root_cause.fix_first_list(open_tables(spark, data_dir, matching))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +73,29 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return root_cause.threshold_sweep(Tables.open(spark, data_dir).test_run)
 
 
-def firmware_lift_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def firmware_lift_by_mode(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Each firmware version's lift on each failure code."""
-    return root_cause.firmware_lift_by_mode(Tables.open(spark, data_dir))
+    return root_cause.firmware_lift_by_mode(open_tables(spark, data_dir, matching))
 
 
-def failure_commonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_commonality(spark: SparkSession, data_dir: str, matching: str = EXACT) -> DataFrame:
     """Pairs of build and test attributes, ranked by the failure rate of the runs that have both."""
-    return root_cause.failure_commonality(Tables.open(spark, data_dir))
+    return root_cause.failure_commonality(open_tables(spark, data_dir, matching))
+
+
+def root_cause_tree(
+    spark: SparkSession,
+    data_dir: str,
+    max_depth: int = rule_tree.MAX_DEPTH,
+    min_runs: int = rule_tree.MIN_RUNS,
+    form: Literal["nodes", "rules"] = "nodes",
+    matching: str = EXACT,
+) -> DataFrame:
+    """When tests fail, as a tree of thresholds and categories that are found in the data.
+
+    Gives each node with its split, or each leaf with the rule that leads to it.
+    """
+    tables = open_tables(spark, data_dir, matching)
+    runs = enrich.flagged_runs(tables, [DRIFT_STATION], TREE_CATEGORIES)
+    tree = rule_tree.grow_tree(runs, TREE_NUMBERS, TREE_CATEGORIES, max_depth, min_runs)
+    return {"nodes": rule_tree.node_table, "rules": rule_tree.rule_table}[form](spark, tree)

@@ -2,6 +2,7 @@
 
 from faultlens.domain import FAILURE_MODES
 from faultlens.operators.root_cause import COMMONALITY_ATTRIBUTES
+from faultlens.plans.root_cause import TREE_CATEGORIES, TREE_NUMBERS
 from faultlens.plans.shared_sql import (
     EXPOSURES,
     FAILS,
@@ -158,3 +159,53 @@ SELECT * EXCLUDE (n0, f0), {lift("fails", "test_runs", "f0", "n0")} AS lift_rati
        rank() OVER (ORDER BY fails / test_runs DESC) AS rate_rank
 FROM compared
 """
+
+
+def _tree_level(depth: int) -> str:
+    """The nodes at one depth with their best splits, by trying all, and the runs' next nodes."""
+    return f"""
+totals{depth} AS (
+    SELECT node_no, count(*) AS test_runs, {FAILS} AS fails
+    FROM members{depth} GROUP BY node_no
+),
+tried{depth} AS (
+    SELECT node_no, feature, threshold, category,
+           sum(count(*)) OVER above AS n, sum({FAILS}) OVER above AS f
+    FROM members{depth} JOIN facts USING (id) WHERE threshold NOTNULL OR category NOTNULL
+    GROUP BY node_no, feature, threshold, category
+    WINDOW above AS (PARTITION BY node_no, feature, category ORDER BY threshold DESC)
+),
+splits{depth} AS MATERIALIZED (
+    SELECT DISTINCT ON (node_no) node_no, feature, threshold, category
+    FROM tried{depth} JOIN totals{depth} USING (node_no)
+    WHERE node_no < 32 AND n BETWEEN 500 AND test_runs - 500 AND f * test_runs <> fails * n
+    ORDER BY (f * test_runs - fails * n) * (f * test_runs - fails * n) * {10**12}
+                 // (n * (test_runs - n)) DESC,
+             feature, threshold, category
+),
+members{depth + 1} AS MATERIALIZED (
+    SELECT id, pass_fail,
+           2 * node_no + if(v.threshold >= s.threshold OR v.category = s.category, 1, 0) AS node_no
+    FROM members{depth} JOIN splits{depth} s USING (node_no) JOIN facts v USING (id, feature)
+)"""
+
+
+ROOT_CAUSE_TREE = f"""
+WITH runs AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, *, {FLAGS}
+    FROM {RUNS_WITH_PARENTS} JOIN linecard USING (linecard_id)
+),
+facts AS MATERIALIZED (
+    SELECT id, unnest({list(TREE_NUMBERS)}) AS feature,
+           unnest([{", ".join(TREE_NUMBERS)}]) AS threshold
+    FROM runs
+    UNION ALL BY NAME
+    SELECT id, unnest({list(TREE_CATEGORIES)}) AS feature,
+           unnest([{", ".join(TREE_CATEGORIES)}]) AS category
+    FROM runs
+),
+members0 AS (SELECT id, pass_fail, 1 AS node_no FROM runs),
+{",".join(map(_tree_level, range(6)))}
+{"".join(f"FROM totals{n} LEFT JOIN splits{n} USING (node_no) UNION ALL " for n in range(6))}
+SELECT 1, 0, 0, NULL, NULL, NULL WHERE NOT EXISTS (FROM runs)
+"""
