@@ -6,10 +6,21 @@ import os
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlens.jobs import dashboard, incremental, modelling, on_request, refresh, reporting
+from faultlens.jobs import (
+    by_unit,
+    conforming,
+    dashboard,
+    incremental,
+    modelling,
+    on_request,
+    refresh,
+    reporting,
+    scoring,
+)
 from faultlens.plans.catalog import REPORTS, check_request, report_options
 from faultlens.schema import Table, table_named
 from faultlens.session import build_session
@@ -27,6 +38,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental.append_test_runs,
         incremental.remove_reloaded_runs,
         incremental.merge_weekly_failure_rate,
+        by_unit.unit_timeline,
+        by_unit.bucket_by_unit,
+        conforming.conform_spellings,
         reporting.publish_kpi_reports,
         reporting.publish_root_cause_reports,
         reporting.export_table,
@@ -36,6 +50,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         modelling.publish_scorecard,
         modelling.score_test_runs,
         modelling.report_on_model,
+        scoring.publish_failure_model,
+        scoring.publish_and_score,
         dashboard.dashboard_refresh,
         dashboard.rank_exported_drivers,
         dashboard.files_to_dashboard,
@@ -61,7 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__, help=summary, description=about)
         command.add_argument("--input", required=True, help=f"the {reads} to read")
-        command.add_argument("--output", required=run is not _run_report, help="where to write")
+        writes = run not in (_run_report, _run_fetch)
+        command.add_argument("--output", required=writes, help="where to write")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         command.set_defaults(run=run)
         return command
@@ -80,6 +97,11 @@ def build_parser() -> argparse.ArgumentParser:
     remote = add_command(modelling.publish_database_results, _run_on_database, "JDBC URL")
     remote.add_argument("--connections", type=int, default=Database.connections)
     remote.add_argument("--exact-like", action="store_true", help="LIKE compares code points there")
+    for score in (scoring.score_delivery, scoring.score_stored_runs):
+        command = add_command(score, partial(_run_scoring, score), "folder")
+        command.add_argument("--model", required=True, help="the folder of a published model")
+    fetch = add_command(by_unit.fetch_units, _run_fetch, "folder")
+    fetch.add_argument("serials", nargs="+", metavar="SERIAL")
     return parser
 
 
@@ -119,8 +141,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
 
 
 def _run_report(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    result = REPORTS[args.name](spark, args.input, **_chosen(args))
-    return [reports.write_table(result, args.output, args.name) if args.output else result]
+    return _written_if_asked(REPORTS[args.name](spark, args.input, **_chosen(args)), args)
 
 
 def _run_requests(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
@@ -133,6 +154,18 @@ def _run_on_database(spark: SparkSession, args: argparse.Namespace) -> list[Data
     return [modelling.publish_database_results(spark, database, args.output)]
 
 
+def _run_scoring(score: Callable, spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    return [score(spark, args.model, args.input, args.output)]
+
+
+def _run_fetch(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    return _written_if_asked(by_unit.fetch_units(spark, args.input, args.serials), args)
+
+
+def _written_if_asked(result: DataFrame, args: argparse.Namespace) -> list[DataFrame]:
+    return [reports.write_table(result, args.output, args.name) if args.output else result]
+
+
 def _options(name: str) -> list[inspect.Parameter]:
     """A command's parameters after the session and the folders."""
     if name in JOBS:
@@ -146,5 +179,13 @@ def _chosen(args: argparse.Namespace) -> dict[str, object]:
 
 def _parser_of(option: inspect.Parameter) -> Callable[[str], object]:
     """How to read an option's text, by its declared type apart from None."""
-    kind, *_ = typing.get_args(option.annotation) or [option.annotation]
-    return OPTION_PARSERS.get(kind, kind)
+    kinds = typing.get_args(option.annotation) or [option.annotation]
+
+    def choice(text: str) -> str:
+        if text not in kinds:
+            raise ValueError(f"{option.name} must be one of {', '.join(kinds)}")
+        return text
+
+    if typing.get_origin(option.annotation) is typing.Literal:
+        return choice
+    return OPTION_PARSERS.get(kinds[0], kinds[0])

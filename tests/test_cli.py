@@ -8,10 +8,7 @@ from tests.test_against_sql import STATEMENTS
 
 WITHOUT_SQL = [query for query in (cli.REPORTS | cli.JOBS).values() if query not in STATEMENTS]
 
-
-@pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+pytestmark = pytest.mark.usefixtures("shared_session")
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +18,12 @@ def on_empty_tables(request, spark, empty_dir):
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_commands_without_sql_also_run_on_empty_tables(on_empty_tables, query):
-    always = {"publish_results": 1, "weibull_bootstrap": 3, "lifetime_regression": 5}
+    always = {
+        "publish_results": 1,
+        "weibull_bootstrap": 3,
+        "lifetime_regression": 5,
+        "publish_failure_model": 11,
+    }
     assert len(on_empty_tables[query].result()) == always.get(query.__name__, 0)
 
 
@@ -74,6 +76,11 @@ def test_an_unknown_report_or_option_is_refused_before_any_write(
     assert not list(tmp_path.iterdir())
 
 
+def test_an_option_with_choices_takes_no_other_value(empty_dir):
+    with pytest.raises(SystemExit):
+        cli.main(["one_hot", "--input", empty_dir, "--form", "dense"])
+
+
 def test_a_refused_delivery_is_a_failure(tmp_path):
     delivery = write_delivery(tmp_path / "in", test_run=[run(station_id=5)])
     assert cli.main(["strict_refresh", "--input", delivery, "--output", str(tmp_path / "out")]) == 1
