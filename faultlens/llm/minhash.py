@@ -6,16 +6,16 @@ the resemblance and containment of documents", 1997). The permutations are ``a *
 2 ** 64 with odd ``a``, whose upper halves are a universal family.
 """
 
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from faultlens.domain import SEED
-from faultlens.functions.shaping import unused_name
 from faultlens.llm.batches import as_lists, prepare_text_tasks, text_slices, utf8
 from faultlens.llm.words import GOLDEN, ShingleSets, mix, shingle_sets, split_words
 
@@ -56,25 +56,27 @@ class MinHasher:
 
 
 def with_fingerprints(
-    docs: DataFrame, hasher: MinHasher = MinHasher(), columns: Mapping[str, str] | None = None
+    docs: DataFrame, hasher: MinHasher = MinHasher(), column: str = "text"
 ) -> DataFrame:
-    """Add the binary ``fingerprint`` of ``text``, or one for each name and text in ``columns``.
+    """Add the binary ``fingerprint`` of a text, or a list of them if the column lists texts.
 
     Shingles are runs of words with A-Z lower-cased, and all the words of a text that has too few.
     Every row is fingerprinted by its whole text alone, so equal texts get equal fingerprints. A
-    null text counts as empty, and all texts without words share one fingerprint.
+    null counts as empty, and all texts without words share one fingerprint.
     """
-    columns = columns or {"fingerprint": "text"}
     prepare_text_tasks(docs.sparkSession)
 
+    @F.arrow_udf("binary")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return hasher.fingerprints(texts)
+
     @F.arrow_udf("array<binary>")
-    def fingerprint_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield as_lists(hasher.fingerprints(lists.flatten()), [len(columns)] * len(lists))
+    def of_lists(lists: pa.Array) -> pa.Array:
+        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return as_lists(hasher.fingerprints(lists.flatten()), counts)
 
-    found = unused_name(docs, "fingerprints")
-    listed = docs.withColumn(found, fingerprint_each(F.array(*columns.values())))
-    return listed.withColumns({name: F.col(found)[i] for i, name in enumerate(columns)}).drop(found)
+    is_list = isinstance(docs.schema[column].dataType, ArrayType)
+    return docs.withColumn("fingerprint", (of_lists if is_list else of_texts)(column))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

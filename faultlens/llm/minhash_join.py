@@ -1,7 +1,7 @@
 """Near duplicates by joining the bands of MinHash signatures, verified by exact Jaccard similarity.
 
-1. Documents with equal shingle sets are reduced to one, whose signature is cut into bands.
-2. Documents that agree in a band share a *bucket*. The buckets whose smallest id is the same make
+1. Each signature is cut into bands. Documents with equal shingle sets count as one.
+2. Documents that agree in a band share a *bucket*. The buckets whose first set is the same make
    a *group*, so a text travels once per group and not once per band.
 3. A task verifies the pairs of a group that share a bucket, unless they are connected already.
 
@@ -24,7 +24,7 @@ from faultlens.llm.frames import ID_BROADCAST_BYTES, with_pieces
 from faultlens.llm.minhash import MinHasher
 from faultlens.llm.signature_tree import token_bitmaps
 from faultlens.llm.words import mix
-from faultlens.operators.joins import fits_broadcast, lookup
+from faultlens.operators.joins import fits_broadcast, lookup, prefilter
 from faultlens.session import materialize
 
 THRESHOLD = 0.8
@@ -67,7 +67,7 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     rows = materialize(_banded(texts, hasher, band_width))
     distinct = materialize(graph.originals(rows))
-    grouped = _in_groups(rows.join(distinct, "id", "left_semi"))
+    grouped = _in_groups(rows, distinct)
     members = with_pieces(grouped, ["anchor"], "id", bytes_per_piece, F.col("cost"))
 
     def verify(seats: DataFrame) -> DataFrame:
@@ -116,15 +116,23 @@ def _banded(texts: DataFrame, hasher: MinHasher, band_width: int) -> DataFrame:
     return rows.select("id", "cost", "set.buckets", digest.alias("digest"))
 
 
-def _in_groups(originals: DataFrame) -> DataFrame:
-    """Each document once per group's ``anchor``, with a bit for the ``bands`` that put it there."""
-    postings = originals.select("id", "cost", F.posexplode("buckets").alias("band", "bucket"))
-    shared = F.when(F.min("id") < F.max("id"), F.min("id")).alias("anchor")
-    anchors = materialize(postings.groupBy("bucket").agg(shared).dropna())
+def _in_groups(rows: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each original once per group's ``anchor``, with a bit for the ``bands`` that put it there.
+
+    Postings name a set by a hash of its digest, so those of copies merge before they are shuffled.
+    Few of them are in a bucket with another set, and only those are shuffled again.
+    """
+    set_no, with_sets = F.xxhash64("digest").alias("set_no"), rows.dropna(subset="digest")
+    postings = with_sets.select(set_no, "cost", F.posexplode("buckets").alias("band", "bucket"))
+    anchor = F.when(F.min("set_no") < F.max("set_no"), F.min("set_no")).alias("anchor")
+    anchors = materialize(postings.groupBy("bucket").agg(anchor).dropna())
+    shared = materialize(prefilter(postings, anchors, ["bucket"]).distinct())
     return materialize(
-        lookup(postings, anchors, "bucket", "id")
-        .groupBy("anchor", "id", "cost")
-        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
+        lookup(shared, anchors, "bucket", "set_no")
+        .groupBy("anchor", "set_no")
+        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"), F.max("cost").alias("cost"))
+        .join(originals.select(set_no, "id"), "set_no")
+        .drop("set_no")
     )
 
 

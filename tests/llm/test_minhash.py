@@ -4,6 +4,7 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from faultlens.llm import minhash, minhash_join, queries, queries_sql
 from faultlens.llm.minhash import MinHasher
@@ -47,9 +48,10 @@ def test_a_signature_is_the_minimum_over_all_shingles_of_the_text():
 
 def test_likeness_estimates_the_jaccard_similarity_without_bias(spark):
     rows = [(n, prose(n, 200), edited(prose(n, 200), n, n % 40)) for n in range(400)]
-    columns = {"one": "text", "other": "edited"}
-    prints = minhash.with_fingerprints(documents(spark, rows, "edited string"), columns=columns)
-    found = np.array(sorted_rows(prints.select("doc_id", minhash.likeness("one", "other"))))[:, 1]
+    docs = documents(spark, rows, "edited string").withColumn("both", F.array("text", "edited"))
+    alike = minhash.likeness(F.col("fingerprint")[0], F.col("fingerprint")[1])
+    prints = minhash.with_fingerprints(docs, column="both")
+    found = np.array(sorted_rows(prints.select("doc_id", alike)))[:, 1]
     sets = [(shingles(one, 5), shingles(other, 5)) for _, one, other in rows]
     exact = np.array([len(one & other) / len(one | other) for one, other in sets])
     binomial_variance = (exact * (1 - exact) / HASHER.permutations).mean()
