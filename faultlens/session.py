@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -38,6 +39,7 @@ SESSION_DEFAULTS = {
 
 _contexts_with_library = WeakSet()
 _shipping = threading.Lock()
+_scratch_of_step: ContextVar[list[str]] = ContextVar("scratch_of_step")
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -80,8 +82,13 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """The URI of a new folder under the ``shared_root`` that lasts as long as the application."""
-    return filesystem.make_scratch_folder(spark, shared_root(spark))
+    """The URI of a new folder under the ``shared_root``.
+
+    It lasts as long as the application, or as the ``materialize_step`` that it is made in.
+    """
+    folder = filesystem.make_scratch_folder(spark, shared_root(spark))
+    _scratch_of_step.get([]).append(folder)
+    return folder
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -101,6 +108,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a step returns, and free the scratch folders that it made on the way."""
+    path, made = f"{new_scratch_folder(spark)}/rows", []
+    outer = _scratch_of_step.set(made)
+    try:
+        result = step()
+        result.write.parquet(path)
+    finally:
+        _scratch_of_step.reset(outer)
+    for folder in made:
+        filesystem.free_scratch_folder(spark, folder)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this package, also on executors where it is not installed."""
     package, context = Path(__file__).parent, spark.sparkContext
@@ -111,7 +132,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = f"{new_scratch_folder(spark)}/{filesystem.unique_name(package.name)}.zip"
+        folder = filesystem.make_scratch_folder(spark, shared_root(spark))
+        path = f"{folder}/{filesystem.unique_name(package.name)}.zip"
         filesystem.create_file(spark, path, content.getvalue())
         context.addPyFile(path)
         _contexts_with_library.add(context)

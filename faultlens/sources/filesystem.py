@@ -73,11 +73,18 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent`` that goes away when the application ends."""
-    path = f"{parent}/{unique_name('scratch')}"
+    path = qualified(spark, f"{parent}/{unique_name('scratch')}")
     fs, scratch = _resolve(spark, path)
     fs.mkdirs(scratch)
     fs.deleteOnExit(scratch)
-    return qualified(spark, path)
+    return path
+
+
+def free_scratch_folder(spark: SparkSession, path: str) -> None:
+    """Remove one of this application's scratch folders early. Any other path is left alone."""
+    fs, scratch = _resolve(spark, path)
+    if fs.cancelDeleteOnExit(scratch):
+        fs.delete(scratch, True)
 
 
 def _resolve(spark: SparkSession, path: str):

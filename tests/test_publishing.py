@@ -1,4 +1,5 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from faultlens.jobs import dashboard, reporting
 from faultlens.plans import panels
-from faultlens.session import new_shared_folder, small_frame
-from faultlens.sources import reports
+from faultlens.session import materialize, materialize_step, new_shared_folder, small_frame
+from faultlens.sources import filesystem, reports
 from faultlens.sources.store import TableStore
 from tests.factories import export, failure, run, write_tables
 from tests.support import read_csv_rows, rows_of, settings, sorted_rows
@@ -100,6 +101,15 @@ def test_scratch_folders_lie_under_the_checkpoint_setting(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_step_frees_the_scratch_folders_that_it_made_and_nothing_else(spark, tmp_path):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    given, before = materialize(spark.range(3)), set(root.iterdir())
+    result = materialize_step(spark, lambda: materialize(materialize(given).union(given)))
+    assert len(set(root.iterdir()) ^ before) == 1 and (result.count(), given.count()) == (6, 3)
+    filesystem.free_scratch_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_file_of_no_bytes_keeps_its_row_and_its_snapshot(spark, tmp_path):
     for snapshot, text in {"full": "98.5,200", "bare ä+1": ""}.items():
         (tmp_path / snapshot).mkdir()
