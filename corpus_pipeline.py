@@ -4,13 +4,15 @@ Every stage takes what the one before has kept. All but the last return the colu
 Nulls, empty texts and repeated rows are handled as each stage's operator describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.llm import jaccard_join, line_dedup, mixing, quality, queries
 from faultlens.llm.bpe import BpeTokenizer
 from faultlens.llm.vocabularies import tokenizer_file
-from faultlens.session import materialize
+from faultlens.session import materialize_step
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +59,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored before the next begins."""
+    """Apply the stages to the folder's documents. Of a stage, only its result stays stored."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
