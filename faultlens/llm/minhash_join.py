@@ -5,9 +5,11 @@
    a *group*, so a text travels once per group and not once per band.
 3. A task verifies the pairs of a group that share a bucket, unless they are connected already.
 
-No pair is ever a row, and no bucket is capped. A large group is cut into pieces, which first meet
-only its first piece. That connects a crowd of near copies in linear time, and the members left
-outside its largest component then meet every piece.
+No pair is ever a row, and no link within a bucket is lost. A large group is cut into pieces, which
+first meet only its first piece. That connects a crowd of near copies in linear time, and the few
+*strays* outside its largest component then meet every piece. A group with many strays, such as the
+pages of one template, is one that signatures cannot tell apart. Instead of verifying the square of
+its size, the exact join finds what links it has left.
 """
 
 from fractions import Fraction
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.llm import graph
+from faultlens.llm import graph, jaccard_join
 from faultlens.llm.batches import as_lists, text_function
 from faultlens.llm.frames import ID_BROADCAST_BYTES, with_pieces
 from faultlens.llm.minhash import MinHasher
@@ -34,6 +36,8 @@ MAX_BANDS = 64
 BYTES_PER_PIECE = 1 << 21
 # A text counts as so many bytes more, which also bounds the number of texts in a piece.
 MEMBER_BYTES = 1 << 10
+# How many pieces of strays may meet their group, which is shipped once more for each.
+MAX_STRAY_LOTS = 2
 
 MEETING = ("anchor", "piece", "visitors")
 
@@ -52,9 +56,9 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per document: ``doc_id``, and as ``component_id`` the smallest id that links lead to.
 
-    Two documents link if they agree in a band and the intersection of their shingle sets is at
-    least ``threshold`` of the union. No link is false. By default, a pair right at the threshold is
-    missed twice in a thousand times, and one at 0.9 once in ten million; see ``collision_chance``.
+    Two documents link only if the intersection of their shingle sets is at least ``threshold`` of
+    the union, and always do if they also agree in a band. By default, two of a thousand pairs right
+    at the threshold agree in none, and one of ten million at 0.9; see ``collision_chance``.
 
     A document without text, words or id links with nothing. Repeated rows are one document, and
     each gets its result.
@@ -70,20 +74,30 @@ def near_duplicates(
     grouped = _in_groups(rows, distinct)
     members = with_pieces(grouped, ["anchor"], "id", bytes_per_piece, F.col("cost"))
 
+    def with_texts(some: DataFrame) -> DataFrame:
+        some = materialize(some)
+        is_small = fits_broadcast(some, ID_BROADCAST_BYTES)
+        return texts.join(F.broadcast(some) if is_small else some, "id")
+
     def verify(seats: DataFrame) -> DataFrame:
-        seats = materialize(seats.select(*MEETING, "id", "bands", "root"))
-        if fits_broadcast(seats, ID_BROADCAST_BYTES):
-            seats = F.broadcast(seats)
-        meetings = texts.join(seats, "id").groupBy(*MEETING)
+        meetings = with_texts(seats.select(*MEETING, "id", "bands", "root")).groupBy(*MEETING)
         return meetings.applyInArrow(lambda met: _connect(met, hasher, ratio), graph.TALLY_SCHEMA)
 
+    def join_exactly(crowds: DataFrame) -> DataFrame:
+        rest = with_texts(crowds.select("id").distinct()).toDF("doc_id", "text")
+        width = hasher.shingle_words
+        classes = jaccard_join.similar_documents(rest, width, threshold, count_links=False)
+        return classes.select("doc_id", F.lit(1), "component_id")
+
     tallies = verify(_first_seats(members))
     unmet = members.where((F.col("pieces") > 2) & (F.col("piece") > 0))
     if not unmet.isEmpty():
         tallies = materialize(tallies)
-        known = unmet.join(graph.components(tallies), "id", "left")
-        known = materialize(known.withColumn("root", F.coalesce("root", "id")))
-        tallies = tallies.union(verify(_second_seats(known, bytes_per_piece)))
+        unmet = _with_strays(unmet, graph.components(tallies), bytes_per_piece)
+        is_crowd = F.col("lots") > MAX_STRAY_LOTS
+        tallies = tallies.union(verify(_second_seats(unmet.where(~is_crowd))))
+        if not unmet.where(is_crowd).isEmpty():
+            tallies = tallies.union(join_exactly(unmet.where(is_crowd)))
     found = graph.with_classes(rows.select("id", "digest"), distinct, tallies)
     return found.select(F.col("id").alias("doc_id"), "component_id")
 
@@ -148,18 +162,24 @@ def _first_seats(members: DataFrame) -> DataFrame:
     return seated.withColumns({"visitors": F.lit(0), "root": F.col("id")})
 
 
-def _second_seats(members: DataFrame, bytes_per_piece: int) -> DataFrame:
-    """The members outside a group's largest component visit all its pieces, a lot at a time."""
-    sizes = members.groupBy("anchor", "root").count().groupBy("anchor")
-    largest = materialize(sizes.agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
-    strays = lookup(members, largest, "anchor", "id").where(F.col("root") != F.col("largest"))
-    strays = strays.withColumnRenamed("pieces", "hosts").drop("piece")
-    lots = with_pieces(strays, ["anchor"], "id", bytes_per_piece, F.col("cost"))
-    lots = lots.withColumnsRenamed({"pieces": "lots", "piece": "visitors"})
-    visited = lookup(members, materialize(lots.select("anchor", "lots").distinct()), "anchor", "id")
-    visits = lots.withColumn("piece", _each_below("hosts"))
-    welcomes = visited.withColumn("visitors", _each_below("lots"))
-    return visits.unionByName(welcomes, allowMissingColumns=True)
+def _with_strays(members: DataFrame, roots: DataFrame, bytes_per_piece: int) -> DataFrame:
+    """The members of groups with strays, with ``root``, ``is_stray`` and the strays' ``lots``."""
+    rooted = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rooted, cost = materialize(rooted), F.col("cost")
+    largest = F.max(F.struct(cost, "root"))["root"].alias("largest")
+    lots = F.ceil((F.sum(cost) - F.max(cost)) / bytes_per_piece).cast("int").alias("lots")
+    components = rooted.groupBy("anchor", "root").agg(F.sum(cost).alias("cost"))
+    groups = materialize(components.groupBy("anchor").agg(largest, lots).where(F.col("lots") > 0))
+    is_stray = F.col("root") != F.col("largest")
+    return lookup(rooted, groups, "anchor", "id").withColumn("is_stray", is_stray)
+
+
+def _second_seats(members: DataFrame) -> DataFrame:
+    """Each lot of a group's strays visits each of its pieces."""
+    own_lot = F.pmod(F.xxhash64("id"), "lots").cast("int")
+    strays = members.where("is_stray").withColumn("visitors", own_lot)
+    visits = strays.withColumn("piece", _each_below("pieces"))
+    return visits.unionByName(members.withColumn("visitors", _each_below("lots")))
 
 
 def _connect(meeting: pa.Table, hasher: MinHasher, threshold: Fraction) -> pa.Table:

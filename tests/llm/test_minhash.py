@@ -92,7 +92,8 @@ def test_the_sample_has_the_components_of_an_exact_join(spark, sample_dir):
     assert_matches_sql(found, exact, sample_dir)
 
 
-def test_crowded_buckets_are_cut_into_pieces_and_lose_no_link(spark, without_broadcast):
+def test_crowded_buckets_are_cut_up_and_lose_no_link(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr(minhash_join, "MAX_STRAY_LOTS", 100)
     texts = [edited(prose(1, 150), n, n % 6) for n in range(120)]
     for n in range(60):
         page = f"{prose(2, 174)} {prose(100 + n, 30)}"
@@ -102,7 +103,7 @@ def test_crowded_buckets_are_cut_into_pieces_and_lose_no_link(spark, without_bro
     assert sorted_rows(found) == brute_force(rows)
 
 
-def test_a_crowd_of_near_copies_is_shipped_in_proportion_to_its_size(spark, monkeypatch):
+def test_near_copies_and_templated_pages_are_shipped_in_proportion(spark, monkeypatch):
     shipped = []
 
     def counting(seats, limit):
@@ -110,10 +111,14 @@ def test_a_crowd_of_near_copies_is_shipped_in_proportion_to_its_size(spark, monk
         return True
 
     monkeypatch.setattr(minhash_join, "fits_broadcast", counting)
-    rows = shuffled([edited(prose(1, 200), n, 1) for n in range(1_500)])
-    found = minhash_join.near_duplicates(documents(spark, rows), bytes_per_piece=60_000)
-    assert rows_of(found.select("component_id").distinct()) == [(0,)]
-    assert len(shipped) == 2 and sum(shipped) < 8 * len(rows)
+    text, template = prose(1, 200), prose(2, 174)
+    texts = [edited(text, n, 1) for n in range(1_000)]
+    texts += [f"{template} own{n} {prose(n + 3, 29)}" for n in range(1_000)]
+    texts += [f"{page} and one more line" for page in texts[-20:]]
+    found = minhash_join.near_duplicates(documents(spark, enumerate(texts)), bytes_per_piece=60_000)
+    components = [component for _, component in sorted_rows(found)]
+    assert components == [*[0] * 1_000, *range(1_000, 2_000), *range(1_980, 2_000)]
+    assert len(shipped) == 3 and sum(shipped) < 12 * len(texts)
 
 
 def test_odd_rows_and_the_threshold_itself(spark):
