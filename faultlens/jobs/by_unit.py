@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlens.jobs.unit_layout import UnitLayout
 from faultlens.operators import enrich, layout, timeline
 from faultlens.operators.sets import stack
-from faultlens.schema import BUILT_UNIT, EVENT_TABLES, MASTER_TABLES, TEST_RUN, Table
+from faultlens.schema import BUILT_UNIT, EVENT_TABLES, MASTER_TABLES, Table
 from faultlens.session import new_shared_folder, run_together, small_frame
-from faultlens.sources.buckets import Buckets
+from faultlens.sources.buckets import bucket_count
 from faultlens.sources.store import TableStore
-from faultlens.sources.tables import BUCKET_KEY, UNIT_PIECES, Tables, bucketed_parts, table_paths
+from faultlens.sources.tables import Tables, table_paths
 
 SERIAL_RANGES = "serial_ranges"
 
@@ -78,27 +79,19 @@ def bucket_by_unit(
 
     The runs of a busy unit are spread over many buckets, each with a copy of the unit's row. Give
     a data folder as both input and output; another output also gets the units and the master data.
-    By default the number of buckets follows the size. Once runs or units are changed, reports join
-    them the usual way until this job is run again.
+    By default the number of buckets follows the size. Jobs that add or change runs and units keep
+    the buckets; running this one again merges their files and finds the busy units anew.
 
     Returns the analysis table, joined bucket by bucket.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
-    tables = Tables.open(spark, input_dir)
-    runs, units = tables.test_run, tables.built_unit
-    dealt = Buckets(buckets, BUCKET_KEY) if buckets else Buckets.sized_for(BUCKET_KEY, runs, units)
-    run_pieces, unit_pieces = layout.in_unit_pieces(runs, units, dealt.count)
-    write_runs = partial(dealt.write, run_pieces, layout.unit_order(TEST_RUN))
-    write_units = partial(dealt.write, unit_pieces, BUCKET_KEY)
-    parents = (*MASTER_TABLES, BUILT_UNIT)
+    tables, arranged = Tables.open(spark, input_dir), UnitLayout(store)
+    runs, parents = tables.test_run, (*MASTER_TABLES, BUILT_UNIT)
     copied = [table for table in parents if output_dir != input_dir or table.name not in store]
-    writes = [
-        partial(store.replace, TEST_RUN.name, runs, write_runs),
-        partial(store.replace, UNIT_PIECES, unit_pieces, write_units),
-        *(partial(store.replace, table.name, tables[table]) for table in copied),
-    ]
-    run_together(spark, writes)
-    store.commit(buckets=dealt.count, bucketed_parts=bucketed_parts(store))
+    store.replace_all({table.name: tables[table] for table in copied})
+    arranged.start_over(runs, buckets or bucket_count(runs, tables.built_unit))
+    run_together(spark, [partial(arranged.write_runs, runs), arranged.match_units])
+    arranged.commit()
     return enrich.enrich_runs(Tables.published(store))
 
 

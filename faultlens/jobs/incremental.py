@@ -3,7 +3,7 @@
 Each works on the table that is published in the output folder. If there is none yet, it starts
 from the table in the input folder, which it never changes. A delivery is read from the input
 folder too, unless ``delivery_dir`` names another. Its malformed lines are added to the table's
-quarantine, once however often it is applied.
+quarantine, once however often it is applied. Runs and units that are stored in buckets stay so.
 """
 
 from datetime import datetime
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
 from faultlens.jobs.refresh import quarantine_of, read_parsed
+from faultlens.jobs.unit_layout import UnitLayout
 from faultlens.operators import kpi, loading, merging
 from faultlens.operators.duplicates import reloaded_rows
 from faultlens.operators.enrich import as_tallies, sum_tallies
 from faultlens.operators.joins import prefilter
-from faultlens.operators.layout import clustered_by_unit
 from faultlens.schema import BUILT_UNIT, LOAD_TIME, TEST_RUN, Table
 from faultlens.session import materialize, new_shared_folder, run_together
 from faultlens.sources.delivery import fingerprint
@@ -42,7 +42,7 @@ def upsert_units(
     Returns every unit with its ``outcome``: inserted, updated or unchanged.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
-    judged = read_parsed(spark, delivery_dir or input_dir, BUILT_UNIT)
+    arranged, judged = UnitLayout(store), read_parsed(spark, delivery_dir or input_dir, BUILT_UNIT)
     merged = merging.upsert_units(
         _current(store, input_dir, BUILT_UNIT),
         judged.where(loading.accepted()),
@@ -53,7 +53,8 @@ def upsert_units(
         partial(_quarantine, store, BUILT_UNIT, judged, delivery_dir or input_dir),
     ]
     run_together(spark, writes)
-    store.commit()
+    arranged.match_units()
+    arranged.commit()
     return merged.drop(LOAD_TIME)
 
 
@@ -82,8 +83,9 @@ def append_test_runs(
 
     unseen, last_key = run_together(spark, [find_new_runs, prepare_table])
     new = loading.assign_keys(unseen, key).withColumn(key, F.col(key) + last_key)
-    store.append(TEST_RUN.name, clustered_by_unit(loading.promote(new, TEST_RUN), TEST_RUN))
-    store.commit()
+    arranged = UnitLayout(store)
+    arranged.write_runs(loading.promote(new, TEST_RUN), append=True)
+    arranged.commit()
     return new.select(
         key, "file_name", "line_no", *merging.RUN_IDENTITY, "pass_fail", "failure_code"
     )
@@ -100,8 +102,9 @@ def remove_reloaded_runs(
     runs, key = _current(store, input_dir, TEST_RUN), TEST_RUN.key
     found = reloaded_rows(runs, key, TEST_RUN.field_names)
     copies = materialize(found.select(key, "unit_serial", "original_id", "copies"))
-    store.replace(TEST_RUN.name, runs.join(copies, key, "left_anti"))
-    store.commit()
+    arranged = UnitLayout(store)
+    arranged.write_runs(runs.join(copies, key, "left_anti"))
+    arranged.commit()
     return copies
 
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlens.jobs.unit_layout import UnitLayout
 from faultlens.operators import constraints, loading
 from faultlens.operators.layout import clustered_by_unit
 from faultlens.operators.sets import stack
@@ -22,13 +23,18 @@ from faultlens.sources.tables import Tables
 QUARANTINE = "quarantine"
 
 
-def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Replace all seven tables with a delivery, quarantining the lines that cannot be loaded.
 
+    Events are stored in order of unit and time. With a number of ``buckets``, runs and units are
+    stored as ``bucket_by_unit`` does it.
+
     Returns one row per table with the number of lines of each outcome.
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "tables"))
-    load_delivery(partial(read_keyed, spark, input_dir), store)
+    load_delivery(partial(read_keyed, spark, input_dir), store, buckets=buckets)
     return load_summary(store)
 
 
@@ -80,16 +86,18 @@ def read_keyed(spark: SparkSession, delivery_dir: str, table: Table) -> DataFram
 
 
 def load_delivery(
-    keyed_lines: Callable[[Table], DataFrame], store: TableStore, fingerprint: int | None = None
+    keyed_lines: Callable[[Table], DataFrame],
+    store: TableStore,
+    fingerprint: int | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Check the references and keys of each table's lines, and publish them with the quarantine.
 
     The tables are read side by side, and each waits only until its parents are written. All rows
-    get the same load time, and events are stored in order of unit and time. ``fingerprint`` is kept
-    as the store's mark ``delivery``.
+    get the same load time. ``fingerprint`` is kept as the store's mark ``delivery``.
     """
     judged, written, loaded_at = {}, {}, loading.load_second()
-    parents = Tables(lambda table: written[table].result())
+    parents, arranged = Tables(lambda table: written[table].result()), UnitLayout(store)
 
     def judge(table: Table) -> DataFrame:
         lines = loading.reject_orphans(keyed_lines(table), table, parents)
@@ -97,7 +105,11 @@ def load_delivery(
 
     def write(table: Table) -> DataFrame:
         rows = loading.promote(judged[table].result().where(loading.accepted()), table, loaded_at)
-        return store.replace(table.name, clustered_by_unit(rows, table))
+        if table != TEST_RUN:
+            return store.replace(table.name, clustered_by_unit(rows, table))
+        arranged.start_over(rows, buckets)
+        arranged.match_units()
+        return arranged.write_runs(rows)
 
     with concurrently(store.spark, threads=2 * len(ALL_TABLES)) as start:
         for table in ALL_TABLES:
@@ -107,7 +119,7 @@ def load_delivery(
         store.replace(QUARANTINE, stack(rejected))
     for finished in written.values():
         finished.result()
-    store.commit(delivery=fingerprint)
+    arranged.commit(delivery=fingerprint)
 
 
 def load_summary(store: TableStore) -> DataFrame:

@@ -9,7 +9,7 @@ from faultlens.functions.shaping import total, totals
 from faultlens.operators.enrich import MASTER_DATA_BYTES
 from faultlens.operators.joins import fits_broadcast, lookup
 from faultlens.session import materialize, new_scratch_folder
-from faultlens.sources.buckets import Buckets
+from faultlens.sources.buckets import Buckets, bucket_count
 
 MAX_STEPS = 1_000
 TOLERANCE = 1e-10
@@ -70,7 +70,7 @@ class CellsByUnit:
         if not wide.isEmpty():
             self._spread = materialize(_matched(cells, wide, "unit_serial", "left_semi"))
             cells = _matched(cells, wide, "unit_serial", "left_anti")
-        buckets, path = Buckets.sized_for(serial, cells), f"{new_scratch_folder(spark)}/cells"
+        buckets, path = Buckets(bucket_count(cells), serial), f"{new_scratch_folder(spark)}/cells"
         buckets.write(cells, serial, path)
         self._bucketed = buckets.read(spark, cells.schema.toDDL(), path)
 

@@ -36,19 +36,20 @@ def serial_ranges(stored: DataFrame) -> DataFrame:
     return files.agg(F.min(serial).alias("first_serial"), F.max(serial).alias("last_serial"))
 
 
-def in_unit_pieces(runs: DataFrame, units: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Both with a ``UNIT_PIECE``, which together with the serial fills so many buckets evenly.
-
-    The runs of a busy unit are dealt to as many pieces as they need, and the unit gets a row for
-    each. Joining on both columns then gives what joining on the serial gave.
-    """
-    serial, pieces = BUILT_UNIT.key, F.coalesce("pieces", F.lit(1))
+def busy_units(runs: DataFrame, buckets: int) -> DataFrame:
+    """The units whose runs must be cut into several ``pieces`` to fill so many buckets evenly."""
     runs_per_piece = math.ceil((runs.count() + 1) / (PIECES_PER_BUCKET * buckets))
     needed = F.ceil(F.count("*") / runs_per_piece).cast("int").alias("pieces")
-    busy = materialize(runs.groupBy(serial).agg(needed).where(F.col("pieces") > 1))
-    one_piece = F.pmod(F.hash(TEST_RUN.key), pieces).alias(UNIT_PIECE)
-    each_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias(UNIT_PIECE)
-    return (
-        lookup(runs, busy, serial, TEST_RUN.key, "left").select(*runs.columns, one_piece),
-        lookup(units, busy, serial, serial, "left").select(*units.columns, each_piece),
-    )
+    return runs.groupBy(BUILT_UNIT.key).agg(needed).where(F.col("pieces") > 1)
+
+
+def runs_in_pieces(runs: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add the ``UNIT_PIECE`` that a hash deals each run to; 0 unless its unit is ``busy``."""
+    piece = F.pmod(F.hash(TEST_RUN.key), F.coalesce("pieces", F.lit(1))).alias(UNIT_PIECE)
+    return lookup(runs, busy, BUILT_UNIT.key, TEST_RUN.key, "left").select(*runs.columns, piece)
+
+
+def units_per_piece(units: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each unit once per ``UNIT_PIECE``, so that every run finds it by serial and piece."""
+    each = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)).alias(UNIT_PIECE)
+    return lookup(units, busy, BUILT_UNIT.key, BUILT_UNIT.key, "left").select(*units.columns, each)

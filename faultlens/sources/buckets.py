@@ -5,6 +5,7 @@ as long as it takes to write or open it, so no metastore is needed and none is l
 """
 
 import math
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -26,14 +27,6 @@ class Buckets:
     count: int
     key: Sequence[str]
 
-    @classmethod
-    def sized_for(cls, key: Sequence[str], *stored: DataFrame) -> "Buckets":
-        """Enough buckets to keep every core busy, and each within ``BUCKET_BYTES`` if Spark can."""
-        spark = stored[0].sparkSession
-        by_size = math.ceil(sum(map(estimated_bytes, stored)) / BUCKET_BYTES)
-        wanted = max(by_size, spark.sparkContext.defaultParallelism)
-        return cls(min(wanted, int(spark.conf.get(MAX_BUCKETS_SETTING))), key)
-
     def write(self, df: DataFrame, order: Sequence[str], path: str) -> None:
         """Write a new folder with one file per bucket, each in the given order."""
         spark = df.sparkSession
@@ -42,8 +35,13 @@ class Buckets:
             location = filesystem.qualified(spark, path)
             writer.sortBy(*order).saveAsTable(name, "parquet", path=location)
 
-    def read(self, spark: SparkSession, schema: str, path: str) -> DataFrame:
-        """Open a folder that was written in this layout."""
+    def read(self, spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+        """Open one or more folders of the same parent that were written in this layout.
+
+        They are read through one pattern, since a union would hide the layout from Spark.
+        """
+        names = ",".join(map(posixpath.basename, paths))
+        path = f"{posixpath.dirname(paths[0])}/{{{names}}}" if len(paths) > 1 else paths[0]
         quoted = filesystem.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(spark) as name:
             spark.sql(
@@ -53,6 +51,14 @@ class Buckets:
             return spark.table(name)
 
 
+def bucket_count(*stored: DataFrame) -> int:
+    """Enough buckets to keep every core busy, and each within ``BUCKET_BYTES`` if Spark allows."""
+    spark = stored[0].sparkSession
+    by_size = math.ceil(sum(map(estimated_bytes, stored)) / BUCKET_BYTES)
+    wanted = max(by_size, spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get(MAX_BUCKETS_SETTING)))
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """An unused table name. Dropping an external table leaves its files and its open frames."""

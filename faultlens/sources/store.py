@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from faultlens.session import run_together
 from faultlens.sources import filesystem
 
+# Puts a table's rows into the given folder, in a Parquet layout of its own.
+Writer = Callable[[str], None]
+
 
 class TableStore:
     """The tables published in one folder, for one writer at a time.
@@ -50,26 +53,23 @@ class TableStore:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*self.paths(name))
 
-    def replace(
-        self, name: str, df: DataFrame, write: Callable[[str], None] | None = None
-    ) -> DataFrame:
-        """Write ``df`` as the whole table and return the written rows.
-
-        ``write`` can put those rows into a given folder in a Parquet layout of its own.
-        """
-        return self._write(name, df, write or df.write.parquet, keep=[])
+    def replace(self, name: str, df: DataFrame, write: Writer | None = None) -> DataFrame:
+        """Write ``df`` as the whole table and return the written rows."""
+        return self._write(name, df, write, keep=[])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """``replace`` several tables side by side."""
         run_together(self.spark, [partial(self.replace, name, df) for name, df in tables.items()])
 
-    def append(self, name: str, df: DataFrame, instead_of_last: int = 0) -> DataFrame:
+    def append(
+        self, name: str, df: DataFrame, instead_of_last: int = 0, write: Writer | None = None
+    ) -> DataFrame:
         """Add ``df`` to the table, which need not exist yet, and return the written rows.
 
         It can take the place of the table's last few folders, such as those it was merged from.
         """
         parts = self.parts(name)
-        return self._write(name, df, df.write.parquet, keep=parts[: len(parts) - instead_of_last])
+        return self._write(name, df, write, keep=parts[: len(parts) - instead_of_last])
 
     def commit(self, **marks) -> None:
         """Publish everything written so far. Fails if another writer has published meanwhile."""
@@ -78,12 +78,10 @@ class TableStore:
         self.marks |= marks
         self.version += 1
 
-    def _write(
-        self, name: str, df: DataFrame, write: Callable[[str], None], keep: list[str]
-    ) -> DataFrame:
+    def _write(self, name: str, df: DataFrame, write: Writer | None, keep: list[str]) -> DataFrame:
         part = filesystem.unique_name(f"{self.version + 1:08d}")
         path = f"{self.folder}/{name}/{part}"
-        write(path)
+        (write or df.write.parquet)(path)
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": [*keep, part]}
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -52,9 +52,8 @@ class Tables:
         If they are, both have a ``UNIT_PIECE``, and must be joined on that and the serial.
         """
         store = self._store
-        if store is None or store.marks.get("bucketed_parts") != bucketed_parts(store):
+        if store is None or (buckets := current_buckets(store)) is None:
             return self
-        buckets = Buckets(store.marks["buckets"], BUCKET_KEY)
 
         def read(name: str, table: Table) -> DataFrame:
             columns = f"{table.ddl}, {schema.UNIT_PIECE} int"
@@ -106,6 +105,16 @@ def table_paths(store: TableStore, table: Table) -> list[str]:
     return store.paths(table.name) or [f"{store.folder}/{table.name}.parquet"]
 
 
-def bucketed_parts(store: TableStore) -> list[str]:
-    """What a store's buckets rest on. They are out of date once this has changed."""
+def bucket_marks(store: TableStore, buckets: Buckets | None) -> dict[str, object]:
+    """What a store records when its present runs and units are in these buckets, or in none."""
+    return {"buckets": buckets and buckets.count, "bucketed_parts": _joined_parts(store)}
+
+
+def current_buckets(store: TableStore) -> Buckets | None:
+    """The buckets of a store's runs and units, unless either was written without them since."""
+    count, parts = store.marks.get("buckets"), store.marks.get("bucketed_parts")
+    return Buckets(count, BUCKET_KEY) if count and parts == _joined_parts(store) else None
+
+
+def _joined_parts(store: TableStore) -> list[str]:
     return [*store.parts(schema.TEST_RUN.name), *store.parts(schema.BUILT_UNIT.name)]

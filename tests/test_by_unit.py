@@ -186,13 +186,33 @@ def test_the_busy_unit_is_spread_over_the_buckets_and_no_table_changes(
     assert not spark.catalog.listTables(pattern="faultlens_*")
 
 
-def test_buckets_are_not_used_once_a_unit_has_changed(spark, tmp_path):
-    lots = [make.lot(1), make.lot(2, lot_code="L2")]
-    plant = make.minimal_plant() | {"supplier_lot": lots, "test_run": [make.run()]}
-    folder = make.write_tables(tmp_path / "plant", **plant)
-    assert by_unit.bucket_by_unit(spark, folder, folder).first().lot_code == "L1"
-    delivery = make.write_delivery(tmp_path / "new", built_unit=[make.unit(supplier_lot_id=2)])
-    incremental.upsert_units(spark, folder, folder, delivery)
-    assert root_cause.enrich_runs(spark, folder).first().lot_code == "L2"
-    again = by_unit.bucket_by_unit(spark, folder, folder)
-    assert "ShuffledHashJoin" in final_plan(again) and again.first().lot_code == "L2"
+def test_buckets_last_from_a_load_through_every_update(spark, tmp_path, without_broadcast):
+    def joined() -> list[tuple]:
+        runs = root_cause.enrich_runs(spark, out).select("test_run_id", "unit_serial", "lot_code")
+        assert not shuffles(runs)
+        return sorted_rows(runs)
+
+    lots, out = [make.lot(1), make.lot(2, lot_code="L2")], str(tmp_path / "out")
+    first = make.write_delivery(tmp_path / "first", supplier_lot=lots, test_run=[make.run()] * 2)
+    refresh.full_refresh(spark, first, out, buckets=4)
+    assert joined() == [(1, "U1", "L1"), (2, "U1", "L1")]
+
+    later = make.write_delivery(
+        tmp_path / "later",
+        built_unit=[make.unit(supplier_lot_id=2), make.unit("U2")],
+        test_run=[make.run(unit_serial="U2"), make.run(test_type="BURNIN")],
+    )
+    incremental.append_test_runs(spark, out, out, later)
+    incremental.upsert_units(spark, out, out, later)
+    assert joined() == [(1, "U1", "L2"), (2, "U1", "L2"), (3, "U2", "L1"), (4, "U1", "L2")]
+    incremental.remove_reloaded_runs(spark, out, out)
+    assert joined() == [(1, "U1", "L2"), (3, "U2", "L1"), (4, "U1", "L2")]
+
+
+def test_buckets_are_not_used_once_units_were_written_without_them(spark, tmp_path):
+    folder = make.write_tables(tmp_path, **make.minimal_plant(), test_run=[make.run()])
+    assert by_unit.bucket_by_unit(spark, folder, folder).count() == 1
+    store = TableStore(spark, folder)
+    store.replace("built_unit", store.read("built_unit").limit(0))
+    store.commit()
+    assert root_cause.enrich_runs(spark, folder).isEmpty()
