@@ -25,6 +25,8 @@ from faultlens.session import materialize, run_together, small_frame
 
 MAX_DEPTH = 5
 MIN_RUNS = 500
+# Nobody reads a deeper tree, and the histograms of a level double with each.
+DEPTH_LIMIT = 10
 # A power of two. The bins decide how much the second pass skips, and never a result.
 BINS = 256
 # Relative margins that are far wider than the rounding of the figures that they are applied to.
@@ -97,6 +99,8 @@ def grow_tree(
     equals it, and the value occurs in the node. A node takes the one that lowers the impurity most
     and leaves ``min_runs`` on both sides, and stays whole if none lowers it at all.
     """
+    if max_depth > DEPTH_LIMIT:
+        raise ValueError(f"max_depth must be at most {DEPTH_LIMIT}")
     # Adding zero makes -0.0 and 0.0 one value.
     numbers = ((F.col(name).cast("double") + 0.0).alias(name) for name in numeric)
     rows = materialize(runs.select(failed().alias("failed"), *numbers, *categorical))
@@ -176,7 +180,8 @@ class _Search:
         values = rows.select("slot", "failed", each, F.lit(0).alias("bin")).dropna(subset="value")
         for bit in reversed(range(BINS.bit_length() - 1)):
             edge = self._edges[F.expr(f"place * {BINS} + bin + {2**bit - 1}")]
-            stride = (edge <= F.col("value")).cast("int") * 2**bit
+            # Were a bin nullable, a join would add a test for null that repeats the whole search.
+            stride = F.when(edge <= F.col("value"), 2**bit).otherwise(0)
             values = values.withColumn("bin", F.col("bin") + stride)
         return values
 
