@@ -35,6 +35,8 @@ COUNT_SLACK, GAIN_STEP = 2.0**-44, 2.0**-36
 NODE_SCHEMA = (
     "node_no int, test_runs bigint, fails bigint, feature string, threshold double, category string"
 )
+# A bin, with the counts of itself and of all the bins above it.
+BIN_SCHEMA = "slot int, place int, bin int, runs_from bigint, fails_from bigint"
 
 
 @dataclass(frozen=True)
@@ -162,36 +164,52 @@ class _Search:
         self._numeric, self._categorical = list(numeric), categorical
         levels = (np.arange(1, BINS + 1) / BINS).tolist()
         edges = rows.approxQuantile(self._numeric, levels, 1 / (4 * BINS))
-        self._edges = doubles(np.array([own or [0.0] * BINS for own in edges]))
+        self._edges = np.array([own or [0.0] * BINS for own in edges])
+        self._histograms: dict[int, np.ndarray] = {}
 
     def best_splits(self, tree: Sequence[Node], nodes: Sequence[Node]) -> list[Split | None]:
-        slot = F.array_position(F.lit([node.number for node in nodes]), leaf_of(tree)) - 1
-        rows = self._rows.withColumn("slot", slot.cast("int")).where(F.col("slot") >= 0)
-        values = self._in_bins(rows)
-        passes = partial(self._histogram, values, nodes), partial(self._by_category, rows, nodes)
+        rows = self._rows_in(tree, [node.number for node in nodes])
+        passes = partial(self._count_bins, tree, nodes), partial(self._by_category, rows, nodes)
         histogram, by_category = run_together(rows.sparkSession, passes)
         hopeful = self._hopeful_bins(histogram, nodes, by_category)
-        by_threshold = self._by_threshold(values, hopeful, nodes)
+        by_threshold = self._by_threshold(rows, hopeful, nodes)
         return [node.best(a + b) for node, a, b in zip(nodes, by_category, by_threshold)]
 
-    def _in_bins(self, rows: DataFrame) -> DataFrame:
-        """Each number of a run with its column's ``place`` and, by binary search, its ``bin``."""
+    def _rows_in(self, tree: Sequence[Node], numbers: list[int]) -> DataFrame:
+        slot = F.array_position(F.lit(numbers), leaf_of(tree)).cast("int") - 1
+        return self._rows.withColumn("slot", slot).where(F.col("slot") >= 0)
+
+    def _values(self, rows: DataFrame) -> DataFrame:
+        """Each number of each run, with the ``place`` of its column."""
         each = F.posexplode(F.array(*self._numeric)).alias("place", "value")
-        values = rows.select("slot", "failed", each, F.lit(0).alias("bin")).dropna(subset="value")
+        return rows.select("slot", "failed", each).dropna(subset="value")
+
+    def _in_bins(self, values: DataFrame) -> DataFrame:
+        """Add each value's ``bin``, by a binary search among the edges of its column."""
+        edges, values = doubles(self._edges), values.withColumn("bin", F.lit(0))
         for bit in reversed(range(BINS.bit_length() - 1)):
-            edge = self._edges[F.expr(f"place * {BINS} + bin + {2**bit - 1}")]
+            edge = edges[F.expr(f"place * {BINS} + bin + {2**bit - 1}")]
             # Were a bin nullable, a join would add a test for null that repeats the whole search.
             stride = F.when(edge <= F.col("value"), 2**bit).otherwise(0)
             values = values.withColumn("bin", F.col("bin") + stride)
         return values
 
-    def _histogram(self, values: DataFrame, nodes: Sequence[Node]) -> np.ndarray:
-        """The runs and the failures, each by slot, place and bin."""
+    def _count_bins(self, tree: Sequence[Node], nodes: Sequence[Node]) -> np.ndarray:
+        """The runs and the failures, each by slot, place and bin.
+
+        Only the smaller of two siblings is counted. The other has what is left of their parent.
+        """
+        known, size = self._histograms, {node.number: (node.runs, node.number) for node in tree}
+        counted = list({min({n.number, n.number ^ 1} - {0}, key=size.get) for n in nodes})
+        values = self._in_bins(self._values(self._rows_in(tree, counted)))
         cells = values.groupBy("slot", "place", "bin").agg(*_counts()).toArrow()
         *index, runs, fails = (column.to_numpy() for column in cells.columns)
-        histogram = np.zeros((2, len(nodes), len(self._numeric), BINS), np.int64)
+        histogram = np.zeros((2, len(counted), len(self._numeric), BINS), np.int64)
         histogram[:, *index] = runs, fails
-        return histogram
+        known.update(zip(counted, histogram.swapaxes(0, 1)))
+        for number in {node.number for node in nodes} - known.keys():
+            known[number] = known[number // 2] - known[number ^ 1]
+        return np.stack([known[node.number] for node in nodes], axis=1)
 
     def _by_category(self, rows: DataFrame, nodes: Sequence[Node]) -> list[list[Split]]:
         each = as_rows({"feature": F.lit(n), "category": F.col(n)} for n in self._categorical)
@@ -201,8 +219,8 @@ class _Search:
 
     def _hopeful_bins(
         self, histogram: np.ndarray, nodes: Sequence[Node], known: Sequence[Sequence[Split]]
-    ) -> DataFrame:
-        """The bins that may hold the best threshold, with the counts of each and all above it."""
+    ) -> np.ndarray:
+        """The bins that may hold the best threshold, as rows in ``BIN_SCHEMA``."""
         all_runs, all_fails = np.array([(n.runs, n.fails) for n in nodes], float).T[..., None, None]
         most_runs = all_runs - self._min_runs
 
@@ -219,15 +237,25 @@ class _Search:
         bounds = [gains(runs_from - p - f, fails_from - f, COUNT_SLACK) for p, f in corners]
         hopeful = np.max(bounds, axis=0) >= np.maximum(at_edges, others)[:, None, None]
         hopeful &= (runs > 0) & (runs_from >= self._min_runs) & (runs_from - runs < most_runs)
-        rows = np.column_stack([*np.nonzero(hopeful), runs_from[hopeful], fails_from[hopeful]])
-        schema = "slot int, place int, bin int, runs_from bigint, fails_from bigint"
-        return small_frame(self._rows.sparkSession, rows.tolist(), schema)
+        return np.column_stack([*np.nonzero(hopeful), runs_from[hopeful], fails_from[hopeful]])
+
+    def _is_among(self, bins: np.ndarray, n_slots: int) -> Column:
+        """Whether a value lies between the lowest and highest of the bins of its slot and place."""
+        (slot, place, number), most = bins.T[:3], np.finfo(float).max
+        ends = np.pad(self._edges[:, :-1], ((0, 0), (1, 1)), constant_values=(-most, most))
+        lowest, highest = (np.full((n_slots, len(ends)), none) for none in (most, -most))
+        np.minimum.at(lowest, (slot, place), ends[place, number])
+        np.maximum.at(highest, (slot, place), ends[place, number + 1])
+        own = F.col("slot") * len(ends) + F.col("place")
+        return F.col("value").between(doubles(lowest)[own], doubles(highest)[own])
 
     def _by_threshold(
-        self, values: DataFrame, bins: DataFrame, nodes: Sequence[Node]
+        self, rows: DataFrame, hopeful: np.ndarray, nodes: Sequence[Node]
     ) -> list[list[Split]]:
         key, amounts = ["slot", "place", "bin"], {name: F.col(name) for name in ("runs", "fails")}
-        steps = values.join(F.broadcast(bins), key).groupBy(*bins.columns, "value").agg(*_counts())
+        bins = F.broadcast(small_frame(rows.sparkSession, hopeful.tolist(), BIN_SCHEMA))
+        values = self._in_bins(self._values(rows).where(self._is_among(hopeful, len(nodes))))
+        steps = values.join(bins, key).groupBy(*bins.columns, "value").agg(*_counts())
         sliced = with_range_slices(steps, [*key, "value"], "slice")
         splits = with_totals_before(sliced, amounts, ["value"], ["slice"], key).select(
             "slot",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from faultlens.operators.joins import lookup
 from faultlens.schema import BUILT_UNIT, TEST_RUN, UNIT_PIECE, Table
-from faultlens.session import materialize
 
 # Pieces land in buckets at random, so they must be much smaller than one to even out.
 PIECES_PER_BUCKET = 32
