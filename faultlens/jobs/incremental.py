@@ -125,8 +125,8 @@ def merge_weekly_failure_rate(
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "weekly"))
     source, serial = TableStore(spark, input_dir), [BUILT_UNIT.key]
-    runs = GrowingTable(source, TEST_RUN, [*serial, "pass_fail"])
-    units = GrowingTable(source, BUILT_UNIT, [*serial, "build_date"])
+    used = {TEST_RUN: [*serial, "pass_fail"], BUILT_UNIT: [*serial, "build_date"]}
+    runs, units = run_together(spark, [partial(GrowingTable, source, *own) for own in used.items()])
 
     def merge(new_runs: DataFrame, afresh: bool) -> DataFrame:
         tallies = as_tallies(new_runs, serial)
@@ -140,18 +140,34 @@ def merge_weekly_failure_rate(
         store.replace_all({WEEKLY_TABLE: merged.select(*weeks.columns), WAITING_RUNS: waiting})
         return merged
 
-    known = [Coverage(*mark) for mark in store.marks.get("coverage", [])]
-    gained = [table.gained_since(own) for table, own in zip((runs, units), known)]
-    if not known or any(rows is None for rows in gained):
-        is_history = F.col(LOAD_TIME) < zoneless(first_cutoff)
-        history = runs.rows.where(is_history)
-        merge(history, afresh=True)
-        known = [with_rows(Coverage(), history), units.completed(Coverage(), units.rows)]
-        store.commit(coverage=known)
-        gained = [runs.rows.where(~is_history), units.rows.limit(0)]
-    merged = merge(gained[0], afresh=False)
-    store.commit(coverage=list(map(GrowingTable.completed, (runs, units), known, gained)))
-    return merged
+    def update(known: list[Coverage], new_runs: DataFrame, new_units: DataFrame) -> DataFrame:
+        steps = [
+            partial(merge, new_runs, afresh=False),
+            partial(runs.completed, known[0], new_runs),
+            partial(units.completed, known[1], new_units),
+        ]
+        merged, *coverage = run_together(spark, steps)
+        store.commit(coverage=coverage)
+        return merged
+
+    def rebuild(history: DataFrame) -> list[Coverage]:
+        steps = [
+            partial(merge, history, afresh=True),
+            partial(with_rows, Coverage(), history),
+            partial(units.completed, Coverage(), units.rows),
+        ]
+        _, *coverage = run_together(spark, steps)
+        store.commit(coverage=coverage)
+        return coverage
+
+    if known := [Coverage(*mark) for mark in store.marks.get("coverage", [])]:
+        looks = partial(runs.gained_since, known[0]), partial(units.gained_since, known[1])
+        new_runs, new_units = run_together(spark, looks)
+        if new_runs is not None and new_units is not None:
+            return update(known, new_runs, new_units)
+    is_history = F.col(LOAD_TIME) < zoneless(first_cutoff)
+    known = rebuild(runs.rows.where(is_history))
+    return update(known, runs.rows.where(~is_history), units.rows.limit(0))
 
 
 def _quarantine(store: TableStore, table: Table, judged: DataFrame, delivery_dir: str) -> None:
