@@ -1,3 +1,5 @@
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -79,6 +81,7 @@ def test_a_task_holds_few_shards_at_once_and_gives_the_same_result(spark, monkey
         local, path = line_dedup.open_store(index.folder)
         remote = fs.SubTreeFileSystem("/", local), path.lstrip("/")
         monkeypatch.setattr(line_dedup, "open_store", lambda folder: remote)
+    gc.collect()
     shard, allocated = index.open(), pa.total_allocated_bytes()
     held = [shard(number) for number in index.shard_bytes]
     assert len(held) > 20 and shard.cache_info().currsize == 3
