@@ -6,7 +6,7 @@ import pytest
 
 from faultlens import cli
 from faultlens.session import build_session
-from tests import awkward, factories
+from tests import awkward, factories, workers
 from tests.support import NO_BROADCAST, settings
 
 # Spark shares the machine with the generated cases, so their timing says nothing.
@@ -16,6 +16,10 @@ hypothesis.settings.register_profile(
 hypothesis.settings.load_profile("untimed")
 
 
+def pytest_runtestloop(session):
+    return workers.run_side_by_side(session) or None
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
