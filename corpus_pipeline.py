@@ -41,12 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix, and whether they decode to exactly its text."""
+    """The token ids of every row of the mix, and a digest of the text that they decode to."""
     coded = BpeTokenizer(spark, tokenizer_file(queries.BPE_FILE)).round_trip("text")
-    rows = docs.select("doc_id", "source", "text", coded.alias("coded"))
+    rows = docs.select("doc_id", "source", coded.alias("coded"))
     n_tokens = F.size("coded.token_ids").cast("long").alias("n_tokens")
-    lossless = (F.col("coded.decoded_text") == F.coalesce("text", F.lit(""))).alias("lossless")
-    return rows.select("doc_id", "source", n_tokens, "coded.token_ids", lossless)
+    digest = F.sha2("coded.decoded_text", 256).alias("decoded_sha256")
+    return rows.select("doc_id", "source", n_tokens, "coded.token_ids", digest)
 
 
 STAGES = [
