@@ -14,6 +14,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot or a backtick."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def unused_name(df: DataFrame, stem: str, *others: DataFrame) -> str:
     """A name for a working column that no column of ``df`` or of the ``others`` has."""
     taken = {column.lower() for frame in (df, *others) for column in frame.columns}

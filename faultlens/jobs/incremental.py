@@ -18,7 +18,7 @@ from faultlens.jobs.unit_layout import UnitLayout
 from faultlens.operators import kpi, loading, merging
 from faultlens.operators.duplicates import reloaded_rows
 from faultlens.operators.enrich import as_tallies, sum_tallies
-from faultlens.operators.joins import prefilter
+from faultlens.operators.joins import prefilter, sparse_lookup
 from faultlens.schema import BUILT_UNIT, LOAD_TIME, TEST_RUN, Table
 from faultlens.session import materialize, new_shared_folder, run_together
 from faultlens.sources.delivery import fingerprint
@@ -103,7 +103,7 @@ def remove_reloaded_runs(
     found = reloaded_rows(runs, key, TEST_RUN.field_names)
     copies = materialize(found.select(key, "unit_serial", "original_id", "copies"))
     arranged = UnitLayout(store)
-    arranged.write_runs(runs.join(copies, key, "left_anti"))
+    arranged.write_runs(sparse_lookup(runs, copies.select(key), key, how="left_anti"))
     arranged.commit()
     return copies
 

@@ -39,13 +39,20 @@ class BloomFilter:
 
     def keep(self, df: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows of ``df`` that may match a row of ``keys`` in the columns of that."""
+        return self._probe(df, keys, "left_semi")
+
+    def rule_out(self, df: DataFrame, keys: DataFrame) -> DataFrame:
+        """All the rows that ``keep`` leaves out, none of which has a match."""
+        return self._probe(df, keys, "left_anti")
+
+    def _probe(self, df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         word, bits = unused_name(df, "word"), unused_name(df, "bits")
         own_word, own_bits = self._word_and_bits(keys.columns)
         # Equal values have equal hashes only if they have the same type.
         alike = keys.select(*(F.col(n).try_cast(df.schema[n].dataType) for n in keys.columns))
         filled = alike.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
         is_set = (F.col(word) == own_word) & (own_bits.bitwiseAND(F.bitwise_not(bits)) == 0)
-        return df.join(F.broadcast(filled), is_set, "left_semi")
+        return df.join(F.broadcast(filled), is_set, how)
 
     def _word_and_bits(self, key: Sequence[str]) -> tuple[Column, Column]:
         hashed, one = F.xxhash64(*key), F.lit(1).cast("bigint")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.operators.joins import lookup
+from faultlens.operators.joins import lookup, sparse_lookup
 from faultlens.session import materialize
 
 
@@ -18,7 +18,7 @@ def reloaded_rows(df: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """
     rows = df.select(key, F.struct(*content).alias("content"), F.xxhash64(*content).alias("hash"))
     repeated = materialize(rows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = materialize(lookup(rows, repeated, "hash", spread_by=key, how="left_semi"))
+    suspects = materialize(sparse_lookup(rows, repeated, "hash", spread_by=key, how="left_semi"))
     sets = suspects.groupBy("content").agg(
         F.min(key).alias("original_id"), F.count("*").alias("copies")
     )

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.shaping import unused_name
+from faultlens.functions.shaping import column_named, unused_name
 from faultlens.operators import bloom
 from faultlens.session import estimated_bytes, materialize, shuffle_partitions
 
@@ -47,6 +47,36 @@ def lookup(
     return dealt.join(repeated, [*key, salt], how).drop(salt)
 
 
+def sparse_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str,
+    spread_by: str | None = None,
+    how: str = "inner",
+    broadcast_bytes: int | None = None,
+) -> DataFrame:
+    """A ``lookup`` in which few of the facts have a match. Their columns keep their order.
+
+    If the table is too large to broadcast, a Bloom filter of its keys picks the facts that may
+    match, and only those are shuffled. A left or anti join takes all the others from a second scan,
+    so both sides should be stored rows. Facts whose key is unique need no ``spread_by``.
+    """
+
+    def join(some: DataFrame) -> DataFrame:
+        return lookup(some, table, on, spread_by, how) if spread_by else some.join(table, on, how)
+
+    keys = table.select(on)
+    if fits_broadcast(table, broadcast_bytes):
+        joined = facts.join(F.broadcast(table), on, how)
+    elif (screen := _filter_that_pays(facts, keys)) is None:
+        joined = join(facts)
+    else:
+        joined = join(screen.keep(facts, keys))
+        if how not in ("inner", "left_semi"):
+            joined = joined.unionByName(screen.rule_out(facts, keys), allowMissingColumns=True)
+    return joined.select(*map(column_named, dict.fromkeys([*facts.columns, *joined.columns])))
+
+
 def mark_known(facts: DataFrame, keys: DataFrame, on: str, spread_by: str, flag: str) -> DataFrame:
     """Add a boolean ``flag`` that tells whether a row's key is among the unique ``keys``.
 
@@ -56,7 +86,7 @@ def mark_known(facts: DataFrame, keys: DataFrame, on: str, spread_by: str, flag:
     listed, means_known = keys.select(on), True
     if not fits_broadcast(listed):
         listed, means_known = materialize(unknown_keys(facts, keys, on)), False
-    marked = lookup(facts, listed.withColumn(flag, F.lit(True)), on, spread_by, "left")
+    marked = sparse_lookup(facts, listed.withColumn(flag, F.lit(True)), on, spread_by, "left")
     return marked.withColumn(flag, F.col(on).isNotNull() & (F.col(flag).isNotNull() == means_known))
 
 
@@ -76,10 +106,15 @@ def prefilter(df: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     keys = wanted.select(*on)
     if fits_broadcast(keys):
         return df.join(F.broadcast(keys.distinct()), list(on), "left_semi")
+    screen = _filter_that_pays(df, keys)
+    return screen.keep(df, keys) if screen else df
+
+
+def _filter_that_pays(df: DataFrame, keys: DataFrame) -> bloom.BloomFilter | None:
     if BLOOM_PAYOFF * estimated_bytes(keys) > estimated_bytes(df):
-        return df
-    n_keys = keys.agg(F.approx_count_distinct(F.xxhash64(*on))).first()[0]
-    return bloom.BloomFilter.sized_for(n_keys).keep(df, keys) if n_keys <= bloom.MAX_KEYS else df
+        return None
+    n_keys = keys.agg(F.approx_count_distinct(F.xxhash64(*keys.columns))).first()[0]
+    return bloom.BloomFilter.sized_for(n_keys) if n_keys <= bloom.MAX_KEYS else None
 
 
 def _pieces_per_key(facts: DataFrame, key: list[str]) -> Column | None:

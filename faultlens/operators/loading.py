@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faultlens.functions.dates import zoneless
 from faultlens.functions.parsing import FORMS, parse, split_fields
 from faultlens.functions.shaping import computed_once
-from faultlens.operators.joins import lookup, mark_known
+from faultlens.operators.joins import mark_known, sparse_lookup
 from faultlens.operators.numbering import with_positions
 from faultlens.schema import LOAD_TIME, Field, Table
 from faultlens.session import materialize
@@ -85,7 +85,7 @@ def reject_repeated_keys(judged: DataFrame, key: str) -> DataFrame:
     """Also reject the lines whose ``key`` is loaded from an earlier line."""
     per_key = judged.where(accepted()).groupBy(key)
     firsts = per_key.agg(F.when(F.count("*") > 1, F.min(in_delivery_order())).alias("first"))
-    compared = lookup(judged, materialize(firsts.dropna()), key, spread_by="line_no", how="left")
+    compared = sparse_lookup(judged, materialize(firsts.dropna()), key, "line_no", "left")
     repeats = in_delivery_order() != F.col("first")
     return _reject(compared, repeats, DUPLICATE, f"{key}:unique").drop("first")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
 from faultlens.functions.shaping import totals
-from faultlens.operators.joins import prefilter
+from faultlens.operators.joins import prefilter, sparse_lookup
 from faultlens.operators.kpi import fail_rate_pct
 from faultlens.operators.loading import in_delivery_order
 from faultlens.operators.sets import stack
@@ -22,7 +22,7 @@ def upsert_units(stored: DataFrame, changes: DataFrame, loaded_at: datetime) ->
 
     A serial's last line wins and supplies all its values, nulls too. Stored units keep their load
     time, and none is deleted. A full outer join would always shuffle the stored table; as two
-    parts, the merge only scans it when the changes are few.
+    parts, the merge shuffles little more than the stored units that the changes name.
     """
     key = BUILT_UNIT.key
     values = F.struct(*(name for name in BUILT_UNIT.field_names if name != key))
@@ -36,8 +36,8 @@ def upsert_units(stored: DataFrame, changes: DataFrame, loaded_at: datetime) ->
         F.coalesce(LOAD_TIME, zoneless(loaded_at)).alias(LOAD_TIME),
         outcome.alias("outcome"),
     )
-    others = stored.join(latest, key, "left_anti").withColumn("outcome", F.lit("unchanged"))
-    return delivered.unionByName(others)
+    others = sparse_lookup(stored, latest.select(key), key, how="left_anti")
+    return delivered.unionByName(others.withColumn("outcome", F.lit("unchanged")))
 
 
 def unseen_runs(stored: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faultlens.domain import FAILURE_MODES, NO_FAULT_FOUND, SUSPECT_VENDOR
 from faultlens.functions.shaping import as_rows
-from faultlens.operators.joins import fits_broadcast, lookup
+from faultlens.operators.joins import fits_broadcast, lookup, sparse_lookup
 from faultlens.operators.sets import stack
 from faultlens.schema import ALL_TABLES, BUILT_UNIT, Table
 from faultlens.session import materialize, small_frame
@@ -83,6 +83,7 @@ def conformed(tables: Tables, changes: DataFrame) -> Tables:
 
     Only columns with changes are joined. If all the changes are too many to broadcast, those of
     each column are stored apart, so that the codes need no shuffle just because the serials do.
+    Of a table with too many misspelt serials, only the rows that may have one are shuffled.
     """
     changed = changes.select("table_name", "column_name").distinct().collect()
 
@@ -94,7 +95,8 @@ def conformed(tables: Tables, changes: DataFrame) -> Tables:
             own = own if fits_broadcast(own) else materialize(own)
             # Spark can tell that these keys are unique, and drops the join if the column is unused.
             unique = own.groupBy(column).agg(F.min("new_value").alias("new_value"))
-            matched = lookup(rows, unique, column, table.key, "left")
+            join = sparse_lookup if column == BUILT_UNIT.key else lookup
+            matched = join(rows, unique, column, table.key, "left")
             rows = matched.withColumn(column, F.coalesce("new_value", column)).select(*rows.columns)
         return rows
 
