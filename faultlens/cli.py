@@ -101,7 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = add_command(score, partial(_run_scoring, score), "folder")
         command.add_argument("--model", required=True, help="the folder of a published model")
     fetch = add_command(by_unit.fetch_units, _run_fetch, "folder")
-    fetch.add_argument("serials", nargs="+", metavar="SERIAL")
+    units = fetch.add_mutually_exclusive_group(required=True)
+    units.add_argument("serials", nargs="*", default=[], metavar="SERIAL")
+    units.add_argument("--listed-in", help="a Parquet table with a column unit_serial")
     return parser
 
 
@@ -159,7 +161,8 @@ def _run_scoring(score: Callable, spark: SparkSession, args: argparse.Namespace)
 
 
 def _run_fetch(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    return _written_if_asked(by_unit.fetch_units(spark, args.input, args.serials), args)
+    serials = spark.read.parquet(args.listed_in) if args.listed_in else args.serials
+    return _written_if_asked(by_unit.fetch_units(spark, args.input, serials), args)
 
 
 def _written_if_asked(result: DataFrame, args: argparse.Namespace) -> list[DataFrame]:

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 
 from faultlens.jobs.unit_layout import UnitLayout
 from faultlens.operators import enrich, layout, timeline
+from faultlens.operators.joins import sparse_lookup
 from faultlens.operators.sets import stack
 from faultlens.schema import BUILT_UNIT, EVENT_TABLES, MASTER_TABLES, Table
-from faultlens.session import new_shared_folder, run_together, small_frame
+from faultlens.session import materialize, new_shared_folder, run_together, small_frame
 from faultlens.sources.buckets import bucket_count
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables, table_paths
 
 SERIAL_RANGES = "serial_ranges"
+# So many serials may become a filter that Parquet applies; more are joined.
+PUSHED_SERIALS = 1_000
+
+# Units by name, or in the ``unit_serial`` column of a table of any size, such as a hold list.
+Serials = Sequence[str] | DataFrame
 
 
 def unit_timeline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,35 +47,26 @@ def unit_timeline(spark: SparkSession, input_dir: str, output_dir: str | None =
     return timeline.unit_timeline(Tables.published(store))
 
 
-def fetch_units(spark: SparkSession, data_dir: str, serials: Sequence[str]) -> DataFrame:
+def fetch_units(spark: SparkSession, data_dir: str, serials: Serials) -> DataFrame:
     """The time lines of the named units, in order. A serial without records gives no row."""
     events = timeline.unit_timeline(fetch_records(spark, data_dir, serials))
     return events.orderBy(BUILT_UNIT.key, "event_no")
 
 
-def fetch_records(spark: SparkSession, data_dir: str, serials: Sequence[str]) -> Tables:
+def fetch_records(spark: SparkSession, data_dir: str, serials: Serials) -> Tables:
     """The runs, readings and returns of the named units, with all their columns.
 
     Of what ``unit_timeline`` wrote, only the files that span one of the serials are opened. Any
     other data folder works too; in that of a load, the statistics in each file rule most of it out.
+    A long table of serials touches nearly every file. Those are then all scanned, and little more
+    than the wanted records is shuffled. A null names no unit, and a repeated serial names one.
     """
-    store, serials = TableStore(spark, data_dir), list(serials)
-    spanning = _files_spanning(store, serials)
-
-    def paths_to_read(table: Table) -> list[str]:
-        paths = []
-        for path in table_paths(store, table):
-            files = spanning.get(path.rpartition("/")[2])
-            paths += [path] if files is None else [f"{path}/{name}" for name in files]
-        return paths
-
-    def fetch(table: Table) -> DataFrame:
-        if not (paths := paths_to_read(table)):
-            return small_frame(spark, [], table.ddl)
-        rows = spark.read.schema(table.ddl).parquet(*paths)
-        return rows.where(F.col(BUILT_UNIT.key).isin(serials))
-
-    return Tables(partial(timeline.distinct_records, Tables(fetch)))
+    store, serial = TableStore(spark, data_dir), BUILT_UNIT.key
+    if isinstance(serials, DataFrame):
+        records = _records_of_listed(store, materialize(serials.select(serial).dropna().distinct()))
+    else:
+        records = _records_of_named(store, list(serials))
+    return Tables(partial(timeline.distinct_records, records))
 
 
 def bucket_by_unit(
@@ -95,6 +92,32 @@ def bucket_by_unit(
     return enrich.enrich_runs(Tables.published(store))
 
 
+def _records_of_listed(store: TableStore, listed: DataFrame) -> Tables:
+    if listed.count() <= PUSHED_SERIALS:
+        return _records_of_named(store, [serial for (serial,) in listed.collect()])
+    tables = Tables.published(store)
+    return Tables(lambda t: sparse_lookup(tables[t], listed, BUILT_UNIT.key, t.key, "left_semi"))
+
+
+def _records_of_named(store: TableStore, serials: list[str]) -> Tables:
+    spanning = _files_spanning(store, serials)
+
+    def paths_to_read(table: Table) -> list[str]:
+        paths = []
+        for path in table_paths(store, table):
+            files = spanning.get(path.rpartition("/")[2])
+            paths += [path] if files is None else [f"{path}/{name}" for name in files]
+        return paths
+
+    def fetch(table: Table) -> DataFrame:
+        if not (paths := paths_to_read(table)):
+            return small_frame(store.spark, [], table.ddl)
+        rows = store.spark.read.schema(table.ddl).parquet(*paths)
+        return rows.where(F.col(BUILT_UNIT.key).isin(serials))
+
+    return Tables(fetch)
+
+
 def _files_spanning(store: TableStore, serials: list[str]) -> dict[str, list[str]]:
     """For each part of a table whose ranges are known, the files that may hold these serials."""
     if SERIAL_RANGES not in store:

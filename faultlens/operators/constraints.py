@@ -3,17 +3,17 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.dates import zoneless
 from faultlens.functions.shaping import any_of, as_rows, total
-from faultlens.operators.joins import prefilter
+from faultlens.operators.joins import fits_broadcast, prefilter
 from faultlens.operators.loading import parse_lines, well_formed
 from faultlens.operators.sets import stack
-from faultlens.schema import LOAD_TIME, RECORD_TABLES, Table
+from faultlens.schema import BUILT_UNIT, LOAD_TIME, RECORD_TABLES, TEST_RUN, Table
 from faultlens.session import materialize
-from faultlens.sources.tables import Tables
+from faultlens.sources.tables import BUCKET_KEY, Tables
 
 
 def column_violations(delivery: Mapping[Table, DataFrame]) -> DataFrame:
@@ -58,15 +58,21 @@ def reference_violations(
 
     The check can be confined to some ``children``, and to their rows from a load time on. The fewer
     keys those name, the fewer of the parents' are shuffled: a filter drops the others where they
-    lie. It never drops one that is named, so the counts are exact.
+    lie. It never drops one that is named, so the counts are exact. Runs and units that are stored
+    in buckets meet there, and only the serials that are missing are shuffled.
     """
-    parents = dict.fromkeys(parent for child in children for parent in child.parents)
-    if not parents:
+    parents = (parent for child in children for parent in child.parents)
+    children_of = {parent: [c for c in children if parent in c.parents] for parent in parents}
+    if not children_of:
         raise ValueError("these tables have no foreign key")
-    return stack(
-        _count_orphans(tables, parent, [c for c in children if parent in c.parents], loaded_since)
-        for parent in parents
-    )
+    findings = []
+    if TEST_RUN in children and (bucketed := tables.in_buckets()) is not tables:
+        children_of[BUILT_UNIT].remove(TEST_RUN)
+        findings.append(_count_orphans_in_buckets(bucketed, loaded_since))
+    for parent, own in children_of.items():
+        if own:
+            findings.append(_count_orphans(tables, parent, own, loaded_since))
+    return stack(findings)
 
 
 def delivery_violations(staged: Mapping[Table, DataFrame]) -> DataFrame:
@@ -81,18 +87,39 @@ def _count_orphans(
     tables: Tables, parent: Table, children: Sequence[Table], loaded_since: datetime | None
 ) -> DataFrame:
     """The references of all the children are counted together, and meet the parents once."""
-    is_due = F.col(LOAD_TIME) >= zoneless(loaded_since) if loaded_since else F.lit(True)
     named = stack(
-        tables[child].where(is_due).select(parent.key, F.lit(True).alias(child.name))
+        tables[child].where(_is_due(loaded_since)).select(parent.key, F.lit(True).alias(child.name))
         for child in children
     )
     references = named.groupBy(parent.key).agg(*(F.count(c.name).alias(c.name) for c in children))
-    if loaded_since:
-        # Spark cannot estimate how few rows a filter leaves.
+    keys = tables[parent].select(parent.key)
+    if loaded_since or (TEST_RUN not in children and not fits_broadcast(keys)):
+        # Spark cannot estimate how few keys a filter leaves, or how few a long table names.
         named = references = materialize(references)
-    keys = prefilter(tables[parent].select(parent.key), named, [parent.key])
+    known = prefilter(keys, named, [parent.key]).withColumn("known", F.lit(True))
+    return references.join(known, parent.key, "left").agg(_findings(parent, children))
+
+
+def _count_orphans_in_buckets(bucketed: Tables, loaded_since: datetime | None) -> DataFrame:
+    """The runs of all known units become one count, and those of a missing one another."""
+    references = bucketed.test_run.where(_is_due(loaded_since)).groupBy(*BUCKET_KEY).count()
+    known = bucketed.built_unit.select(*BUCKET_KEY, F.lit(True).alias("known"))
+    return (
+        references.join(known.hint("shuffle_hash"), list(BUCKET_KEY), "left")
+        .groupBy("known", F.when(F.isnull("known"), F.col(BUILT_UNIT.key)).alias("missing_key"))
+        .agg(F.sum("count").alias(TEST_RUN.name))
+        .agg(_findings(BUILT_UNIT, [TEST_RUN]))
+    )
+
+
+def _is_due(loaded_since: datetime | None) -> Column:
+    return F.col(LOAD_TIME) >= zoneless(loaded_since) if loaded_since else F.lit(True)
+
+
+def _findings(parent: Table, children: Sequence[Table]) -> Column:
+    """A row per child, from each key's number of rows in it and whether the key is ``known``."""
     missing = F.col("known").isNull()
-    findings = as_rows(
+    return as_rows(
         {
             "child_table": F.lit(child.name),
             "child_column": F.lit(parent.key),
@@ -102,7 +129,6 @@ def _count_orphans(
         }
         for child in children
     )
-    return references.join(keys.withColumn("known", F.lit(True)), parent.key, "left").agg(findings)
 
 
 def _count_violations(staged: Mapping[Table, DataFrame], table: Table) -> DataFrame:

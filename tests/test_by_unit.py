@@ -1,6 +1,8 @@
 """Records that are stored by unit: their order on disk, fetching units, and joining in buckets."""
 
 import random
+import shutil
+from datetime import datetime
 from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
@@ -12,9 +14,9 @@ from faultlens import Tables, cli
 from faultlens.jobs import by_unit, incremental, refresh
 from faultlens.operators import ordering
 from faultlens.operators.layout import unit_order
-from faultlens.plans import cohorts, kpi, prediction, root_cause
+from faultlens.plans import cohorts, data_quality, kpi, prediction, root_cause
 from faultlens.schema import EVENT_TABLES, TEST_RUN
-from faultlens.session import materialize
+from faultlens.session import materialize, small_frame
 from faultlens.sources.store import TableStore
 from tests import factories as make
 from tests.support import (
@@ -69,6 +71,13 @@ def bucketed_dir(spark, awkward_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def whole_plant_in_buckets(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = str(shutil.copytree(awkward_dir, tmp_path_factory.mktemp("plant") / "tables"))
+    by_unit.bucket_by_unit(spark, folder, folder, buckets=8)
+    return folder
+
+
 def test_a_load_stores_events_in_order_of_unit_and_time(spark, sample_dir, tmp_path):
     with settings(spark, SMALL_ROW_GROUPS):
         refresh.full_refresh(spark, sample_dir, str(tmp_path))
@@ -97,6 +106,34 @@ def test_fetched_units_have_their_rows_of_the_whole_time_line(spark, stored):
         assert fetched == [row for row in everything if row[0] in serials]
 
 
+@pytest.mark.parametrize("pushed_serials", [by_unit.PUSHED_SERIALS, 10])
+def test_the_units_of_a_table_are_fetched_alike_however_many_they_are(
+    spark, stored, without_broadcast, monkeypatch, pushed_serials
+):
+    monkeypatch.setattr(by_unit, "PUSHED_SERIALS", pushed_serials)
+    folder, everything = stored
+    busiest = max(everything, key=lambda row: row[1])[0]
+    some = [busiest, *sorted({row[0] for row in everything})[::40], None, "no such unit"]
+    listed = small_frame(spark, enumerate(some + some), "rank int, unit_serial string")
+    fetched = rows_of(by_unit.fetch_units(spark, folder, listed))
+    assert fetched == [row for row in everything if row[0] in some]
+    runs = by_unit.fetch_records(spark, folder, listed).test_run
+    assert sum(s.rows for s in shuffles(runs) if "test_run_id" in s.columns) < 1.2 * runs.count()
+    assert by_unit.fetch_units(spark, folder, listed.limit(0)).isEmpty()
+
+
+def test_the_command_line_takes_either_serials_or_a_table(spark, stored, tmp_path, shared_session):
+    (folder, everything), listed = stored, str(tmp_path / "hold")
+    small_frame(spark, [everything[0][:1]], "unit_serial string").write.parquet(listed)
+    command = ["fetch_units", "--input", folder, "--output", str(tmp_path), "--show", "0"]
+    assert cli.main([*command, "--listed-in", listed]) == 0
+    written = sorted_rows(spark.read.parquet(str(tmp_path / "fetch_units.parquet")))
+    assert written == [row for row in everything if row[0] == everything[0][0]]
+    for units in ([], ["--listed-in", listed, "U1"]):
+        with pytest.raises(SystemExit):
+            cli.main([*command, *units])
+
+
 def test_fetching_an_ordinary_unit_opens_one_file_and_decodes_little_of_it(spark, stored):
     folder, _ = stored
     runs = Tables.open(spark, folder).test_run
@@ -173,6 +210,29 @@ def test_bucketed_runs_meet_their_units_without_a_shuffle(
     assert_matches_sql(result, STATEMENTS[report], awkward_dir)
 
 
+@pytest.mark.parametrize("scope", [(), (TEST_RUN,), (None, datetime(2025, 3, 1))])
+def test_references_are_checked_in_buckets_with_the_same_counts(
+    spark, awkward_dir, whole_plant_in_buckets, without_broadcast, scope
+):
+    found = data_quality.check_foreign_keys(spark, whole_plant_in_buckets, *scope)
+    expected = data_quality.check_foreign_keys(spark, awkward_dir, *scope)
+    assert sorted_rows(found) == sorted_rows(expected)
+
+
+def test_a_check_in_buckets_shuffles_only_missing_serials_and_counts_a_busy_one_once(
+    spark, tmp_path, without_broadcast
+):
+    units = [make.unit(f"U{n}") for n in range(1_000)]
+    serials = [*(unit["unit_serial"] for unit in units), *["lost"] * 500, "u1"]
+    runs = [make.run(test_run_id=n, unit_serial=serial) for n, serial in enumerate(serials)]
+    plant = make.minimal_plant() | {"built_unit": units, "test_run": runs}
+    folder = make.write_tables(tmp_path, **plant)
+    by_unit.bucket_by_unit(spark, folder, folder, buckets=8)
+    found = data_quality.check_foreign_keys(spark, folder)
+    assert ("test_run", "unit_serial", 1_501, 501, 2) in rows_of(found)
+    assert sum(shuffle.rows for shuffle in shuffles(found)) < 100
+
+
 def test_the_busy_unit_is_spread_over_the_buckets_and_no_table_changes(
     spark, awkward_dir, bucketed_dir
 ):
