@@ -26,7 +26,7 @@ from faultlens.llm.frames import ID_BROADCAST_BYTES, with_pieces
 from faultlens.llm.minhash import MinHasher
 from faultlens.llm.signature_tree import token_bitmaps
 from faultlens.llm.words import mix
-from faultlens.operators.joins import fits_broadcast, lookup, prefilter
+from faultlens.operators.joins import lookup, prefilter, sparse_lookup
 from faultlens.session import materialize
 
 THRESHOLD = 0.8
@@ -75,9 +75,7 @@ def near_duplicates(
     members = with_pieces(grouped, ["anchor"], "id", bytes_per_piece, F.col("cost"))
 
     def with_texts(some: DataFrame) -> DataFrame:
-        some = materialize(some)
-        is_small = fits_broadcast(some, ID_BROADCAST_BYTES)
-        return texts.join(F.broadcast(some) if is_small else some, "id")
+        return sparse_lookup(texts, materialize(some), "id", broadcast_bytes=ID_BROADCAST_BYTES)
 
     def verify(seats: DataFrame) -> DataFrame:
         meetings = with_texts(seats.select(*MEETING, "id", "bands", "root")).groupBy(*MEETING)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from faultlens.llm import minhash, minhash_join, queries, queries_sql
 from faultlens.llm.minhash import MinHasher
 from faultlens.llm.words import ShingleSets
+from faultlens.operators.joins import sparse_lookup
+from faultlens.session import materialize
 from tests.llm.corpus import ODD_TEXTS, classes, documents, edited, prose, with_columns_named
 from tests.llm.test_jaccard_join import are_similar, shingles
-from tests.support import assert_matches_sql, final_plan, rows_of, sorted_rows
+from tests.support import assert_matches_sql, final_plan, rows_of, shuffles, sorted_rows
 
 HASHER = MinHasher()
 
@@ -106,11 +108,11 @@ def test_crowded_buckets_are_cut_up_and_lose_no_link(spark, without_broadcast, m
 def test_near_copies_and_templated_pages_are_shipped_in_proportion(spark, monkeypatch):
     shipped = []
 
-    def counting(seats, limit):
+    def counting(texts, seats, *args, **options):
         shipped.append(seats.count())
-        return True
+        return sparse_lookup(texts, seats, *args, **options)
 
-    monkeypatch.setattr(minhash_join, "fits_broadcast", counting)
+    monkeypatch.setattr(minhash_join, "sparse_lookup", counting)
     text, template = prose(1, 200), prose(2, 174)
     texts = [edited(text, n, 1) for n in range(1_000)]
     texts += [f"{template} own{n} {prose(n + 3, 29)}" for n in range(1_000)]
@@ -121,6 +123,24 @@ def test_near_copies_and_templated_pages_are_shipped_in_proportion(spark, monkey
     assert len(shipped) == 3 and sum(shipped) < 12 * len(texts)
 
 
+def test_only_candidates_are_shuffled_when_their_ids_are_too_many_to_broadcast(
+    spark, without_broadcast, monkeypatch
+):
+    fetches = []
+
+    def recording(*args, **options):
+        fetches.append(sparse_lookup(*args, **options))
+        return fetches[-1]
+
+    monkeypatch.setattr(minhash_join, "sparse_lookup", recording)
+    monkeypatch.setattr(minhash_join, "ID_BROADCAST_BYTES", -1)
+    texts = [prose(n, 200) for n in range(2_000)]
+    texts += [edited(text, 1, 1) for text in texts[:50]]
+    found = minhash_join.near_duplicates(materialize(documents(spark, enumerate(texts))))
+    assert sorted_rows(found) == [(n, n % 2_000) for n in range(2_050)]
+    assert 100 <= sum(s.rows for df in fetches for s in shuffles(df) if "text" in s.columns) < 150
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     long, words = prose(1, 100_000), prose(2, 104).split()
     at_and_below = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
