@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.shaping import unused_name
-from faultlens.operators.joins import fits_broadcast, lookup
+from faultlens.operators.joins import lookup, sparse_lookup
 from faultlens.session import materialize
 
 # A list of ids may be larger than other broadcasts, because it saves a shuffle of whole texts.
@@ -28,9 +27,6 @@ def with_pieces(
 
 
 def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``ids``. They stay in place if the ids are few."""
-    key = unused_name(docs, "unwanted")
-    unwanted = materialize(ids.select(F.col("doc_id").alias(key)).distinct())
-    if fits_broadcast(unwanted, ID_BROADCAST_BYTES):
-        unwanted = F.broadcast(unwanted)
-    return docs.join(unwanted, F.col("doc_id") == F.col(key), "left_anti")
+    """The documents whose ``doc_id`` is not in ``ids``. Hardly any of them is shuffled."""
+    listed = materialize(ids.select("doc_id").distinct())
+    return sparse_lookup(docs, listed, "doc_id", None, "left_anti", ID_BROADCAST_BYTES)
