@@ -8,6 +8,7 @@ decomposition, whose SVD gives the components (Fukaya, Kannan, Nakatsukasa, Yama
 "Shifted Cholesky QR for computing the QR factorization of ill-conditioned matrices", 2020).
 
 Vectors never move. A task hands on one triangle of d by d sums, and only their total is collected.
+Tasks grow with d, so that the triangles stay a small part of what is read.
 """
 
 import math
@@ -18,11 +19,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.llm.vectors import is_finite
-from faultlens.session import ship_library
+from faultlens.session import ship_library, small_frame
 
 ROUNDOFF = 2.0**-53
 # A direction with less spread than this share of the vectors' norm holds only rounding noise.
@@ -31,6 +32,10 @@ NOISE_FLOOR = 2.0**-40
 SETTLED_DISTANCE = 0.5
 MAX_PASSES = 16
 COMPONENTS_AT_ONCE = 1 << 20
+# With so many vectors for each dimension, a task reads 64 times the numbers that it hands on.
+VECTORS_PER_DIMENSION = 32
+
+TABLE_SCHEMA = "component int, variance double, vector array<double>, n long, passes int"
 
 
 @dataclass(frozen=True)
@@ -51,6 +56,25 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.variances.sum()
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The fit in ``TABLE_SCHEMA``, to be stored: the mean as row 0, then each component.
+
+        Vectors can be compared only if one fit whitened them, so later ones need the stored fit.
+        """
+        terms = zip([None, *self.variances], [self.mean, *self.components])
+        rows = ((number, *term, self.n, self.passes) for number, term in enumerate(terms))
+        return small_frame(spark, rows, TABLE_SCHEMA)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Whitening":
+        """The fit that ``as_table`` gave, to the last bit."""
+        rows = table.toArrow().sort_by("component")
+        if rows["component"].to_pylist() != list(range(max(len(rows), 1))):
+            raise ValueError("the table must hold exactly one fit")
+        vectors, variances = np.stack(rows["vector"].to_numpy()), rows["variance"].to_numpy()
+        n, passes = (rows[name][0].as_py() for name in ("n", "passes"))
+        return cls(n, vectors[0], vectors[1:], variances[1:], passes)
+
 
 def fit_whitening(vectors: DataFrame, column: str = "embedding") -> Whitening:
     """Fit on every row, repeated ones too, in two Gram passes or a few more if ill-conditioned.
@@ -130,6 +154,8 @@ class _Rows:
         usable = self._vectors.where(is_finite("vector") & (F.size("vector") > 0))
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         self.n, self._length = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
+        full_tasks = self.n // (VECTORS_PER_DIMENSION * max(self._length, 1))
+        self._tasks = max(full_tasks, vectors.sparkSession.sparkContext.defaultParallelism)
 
     def centred_gram(self) -> tuple[np.ndarray, np.ndarray]:
         """The mean, and the Gram matrix of the rows around it.
@@ -155,6 +181,11 @@ class _Rows:
         return gram
 
     def _total(self, sums_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        cells = self._parts(sums_of).groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
+        return cells.sort_by("cell")["total"].to_numpy()
+
+    def _parts(self, sums_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """Each task's ``part`` of each ``cell`` of a sum."""
         length, at_once = self._length, max(COMPONENTS_AT_ONCE // self._length, 1)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +197,7 @@ class _Rows:
             if np.ndim(total):
                 yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
 
-        parts = self._vectors.mapInArrow(add_up, "cell long, part double")
-        cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
-        return cells.sort_by("cell")["total"].to_numpy()
+        return self._vectors.coalesce(self._tasks).mapInArrow(add_up, "cell long, part double")
 
 
 def _as_matrix(lists: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:

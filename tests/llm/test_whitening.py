@@ -92,3 +92,25 @@ def test_fewer_than_two_different_vectors_have_no_component(spark, vectors):
 def test_the_error_is_measured_on_the_rows(spark):
     df = embeddings(spark, [[7.0, 1.0], [3.0, 1.0], [7.0, -1.0], [3.0, -1.0]])
     assert whitening.identity_error(df, "embedding") == pytest.approx(3)
+
+
+def test_small_partitions_of_long_vectors_share_a_triangle(spark):
+    vectors = np.random.default_rng(1).normal(size=(600, 40))
+    cores = spark.sparkContext.defaultParallelism
+    rows = whitening._Rows(embeddings(spark, vectors).repartition(10 * cores), "embedding")
+    assert rows._parts(lambda block: block.sum(axis=0)).count() <= 40 * cores
+    assert rows.gram(lambda block: block) == pytest.approx(vectors.T @ vectors)
+
+
+@pytest.mark.parametrize("n", [0, 1, 50])
+def test_a_stored_fit_whitens_later_vectors_to_the_same_bits(spark, tmp_path, n):
+    vectors = np.random.default_rng(1).normal(size=(60, 4))
+    fit, later = whitening.fit_whitening(embeddings(spark, vectors[:n])), embeddings(spark, vectors)
+    fit.as_table(spark).write.parquet(str(tmp_path / "fit"))
+    stored = spark.read.parquet(str(tmp_path / "fit"))
+    loaded = whitening.Whitening.from_table(stored)
+    assert (loaded.n, loaded.passes, list(loaded.variances)) == (n, fit.passes, list(fit.variances))
+    assert whitened_rows(later, loaded) == whitened_rows(later, fit)
+    for broken in (stored.union(stored), stored.where("component > 0")):
+        with pytest.raises(ValueError, match="one fit"):
+            whitening.Whitening.from_table(broken)
