@@ -104,6 +104,28 @@ def fit_whitening(vectors: DataFrame, column: str = "embedding") -> Whitening:
     raise ArithmeticError(f"the rows were not orthonormal after {MAX_PASSES} passes")
 
 
+def merge_fits(one: Whitening, other: Whitening) -> Whitening:
+    """The fit of two tables together, so that new vectors need no pass over the earlier ones.
+
+    Each fit's scaled components have the Gram matrix of its centred rows, and one more row accounts
+    for the distance between the means. The R factor of that stack is the one of all rows, so no
+    covariance is formed here either. A fit of no vectors adds nothing, and ``passes`` is the larger
+    count. Fits of vectors with different lengths are refused.
+    """
+    if not one.n or not other.n:
+        return one if one.n else other
+    if len(one.mean) != len(other.mean):
+        raise ValueError("the fits are of vectors with different lengths")
+    n, gap = one.n + other.n, other.mean - one.mean
+    mean = one.mean + gap * (other.n / n)
+    scaled = (np.sqrt(fit.n * fit.variances)[:, None] * fit.components for fit in (one, other))
+    rows = np.vstack([*scaled, math.sqrt(one.n * other.n / n) * gap])
+    noise = NOISE_FLOOR * math.sqrt(np.square(rows).sum() + n * mean @ mean)
+    upper = np.linalg.qr(np.vstack([rows, noise * np.eye(len(mean))]), mode="r")
+    components, squares = _principal_axes(upper, noise)
+    return Whitening(n, mean, components, squares / n, max(one.passes, other.passes))
+
+
 def whiten(
     vectors: DataFrame,
     whitening: Whitening,

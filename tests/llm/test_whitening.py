@@ -1,3 +1,5 @@
+from functools import reduce
+
 import numpy as np
 import pytest
 
@@ -114,3 +116,28 @@ def test_a_stored_fit_whitens_later_vectors_to_the_same_bits(spark, tmp_path, n)
     for broken in (stored.union(stored), stored.where("component > 0")):
         with pytest.raises(ValueError, match="one fit"):
             whitening.Whitening.from_table(broken)
+
+
+def merged_fit(spark, parts) -> whitening.Whitening:
+    fits = (whitening.fit_whitening(embeddings(spark, part)) for part in parts)
+    return reduce(whitening.merge_fits, fits)
+
+
+def test_merged_fits_are_the_fit_of_all_rows_even_if_ill_conditioned(spark):
+    singular_values = np.logspace(0, -8, 6)
+    rows, axes = with_spectrum(300, singular_values)
+    fit = merged_fit(spark, np.split(rows[np.argsort(rows[:, 0])], [1, 40]))
+    assert fit.n == 300 and fit.mean == pytest.approx(0, abs=1e-15)
+    assert fit.variances == pytest.approx(singular_values**2 / 300, rel=1e-6, abs=0)
+    assert np.abs(fit.components @ axes.T) == pytest.approx(np.eye(6), abs=1e-6)
+    assert whitening.identity_error(whitening.whiten(embeddings(spark, rows), fit)) < 1e-6
+
+
+def test_merging_takes_fits_without_rows_or_spread_but_no_other_length(spark):
+    fit = merged_fit(spark, [[], [[1.0, 5.0], [1.0, 5.0]], [None], [[4.0, 5.0]]])
+    assert (fit.n, fit.mean.tolist()) == (3, [2, 5])
+    assert fit.components == pytest.approx(np.array([[1, 0]]))
+    assert fit.variances == pytest.approx([2])
+    assert whitening.merge_fits(fit, fit).variances == pytest.approx([2])
+    with pytest.raises(ValueError, match="different lengths"):
+        whitening.merge_fits(fit, merged_fit(spark, [[[1.0]]]))
