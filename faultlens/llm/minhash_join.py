@@ -30,7 +30,8 @@ from faultlens.operators.joins import lookup, prefilter, sparse_lookup
 from faultlens.session import materialize
 
 THRESHOLD = 0.8
-BAND_WIDTH = 6
+# The least chance that a pair right at the threshold agrees in a band, unless a width is given.
+RECALL = 0.99
 # A member's buckets within a group are the bits of one integer.
 MAX_BANDS = 64
 BYTES_PER_PIECE = 1 << 21
@@ -42,29 +43,41 @@ MAX_STRAY_LOTS = 2
 MEETING = ("anchor", "piece", "visitors")
 
 
-def collision_chance(similarity: float, permutations: int, band_width: int = BAND_WIDTH) -> float:
+def collision_chance(similarity: float, permutations: int, band_width: int | None = None) -> float:
     """The probability that two documents of this Jaccard similarity agree in some band."""
+    band_width = band_width or band_width_for(THRESHOLD, permutations)
     return 1 - (1 - similarity**band_width) ** (permutations // band_width)
 
 
+def band_width_for(threshold: float, permutations: int, recall: float = RECALL) -> int:
+    """The widest band, and so the fewest candidates, that gives ``recall`` at the threshold."""
+    narrowest = permutations // (MAX_BANDS + 1) + 1
+    for width in range(permutations, narrowest - 1, -1):
+        if collision_chance(threshold, permutations, width) >= recall:
+            return width
+    raise ValueError(f"no bands of {permutations} minima have a recall of {recall} at {threshold}")
+
+
 def near_duplicates(
     docs: DataFrame,
     hasher: MinHasher = MinHasher(),
     threshold: float = THRESHOLD,
-    band_width: int = BAND_WIDTH,
+    band_width: int | None = None,
     bytes_per_piece: int = BYTES_PER_PIECE,
 ) -> DataFrame:
     """One row per document: ``doc_id``, and as ``component_id`` the smallest id that links lead to.
 
     Two documents link only if the intersection of their shingle sets is at least ``threshold`` of
-    the union, and always do if they also agree in a band. By default, two of a thousand pairs right
-    at the threshold agree in none, and one of ten million at 0.9; see ``collision_chance``.
+    the union, and always do if they also agree in a band. Unless it is given, the width of the
+    bands follows the threshold; see ``band_width_for``. By default it is 6, at which two of a
+    thousand pairs right at the threshold agree in none, and one of ten million at 0.9.
 
     A document without text, words or id links with nothing. Repeated rows are one document, and
     each gets its result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    band_width = band_width or band_width_for(threshold, hasher.permutations)
     if not 1 <= hasher.permutations // band_width <= MAX_BANDS:
         raise ValueError(f"a signature must have from 1 to {MAX_BANDS} bands")
     ratio = Fraction(threshold).limit_denominator()

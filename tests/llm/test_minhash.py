@@ -155,3 +155,21 @@ def test_odd_rows_and_the_threshold_itself(spark):
 def test_an_empty_table_gives_no_rows(spark):
     assert minhash_join.near_duplicates(documents(spark, [])).isEmpty()
     assert minhash.with_fingerprints(documents(spark, [])).isEmpty()
+
+
+def test_bands_are_as_wide_as_the_recall_at_the_threshold_allows():
+    widths = {t: minhash_join.band_width_for(t, 128) for t in (0.3, 0.5, 0.8, 0.9, 1.0)}
+    assert widths == {0.3: 2, 0.5: 3, 0.8: 6, 0.9: 10, 1.0: 128}
+    with pytest.raises(ValueError, match="recall"):
+        minhash_join.band_width_for(0.2, 128)
+
+
+def test_a_lower_threshold_keeps_its_recall(spark):
+    pairs = [(prose(n, 200), edited(prose(n, 200), n, 12)) for n in range(200)]
+    assert all(are_similar(shingles(a, 5), shingles(b, 5), Fraction(1, 2)) for a, b in pairs)
+    rows = list(enumerate(text for pair in pairs for text in pair))
+    found = dict(rows_of(minhash_join.near_duplicates(documents(spark, rows), threshold=0.5)))
+    assert all(doc_id // 2 == component // 2 for doc_id, component in found.items())
+    assert sum(doc_id != component for doc_id, component in found.items()) >= 198
+    wide = minhash_join.band_keys(signatures([text for _, text in rows]), 6)
+    assert (wide[::2] == wide[1::2]).any(axis=1).sum() < 150
