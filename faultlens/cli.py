@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlens.domain import RiskFactor
 from faultlens.jobs import (
     by_unit,
     conforming,
@@ -21,6 +22,7 @@ from faultlens.jobs import (
     reporting,
     scoring,
 )
+from faultlens.models.factors import parse_factors
 from faultlens.plans.catalog import REPORTS, check_request, report_options
 from faultlens.schema import Table, table_named
 from faultlens.session import build_session
@@ -52,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         modelling.report_on_model,
         scoring.publish_failure_model,
         scoring.publish_and_score,
+        scoring.delivery_drift,
         dashboard.dashboard_refresh,
         dashboard.rank_exported_drivers,
         dashboard.files_to_dashboard,
@@ -63,7 +66,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         telemetry.failure_context,
     )
 }
-OPTION_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Table: table_named}
+OPTION_PARSERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Table: table_named,
+    RiskFactor: parse_factors,
+}
 # Credentials come from the environment, so that they show in no list of processes.
 CREDENTIAL_VARIABLES = {"user": "FAULTLENS_DB_USER", "password": "FAULTLENS_DB_PASSWORD"}
 
@@ -88,7 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options(name):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=_parser_of(option),
+                type=partial(_read_option, option),
                 default=option.default,
                 help=f"default: {getattr(option.default, 'name', option.default)}",
             )
@@ -97,7 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     remote = add_command(modelling.publish_database_results, _run_on_database, "JDBC URL")
     remote.add_argument("--connections", type=int, default=Database.connections)
     remote.add_argument("--exact-like", action="store_true", help="LIKE compares code points there")
-    for score in (scoring.score_delivery, scoring.score_stored_runs):
+    for score in (scoring.score_delivery, scoring.score_stored_runs, scoring.model_drift):
         command = add_command(score, partial(_run_scoring, score), "folder")
         command.add_argument("--model", required=True, help="the folder of a published model")
     fetch = add_command(by_unit.fetch_units, _run_fetch, "folder")
@@ -180,6 +188,14 @@ def _chosen(args: argparse.Namespace) -> dict[str, object]:
     return {option.name: getattr(args, option.name) for option in _options(args.name)}
 
 
+def _read_option(option: inspect.Parameter, text: str) -> object:
+    """Of a plain ``ValueError``, argparse would not show the reason."""
+    try:
+        return _parser_of(option)(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser_of(option: inspect.Parameter) -> Callable[[str], object]:
     """How to read an option's text, by its declared type apart from None."""
     kinds = typing.get_args(option.annotation) or [option.annotation]

@@ -1,27 +1,38 @@
 """Publishing the failure model once, and scoring other test runs with it in later jobs."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlens.domain import RiskFactor
 from faultlens.jobs.refresh import load_delivery, read_keyed
+from faultlens.models.factors import beside_standard
 from faultlens.models.saved_model import SavedModel
-from faultlens.session import new_shared_folder
+from faultlens.session import new_shared_folder, run_together
 from faultlens.sources import reports
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
 SCORES = "scores"
+DRIFT = "model_drift"
 
 
 def publish_failure_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    factors: Sequence[RiskFactor] = (),
 ) -> DataFrame:
     """Fit the failure model on all usable runs and save it, for later jobs to score with.
 
+    ``factors`` add flags to the standard ones, or take the place of those with the same name. On
+    the command line they read "high_temp=temp_c ge 70;humid=humidity_pct ge 60". They are saved
+    with the model, so scoring need not be told of them.
+
     Returns the saved terms: the intercept, each feature with its meaning, and each test type.
     """
-    model = SavedModel.train(Tables.open(spark, input_dir))
+    model = SavedModel.train(Tables.open(spark, input_dir), beside_standard(factors))
     return model.save(spark, output_dir or new_shared_folder(spark, "failure-model"))
 
 
@@ -33,9 +44,8 @@ def score_delivery(
     The delivery is checked as in a full refresh, and its tables and quarantine go to ``tables/``.
     Runs get their flags from the delivery's own units, lots and stations.
     """
-    model, store = SavedModel.load(spark, model_dir), TableStore(spark, f"{output_dir}/tables")
-    load_delivery(partial(read_keyed, spark, delivery_dir), store)
-    return reports.write_table(model.score(Tables.published(store)), output_dir, SCORES)
+    scores = SavedModel.load(spark, model_dir).score(_loaded(spark, delivery_dir, output_dir))
+    return reports.write_table(scores, output_dir, SCORES)
 
 
 def score_stored_runs(
@@ -59,3 +69,36 @@ def publish_and_score(
     folder = output_dir or new_shared_folder(spark, "scoring")
     publish_failure_model(spark, input_dir, f"{folder}/model")
     return score_delivery(spark, f"{folder}/model", delivery_dir or input_dir, folder)
+
+
+def model_drift(spark: SparkSession, model_dir: str, data_dir: str, output_dir: str) -> DataFrame:
+    """Tell which inputs of a saved model have moved in a data folder, and what that does to scores.
+
+    Writes and returns a row per input: its mean in training and now, the change in standard
+    deviations, and its part of the change in the runs' mean log odds of failure.
+    """
+    drift = SavedModel.load(spark, model_dir).drift(Tables.open(spark, data_dir))
+    return reports.write_table(drift, output_dir, DRIFT)
+
+
+def delivery_drift(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
+) -> DataFrame:
+    """Explain why a delivery scores unlike the stored runs, as a ``model_drift`` table.
+
+    The model of the stored tables goes to ``model/``, and the checked delivery to ``tables/``. The
+    delivery is read from the input folder too, unless ``delivery_dir`` names another.
+    """
+    folder = output_dir or new_shared_folder(spark, "drift")
+    publish = partial(publish_failure_model, spark, input_dir, f"{folder}/model")
+    run_together(spark, [publish, partial(_loaded, spark, delivery_dir or input_dir, folder)])
+    return model_drift(spark, f"{folder}/model", f"{folder}/tables", folder)
+
+
+def _loaded(spark: SparkSession, delivery_dir: str, output_dir: str) -> Tables:
+    store = TableStore(spark, f"{output_dir}/tables")
+    load_delivery(partial(read_keyed, spark, delivery_dir), store)
+    return Tables.published(store)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.domain import RISK_FACTORS, failed, log10_ber
+from faultlens.domain import RISK_FACTORS, RiskFactor, failed, log10_ber
 from faultlens.models.encoding import Category
 from faultlens.models.logistic import Features, LogisticModel, fit_logistic, with_probability
 from faultlens.operators.enrich import runs_with, with_flags
@@ -46,21 +46,27 @@ class SplitFit:
         return self.scored.where(F.col("split") == "test")
 
 
-def model_base(tables: Tables) -> DataFrame:
+def context_of(factors: Sequence[RiskFactor]) -> list[str]:
+    """The ``CONTEXT``, and every other column that one of the factors is about."""
+    return list(dict.fromkeys([*CONTEXT, *(factor.column for factor in factors)]))
+
+
+def model_base(tables: Tables, factors: Sequence[RiskFactor] = RISK_FACTORS) -> DataFrame:
     """The runs that the model can use: those with all its readings, a unit, a lot and a station."""
-    runs = runs_with(tables, CONTEXT).dropna(subset=[*RAW_READINGS, "ber"])
-    return runs.select("test_run_id", "pass_fail", "test_type", *RAW_READINGS, "ber", *CONTEXT)
+    context, measured = context_of(factors), [*RAW_READINGS, "ber"]
+    columns = dict.fromkeys(["test_run_id", "pass_fail", "test_type", *measured, *context])
+    return runs_with(tables, context).dropna(subset=measured).select(*columns)
 
 
-def with_derived_inputs(runs: DataFrame) -> DataFrame:
-    """Add the ``FLAGS`` and ``log10_ber`` to runs that have their ``CONTEXT``."""
-    return with_flags(runs).withColumn("log10_ber", log10_ber())
+def with_derived_inputs(runs: DataFrame, factors: Sequence[RiskFactor] = RISK_FACTORS) -> DataFrame:
+    """Add the flags and ``log10_ber`` to runs that have the ``context_of`` the factors."""
+    return with_flags(runs, factors).withColumn("log10_ber", log10_ber())
 
 
-def model_features(base: DataFrame) -> DataFrame:
-    """The label ``y_fail``, the ``READINGS``, the ``FLAGS`` and the test type of each base run."""
-    runs = with_derived_inputs(base).withColumn("y_fail", failed().cast("int"))
-    return runs.select("test_run_id", "y_fail", *READINGS, *FLAGS, "test_type")
+def model_features(base: DataFrame, factors: Sequence[RiskFactor] = RISK_FACTORS) -> DataFrame:
+    """The label ``y_fail``, the ``READINGS``, the flags and the test type of each base run."""
+    runs = with_derived_inputs(base, factors).withColumn("y_fail", failed().cast("int"))
+    return runs.select("test_run_id", "y_fail", *READINGS, *(f.flag for f in factors), "test_type")
 
 
 def types_of_test(runs: DataFrame) -> Category:
@@ -72,10 +78,10 @@ def model_inputs(features: DataFrame) -> Features:
     return inputs_with(types_of_test(features))
 
 
-def inputs_with(test_types: Category) -> Features:
+def inputs_with(test_types: Category, factors: Sequence[RiskFactor] = RISK_FACTORS) -> Features:
     return Features(
         continuous={name: F.col(name) for name in READINGS},
-        discrete={name: F.col(name) for name in FLAGS},
+        discrete={factor.flag: F.col(factor.flag) for factor in factors},
         category=test_types,
     )
 

@@ -1,66 +1,95 @@
 """The failure model as a small table, from which a later run can score without the training data.
 
 The table has one row per *term*: the intercept, each reading and flag, and each test type that
-training saw. Without both verdicts in training there is no fit, and every coefficient is null.
+training saw. A flag's row states its condition, so a model scores by the limits that it was fitted
+with, whatever the library's are by then. Each input's row also has its moments in training. Without
+both verdicts in training there is no fit, and every coefficient is null.
 """
 
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.domain import BER_FLOOR, RISK_FACTORS
+from faultlens.domain import BER_FLOOR, RISK_FACTORS, RiskFactor
 from faultlens.functions.shaping import any_of
 from faultlens.models import failure_model
+from faultlens.models.drift import UNSEEN, Moments, drift_table, input_moments
 from faultlens.models.encoding import Category
+from faultlens.models.factors import COLUMN_READERS, definition_of, from_definition
 from faultlens.models.logistic import Features, LogisticModel
 from faultlens.operators.enrich import runs_with
-from faultlens.session import materialize, small_frame
+from faultlens.schema import LOAD_TIME, TEST_RUN
+from faultlens.session import materialize, run_together, small_frame
 from faultlens.sources.store import TableStore
 from faultlens.sources.tables import Tables
 
 MODEL_TABLE = "failure_model"
-TERM_SCHEMA = "term_no int, feature string, definition string, test_type string, coef double"
+TERM_SCHEMA = (
+    "term_no int, feature string, definition string, test_type string, coef double, "
+    "training_mean double, training_sd double"
+)
 INTERCEPT = "intercept"
+FLAG_NAME = re.compile(rf"(?!{failure_model.TEST_TYPE_PREFIX})[a-z][a-z0-9_]*")
+# What a flag cannot be called, since a term, a stored column or a working column is.
+TAKEN_NAMES = {
+    *(INTERCEPT, UNSEEN, *failure_model.READINGS),
+    *(LOAD_TIME, *TEST_RUN.field_names, *COLUMN_READERS),
+    *("y_fail", "place", "proba", "predicted"),
+}
 
 
 @dataclass(frozen=True)
 class SavedModel:
     """The inputs of a failure model, and its ``fit`` unless training lacked a verdict."""
 
+    factors: Sequence[RiskFactor]
     inputs: Features
     fit: LogisticModel | None
+    training: Mapping[str, Moments]
 
     @classmethod
-    def train(cls, tables: Tables) -> "SavedModel":
-        """Fit on all usable runs."""
-        features = materialize(failure_model.model_features(failure_model.model_base(tables)))
-        inputs = failure_model.model_inputs(features)
-        return cls(inputs, failure_model.fit_failure_model(features, inputs))
+    def train(cls, tables: Tables, factors: Sequence[RiskFactor] = RISK_FACTORS) -> "SavedModel":
+        """Fit on all usable runs. Factors that could not be saved are refused before any work."""
+        _check_factors(factors)
+        features = _stored_features(tables, factors)
+        inputs = failure_model.inputs_with(failure_model.types_of_test(features), factors)
+        steps = failure_model.fit_failure_model, input_moments
+        actions = [partial(step, features, inputs) for step in steps]
+        fit, moments = run_together(features.sparkSession, actions)
+        return cls(factors, inputs, fit, {name: moments[name] for name in inputs.names})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SavedModel":
-        """The model last saved in a folder. One whose features meant something else is refused."""
+        """The model last saved in a folder. One whose readings meant something else is refused."""
         store = TableStore(spark, folder)
         if MODEL_TABLE not in store:
             raise FileNotFoundError(f"no failure model is published in {folder}")
-        terms = sorted(store.read(MODEL_TABLE).collect())
-        if {term.feature: term.definition for term in terms if term.definition} != _definitions():
-            raise ValueError(f"the model in {folder} was fitted on other features or limits")
+        stored = spark.read.schema(TERM_SCHEMA).parquet(*store.paths(MODEL_TABLE))
+        intercept, *terms = sorted(stored.collect())
+        defined, readings = {t.feature: t.definition for t in terms if t.definition}, _readings()
+        if not readings.items() <= defined.items():
+            raise ValueError(f"the model in {folder} was fitted on other features")
+        factors = [from_definition(*term) for term in defined.items() if term[0] not in readings]
         types = [term.test_type for term in terms if term.test_type is not None]
         category = Category("test_type", types, failure_model.TEST_TYPE_PREFIX)
-        inputs = failure_model.inputs_with(category)
+        inputs = failure_model.inputs_with(category, factors)
         weights = {term.feature: term.coef for term in terms}
-        intercept = weights.pop(INTERCEPT)
-        return cls(inputs, None if intercept is None else LogisticModel(inputs, weights, intercept))
+        fit = None if intercept.coef is None else LogisticModel(inputs, weights, intercept.coef)
+        training = {term.feature: Moments(term.training_mean, term.training_sd) for term in terms}
+        return cls(factors, inputs, fit, training)
 
     def save(self, spark: SparkSession, folder: str) -> DataFrame:
         """Publish the model in one step, in place of any earlier one, and return its terms."""
         weights = {INTERCEPT: self.fit.intercept, **self.fit.coefficients} if self.fit else {}
-        definitions, category = _definitions(), self.inputs.category
-        types = dict(zip(category.names, category.values))
+        defined = _readings() | {factor.flag: definition_of(factor) for factor in self.factors}
+        types = dict(zip(self.inputs.category.names, self.inputs.category.values))
+        moments = {INTERCEPT: Moments(None, None), **self.training}
         terms = [
-            (number, name, definitions.get(name), types.get(name), weights.get(name))
+            (number, name, defined.get(name), types.get(name), weights.get(name), *moments[name])
             for number, name in enumerate([INTERCEPT, *self.inputs.names])
         ]
         store = TableStore(spark, folder)
@@ -73,9 +102,11 @@ class SavedModel:
 
         A run that lacks a reading is 'incomplete', and the others are 'no_model' without a fit;
         only 'scored' ones have a probability. An ``unseen_type`` of test sets no indicator. Neither
-        a run's verdict nor any other run has a say in its score.
+        a run's verdict nor any other run has a say in its score. If a factor is about the line
+        card, a run must have that too.
         """
-        runs = failure_model.with_derived_inputs(runs_with(tables, failure_model.CONTEXT))
+        runs = runs_with(tables, failure_model.context_of(self.factors))
+        runs = failure_model.with_derived_inputs(runs, self.factors)
         scored = self.inputs.category.with_place(failure_model.score_runs(self.fit, runs), "place")
         incomplete = any_of(map(F.isnull, failure_model.READINGS))
         outcome = F.when(incomplete, "incomplete").otherwise("scored" if self.fit else "no_model")
@@ -84,14 +115,35 @@ class SavedModel:
             "unit_serial",
             "test_type",
             outcome.alias("outcome"),
-            F.isnull("place").alias("unseen_type"),
+            F.isnull("place").alias(UNSEEN),
             "proba",
             "predicted",
         )
 
+    def drift(self, tables: Tables) -> DataFrame:
+        """The ``drift_table`` of the usable runs, with a row for the share of unseen test types."""
+        features = _stored_features(tables, self.factors)
+        weights = {**self.fit.coefficients, UNSEEN: 0.0} if self.fit else {}
+        training = {**self.training, UNSEEN: Moments(0.0, 0.0)}
+        current = input_moments(features, self.inputs)
+        return drift_table(features.sparkSession, weights, training, current)
 
-def _definitions() -> dict[str, str]:
-    """What each reading and flag stands for. A coefficient holds only while this is the same."""
-    readings = {name: name for name in failure_model.RAW_READINGS}
-    flags = {f.flag: f"{f.column} {f.compare.__name__} {f.value}" for f in RISK_FACTORS}
-    return readings | {"log10_ber": f"log10(max(ber, {BER_FLOOR}))"} | flags
+
+def _stored_features(tables: Tables, factors: Sequence[RiskFactor]) -> DataFrame:
+    base = failure_model.model_base(tables, factors)
+    return materialize(failure_model.model_features(base, factors))
+
+
+def _check_factors(factors: Sequence[RiskFactor]) -> None:
+    taken = set(TAKEN_NAMES)
+    for factor in factors:
+        if factor.flag in taken or not FLAG_NAME.fullmatch(factor.flag):
+            raise ValueError(f"a flag cannot be called {factor.flag!r}")
+        definition_of(factor)
+        taken.add(factor.flag)
+
+
+def _readings() -> dict[str, str]:
+    """What each reading stands for. A coefficient holds only while this is the same."""
+    raw = {name: name for name in failure_model.RAW_READINGS}
+    return raw | {"log10_ber": f"log10(max(ber, {BER_FLOOR}))"}
