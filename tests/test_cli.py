@@ -23,6 +23,7 @@ def test_commands_without_sql_also_run_on_empty_tables(on_empty_tables, query):
         "weibull_bootstrap": 3,
         "lifetime_regression": 5,
         "publish_failure_model": 11,
+        "delivery_drift": 11,
     }
     assert len(on_empty_tables[query].result()) == always.get(query.__name__, 0)
 
