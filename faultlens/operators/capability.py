@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.domain import failed, log10_ber
-from faultlens.functions.shaping import record, total, totals
+from faultlens.functions.shaping import record, total
 from faultlens.operators.enrich import runs_with
-from faultlens.operators.joins import lookup
+from faultlens.operators.joins import lookup, split_for_grouping
 from faultlens.operators.merging import RUN_IDENTITY
 from faultlens.operators.ordering import exact_quantiles
+from faultlens.operators.sets import stack
 from faultlens.operators.traceability import in_test_order
 from faultlens.schema import MEASUREMENTS, UNIT_MEASUREMENTS
 from faultlens.session import materialize
@@ -21,6 +22,8 @@ QUARTILES = {"lower": 0.25, "median": 0.5, "upper": 0.75}
 SIGMAS_PER_IQR = 1.35
 # A distance must pass its limit by this much, so that rounding cannot hold a unit back.
 OUTLIER_MARGIN = 1e-9
+# A task can hold the cells of so many values in memory, even if no two share one.
+VALUES_PER_TASK = 500_000
 
 
 def process_capability(tables: Tables, metrics: Sequence[str] = MEASUREMENTS) -> DataFrame:
@@ -99,55 +102,83 @@ def gauge_repeatability(runs: DataFrame, metrics: Sequence[str] = UNIT_MEASUREME
     reproducibility that between the cells of one unit, by the analysis of variance for unbalanced
     nested samples. ``gauge_share`` is their sum over the variance of all values. A run that was
     loaded several times counts once.
+
+    Values are summed up into cells, cells into units and units into test types. Except for the
+    busiest units, one shuffle of the runs serves every step up to the units.
     """
-    firsts = (
-        runs.withColumn("ber", log10_ber())
-        .groupBy(*RUN_IDENTITY)
-        .agg(*(F.min_by(metric, "test_run_id").alias(metric) for metric in metrics))
-    )
-    cell = ["test_type", "unit_serial", "station_id"]
-    moments = (
-        record(n=F.count(metric), squares=_squared_deviations(F.col(metric))).alias(metric)
-        for metric in metrics
-    )
-    levels = (
-        firsts.groupingSets([cell, cell[:2], cell[:1]], *cell)
-        .agg(F.bit_count(F.grouping_id()).alias("level"), *moments)
-        .unpivot([*cell[:2], "level"], list(metrics), "metric", "moments")
-        .select("*", "moments.*")
-        .where(F.col("n") > 0)
-    )
-    n, (of_cell, of_unit, of_all) = F.col("n"), (F.col("level") == level for level in range(3))
-    per_unit = {
-        "readings": total(n, of_unit),
-        "units": F.count_if(of_unit),
-        "cells": F.count_if(of_cell),
-        "in_cells": total("squares", of_cell),
-        "in_units": total("squares", of_unit),
-        "in_all": total("squares", of_all),
-        "weight": total(n, of_unit) - F.try_divide(total(n**2, of_cell), total(n, of_unit)),
+    runs = runs.withColumn("ber", log10_ber()).select("test_run_id", *RUN_IDENTITY, *metrics)
+    parts = split_for_grouping(runs, ["test_type", "unit_serial"], VALUES_PER_TASK // len(metrics))
+    sums = {
+        "readings": total("n"),
+        "units": F.count("*"),
+        "cells": total("cells"),
+        "in_cells": total("in_cells"),
+        "between_cells": total("between_cells"),
+        "between_units": _squares_between(F.col("n"), F.col("mean")),
+        "weight": total("weight"),
     }
-    readings, units, cells, in_cells, in_units, in_all, weight = map(F.col, per_unit)
+    readings, units, cells, in_cells, between_cells, between_units, weight = map(F.col, sums)
     repeatability = F.try_divide(in_cells, readings - cells)
-    estimate = F.try_divide(in_units - in_cells - (cells - units) * repeatability, weight)
+    estimate = F.try_divide(between_cells - (cells - units) * repeatability, weight)
     reproducibility = F.when(cells > units, F.when(estimate < 0, 0.0).otherwise(estimate))
-    share = F.try_divide(repeatability + reproducibility, F.try_divide(in_all, readings - 1))
+    variance = F.try_divide(in_cells + between_cells + between_units, readings - 1)
     return (
-        levels.groupBy("test_type", "metric", "unit_serial")
-        .agg(*(value.alias(name) for name, value in per_unit.items()))
-        .groupBy("test_type", "metric")
-        .agg(*totals(*per_unit))
+        stack(_unit_moments(part, metrics) for part in parts)
+        .groupBy("test_type", "metric_no")
+        .agg(*(value.alias(name) for name, value in sums.items()))
         .select(
             "test_type",
-            "metric",
+            F.lit(list(metrics))[F.col("metric_no")].alias("metric"),
             readings,
             units,
             cells,
             repeatability.alias("repeatability_var"),
             reproducibility.alias("reproducibility_var"),
-            share.alias("gauge_share"),
+            F.try_divide(repeatability + reproducibility, variance).alias("gauge_share"),
+        )
+    )
+
+
+def _unit_moments(runs: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per test type, unit and metric: count, mean and squared deviations in and between cells."""
+    unit = ["test_type", "unit_serial", "metric_no"]
+    value, n, mean = map(F.col, ("value", "n", "mean"))
+    cells = (
+        runs.groupBy(*RUN_IDENTITY)
+        .agg(*(F.min_by(metric, "test_run_id").alias(metric) for metric in metrics))
+        .select(*RUN_IDENTITY, F.posexplode(F.array(*metrics)).alias("metric_no", "value"))
+        .where(value.isNotNull())
+        .groupBy(*unit, "station_id")
+        .agg(
+            F.count("*").alias("n"),
+            _pooled_mean(F.lit(1), value).alias("mean"),
+            _squared_deviations(value).alias("squares"),
         )
     )
+    return cells.groupBy(*unit).agg(
+        F.sum(n).alias("n"),
+        _pooled_mean(n, mean).alias("mean"),
+        F.count("*").alias("cells"),
+        F.sum("squares").alias("in_cells"),
+        _squares_between(n, mean).alias("between_cells"),
+        (F.sum(n) - F.sum(n**2) / F.sum(n)).alias("weight"),
+    )
+
+
+def _pooled_mean(n: Column, mean: Column) -> Column:
+    """The mean of parts with ``n`` values each; free of rounding noise if their means are equal."""
+    return F.when(F.min(mean) < F.max(mean), F.sum(n * mean) / F.sum(n)).otherwise(F.min(mean))
+
+
+def _squares_between(n: Column, mean: Column) -> Column:
+    """The sum of ``n * (mean - pooled mean) ** 2`` over parts; exactly 0 for equal means.
+
+    Covariances give it in one pass. They are centred, whereas a plain sum of squares would lose a
+    small spread about a large mean to rounding.
+    """
+    per_part = F.covar_pop(n * mean, mean) - _pooled_mean(n, mean) * F.covar_pop(n, mean)
+    squares = F.greatest(per_part * F.count(mean), F.lit(0.0))
+    return F.when(F.min(mean) < F.max(mean), squares).otherwise(0.0)
 
 
 def _squared_deviations(value: Column) -> Column:

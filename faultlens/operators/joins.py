@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -110,6 +110,21 @@ def prefilter(df: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     return screen.keep(df, keys) if screen else df
 
 
+def split_for_grouping(df: DataFrame, key: Sequence[str], rows_per_task: int) -> list[DataFrame]:
+    """All rows, in parts that share no key, for a chain of groupings that each include ``key``.
+
+    The first part is partitioned by the key, so the chain needs no further shuffle, with at most
+    ``rows_per_task`` on average, so it need not spill. The commonest keys, if any, form a second
+    part that is left where it lies: each grouping then spreads it by all of its own columns.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(df.count() // rows_per_task + 1, cores)
+    pieces = _pieces_per_key(df, list(key))
+    if pieces is None:
+        return [df.repartition(tasks, *key)]
+    return [df.where(pieces == 1).repartition(tasks, *key), df.where(pieces > 1)]
+
+
 def _filter_that_pays(df: DataFrame, keys: DataFrame) -> bloom.BloomFilter | None:
     if BLOOM_PAYOFF * estimated_bytes(keys) > estimated_bytes(df):
         return None

@@ -11,8 +11,9 @@ from pytest import approx
 
 from faultlens.models import change_points
 from faultlens.operators import capability
-from tests.factories import after, failure, limits, run, unit
-from tests.support import sorted_rows
+from faultlens.plans import monitoring, monitoring_sql
+from tests.factories import after, failure, limits, run, unit, write_tables
+from tests.support import assert_matches_sql, shuffles, sorted_rows
 
 
 def test_capability_uses_the_latest_limits_that_are_present(tables_of):
@@ -51,6 +52,35 @@ def test_a_gauge_study_splits_the_variance_and_skips_reloaded_runs(tables_of):
     assert sorted_rows(study) == [approx(("ICT", "q_factor", 5, 2, 3, 2.0, 17.0, 1.9))]
 
 
+def test_a_gauge_study_shuffles_each_run_once_and_spreads_a_busy_unit(spark, tmp_path):
+    serials = ["busy"] * 4_000 + [f"U{n // 4}" for n in range(8_000)]
+    runs = [
+        run(unit_serial=name, station_id=n % 3, q_factor=n % 3 + n % 7 / 9, start_ts=after(hours=n))
+        for n, name in enumerate(serials)
+    ]
+    reloaded = [row | {"test_run_id": run()["test_run_id"], "q_factor": 99.0} for row in runs[::50]]
+    folder = write_tables(tmp_path, test_run=reloaded + runs)
+    study = monitoring.gauge_repeatability(spark, folder)
+    moved = [shuffle.rows for shuffle in shuffles(study)]
+    assert sum(moved) < 1.1 * len(runs)
+    assert max(moved) < 1.1 * 8_000
+    assert_matches_sql(study, monitoring_sql.GAUGE_REPEATABILITY, folder)
+
+
+def test_a_gauge_study_neither_invents_nor_loses_spread_by_rounding(tables_of):
+    values = [("A", 1, 1.0), ("A", 1, 2.0), ("A", 1, 3.0), ("A", 2, 6.0), ("B", 1, 8.0)]
+    runs = [
+        run(unit_serial=serial, station_id=station, q_factor=1e9 + x, start_ts=after(hours=x))
+        | {"iin_a": 0.1}
+        for serial, station, x in values
+    ]
+    study = capability.gauge_repeatability(tables_of(test_run=runs).test_run, ["q_factor", "iin_a"])
+    constant, offset = sorted_rows(study)
+    assert constant == ("ICT", "iin_a", 5, 2, 3, 0.0, 0.0, None)
+    # Within cells 2 / 2, between them (12 - 1) / 1.5, and overall 34 / 4.
+    assert offset == approx(("ICT", "q_factor", 5, 2, 3, 1.0, 22 / 3, 50 / 51))
+
+
 def test_a_shift_in_the_failure_rate_starts_a_new_period(tables_of):
     runs = [run(start_ts=after(days=day), pass_fail=int(day > 1)) for day in (0, 1, 5, 6) * 9]
     runs += [run(start_ts=after(days=day), test_type="STEADY") for day in range(3)]

@@ -53,6 +53,14 @@ def test_the_salt_replaces_no_column_of_either_side(spark, skewed_facts, without
     assert rows_of(joined.groupBy("_salt", "_SALT_").count()) == [("fact", "table", 90_000)]
 
 
+def test_rows_to_group_take_more_tasks_as_they_grow_and_a_busy_key_stays_out(skewed_facts):
+    others, busy = joins.split_for_grouping(skewed_facts, ["key"], rows_per_task=2_000)
+    sizes = [size for _, size in rows_of(others.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) >= 45 and max(sizes) < 2_000
+    assert sum(sizes) + busy.count() == 90_000
+    assert others.join(busy, "key", "left_semi").isEmpty()
+
+
 def test_known_keys_are_marked_without_shuffling_the_facts(spark, skewed_facts):
     keys = spark.range(2, 3_000_000).toDF("key")
     marked = joins.mark_known(skewed_facts, keys, "key", "id", "known").where("NOT known")
