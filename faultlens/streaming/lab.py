stream_unit_status: find a batch's open failures once

Symptom: A first batch was scanned five times, and the status of all its series was shuffled twice only to be compared with the few failures.
Evidence: On 1,994,047 runs the job read 10,513,391 rows and shuffled 67 MB in 15 stages. The join of failures to last passes ran once for the counts and again for the log, each time with a sampling scan, a scan for failures and 16 MB of status rows.
Fix: Read the failures once, join them only to the series that do not end in a pass, and use that one result for both the log and the counts. The join is still salted, and later batches look up logged failures for those series only.
Effect: at 1 GB of input CPU 572 -> 492 s, shuffle 0.71 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.98 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1575 -> 1158 s, shuffle 4.18 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 20.07 -> 11.82 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 613 -> 499 s, shuffle 0.68 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.90 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,6 +1,6 @@
 """Streaming jobs over arriving lab test results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.domain import RISK_FACTORS, failed
@@ -111,7 +111,11 @@ def unit_status(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 
 def _update_status(status: KeyedTable, batch: DataFrame) -> None:
-    """Fold a batch into the status of the series that it touches, and log its open failures."""
+    """Fold a batch into the status of the series that it touches, and log its open failures.
+
+    A series that ends in a pass has no open failure, so failures meet only the other series. The
+    open ones are found once, for both the log and the counts.
+    """
     store, run = status.store, F.col("run")
     passed = run["pass_fail"] == 1
     history = batch.select(
@@ -120,11 +124,9 @@ def _update_status(status: KeyedTable, batch: DataFrame) -> None:
         run.alias("last_run"),
         F.when(passed, run).alias("last_pass"),
     )
-    failures = new_failures = batch.where(~passed)
     if status.name in store:
         touched = batch.select(*SERIES).distinct()
         history = history.unionByName(status.read(touched).drop("open_fails"))
-        failures = failures.unionByName(rows_with_keys(store.read(FAILURE_LOG), touched))
 
     folded = history.groupBy(*SERIES).agg(
         F.sum("test_runs").alias("test_runs"),
@@ -132,15 +134,26 @@ def _update_status(status: KeyedTable, batch: DataFrame) -> None:
         F.max("last_pass").alias("last_pass"),
     )
 
-    def still_open(runs: DataFrame) -> DataFrame:
-        compared = lookup(runs, folded.select(*SERIES, "last_pass"), SERIES, "run", "left")
-        is_open = F.col("last_pass").isNull() | (run > F.col("last_pass"))
-        return compared.where(is_open).drop("last_pass")
+    def after_last_pass(column: str) -> Column:
+        return F.col("last_pass").isNull() | (F.col(column) > F.col("last_pass"))
+
+    def still_open(runs: DataFrame, series: DataFrame, how: str) -> DataFrame:
+        compared = lookup(runs, series.select(*SERIES, "last_pass"), SERIES, "run", how)
+        return compared.where(after_last_pass("run")).drop("last_pass")
 
-    def for_log(runs: DataFrame) -> DataFrame:
-        return still_open(runs).sortWithinPartitions(*SERIES)
+    def without_closed(log: DataFrame) -> DataFrame:
+        return still_open(log, folded, "left").sortWithinPartitions(*SERIES)
 
     with cached(folded):
-        counts = still_open(failures).groupBy(*SERIES).agg(F.count("*").alias("open_fails"))
-        status.upsert(folded.join(counts, SERIES, "left").fillna(0, ["open_fails"]))
-        append_compacting(store, FAILURE_LOG, for_log(new_failures), merge=for_log)
+        failing = folded.where(after_last_pass("last_run"))
+        failures = batch.where(~passed).withColumn("is_new", F.lit(True))
+        if FAILURE_LOG in store:
+            logged = rows_with_keys(store.read(FAILURE_LOG), failing.select(*SERIES))
+            failures = failures.unionByName(logged.withColumn("is_new", F.lit(False)))
+
+        # The join reads the failures twice, first to find the series that have most of them.
+        with cached(failures), cached(still_open(failures, failing, "inner")) as open_failures:
+            new = open_failures.where("is_new").drop("is_new").sortWithinPartitions(*SERIES)
+            append_compacting(store, FAILURE_LOG, new, merge=without_closed)
+            counts = open_failures.groupBy(*SERIES).agg(F.count("*").alias("open_fails"))
+            status.upsert(folded.join(counts, SERIES, "left").fillna(0, ["open_fails"]))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from faultlens.jobs import refresh
 from faultlens.session import small_frame
@@ -43,6 +44,19 @@ def deliveries(folder, parts):
         yield part
 
 
+@pytest.fixture
+def streams(monkeypatch) -> list[StreamingQuery]:
+    """The streams that a test has run to their end."""
+    ended, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query):
+        ended.append(query)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    return ended
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_rows_may_arrive_in_any_order_over_several_runs(spark, job, tmp_path):
     source, out = tmp_path / "in", str(tmp_path / "out")
@@ -163,6 +177,60 @@ def test_a_batch_of_one_run_writes_one_failure_and_one_status(spark, tmp_path):
     assert sum(pq.read_metadata(new).num_rows for new in set(out.rglob("*.parquet")) - before) == 2
 
 
+def test_a_batch_is_read_once_for_the_status_and_once_for_its_failures(
+    spark, streams, tmp_path, without_broadcast
+):
+    def scans_of_next_batch():
+        runs = [run(unit_serial=f"U{n % 50}", pass_fail=n % 3 % 2) for n in range(200)]
+        add_file(tmp_path, "test_run", runs)
+        status = lab.unit_status(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_matches_sql(status, STATEMENTS[lab.unit_status], tmp_path)
+        return sum(batch.numInputRows for batch in streams[-1].recentProgress) / len(runs)
+
+    assert scans_of_next_batch() == 2
+    # Two more find the stored status of the series that it touches.
+    assert scans_of_next_batch() == 4
+
+
+def test_the_status_of_repeated_runs_and_of_runs_with_missing_values(spark, tmp_path):
+    def status_after(*runs):
+        add_file(tmp_path, "test_run", list(runs))
+        status = lab.unit_status(spark, str(tmp_path), str(tmp_path / "out"))
+        return sorted_rows(status.select("unit_serial", "test_runs", "open_fails"))
+
+    twice = failure(unit_serial="twice")
+    assert status_after(
+        twice,
+        twice,
+        failure(unit_serial=None),
+        failure(unit_serial="no type", test_type=None),
+        failure(unit_serial="no start") | {"start_ts": None},
+        run(unit_serial="no start"),
+        failure(unit_serial="unjudged"),
+        run(unit_serial="unjudged", pass_fail=None),
+    ) == [(None, 1, 0), ("no start", 2, 0), ("no type", 1, 0), ("twice", 2, 2), ("unjudged", 2, 1)]
+    assert status_after(
+        twice,
+        failure(unit_serial=None),
+        run(unit_serial="unjudged"),
+        run(unit_serial="unjudged", pass_fail=None),
+    ) == [(None, 1, 0), ("no start", 2, 0), ("no type", 1, 0), ("twice", 3, 3), ("unjudged", 4, 0)]
+
+
+def test_merging_the_log_drops_closed_failures_and_keeps_all_others(spark, tmp_path, monkeypatch):
+    def open_fails_after(*runs):
+        add_file(tmp_path, "test_run", list(runs))
+        status = lab.unit_status(spark, str(tmp_path), str(tmp_path / "out"))
+        return sorted_rows(status.select("unit_serial", "open_fails"))
+
+    monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 2)
+    open_fails_after(failure(unit_serial="U1"), failure(unit_serial="U2"))
+    open_fails_after(run(unit_serial="U1"), *(failure(unit_serial="U3") for _ in range(50)))
+    log = TableStore(spark, str(tmp_path / "out")).read(lab.FAILURE_LOG)
+    assert sorted_rows(log.groupBy("unit_serial").count()) == [("U2", 1), ("U3", 50)]
+    assert open_fails_after(failure(unit_serial="U2")) == [("U1", 0), ("U2", 2), ("U3", 50)]
+
+
 @pytest.fixture(scope="module")
 def loaded_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("loaded")
