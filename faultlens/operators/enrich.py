failure_commonality: count pairs straight after the unit join

Symptom: The report shuffled three times what it read, because nearly all runs were moved four times before any pair was counted.
Evidence: 1,994,047 runs were still 1,495,889 tallies after adding up per unit, station and test type, and 1,284,561 cells over all eight attributes. Those four shuffles took 35, 33, 58 and 54 MB.
Fix: Drop the sums that hardly shrink the data. Runs are shuffled once, for a salted join to their units, and each task counts its pairs and the overall total as grouping sets. Units are broadcast only within the size limit, as before.
Effect: at 1 GB of input CPU 600 -> 355 s, shuffle 1.94 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 407 -> 275 MB; at 6 GB of input CPU 1664 -> 1202 s, shuffle 9.54 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.08 GB, longest task 16 -> 30 s, peak JVM execution memory of a task 747 -> 480 MB; with hot keys, at 1 GB of input CPU 573 -> 343 s, shuffle 1.70 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.18 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 373 -> 275 MB.

@@ -86,22 +86,37 @@ def as_tallies(runs: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def sum_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One tally per value of ``by``."""
-    return tallies.groupBy(*by).agg(*totals("test_runs", "fails"))
+def sum_tallies(
+    tallies: DataFrame, by: Sequence[str], sets: Sequence[Sequence[str]] | None = None
+) -> DataFrame:
+    """One tally per value of ``by``, or per value of each of the given ``sets`` of those columns.
+
+    The columns outside a tally's set are null, and its ``grouping_id`` has a bit for each of them.
+    """
+    sums = totals("test_runs", "fails")
+    if sets is None:
+        return tallies.groupBy(*by).agg(*sums)
+    return tallies.groupingSets(sets, *by).agg(*sums, F.grouping_id().alias("grouping_id"))
 
 
-def tally_runs(tables: Tables, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def tally_runs(
+    tables: Tables, attributes: Sequence[str], keep: Sequence[str] = (), add_up: bool = True
+) -> DataFrame:
     """Tallies of the runs whose unit exists, with ``attributes`` and the run columns in ``keep``.
 
     If the units are too many to broadcast, the runs are added up per unit first. The join then
-    shuffles a few rows for each unit, however often it was tested.
+    shuffles a few rows for each unit, however often it was tested. Where ``keep`` tells most of a
+    unit's runs apart, that only costs a shuffle more: turn ``add_up`` off to salt the join instead.
     """
     tables = tables.in_buckets()
     units = _units_leading_to(tables, attributes)
     if UNIT_PIECE in units.columns:
         tallies = as_tallies(tables.test_run, [*BUCKET_KEY, *keep])
         return with_master_data(_join_buckets(tallies, units), tables, attributes)
+    if not add_up:
+        tallies = as_tallies(tables.test_run, ["test_run_id", "unit_serial", *keep])
+        joined = lookup(tallies, units, "unit_serial", spread_by="test_run_id")
+        return with_master_data(joined, tables, attributes)
     tallies = as_tallies(tables.test_run, ["unit_serial", *keep])
     if fits_broadcast(units):
         units = F.broadcast(units)

@@ -15,7 +15,7 @@ from faultlens.operators.kpi import failure_rate, failures_per_code
 from faultlens.operators.lift import CONTINGENCY
 from faultlens.operators.ordering import with_range_slices, with_rank
 from faultlens.schema import STATION, TEST_RUN
-from faultlens.session import materialize, shuffle_partitions
+from faultlens.session import materialize
 from faultlens.sources.tables import Tables
 
 COMMONALITY_ATTRIBUTES = (
@@ -142,29 +142,33 @@ def failure_commonality(
 ) -> DataFrame:
     """Failure lift and rank of every pair of attribute values that ``min_runs`` runs share.
 
-    Finds causes that need two things at once, such as one firmware on one station.
+    Finds causes that need two things at once, such as one firmware on one station. Few runs agree
+    in all attributes, so nothing is added up before the pairs, which each task counts for itself.
     """
     attributes = sorted(attributes)
     of_run = [name for name in attributes if name in TEST_RUN.field_names]
     of_parents = [name for name in attributes if name not in of_run]
     if set(attributes) & set(STATION.field_names):
         of_run.append(STATION.key)
-    cells = materialize(sum_tallies(tally_runs(tables, of_parents, keep=of_run), attributes))
+    tallies = tally_runs(tables, of_parents, keep=of_run, add_up=False)
+    pairs = list(combinations(attributes, 2))
+    # The empty set counts all runs, so it reaches ``min_runs`` whenever a pair does.
+    counted = sum_tallies(tallies, attributes, sets=[*pairs, ()])
+    cells = materialize(counted.where(F.col("test_runs") >= min_runs))
 
     text = {name: F.col(name).cast("string") for name in attributes}
-    pairs = as_rows(
+    labelled = as_rows(
         {"attribute_a": F.lit(a), "value_a": text[a], "attribute_b": F.lit(b), "value_b": text[b]}
-        for a, b in combinations(attributes, 2)
+        for a, b in pairs
     )
     labels = ["attribute_a", "value_a", "attribute_b", "value_b"]
-    # The cells compress so well that they would be read, and then multiplied, by very few tasks.
-    spread = cells.repartition(shuffle_partitions(cells.sparkSession), *attributes)
-    paired = spread.select(pairs, "test_runs", "fails").dropna()
-    common = sum_tallies(paired, labels).where(F.col("test_runs") >= min_runs)
+    # A cell has values only for its own pair.
+    common = cells.select(labelled, "test_runs", "fails").dropna()
     worst_first = [exact_share_key("fails", "test_runs").desc()]
     sliced = with_range_slices(common, worst_first, "slice")
     ranked = with_rank(sliced, "rate_rank", worst_first, ["slice"])
-    overall = cells.agg(F.struct(*totals("test_runs", "fails"))).scalar()
+    all_runs = cells.where(F.bit_count("grouping_id") == len(attributes))
+    overall = all_runs.agg(F.struct(*totals("test_runs", "fails"))).scalar()
     others = {
         "other_runs": overall["test_runs"] - F.col("test_runs"),
         "other_fails": overall["fails"] - F.col("fails"),

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from faultlens import cli
 from faultlens.jobs import incremental, refresh
 from faultlens.operators import enrich, evaluation, joins, ordering
+from faultlens.operators import root_cause as root_cause_operators
 from faultlens.plans import kpi, root_cause
 from faultlens.schema import TEST_RUN
-from faultlens.session import small_frame
-from tests.factories import run, write_delivery
+from faultlens.session import materialize, small_frame
+from tests.factories import run, station, unit, write_delivery
 from tests.support import (
     ALL_PARTITIONS,
     check_selected_queries,
     final_plan,
     rows_of,
     settings,
+    shuffles,
     sorted_rows,
 )
 
@@ -142,6 +144,25 @@ def test_runs_are_read_once_and_counted_before_the_unit_join(
     assert "BroadcastHashJoin [unit_serial" not in plan
 
 
+def test_commonality_shuffles_each_run_once_and_spreads_a_busy_unit(
+    tables_of, without_broadcast, monkeypatch
+):
+    def note_and_materialize(df):
+        moved.extend(shuffles(df))
+        return materialize(df)
+
+    units = [unit(f"U{n}", operator_id=f"E{n % 5}") for n in range(100)]
+    runs = [run(unit_serial=f"U{n // 20}", station_id=n % 20) for n in range(2_000)]
+    runs += [run() for _ in range(1_000)]
+    tables = tables_of(built_unit=units, station=list(map(station, range(20))), test_run=runs)
+    moved = []
+    monkeypatch.setattr(root_cause_operators, "materialize", note_and_materialize)
+    root_cause_operators.failure_commonality(tables)
+    (of_runs,) = (shuffle for shuffle in moved if "station_id" in shuffle.columns)
+    assert of_runs.rows == len(runs) and "salt" in of_runs.partitioning
+    assert len(moved) == 3
+
+
 def test_a_small_delivery_is_merged_without_shuffling_the_stored_units(spark, sample_dir):
     plan = final_plan(incremental.upsert_units(spark, sample_dir))
     assert re.search(r"BroadcastHashJoin .* LeftAnti", plan)
