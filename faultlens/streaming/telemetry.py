@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultlens.domain import HIGH_RIPPLE, HIGH_TEMP, failed
-from faultlens.functions.dates import clock_seconds, time_block
+from faultlens.functions.dates import as_zoneless, clock_seconds, time_block
 from faultlens.operators.joins import lookup, unknown_keys
 from faultlens.operators.sets import stack
 from faultlens.schema import BURNIN_TELEMETRY, TEST_RUN
@@ -79,9 +79,15 @@ def burnin_sessions(
     """
     store = TableStore(spark, output_dir or new_shared_folder(spark, "sessions"))
     slots = KeyedTable(store, "burnin_slots", ["unit_serial", "slot"])
+    readings = read_stream(spark, input_dir, BURNIN_TELEMETRY).select(
+        "telemetry_id", "unit_serial", "ts", "temp_c", "ripple_mv", "ber_snapshot"
+    )
+    slot = F.window("event_time", f"{max_gap} seconds")
     summaries = (
-        _each_once(read_stream(spark, input_dir, BURNIN_TELEMETRY), lateness)
-        .groupBy("unit_serial", F.window("event_time", f"{max_gap} seconds").alias("slot"))
+        _each_once(readings, lateness)
+        .withColumn("slot", slot)
+        # A slot's last moment names it in fewer bytes than its two bounds, and expires with it.
+        .groupBy("unit_serial", F.window_time("slot").alias("event_time"))
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -91,8 +97,10 @@ def burnin_sessions(
             F.max("ripple_mv").alias("max_ripple_mv"),
             F.max("ber_snapshot").alias("max_ber"),
         )
+        .withColumn("slot", slot)
+        .drop("event_time")
     )
-    apply_batches(summaries, store, "burnin_sessions", slots.upsert, output_mode="update")
+    apply_batches(summaries, store, slots.name, slots.upsert, output_mode="update")
     return _chain_slots(slots.read(), max_gap)
 
 
@@ -142,7 +150,8 @@ def _each_once(readings: DataFrame, lateness: str | None) -> DataFrame:
     """A reading that is delivered again has the same time, by which its state can expire.
 
     ``dropDuplicates`` would send all copies of a reading to one task, so each task first thins out
-    those that it reads together.
+    those that it reads together. ``ts`` is shuffled beside ``event_time`` only where it has a
+    fraction of a second, which that lacks.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,12 +159,17 @@ def _each_once(readings: DataFrame, lateness: str | None) -> DataFrame:
             yield batch.take(np.unique(batch["telemetry_id"], return_index=True)[1])
 
     timed = with_event_time(readings.mapInArrow(thinned, readings.schema), "ts", lateness)
-    return timed.dropDuplicates(["telemetry_id", "event_time"])
+    whole_seconds = as_zoneless("event_time")
+    return (
+        timed.withColumn("ts", F.nullif("ts", whole_seconds))
+        .dropDuplicates(["telemetry_id", "event_time"])
+        .withColumn("ts", F.coalesce("ts", whole_seconds))
+    )
 
 
 def _chain_slots(slots: DataFrame, max_gap: int) -> DataFrame:
     """A unit's slots are bounded by the calendar, however many readings they hold."""
-    timeline = Window.partitionBy("unit_serial").orderBy("slot")
+    timeline = Window.partitionBy("unit_serial").orderBy("first_ts")
     silence = clock_seconds("first_ts") - F.lag(clock_seconds("last_ts")).over(timeline)
     return (
         slots.withColumn("after_break", silence > max_gap)

@@ -1,6 +1,7 @@
 """Streams must end with the batch result, however the rows arrive and wherever a run stops."""
 
 import os
+from datetime import datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from faultlens.sources.store import TableStore
 from faultlens.streaming import lab, runner, telemetry
 from tests import awkward
 from tests.factories import add_file, after, failure, reading, run, write_delivery
-from tests.support import assert_matches_sql, rows_of, sorted_rows
+from tests.support import assert_matches_sql, rows_of, shuffles, sorted_rows
 from tests.test_against_sql import STATEMENTS
 
 STREAMED = ("test_run", "burnin_telemetry")
@@ -143,6 +144,50 @@ def test_a_late_reading_bridges_two_sessions(spark, tmp_path):
     assert sessions_after(2_000) == [(after(), 4)]
 
 
+def test_sessions_shuffle_no_bounds_of_slots_and_read_no_unused_column(spark, streams, tmp_path):
+    add_file(tmp_path, "burnin_telemetry", [reading(ts=after(minutes=m)) for m in range(100)])
+    (chaining,) = shuffles(telemetry.burnin_sessions(spark, str(tmp_path)))
+    assert "slot" not in chaining.columns
+
+    node, shuffled = streams[-1]._jsq.streamingQuery().lastExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.schema().catalogString())
+        node = node.children().head()
+    assert len(shuffled) == 2 and not any("start:timestamp" in row for row in shuffled)
+    assert "vcore_v" not in node.schema().fieldNames()
+
+
+def test_sessions_of_repeated_readings_odd_times_and_missing_values(spark, tmp_path):
+    def sessions_after(*readings):
+        add_file(tmp_path, "burnin_telemetry", list(readings))
+        return sorted_rows(telemetry.burnin_sessions(spark, str(tmp_path), str(tmp_path / "out")))
+
+    early, late = after(microseconds=1), after(seconds=1_799, microseconds=999_999)
+    before_1970, last = datetime(1969, 12, 31, 23, 59, 58, 250_000), datetime(9999, 12, 30, 23)
+    skipped_by_summer_time = datetime(2025, 3, 9, 2, 30)
+    again, blank = reading(ts=early), dict.fromkeys(["temp_c", "ripple_mv", "ber_snapshot"])
+    expected = [
+        (None, after(), after(), 1, 60.0, 20.0, 1e-11),
+        ("U1", before_1970, before_1970, 1, None, None, None),
+        ("U1", early, late, 2, 65.0, 20.0, 1e-11),
+        ("U1", skipped_by_summer_time, skipped_by_summer_time, 1, None, None, None),
+        ("U1", last, last, 1, None, None, None),
+    ]
+    odd = [reading(ts=ts, **blank) for ts in (None, before_1970, skipped_by_summer_time, last)]
+    first = [again, again, reading(ts=late, temp_c=70.0), reading(unit_serial=None), *odd]
+    assert sessions_after(*first) == expected
+    assert sessions_after(again | {"ripple_mv": 99.0}, *odd) == expected
+
+
+def test_a_lateness_frees_the_state_of_old_slots(spark, streams, tmp_path):
+    days = (0, 1, 2, 30)
+    add_file(tmp_path, "burnin_telemetry", [reading(ts=after(days=day)) for day in days])
+    assert telemetry.burnin_sessions(spark, str(tmp_path), lateness="10 days").count() == 4
+    steps = streams[-1].lastProgress.stateOperators
+    assert [step.numRowsRemoved for step in steps] == [3, 3]
+
+
 def test_a_late_pass_closes_only_the_failures_before_it(spark, tmp_path):
     def status_after(*runs):
         add_file(tmp_path, "test_run", list(runs))
